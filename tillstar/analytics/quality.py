@@ -1,0 +1,186 @@
+"""What is wrong with the feeds, what cleaning discards, and what that costs the reports."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.dates import utc_date
+from tillstar.functions.text import lower_label, null_if_missing, strip, title_label
+from tillstar.operators import constraints
+from tillstar.operators.cleanse import with_nulls
+from tillstar.operators.joins import lookup_join, with_presence
+from tillstar.operators.ranking import exact_percentiles
+from tillstar.plans.gold import with_measures, with_unit_cost
+from tillstar.plans.silver import keyed_rows, unlinked_orders
+from tillstar.schemas import GOLD, SILVER, id_column
+from tillstar.sources.feeds import FEEDS
+from tillstar.sources.scratch import materialize
+from tillstar.tables import Tables, stack
+
+# How the silver layer tidies each free-text label.
+LABEL_CLEANERS = {
+    "customers": {"customer_type": title_label},
+    "stores": {"title": title_label, "region": title_label},
+    "products": {"title": strip, "category": title_label},
+    "orders": {"status": lower_label},
+}
+
+
+def column_profile(raw: Tables, sketch_bits: int = 14) -> DataFrame:
+    """Rows, missing and padded cells, greatest length and estimated distinct values of every text column.
+
+    Each feed is scanned once, and only counters and HyperLogLog sketches leave the scanning tasks.
+    """
+
+    def of_feed(name: str) -> DataFrame:
+        columns = FEEDS[name].columns
+        cells = with_nulls(raw[name], columns).withColumns({f"{column}_stripped": strip(column) for column in columns})
+        figures = ", ".join(
+            f"""struct(
+                '{FEEDS[name].name}' AS table_name,
+                '{column}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({column}) AS missing_cells,
+                count_if({column} != {column}_stripped) AS padded_cells,
+                max(length({column})) AS max_length,
+                hll_sketch_estimate(hll_sketch_agg({column}, {sketch_bits})) AS distinct_estimate
+            )"""
+            for column in columns
+        )
+        return cells.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
+
+    return stack(map(of_feed, FEEDS))
+
+
+def label_spellings(raw: Tables) -> DataFrame:
+    """Every spelling of the feeds' titles and labels, with its cleaned form and the rows that use it."""
+
+    def of_column(name: str, column: str) -> DataFrame:
+        spellings = raw[name].groupBy(null_if_missing(column).alias("raw_value")).count().where("raw_value IS NOT NULL")
+        return spellings.withColumn("cleaned", LABEL_CLEANERS[name][column]("raw_value")).selectExpr(
+            f"'{FEEDS[name].name}' AS table_name", f"'{column}' AS column_name", "raw_value", "cleaned", "count AS row_count"
+        )
+
+    return stack(of_column(name, column) for name, columns in LABEL_CLEANERS.items() for column in columns)
+
+
+def discarded_rows(raw: Tables) -> DataFrame:
+    """The rows that never reach silver: those with "no_key", and each "repeat" with the row kept instead."""
+
+    def keyless(name: str) -> DataFrame:
+        rows = raw[name].where(F.isnull(null_if_missing(id_column(FEEDS[name]))))
+        return rows.selectExpr(f"'{FEEDS[name].name}' AS table_name", "row_id", "'no_key' AS reason")
+
+    def keyed(name: str) -> DataFrame:
+        _, *other_cells = FEEDS[name].columns
+        return keyed_rows(raw[name], name).selectExpr(
+            f"'{FEEDS[name].name}' AS table_name", f"{SILVER[name].key[0]} AS key", "row_id", f"array({', '.join(other_cells)}) AS cells"
+        )
+
+    # Keys and row numbers find the few repeated keys, so that only their rows are compared cell by cell.
+    rows = stack(map(keyed, FEEDS))
+    firsts = rows.groupBy("table_name", "key").agg(F.expr("min(row_id) AS kept_row_id"), F.expr("count(*) AS copies"))
+    rivals = materialize(lookup_join(rows, firsts.where("copies > 1"), ["table_name", "key"], "inner").drop("key"))
+    kept = rivals.where("row_id = kept_row_id").selectExpr("table_name", "kept_row_id", "cells AS kept_cells")
+    repeats = lookup_join(rivals.where("row_id != kept_row_id"), kept, ["table_name", "kept_row_id"], "inner").selectExpr(
+        "table_name", "row_id", "'repeat' AS reason", "kept_row_id", "cells != kept_cells AS differs"
+    )
+    return repeats.unionByName(stack(map(keyless, FEEDS)), allowMissingColumns=True)
+
+
+def ambiguous_links(silver: Tables) -> DataFrame:
+    """Orders and lines whose name matches several parents, and the `copies` that linking to each would make."""
+    return stack(
+        silver[table.name]
+        .where("match_count > 1")
+        .selectExpr(f"'silver_{table.name}' AS table_name", f"{table.key[0]} AS row_key", "match_count AS copies")
+        for table in SILVER.values()
+        if table.matched
+    )
+
+
+def dangling_links(silver: Tables, gold: Tables) -> DataFrame:
+    """Silver and gold rows whose non-null foreign key has no parent, once per row and link."""
+    found = []
+    for layer, tables, declared in (("silver", silver, SILVER), ("gold", gold, GOLD)):
+        for table in declared.values():
+            if table.links:
+                value = " ".join(f"WHEN '{column}' THEN string({column})" for column in table.links)
+                broken = constraints.findings(constraints.check_links(tables[table.name], table, tables))
+                found.append(
+                    broken.selectExpr(
+                        f"'{layer}_{table.name}' AS table_name",
+                        "column_name",
+                        f"{table.key[0]} AS row_key",
+                        f"CASE column_name {value} END AS missing_key",
+                    )
+                )
+    return stack(found)
+
+
+def missing_required_values(gold: Tables) -> DataFrame:
+    """Nulls in the fact's required columns, with the `row_id` of the raw line behind each."""
+    checked = constraints.with_reasons(gold["fact_sales"], constraints.required_rules(GOLD["fact_sales"]))
+    return constraints.findings(checked).select("item_id", "column_name", "row_id")
+
+
+def values_out_of_bounds(raw: Tables, silver: Tables) -> DataFrame:
+    """Cells of any raw row that are "too_long", and numbers and measures of kept rows that "overflow"."""
+
+    def located(rows: DataFrame, rules: constraints.Rules, table_name: str) -> DataFrame:
+        found = constraints.findings(constraints.with_reasons(rows, rules))
+        return found.selectExpr(f"{table_name} AS table_name", "row_id", "column_name", "problem")
+
+    too_long = [located(raw[name], constraints.width_rules(feed), f"'{feed.name}'") for name, feed in FEEDS.items()]
+    costs = located(silver["products"], constraints.overflow_rules(SILVER["products"]), "'raw_products'")
+    cell_rules = {("qty", "overflow"): F.col("quantity_overflow"), ("price", "overflow"): F.col("unit_price_overflow")}
+    lines = located(
+        with_measures(with_unit_cost(silver["order_items"], silver["products"])),
+        cell_rules | constraints.overflow_rules(GOLD["fact_sales"]),
+        "IF(column_name IN ('qty', 'price'), 'raw_order_items', 'gold_fact_sales')",
+    )
+    return stack([*too_long, costs, lines])
+
+
+def unlinked_revenue(silver: Tables, gold: Tables) -> DataFrame:
+    """Lines and revenue per combination of present and missing links. They add up to the fact's totals."""
+    flags = ["has_date", "has_customer", "has_store", "has_product"]
+    # A line that got any key from its order has one, so only the other lines need to look for it.
+    in_doubt = "IF(date_key IS NULL AND customer_id IS NULL AND store_id IS NULL, order_id, NULL) AS order_id"
+    lines = with_presence(gold["fact_sales"], "has_store", gold["dim_store"], ["store_id"]).selectExpr(
+        "coalesce(string(date_key), customer_id, store_id) IS NOT NULL AS has_order_keys",
+        in_doubt,
+        "date_key IS NOT NULL AS has_date",
+        "customer_id IS NOT NULL AS has_customer",
+        "has_store",
+        "product_id IS NOT NULL AS has_product",
+        "revenue",
+    )
+    partial = lines.groupBy("has_order_keys", "order_id", *flags).agg(
+        F.expr("count(*) AS lines"), F.expr("count(revenue) AS priced"), F.expr("sum(revenue) AS revenue")
+    )
+    looked_up = with_presence(partial, "order_found", silver["orders"], ["order_id"])
+    return looked_up.groupBy(F.expr("has_order_keys OR order_found AS has_order"), *flags).agg(
+        F.expr("sum(lines) AS line_count"),
+        F.expr("sum(lines - priced) AS unpriced_lines"),
+        F.expr("CAST(sum(revenue) AS decimal(25,2)) AS revenue"),
+    )
+
+
+def price_outliers(silver: Tables, factor: int = 10, min_lines: int = 5) -> DataFrame:
+    """Lines priced `factor` times above or below their product's exact median, as a decimal comma would be."""
+    priced = silver["order_items"].where("product_id IS NOT NULL AND unit_price > 0")
+    lines = materialize(priced.select("item_id", "product_id", "unit_price"))
+    medians = exact_percentiles(lines.groupBy("product_id", "unit_price").count(), ["product_id"], "unit_price", {"usual_price": 50})
+    compared = lookup_join(lines, medians.where(F.col("value_count") >= min_lines), ["product_id"], "inner")
+    return compared.where(f"unit_price >= usual_price * {factor} OR unit_price * {factor} <= usual_price").selectExpr(
+        "item_id", "product_id", "unit_price", "usual_price", "IF(unit_price > usual_price, 'high', 'low') AS direction"
+    )
+
+
+def arrival_lags(raw_orders: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per store, the days from sale to arrival of its orders: exact median, 95th percentile and maximum."""
+    orders = unlinked_orders(raw_orders, carry=["received_at"]).where("order_date IS NOT NULL")
+    histogram = orders.groupBy("store_id", F.datediff(utc_date("received_at"), "order_date").alias("lag")).count()
+    late, longest = F.expr(f"sum(IF(lag > {grace_days}, count, 0)) AS late_orders"), F.expr("max(lag) AS max_lag")
+    profile = exact_percentiles(histogram, ["store_id"], "lag", {"median_lag": 50, "p95_lag": 95}, late, longest)
+    return profile.selectExpr("store_id", "value_count AS order_count", "late_orders", "median_lag", "p95_lag", "max_lag")
