@@ -12,6 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_partitions
+
 # Chunks per text by edit limit. More chunks give sharper signatures, and more of them.
 _CHUNKS = {1: 12, 2: 6}
 
@@ -39,7 +41,8 @@ def _signatures(texts: DataFrame, chunks: int, variants: list[tuple[tuple[int, .
     gap_count = len(variants[0][0])
     listed = json.dumps([{"gap": gap, "growth": growth, "grown": sum(growth)} for gap, growth in variants])
     unfolded = F.inline(F.from_json(F.lit(listed), "array<struct<gap: array<int>, growth: array<int>, grown: int>>"))
-    varied = texts.selectExpr("text", "bigint(length(text)) AS size").select("*", unfolded)
+    # Few bytes unfold into many rows here, so they are spread before that and not only after.
+    varied = texts.repartition(shuffle_partitions(texts.sparkSession), "text").selectExpr("text", "bigint(length(text)) AS size").select("*", unfolded)
 
     def edge(chunk: str) -> str:
         return f"int((size - grown) * ({chunk}) div {chunks})"

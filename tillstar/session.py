@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress so well that their partition is a straggler long before Spark's 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Skip the sorts of a join once every partition of its smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write passed and flagged rows to their folders without sorting the table first.

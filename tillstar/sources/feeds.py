@@ -19,7 +19,7 @@ FEEDS = {
 }
 
 _WORTH_SPREADING_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
+_ROW_GROUP_BYTES = 24 << 20
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
