@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB SQL over the same Parquet tables."""
 
 import math
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstar.queries.definitions import SQL_FOLDER, statements
 from tillstar.sources.deliveries import DELIVERIES
@@ -56,3 +59,13 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)
     return got == wanted
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame, handed over through Arrow so that no Python worker has to start."""
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], declared))
+
+
+def tuples(result: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in result.collect()]

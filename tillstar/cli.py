@@ -49,8 +49,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--run-id", help="repeat the ID of a stopped run to skip the layers that it finished")
         return sub
 
-    refresh = command("refresh", _refresh, "csv_folder", "warehouse", writes=True)
-    refresh.add_argument("--single-line", action="store_true", help="promise that no cell contains a line break")
+    command("refresh", _refresh, "csv_folder", "warehouse", writes=True)
     franchises = command("refresh-franchises", _refresh_franchises, "deliveries", "warehouse", writes=True)
     franchises.add_argument("--layout", choices=list(DELIVERY_READERS), default="tree")
     command("rebuild", _rebuild, "warehouse", writes=True).add_argument("layer", choices=["silver", "gold"])
@@ -67,7 +66,7 @@ def _run(options: argparse.Namespace) -> Run:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild all fifteen tables from one folder of CSV exports."""
-    warehouse = refresh_chain(spark, options.csv_folder, options.warehouse, _run(options), not options.single_line)
+    warehouse = refresh_chain(spark, options.csv_folder, options.warehouse, _run(options))
     warehouse_totals(warehouse).show(options.rows, truncate=False)
 
 

@@ -5,6 +5,8 @@ own headers, so they are cut with regular expressions. All quantifiers are posse
 linear and the stack flat however long a cell is.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from tillstar.functions._columns import column_function
 from tillstar.functions.text import snake_case
 
 # A quote is special only at the start of a cell. One that is never closed runs to the end of the text.
-_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*+'
+_CLOSED_CELL = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 _SKIPPED = r"\A\x{FEFF}|[ \t]*+(?:[\r\n]++|\z)"
 _NEXT_RECORD = rf"(?:{_SKIPPED})*+({_RECORD})"
@@ -30,6 +34,28 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _NEXT_RECORD, 1)
 
 
+@column_function
+def is_blank(line: Column) -> Column:
+    return line.rlike(r"\A[ \t]*+\z")
+
+
+@column_function
+def opens_quote(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside a quoted cell."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
+
+
+@column_function
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell ends outside quotes.
+
+    Text after the closing quote is tolerated only if the line's quotes do not pair up. Otherwise every ordinary
+    line with a quoted cell would count.
+    """
+    unpaired = r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)[^,]*+'
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED}"(?:{unpaired})?+(?:,{_CLOSED_CELL})*+\z')
+
+
 @column_function
 def cells(record: Column) -> Column:
     """The cells of one record, unquoted and untrimmed."""
@@ -53,3 +79,8 @@ def header_positions(headers: Column, wanted: Column) -> Column:
         return F.array_position(headers, F.try_element_at(feeding, F.lit(-1))).cast("int")
 
     return F.transform(wanted, position)
+
+
+def picked_cells(names: Iterable[str]) -> list[Column]:
+    """The wanted columns of a row that has its `cells` and the `positions` from `header_positions`."""
+    return [F.expr(f"try_element_at(cells, positions[{index}]) AS `{name}`") for index, name in enumerate(names)]

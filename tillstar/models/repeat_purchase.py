@@ -42,7 +42,7 @@ def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
     """What was known of each customer some `quarters_back` from the cutoff, and if they ordered in the next."""
     dated = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     viewed = dated.selectExpr("customer_id", "order_date", f"explode(sequence(0, {_TRAINING_QUARTERS})) AS quarters_back")
-    aged = viewed.withColumn("as_of", F.add_months(F.lit(cutoff), -F.col("quarters_back"))).selectExpr("*", "datediff(as_of, order_date) AS age")
+    aged = viewed.withColumn("as_of", F.add_months(F.lit(cutoff), -3 * F.col("quarters_back"))).selectExpr("*", "datediff(as_of, order_date) AS age")
     histories = aged.groupBy("customer_id", "quarters_back").agg(
         F.expr("count_if(age > 0) AS past_orders"),
         F.expr("count_if(age BETWEEN 1 AND 91) AS orders_last_quarter"),

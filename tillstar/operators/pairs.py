@@ -103,15 +103,19 @@ def heaviest_pairs(members: DataFrame, count: int, shortlist: int = 40) -> DataF
     the floor too, the count is repeated over all that can.
     """
     reach = item_reach(members)
-    leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist + 1)
-    totals = materialize(pair_totals(members.where(F.col("item").isin([row.item for row in leaders[:shortlist]]))))
-    heaviest = totals.orderBy(F.desc("weight")).take(count)
-    floor = heaviest[-1].weight if len(heaviest) == count else 0
-    if len(leaders) > shortlist and leaders[-1].reach >= floor:
-        totals = pair_totals(only_items(members, materialize(reach.where(F.col("reach") >= floor))))
+    leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist)
+    totals, floor = _totals_and_floor(members.where(F.col("item").isin([row.item for row in leaders])), count)
+    if len(leaders) == shortlist and leaders[-1].reach >= floor:
+        totals, floor = _totals_and_floor(only_items(members, materialize(reach.where(F.col("reach") >= floor))), count)
     return totals.where(F.col("weight") >= floor)
 
 
+def _totals_and_floor(members: DataFrame, count: int) -> tuple[DataFrame, int]:
+    totals = materialize(pair_totals(members))
+    heaviest = totals.orderBy(F.desc("weight")).take(count)
+    return totals, heaviest[-1].weight if len(heaviest) == count else 0
+
+
 def estimate_common_pairs(members: DataFrame, min_share: float, tolerance: float, risk: float = 1e-9) -> DataFrame:
     """The pairs that hold at least `min_share` of all pair weight, with their estimated `weight`.
 

@@ -32,12 +32,10 @@ OUTCOMES = Table(
 _ABSENT_FILES_IN_LOG = 100
 
 
-def refresh_chain(
-    spark: SparkSession, csv_folder: str, output: str, run: Run | None = None, multiline: bool = True
-) -> Warehouse:
+def refresh_chain(spark: SparkSession, csv_folder: str, output: str, run: Run | None = None) -> Warehouse:
     """Rebuild the warehouse at `output` from the five CSV exports in `csv_folder`."""
     warehouse = Warehouse(spark, output)
-    warehouse.refresh(read_exports(spark, csv_folder, multiline), run or Run())
+    warehouse.refresh(read_exports(spark, csv_folder), run or Run())
     return warehouse
 
 

@@ -1,85 +1,123 @@
-"""One chain's CSV exports, too large to hold in a cell, through Spark's CSV reader.
+"""One chain's CSV exports, which may be of any size.
 
-`<folder>/orders.csv` is either a file or a folder of part files that all start with the same header and
-follow one another in name order. Parts are read in parallel. A single file is split as well when
-`multiline` is off, which is safe whenever no cell contains a line break.
+`<folder>/orders.csv` is either a file or a folder of headed part files that follow one another in name order.
+
+Spark's CSV reader allows quoted line breaks only by giving each file to a single task, and it rewrites them on
+the way. So exports are read as plain lines, which splits anywhere. Nearly every line is a record. The few that
+can open or close a quoted cell show which lines belong together, and only those are shuffled and joined up.
 """
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import header_positions
+from tillstar.functions import csv_text
 from tillstar.operators.cleanse import with_nulls
 from tillstar.schemas import BRONZE, file_columns, file_name
 from tillstar.sources.filesystem import Folder
+from tillstar.sources.scratch import materialize, materialize_measured
 from tillstar.tables import LazyTables, Table
 
 log = logging.getLogger(__name__)
 
-# `monotonically_increasing_id` counts the rows of a task in its low 33 bits, which leaves 30 for the split.
-_ROW_BITS = 33
-_SPLIT_SLOTS = 1 << 30
-
 
-def read_exports(spark: SparkSession, location: str, multiline: bool = True) -> LazyTables:
-    """The five exports as text tables with the declared columns, real nulls and an ordering `row_id`."""
+def read_exports(spark: SparkSession, location: str) -> LazyTables:
+    """The five exports with their declared columns and real nulls. `row_id` is the line where a record starts."""
     folder = Folder(spark, location)
     folder.require()
-    return LazyTables({name: partial(_read_export, spark, folder, table, multiline) for name, table in BRONZE.items()})
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=multiline, inferSchema=False)
+    return LazyTables({name: partial(_read_export, spark, folder, table) for name, table in BRONZE.items()})
 
 
-def _read_export(spark: SparkSession, folder: Folder, table: Table, multiline: bool) -> DataFrame:
+def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
     path = folder / file_name(table)
     if not folder.exists(file_name(table)):
         log.warning("%s is absent, so %s stays empty.", path, table.name)
-        return table.empty(spark)
+        return table.empty(spark).select("row_id", *table.columns)
 
-    unheaded = _reader(spark, multiline).csv(path)
-    sources = _source_cells(unheaded, table)
-    if not sources:
-        log.warning("%s has no recognised column, so %s stays empty.", path, table.name)
-        return table.empty(spark)
+    lines = _numbered(materialize(_lines(spark, path)))
+    placed = lines.join(materialize(_lines_of_long_records(lines)), "line_no", "left")
+    set_aside = F.expr("first_line IS NOT NULL OR line_no = header_line")
 
-    records = _reader(spark, multiline).schema(unheaded.schema).csv(path, header=True)
-    # With `multiline`, Spark reads a line of only spaces and tabs as a record of one cell.
-    blank_line = " AND ".join([r"_c0 RLIKE r'\A[ \t]+\z'", *(f"{cell} IS NULL" for cell in records.columns[1:])])
-    numbered = _with_row_id(records).where(f"({blank_line}) IS NOT TRUE")
-    declared = [f"CAST({sources.get(name, 'NULL')} AS string) AS `{name}`" for name in table.columns]
-    return with_nulls(numbered.selectExpr("row_id", *declared), table.columns)
+    positions = csv_text.header_positions(csv_text.cells("record"), F.lit(file_columns(table)))
+    joined_up, headers = materialize_measured(
+        _joined_up(placed.where(set_aside)).withColumn("positions", F.when(F.col("is_header"), positions)),
+        unrecognised=F.expr("count_if(is_header AND array_max(positions) IS NULL)"),
+    )
+    if headers["unrecognised"]:
+        log.warning("%s has a header with no recognised column; the records under it are left out.", path)
 
+    one_line = placed.where(~set_aside & ~F.col("blank")).selectExpr("part", "line_no AS row_id", "line AS record")
+    records = one_line.unionByName(joined_up.where("NOT is_header").select("part", "row_id", "record"))
+    # One short row per file, which is less than the file listing that Spark already holds.
+    layouts = F.broadcast(joined_up.where("array_max(positions) IS NOT NULL").select("part", "positions"))
+    cells = records.join(layouts, "part").withColumn("cells", csv_text.cells("record"))
+    return with_nulls(cells.select("row_id", *csv_text.picked_cells(table.columns)), table.columns)
 
-def _source_cells(unheaded: DataFrame, table: Table) -> dict[str, str]:
-    """The positional column that feeds each declared column, read from the header record alone."""
-    if not unheaded.columns:
-        return {}
-    positions = header_positions(F.array(*unheaded.columns), F.lit(file_columns(table)))
-    (found,) = unheaded.limit(1).select(positions).first()
-    return {name: unheaded.columns[at - 1] for name, at in zip(table.columns, found, strict=True) if at}
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its own `line_end`, and a `row` that counts without gaps through its `split` of a `part`."""
+    fed = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_name AS part", "_metadata.file_block_start AS split", "split(value, chr(13)) AS pieces"
+    )
+    # A carriage return ends a line as well, unless a line feed follows it.
+    cut = fed.selectExpr(
+        "part",
+        "split",
+        "size(pieces) - 1 AS last",
+        "size(pieces) > 1 AND element_at(pieces, -1) = '' AS paired",
+        "posexplode(pieces) AS (piece, line)",
+    ).where("piece < last OR NOT paired")
+    return cut.select(
+        "part",
+        "split",
+        F.monotonically_increasing_id().alias("row"),
+        "line",
+        F.expr("IF(piece < last, chr(13), '') || IF(piece = last - int(paired), chr(10), '') AS line_end"),
+        csv_text.is_blank("line").alias("blank"),
+        csv_text.opens_quote("line").alias("opens"),
+        csv_text.closes_quote("line").alias("closes"),
+    )
 
-def _with_row_id(records: DataFrame) -> DataFrame:
-    """Add a unique `row_id` that rises in file order, with gaps, without a shuffle or a second pass.
 
-    Its high bits place the split among all splits of all parts, and its low bits place the row in the split.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `line_no` from 1, the `header_line` of the part, and a `stretch` that starts outside any quotes.
+
+    A line that can close a quote but not open one ends outside quotes whatever came before. The first such
+    line of each split ends a stretch, so stretches are about as long as splits and can be read independently.
     """
-    parts = sorted(path.rsplit("/", 1)[-1] for path in records.inputFiles())
-    slots_per_part = _SPLIT_SLOTS // len(parts)
-    # One short name per file, so this is smaller than the file listing that Spark already holds.
-    part_numbers = records.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit("/".join(parts)), "/")).alias("_part_no", "_part")
+    splits = lines.groupBy("part", "split").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(row) AS first_row"),
+        F.expr("min(row) FILTER (WHERE NOT blank) AS first_text"),
+        F.expr("min(row) FILTER (WHERE closes AND NOT opens) AS stretch_end"),
+    )
+    # These windows and the broadcast hold one row per input split.
+    earlier = Window.orderBy("part", "split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
+    shifted = splits.withColumns({"shift": shift, "stretch": F.count("stretch_end").over(earlier)})
+    located = materialize(shifted.selectExpr("*", "min(first_text + shift) OVER (PARTITION BY part) AS header_line"))
+    return lines.join(F.broadcast(located), ["part", "split"]).withColumns(
+        {"line_no": F.expr("row + shift"), "stretch": F.expr("stretch + int((row > stretch_end) IS TRUE)")}
     )
-    placed = records.selectExpr(
-        "*",
-        "_metadata.file_name AS _part",
-        f"floor(_metadata.file_block_start / _metadata.file_size * {slots_per_part}) AS _slot",
-        f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1} AS _row",
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The `line_no` of each line of a record that spans several, with the record's `first_line`."""
+    so_far = "OVER (PARTITION BY part, stretch ORDER BY line_no)"
+    # A line that can only open or only close settles the state; one that can do both flips it.
+    marks = lines.where("opens OR closes").selectExpr("*", f"count_if(opens AND closes) {so_far} AS flips")
+    settled = f"coalesce(last(IF(opens != closes, int(opens) - flips, NULL), true) {so_far}, 0)"
+    states = marks.selectExpr("part", "stretch", "line_no", f"pmod({settled} + flips, 2) = 1 AS quoted")
+    turns = states.selectExpr("*", f"lag(quoted, 1, false) {so_far} AS was_quoted").where("quoted != was_quoted")
+    spans = turns.selectExpr("quoted", "line_no AS first_line", f"lead(line_no) {so_far} AS last_line")
+    return spans.where("quoted").selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no")
+
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    pieces = lines.groupBy("part", "header_line", F.coalesce("first_line", "line_no").alias("row_id")).agg(
+        F.expr("array_join(sort_array(collect_list(struct(line_no, line || line_end AS text))).text, '') AS text")
     )
-    row_id = F.expr(f"shiftleft(_part_no * {slots_per_part}L + _slot, {_ROW_BITS}) + _row")
-    return placed.join(F.broadcast(part_numbers), "_part").select(*records.columns, row_id.alias("row_id"))
+    record = F.rtrim("text", F.lit("\r\n")).alias("record")
+    return pieces.select("part", "row_id", record, F.expr("row_id = header_line AS is_header"))

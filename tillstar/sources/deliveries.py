@@ -94,8 +94,8 @@ def _declared_rows(deliveries: DataFrame, table: Table) -> DataFrame:
     positions = csv_text.header_positions(F.col("headers"), F.lit(file_columns(table))).alias("positions")
     files = _with_headers(deliveries.where(F.col("file_name") == file_name(table)))
     records = _records(files.select("folder", "file_id", "file_text", positions), only_if="array_max(positions) IS NOT NULL")
-    picked = [f"try_element_at(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(table.columns)]
-    return with_nulls(records.selectExpr("folder", "file_id", "record_no AS row_id", *picked), table.columns)
+    rows = records.select("folder", "file_id", F.expr("record_no AS row_id"), *csv_text.picked_cells(table.columns))
+    return with_nulls(rows, table.columns)
 
 
 def _with_headers(deliveries: DataFrame) -> DataFrame:

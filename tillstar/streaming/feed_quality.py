@@ -37,7 +37,7 @@ class FeedQualityStream(StreamJob):
     output_mode = "update"
 
     def start(self, lines: DataFrame, products: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """`products` is the silver catalogue."""
+        """`products` is the silver catalogue. A title is judged by it once, when its line arrives."""
         cells = with_nulls(lines, BRONZE["order_items"].columns)
         typed = with_money(with_quantity(cells, "quantity", "qty"), "unit_price", "price").withColumns(
             {"received_date": utc_date("received_at"), "quantity_text": number_text("qty"), "match_key": match_key("product")}

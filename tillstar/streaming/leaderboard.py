@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.joins import lookup_join
-from tillstar.operators.matching import name_index
+from tillstar.operators.matching import name_index, resolve
 from tillstar.operators.ranking import top_ranks
 from tillstar.plans import gold, silver
 from tillstar.plans.incremental import add_to_totals, merge, merged_table, signed_changes
@@ -15,8 +15,9 @@ from tillstar.streaming.job import StreamJob
 from tillstar.tables import Table, Tables
 
 _GROUP = {"store_region": "string", "product_name": "string"}
-_SALE = {"order_id": "string", "match_key": "string", "revenue": "decimal(15,2)"}
+_SALE = {"counted": "boolean", **_GROUP, "revenue": "decimal(15,2)"}
 
+# Each line remembers where it was counted, so that exactly that can be taken back.
 LINES = merged_table("lines", {"item_id": "string", **_SALE})
 # The two counts tell a group that has lost all its lines, or all its priced ones, from a total of zero.
 TOTALS = Table("totals", {**_GROUP, "lines": "bigint", "priced_lines": "bigint", "revenue": "decimal(25,2)"}, key=tuple(_GROUP))
@@ -29,18 +30,21 @@ class LeaderboardStream(StreamJob):
     tables = (LINES, TOTALS, LEADERBOARD)
 
     def start(self, lines: DataFrame, known: Tables, ranks: int = 5, interval: str | None = None) -> StreamingQuery:
-        """`known` holds the silver stores, products and orders. They are prepared once, not per batch."""
+        """`known` holds the silver stores, products and orders. They are prepared once, not per batch.
+
+        A line is counted by what is known when it arrives, so these three should be complete from the start.
+        """
         stores = known["stores"].selectExpr("store_id", "region AS store_region")
-        regions = lookup_join(known["orders"], stores, ["store_id"], "inner").select("order_id", "store_region")
-        titles = name_index(known["products"], "title", ["title"]).where("match_count = 1")
-        regions, titles = concurrently(self.store.spark, materialize, [regions, titles.selectExpr("match_key", "title AS product_name")])
+        regions = lookup_join(known["orders"], stores, ["store_id"], "inner").select("order_id", *stores.columns)
+        titles = name_index(known["products"], "title", ["title"]).withColumnRenamed("title", "product_name")
+        regions, titles = concurrently(self.store.spark, materialize, [regions, titles])
 
         def apply(draft: Draft, batch: DataFrame) -> None:
-            arrivals = gold.with_revenue(silver.unlinked_lines(batch)).select(*LINES.columns, "row_id")
-            sales = signed_changes(merge(draft, LINES, arrivals), list(_SALE))
-            placed = lookup_join(lookup_join(sales, titles, ["match_key"], "inner"), regions, ["order_id"], "inner")
+            placed = lookup_join(resolve(gold.with_revenue(silver.unlinked_lines(batch)), titles), regions, ["order_id"])
+            arrivals = placed.withColumn("counted", F.expr("match_count = 1 AND store_id IS NOT NULL"))
+            sales = signed_changes(merge(draft, LINES, arrivals.select(*LINES.columns, "row_id")), list(_SALE))
             amounts = ["sign AS lines", "IF(revenue IS NULL, 0, sign) AS priced_lines", "sign * revenue AS revenue"]
-            add_to_totals(draft, TOTALS, placed.selectExpr(*_GROUP, *amounts))
+            add_to_totals(draft, TOTALS, sales.where("counted").selectExpr(*_GROUP, *amounts))
 
             totals = draft[TOTALS.name].where("lines > 0").selectExpr(*_GROUP, "IF(priced_lines > 0, revenue, NULL) AS total_revenue")
             draft.replace(LEADERBOARD.name, top_ranks(totals, ["store_region"], "total_revenue", "sales_rank", ranks))
