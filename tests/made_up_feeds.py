@@ -98,6 +98,15 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
         ]
         for name, (count, make) in makers.items()
     }
+    # A pop-up store that is busy for one day and then falls silent.
+    pop_up = {
+        "stores": [["pop-up", "pop-up east", "Ulm", None]],
+        "orders": [[f"pop-up {number}", "Ben Ito", "pop-up", "2024-06-01", "open"] for number in range(3)],
+    }
+    for name, rows in pop_up.items():
+        for row_id, cells in enumerate(rows, 10_000):
+            feeds[name].append({**feeds[name][0], "row_id": row_id, **dict(zip(BRONZE[name].columns, cells))})
+
     files = [(folder, name, text) for folder, exports in franchise_exports().items() for name, text in exports.items()]
     files += [("messy", f"{name}.csv", csv_text(name, rows)) for name, rows in feeds.items()]
     feeds["deliveries"] = [

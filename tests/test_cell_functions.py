@@ -11,7 +11,8 @@ from tests.comparing import frame, tuples
 from tillstar.functions import dates, text
 from tillstar.functions.keys import KEY_NAMESPACE
 from tillstar.operators.calendar import date_spine, with_calendar
-from tillstar.operators.cleanse import keep_first, with_keys, with_money, with_quantity
+from tillstar.operators.cleanse import with_keys, with_money, with_quantity
+from tillstar.operators.dedup import keep_first
 
 ONE = "919446ee-104d-506e-9eac-20ca0f91afae"
 

@@ -5,8 +5,9 @@ keys do. The primary product of a pair is the one with the smaller key.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import pairs
@@ -18,34 +19,14 @@ from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
 
-def _order_baskets(gold: Tables) -> DataFrame:
-    return pairs.basket_members(gold["fact_sales"], basket="order_id", item="product_id")
-
-
-def _basket_count(members: DataFrame) -> DataFrame:
-    return members.agg(F.count_distinct("basket"))
-
-
-def _titled(totals: DataFrame, gold: Tables) -> DataFrame:
-    for item, name in (("item_a", "primary_product"), ("item_b", "secondary_product")):
-        totals = lookup_join(totals, gold["dim_product"].selectExpr(f"product_id AS {item}", f"title AS {name}"), [item], "inner")
-    return totals.selectExpr("primary_product", "secondary_product", "weight AS times_purchased_together")
-
-
-def _shared_baskets(members: DataFrame, frequencies: DataFrame, at_least: int) -> DataFrame:
-    often = F.col("baskets") >= at_least
-    return pairs.with_frequencies(pairs.pair_totals(pairs.only_items(members, frequencies.where(often))).where(often), frequencies)
-
-
 def co_purchases(gold: Tables) -> DataFrame:
     """For every two products that meet: the orders that hold both, and the pairs of their lines."""
-    totals = pairs.pair_totals(_order_baskets(gold))
-    return totals.selectExpr("item_a AS primary_id", "item_b AS secondary_id", "baskets AS order_count", "weight AS line_pairs")
+    return pairs.pair_totals(_order_baskets(gold)).toDF("primary_id", "secondary_id", "order_count", "line_pairs")
 
 
-def product_pair_counts(gold: Tables) -> DataFrame:
+def product_pair_counts(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Line pairs per pair of titles. Two lines of one product and three of another count six times."""
-    return _titled(pairs.pair_totals(_order_baskets(gold)), gold)
+    return _titled(pairs.pair_totals(_order_baskets(gold, scope)), gold, scope)
 
 
 def leading_product_pairs(gold: Tables, count: int) -> DataFrame:
@@ -84,7 +65,9 @@ def frequent_bundles(gold: Tables, min_baskets: int = 4, one_basket_in: int = 2_
     members = _order_baskets(gold)
     (all_baskets,) = _basket_count(members).first()
     bundles = frequent_sets(members, max(min_baskets, math.ceil(all_baskets / one_basket_in)))
-    return bundles.selectExpr("array_join(items, ',') AS product_ids", "size(items) AS set_size", "baskets AS basket_count")
+    return bundles.selectExpr(
+        "array_join(items, ',') AS product_ids", "size(items) AS set_size", "baskets AS basket_count"
+    )
 
 
 def affinity_groups(gold: Tables, min_baskets: int = 2, one_basket_in: int = 10) -> DataFrame:
@@ -95,24 +78,52 @@ def affinity_groups(gold: Tables, min_baskets: int = 2, one_basket_in: int = 10)
     """
     members = _order_baskets(gold)
     frequencies = materialize(pairs.item_frequencies(members))
-    strong = F.expr(f"baskets * {one_basket_in} >= baskets_a + baskets_b - baskets")
-    links = materialize(
-        _shared_baskets(members, frequencies, min_baskets).where(strong).selectExpr("item_a AS node_a", "item_b AS node_b")
-    )
-    degrees = links.selectExpr("explode(array(node_a, node_b)) AS node").groupBy("node").count()
-    products = frequencies.selectExpr("item AS node").join(degrees, "node", "left")
+    shared = _shared_baskets(members, frequencies, min_baskets)
+    strong = shared.where(F.col("baskets") * one_basket_in >= F.expr("baskets_a + baskets_b - baskets"))
+    links = materialize(strong.selectExpr("item_a AS node_a", "item_b AS node_b"))
+
+    degrees = links.select(F.explode(F.array("node_a", "node_b")).alias("node")).groupBy("node").count()
+    products = frequencies.selectExpr("item AS node").join(degrees, "node", "left").fillna({"count": 0})
     return connected_components(products, links).selectExpr(
-        "node AS product_id", "component AS group_id", "component_size AS group_size", "coalesce(count, 0) AS link_count"
+        "node AS product_id", "component AS group_id", "component_size AS group_size", "count AS link_count"
     )
 
 
 def affinity_rank(gold: Tables, iterations: int = 20) -> DataFrame:
     """PageRank of the products, where two products are tied as strongly as they share baskets."""
-    edges = pairs.pair_totals(_order_baskets(gold)).selectExpr("item_a AS node_a", "item_b AS node_b", "baskets AS weight")
+    totals = pairs.pair_totals(_order_baskets(gold))
+    edges = totals.selectExpr("item_a AS node_a", "item_b AS node_b", "baskets AS weight")
     return page_rank(edges, iterations).withColumnRenamed("node", "product_id")
 
 
 def similar_products(gold: Tables, min_similarity: float = 0.2, min_buyers: int = 5) -> DataFrame:
     """Products bought by largely the same customers, by Jaccard similarity. A rare pair may be missed."""
     audiences = pairs.basket_members(gold["fact_sales"], basket="customer_id", item="product_id")
-    return similar_items(audiences, min_similarity, min_buyers).toDF("primary_id", "secondary_id", "shared_buyers", "similarity")
+    similar = similar_items(audiences, min_similarity, min_buyers)
+    return similar.toDF("primary_id", "secondary_id", "shared_buyers", "similarity")
+
+
+def _scoped(key: str, scope: Sequence[str]) -> Column:
+    """A UUID key, made unique across the warehouses of a scope without changing its order within one."""
+    return F.concat(*scope, key) if scope else F.col(key)
+
+
+def _order_baskets(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    return pairs.basket_members(gold["fact_sales"], _scoped("order_id", scope), _scoped("product_id", scope))
+
+
+def _basket_count(members: DataFrame) -> DataFrame:
+    return members.agg(F.count_distinct("basket"))
+
+
+def _titled(totals: DataFrame, gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    titles = gold["dim_product"].select(_scoped("product_id", scope), "title", *scope)
+    totals = lookup_join(totals, titles.toDF("item_a", "primary_product", *scope), ["item_a"], "inner")
+    totals = lookup_join(totals, titles.drop(*scope).toDF("item_b", "secondary_product"), ["item_b"], "inner")
+    return totals.selectExpr(*scope, "primary_product", "secondary_product", "weight AS times_purchased_together")
+
+
+def _shared_baskets(members: DataFrame, frequencies: DataFrame, at_least: int) -> DataFrame:
+    often = F.col("baskets") >= at_least
+    totals = pairs.pair_totals(pairs.only_items(members, frequencies.where(often)))
+    return pairs.with_frequencies(totals.where(often), frequencies)

@@ -13,22 +13,6 @@ from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
 
-def _key_usage(rows: DataFrame, name: str) -> DataFrame:
-    """Per match key of a name column, the rows that use it and their distinct spellings."""
-    spellings = rows.groupBy(name).count()
-    return spellings.groupBy(match_key(name).alias("match_key")).agg(
-        F.expr("sum(count) AS uses"), F.count(name).alias("spellings")
-    )
-
-
-def _named_keys(parents: DataFrame, name: str, key: str) -> DataFrame:
-    return materialize(parents.select(match_key(name).alias("match_key"), key)).where("match_key != ''")
-
-
-def _unmatched_keys(rows: DataFrame, name: str, known: DataFrame) -> DataFrame:
-    return materialize(_key_usage(rows, name).join(known.select("match_key").distinct(), "match_key", "left_anti")).where("match_key != ''")
-
-
 def title_resolution(silver: Tables) -> DataFrame:
     """Per match key on order lines: its lines and spellings, and the catalogue products that it matches."""
     index = name_index(silver["products"], "title", ["product_id"])
@@ -40,23 +24,31 @@ def near_titles(silver: Tables, max_edits: int = 2) -> DataFrame:
     """Every line title that matches no product, with the closest product within `max_edits`, if there is one."""
     catalogue = _named_keys(silver["products"], "title", "product_id")
     unmatched = _unmatched_keys(silver["order_items"], "product_title", catalogue)
-    titles = catalogue.groupBy(F.col("match_key").alias("other")).agg(F.expr("min(product_id) AS product_id"))
-    near = lookup_join(near_texts(unmatched.select("match_key"), titles.select("other"), max_edits), titles, ["other"], "inner")
-    closest = near.groupBy(F.col("text").alias("match_key")).agg(F.expr("min(struct(distance, product_id)) AS best"))
-    return unmatched.join(closest, "match_key", "left").selectExpr("match_key", "uses AS line_count", "best.product_id", "best.distance")
+    titles = catalogue.groupBy(F.col("match_key").alias("other")).agg(F.min("product_id").alias("product_id"))
+
+    near = near_texts(unmatched.select("match_key"), titles.select("other"), max_edits)
+    candidates = lookup_join(near, titles, ["other"], "inner").withColumnRenamed("text", "match_key")
+    closest = candidates.groupBy("match_key").agg(F.min(F.struct("distance", "product_id")).alias("best"))
+    return unmatched.join(closest, "match_key", "left").selectExpr(
+        "match_key", "uses AS line_count", "best.product_id", "best.distance"
+    )
 
 
 def near_customers(silver: Tables, max_edits: int = 1) -> DataFrame:
     """For every order name that matches no customer, each customer whose name is within `max_edits`."""
     known = _named_keys(silver["customers"], "name", "customer_id")
     unmatched = _unmatched_keys(silver["orders"], "customer_name", known)
+    # Names are compared once each, however many customers bear them.
     bearers = known.withColumnRenamed("match_key", "text")
     names = bearers.groupBy("text").count()
+    near = materialize(near_texts(names.select("text"), unmatched.select("match_key"), max_edits))
+    near = near.withColumnRenamed("other", "match_key")
 
-    near = materialize(near_texts(names.select("text"), unmatched.select("match_key"), max_edits).withColumnRenamed("other", "match_key"))
-    totals = lookup_join(near, names, ["text"], "inner").groupBy("match_key").agg(F.expr("sum(count) AS candidates"))
+    totals = lookup_join(near, names, ["text"], "inner").groupBy("match_key").agg(F.sum("count").alias("candidates"))
     counted = lookup_join(near, totals.join(unmatched, "match_key"), ["match_key"], "inner")
-    return lookup_join(bearers, counted, ["text"], "inner").selectExpr("match_key", "customer_id", "uses AS order_count", "candidates")
+    return lookup_join(bearers, counted, ["text"], "inner").selectExpr(
+        "match_key", "customer_id", "uses AS order_count", "candidates"
+    )
 
 
 def identity_clusters(raw_customers: DataFrame) -> DataFrame:
@@ -70,7 +62,24 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     )
     records = materialize(records)
     placed = records.where("name != '' AND city != ''")
-    anchors = placed.groupBy("name", "city").agg(F.expr("min(node_a) AS node_b"), F.expr("count(*) AS records"))
+    anchors = placed.groupBy("name", "city").agg(F.min("node_a").alias("node_b"), F.count("*").alias("records"))
     edges = lookup_join(placed, anchors.where("records > 1"), ["name", "city"], "inner")
     clusters = connected_components(records.selectExpr("node_a AS node").distinct(), edges)
     return clusters.selectExpr("node AS customer_id", "component AS cluster_id", "component_size AS cluster_size")
+
+
+def _key_usage(rows: DataFrame, name: str) -> DataFrame:
+    """Per match key of a name column, the rows that use it and their distinct spellings."""
+    spellings = rows.groupBy(name).count()
+    return spellings.groupBy(match_key(name).alias("match_key")).agg(
+        F.sum("count").alias("uses"), F.count(name).alias("spellings")
+    )
+
+
+def _named_keys(parents: DataFrame, name: str, key: str) -> DataFrame:
+    return materialize(parents.select(match_key(name).alias("match_key"), key)).where("match_key != ''")
+
+
+def _unmatched_keys(rows: DataFrame, name: str, known: DataFrame) -> DataFrame:
+    unmatched = _key_usage(rows, name).join(known.select("match_key").distinct(), "match_key", "left_anti")
+    return materialize(unmatched).where("match_key != ''")

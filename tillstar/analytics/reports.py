@@ -1,63 +1,43 @@
-"""The four dashboard reports."""
+"""The four dashboard reports, one by one or together. All take the tables of a gold layer."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics import baskets, customers, sales
-from tillstar.operators.ranking import top_ranks, with_position
-from tillstar.session import concurrently
+from tillstar.operators.ranking import top_ranks, top_rows, with_position
+from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize_counted
 from tillstar.tables import Tables, stack
 
-
-def _region_order() -> list[Column]:
-    return [F.asc_nulls_last("store_region"), F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_name")]
-
-
-def _pair_order() -> list[Column]:
-    return [F.desc("times_purchased_together"), F.asc_nulls_last("primary_product"), F.asc_nulls_last("secondary_product")]
-
-
-def _first_rows(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
-    """The first `count` rows with their `position`. Each task forwards only its own first `count`."""
-    return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
-def _regional_leaders(gold: Tables, ranks: int = 5) -> DataFrame:
-    return top_ranks(sales.regional_product_revenue(gold), ["store_region"], "total_revenue", "sales_rank", ranks)
+REGIONAL_RANKS = 5
+LISTED_SPENDERS = 15
+LISTED_PAIRS = 10
 
 
-def top_products_by_region(gold: Tables, ranks: int = 5) -> DataFrame:
+def top_products_by_region(gold: Tables, ranks: int = REGIONAL_RANKS) -> DataFrame:
     """The products with the highest `ranks` revenues in each region; ties make a region's list longer."""
     leaders = _regional_leaders(gold, ranks).orderBy(*_region_order())
-    return leaders.selectExpr("store_region", "product_name", "double(total_revenue) AS total_revenue")
-
-
-def _top_spenders(gold: Tables, count: int = 15) -> DataFrame:
-    """A tier follows from a position and the number of buyers, so only the top needs sorting."""
-    spend, buyers = materialize_counted(customers.spend_by_customer(gold))
-    # The row of the unresolved customers takes a place in the tiers, but is not listed.
-    top = _first_rows(spend, customers.by_spend(), count + 1).withColumn("position_total", F.lit(buyers))
-    named = gold["dim_customer"].join(F.broadcast(customers.with_value_segment(top)), "customer_id")
-    return _first_rows(named, customers.by_spend(), count)
+    return leaders.select("store_region", "product_name", F.col("total_revenue").cast("double"))
 
 
-def customer_segments(gold: Tables, count: int = 15) -> DataFrame:
+def customer_segments(gold: Tables, count: int = LISTED_SPENDERS) -> DataFrame:
     """The `count` biggest spenders with their value tier among all buyers."""
     top = _top_spenders(gold, count).orderBy("position")
-    return top.selectExpr("name AS customer_full_name", "double(total_spending) AS total_spending", "value_segment")
+    return top.select("customer_full_name", F.col("total_spending").cast("double"), "value_segment")
 
 
-def product_pairs(gold: Tables, count: int = 10) -> DataFrame:
+def product_pairs(gold: Tables, count: int = LISTED_PAIRS) -> DataFrame:
     """The `count` pairs of products whose lines meet most often in an order."""
     return baskets.leading_product_pairs(gold, count).orderBy(*_pair_order()).limit(count)
 
 
-def retention_rate(gold: Tables) -> DataFrame:
+def retention_rate(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """The buyers, those active in more than one quarter, and their share as text such as "33.3%"."""
     # Unlike `round` and `bround`, `format_number` rounds the exact binary value, halves to even.
-    rate = "concat(format_number(coalesce(retained_percent, 0), 1), '%') AS retention_rate"
-    return customers.retained_share(gold).selectExpr("buyers", "retained", rate)
+    rate = F.concat(F.format_number(F.zeroifnull("retained_percent"), 1), F.lit("%"))
+    return customers.retained_share(gold, scope).select(*scope, "buyers", "retained", rate.alias("retention_rate"))
 
 
 REPORTS = {
@@ -68,14 +48,16 @@ REPORTS = {
 }
 
 
-def dashboard(gold: Tables) -> DataFrame:
+def dashboard(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """All four reports in one table of `report`, `position`, `label`, `detail` and `amount`.
 
-    Given a stored snapshot, they all describe the same state even if a refresh is published meanwhile.
+    Given a stored snapshot, they all describe the same state even if a refresh is published meanwhile. With a
+    `scope`, the same jobs give every warehouse its own reports; one without dated sales has no retention rate.
     """
 
-    def panel(report: str, rows: DataFrame, label: str, detail: str, amount: str) -> DataFrame:
+    def panel(report: str, rows: DataFrame, label: str, detail: str = "NULL", amount: str = "NULL") -> DataFrame:
         return rows.selectExpr(
+            *scope,
             f"'{report}' AS report",
             "int(position) AS position",
             f"{label} AS label",
@@ -84,19 +66,47 @@ def dashboard(gold: Tables) -> DataFrame:
         )
 
     def products() -> DataFrame:
-        rows = with_position(_regional_leaders(gold), [], _region_order())
+        rows = with_position(_regional_leaders(gold, REGIONAL_RANKS, scope), scope, _region_order())
         return panel("top_products", rows, "store_region", "product_name", "total_revenue")
 
     def spenders() -> DataFrame:
-        return panel("customer_segments", _top_spenders(gold), "name", "value_segment", "total_spending")
+        rows = _top_spenders(gold, LISTED_SPENDERS, scope)
+        return panel("customer_segments", rows, "customer_full_name", "value_segment", "total_spending")
 
     def pairs() -> DataFrame:
-        rows = product_pairs(gold).withColumn("position", F.row_number().over(Window.orderBy(*_pair_order())))
+        counts = baskets.product_pair_counts(gold, scope) if scope else baskets.leading_product_pairs(gold, LISTED_PAIRS)
+        rows = top_rows(counts, scope, _pair_order(), LISTED_PAIRS)
         return panel("product_pairs", rows, "primary_product", "secondary_product", "times_purchased_together")
 
     def retention() -> DataFrame:
-        rows = retention_rate(gold).withColumn("position", F.lit(1))
-        return panel("retention_rate", rows, "retention_rate", "NULL", "NULL")
+        return panel("retention_rate", retention_rate(gold, scope).withColumn("position", F.lit(1)), "retention_rate")
+
+    return stack(side_by_side(gold["fact_sales"].sparkSession, products, spenders, pairs, retention))
+
+
+def _regional_leaders(gold: Tables, ranks: int, scope: Sequence[str] = ()) -> DataFrame:
+    totals = sales.regional_product_revenue(gold, scope)
+    return top_ranks(totals, [*scope, "store_region"], "total_revenue", "sales_rank", ranks)
+
+
+def _top_spenders(gold: Tables, count: int, scope: Sequence[str] = ()) -> DataFrame:
+    """A tier follows from a position and the number of buyers, so only the top needs sorting."""
+    spend, buyers = materialize_counted(customers.spend_by_customer(gold, scope))
+    # The row of the unresolved customers takes a place in the tiers, but is not listed.
+    top = top_rows(spend, scope, customers.by_spend(), count + 1)
+    if scope:
+        top = top.join(spend.groupBy(*scope).agg(F.count("*").alias("position_total")), list(scope))
+    else:
+        top = top.withColumn("position_total", F.lit(buyers))
+    names = gold["dim_customer"].select(*scope, "customer_id", F.col("name").alias("customer_full_name"))
+    named = customers.with_value_segment(top).join(names, [*scope, "customer_id"])
+    return top_rows(named, scope, customers.by_spend(), count)
+
 
-    spark = gold["fact_sales"].sparkSession
-    return stack(concurrently(spark, lambda build: build(), [products, spenders, pairs, retention]))
+def _region_order() -> list[Column]:
+    return [F.asc_nulls_last("store_region"), F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_name")]
+
+
+def _pair_order() -> list[Column]:
+    titles = [F.asc_nulls_last("primary_product"), F.asc_nulls_last("secondary_product")]
+    return [F.desc("times_purchased_together"), *titles]

@@ -1,26 +1,23 @@
-"""Revenue by product, store, region and time. Cancelled orders count, as they do in the fact."""
+"""Revenue by product, store and region. Cancelled orders count, as they do in the fact."""
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import dated_sales, join_dimension
+from tillstar.analytics.star import MONEY_TOTAL, dated_sales, join_dimension
 from tillstar.functions.numbers import percent, ratio
-from tillstar.operators.calendar import each_day
 from tillstar.operators.ranking import with_dense_rank, with_running_totals
 from tillstar.tables import Tables
 
 CANCELLED_STATUSES = ("cancelled", "canceled")
 
-_TOTAL = "decimal(25,2)"
 
-
-def regional_product_revenue(gold: Tables) -> DataFrame:
+def regional_product_revenue(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Exact `total_revenue` per store region and product title. A null region is a group of its own."""
-    sales = join_dimension(gold["fact_sales"], gold, "dim_product", product_name="title")
-    sales = join_dimension(sales, gold, "dim_store", store_region="region")
-    return sales.groupBy("store_region", "product_name").agg(F.sum("revenue").alias("total_revenue"))
+    sales = join_dimension(gold["fact_sales"], gold, "dim_product", scope=scope, product_name="title")
+    sales = join_dimension(sales, gold, "dim_store", scope=scope, store_region="region")
+    return sales.groupBy(*scope, "store_region", "product_name").agg(F.sum("revenue").alias("total_revenue"))
 
 
 def regional_product_ranks(gold: Tables) -> DataFrame:
@@ -33,7 +30,7 @@ def category_margins(gold: Tables) -> DataFrame:
     """Monthly units, revenue, cost and margin per category, over the lines that have all three measures."""
     sales = join_dimension(dated_sales(gold).where("margin IS NOT NULL"), gold, "dim_product", category="category")
     totals = sales.groupBy("year", "month", "category").agg(
-        F.expr("count(*) AS line_count"),
+        F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         *(F.sum(measure).alias(measure) for measure in ("revenue", "cost", "margin")),
     )
@@ -43,16 +40,17 @@ def category_margins(gold: Tables) -> DataFrame:
 def revenue_rollup(gold: Tables) -> DataFrame:
     """Lines, orders, distinct buyers and revenue per region, store and year, with subtotals at each `level`."""
     # An order has one store, date and customer, so order counts add up from here and only buyers do not.
-    visits = dated_sales(gold).groupBy("store_id", "year", "customer_id").agg(
-        F.expr("count(*) AS lines"), F.expr("count(DISTINCT order_id) AS orders"), F.expr("sum(revenue) AS revenue")
+    sales = dated_sales(gold)
+    visits = sales.groupBy("store_id", "year", "customer_id").agg(
+        F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
     )
-    levels = join_dimension(visits, gold, "dim_store", store_region="region").rollup("store_region", "store_id", "year")
-    totals = levels.agg(
-        F.expr("elt(1 + bit_count(grouping_id()), 'year', 'store', 'region', 'total') AS level"),
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(orders) AS order_count"),
-        F.expr("count(DISTINCT customer_id) AS buyers"),
-        F.expr(f"CAST(sum(revenue) AS {_TOTAL}) AS revenue"),
+    regional = join_dimension(visits, gold, "dim_store", store_region="region")
+    totals = regional.rollup("store_region", "store_id", "year").agg(
+        F.expr("elt(1 + bit_count(grouping_id()), 'year', 'store', 'region', 'total')").alias("level"),
+        F.sum("lines").alias("line_count"),
+        F.sum("orders").alias("order_count"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
     )
     return totals.select("level", "store_region", "store_id", "year", "line_count", "order_count", "buyers", "revenue")
 
@@ -65,86 +63,51 @@ def buyer_estimates(gold: Tables, sketch_bits: int = 14) -> DataFrame:
     sales = join_dimension(dated_sales(gold).where("customer_id IS NOT NULL"), gold, "dim_store", store_region="region")
     period = ["store_region", "year", "quarter"]
     quarters = sales.groupBy(*period).agg(
-        F.expr("count(*) AS lines"), F.hll_sketch_agg("customer_id", sketch_bits).alias("sketch")
+        F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", sketch_bits).alias("sketch")
     )
     return quarters.groupingSets([period, period[:2], period[:1]], *period).agg(
         F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers_estimate")
     )
 
 
-def daily_region_trend(gold: Tables) -> DataFrame:
-    """Each region's revenue on every calendar day, zero included, with 7-day and year-to-date totals."""
-    span = gold["dim_date"].selectExpr("struct(min(full_date) AS first_day, max(full_date) AS last_day)").scalar()
-    regions = gold["dim_store"].selectExpr("region AS store_region").distinct()
-    quiet_days = each_day(regions.withColumn("span", span).select("store_region", "span.*"))
-
-    sales = join_dimension(dated_sales(gold), gold, "dim_store", store_region="region")
-    daily = (
-        sales.select("store_region", "full_date", "revenue")
-        .unionByName(quiet_days.withColumn("revenue", F.lit(0)))
-        .groupBy("store_region", "full_date")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    # One row per day, so the calendar bounds these windows however many sales a region has.
-    week = Window.partitionBy("store_region").orderBy("full_date").rowsBetween(-6, 0)
-    year = Window.partitionBy("store_region", F.year("full_date")).orderBy("full_date")
-    return daily.withColumns(
-        {"revenue_7d": F.sum("revenue").over(week).cast(_TOTAL), "revenue_ytd": F.sum("revenue").over(year).cast(_TOTAL)}
-    )
-
-
 def abc_classes(gold: Tables, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class each store's products by the share of its revenue that better-selling products already hold."""
-    sales = gold["fact_sales"].where("product_id IS NOT NULL")
-    totals = join_dimension(sales, gold, "dim_store").groupBy("store_id", "product_id").agg(F.sum("revenue").alias("revenue"))
-    ranked = with_running_totals(
-        totals.where("revenue > 0"), ["store_id"], [F.desc("revenue"), "product_id"], position=F.lit(1), held=F.col("revenue")
-    )
+    sales = join_dimension(gold["fact_sales"].where("product_id IS NOT NULL"), gold, "dim_store")
+    totals = sales.groupBy("store_id", "product_id").agg(F.sum("revenue").alias("revenue")).where("revenue > 0")
+    best_first = [F.desc("revenue"), "product_id"]
+    ranked = with_running_totals(totals, ["store_id"], best_first, position=F.lit(1), held=F.col("revenue"))
+
     # Narrowed first, so that scaling by a percentage stays exact.
-    before, total = F.expr("held - revenue").cast(_TOTAL) * 100, F.col("held_total").cast(_TOTAL)
+    before = (F.col("held") - F.col("revenue")).cast(MONEY_TOTAL) * 100
+    total = F.col("held_total").cast(MONEY_TOTAL)
+    abc_class = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C")
     return ranked.select(
         "store_id",
         "product_id",
         "revenue",
         F.col("position").cast("int"),
         ratio("held", "held_total").alias("cumulative_share"),
-        F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )
 
 
 def cancellations(silver: Tables, gold: Tables) -> DataFrame:
     """Per store, idle ones included: the share of cancelled orders and the reported revenue that they carry."""
     order_revenue = gold["fact_sales"].groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
-    orders = silver["orders"].select("order_id", "store_id", F.col("status").isin(*CANCELLED_STATUSES).alias("cancelled"))
-    per_store = orders.join(order_revenue, "order_id", "left").groupBy("store_id").agg(
-        F.expr("count(*) AS order_count"),
-        F.expr("count_if(cancelled) AS cancelled_orders"),
-        F.expr(f"CAST(sum(revenue) AS {_TOTAL}) AS revenue"),
-        F.expr(f"CAST(sum(revenue) FILTER (WHERE cancelled) AS {_TOTAL}) AS cancelled_revenue"),
+    orders = silver["orders"].withColumn("cancelled", F.col("status").isin(*CANCELLED_STATUSES))
+    valued = orders.join(order_revenue, "order_id", "left")
+    per_store = valued.groupBy("store_id").agg(
+        F.count("*").alias("order_count"),
+        F.count_if("cancelled").alias("cancelled_orders"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        F.sum(F.when(F.col("cancelled"), F.col("revenue"))).cast(MONEY_TOTAL).alias("cancelled_revenue"),
     )
-    return silver["stores"].select("store_id").join(per_store, "store_id", "left").select(
+    stores = silver["stores"].join(per_store, "store_id", "left").fillna({"order_count": 0, "cancelled_orders": 0})
+    return stores.select(
         "store_id",
-        F.expr("coalesce(order_count, 0) AS order_count"),
-        F.expr("coalesce(cancelled_orders, 0) AS cancelled_orders"),
+        "order_count",
+        "cancelled_orders",
         percent("cancelled_orders", "order_count").alias("cancelled_percent"),
         "revenue",
         "cancelled_revenue",
     )
-
-
-def restated_months(before: Tables, after: Tables, closed_before: date) -> DataFrame:
-    """The closed months, by region, whose lines or revenue differ between two states of the gold layer."""
-
-    def closed_sales(gold: Tables, is_after: bool) -> DataFrame:
-        sales = dated_sales(gold).where(F.col("full_date") < closed_before)
-        regional = join_dimension(sales, gold, "dim_store", store_region="region")
-        return regional.select("year", "month", "store_region", "revenue", F.lit(is_after).alias("is_after"))
-
-    months = closed_sales(before, False).unionByName(closed_sales(after, True)).groupBy("year", "month", "store_region").agg(
-        F.expr("count_if(NOT is_after) AS lines_before"),
-        F.expr("count_if(is_after) AS lines_after"),
-        F.expr("coalesce(sum(revenue) FILTER (WHERE NOT is_after), 0) AS revenue_before"),
-        F.expr("coalesce(sum(revenue) FILTER (WHERE is_after), 0) AS revenue_after"),
-    )
-    restated = months.where("lines_before != lines_after OR revenue_before != revenue_after")
-    return restated.withColumn("revenue_change", F.expr("revenue_after - revenue_before").cast(_TOTAL))

@@ -1,5 +1,7 @@
 """Access to the star schema that the reports and analyses share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import key_date, key_month, key_quarter, key_year
@@ -7,10 +9,15 @@ from tillstar.operators.joins import lookup_join
 from tillstar.schemas import GOLD
 from tillstar.tables import Tables
 
+# The type of any sum over the fact's measures.
+MONEY_TOTAL = "decimal(25,2)"
+
 
-def join_dimension(facts: DataFrame, gold: Tables, dimension: str, how: str = "inner", **attributes: str) -> DataFrame:
+def join_dimension(
+    facts: DataFrame, gold: Tables, dimension: str, how: str = "inner", scope: Sequence[str] = (), **attributes: str
+) -> DataFrame:
     """Add a dimension's columns as `new_name="column"`. By default, rows without a known key drop out."""
-    key = GOLD[dimension].key
+    key = [*scope, *GOLD[dimension].key]
     renamed = [f"{column} AS {name}" for name, column in attributes.items()]
     return lookup_join(facts, gold[dimension].selectExpr(*key, *renamed), key, how)
 
@@ -23,11 +30,16 @@ def dated_sales(gold: Tables) -> DataFrame:
 
 
 def wide_sales(gold: Tables) -> DataFrame:
-    """The fully linked sales lines, flattened with the attributes of all four dimensions."""
-    sales = join_dimension(gold["fact_sales"], gold, "dim_customer", customer_name="name", customer_type="customer_type")
+    """The fully linked sales lines, flattened with the attributes of all four dimensions.
+
+    The customers come first: theirs is the one join that shuffles at scale, and the rows are still narrow then.
+    The calendar has no gaps, so every date key is in it and the day is read from the key.
+    """
+    sales = join_dimension(
+        dated_sales(gold), gold, "dim_customer", customer_name="name", customer_type="customer_type"
+    )
     sales = join_dimension(sales, gold, "dim_product", product_name="title", category="category")
-    sales = join_dimension(sales, gold, "dim_store", store_region="region")
-    return join_dimension(sales, gold, "dim_date", full_date="full_date").select(
+    return join_dimension(sales, gold, "dim_store", store_region="region").select(
         "item_id",
         "order_id",
         "full_date",

@@ -1,20 +1,32 @@
-"""Refresh a warehouse and read its reports from the command line."""
+"""Refresh a warehouse, look into it, and run reports and analyses from the command line."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import REPORTS
+from tillstar.plans.incremental import FACT_SALES, IncrementalSales
 from tillstar.plans.refresh import DELIVERY_READERS, refresh_chain, refresh_franchises
 from tillstar.plans.totals import layer_totals, warehouse_totals
-from tillstar.plans.warehouse import ConstraintViolation, OnViolation, Run, Warehouse
+from tillstar.plans.warehouse import VIOLATIONS, ConstraintViolation, OnViolation, Run, Warehouse
+from tillstar.queries import catalogue
 from tillstar.schemas import LAYERS
 from tillstar.session import build_session
+from tillstar.sources.feeds import read_feeds
+from tillstar.tables import stack
 
 log = logging.getLogger(__name__)
 
+Options = argparse.Namespace
+
+
+class UsageError(Exception):
+    """The arguments do not fit the warehouse or the query that they name."""
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 0, or 1 if its input is missing or breaks a constraint."""
@@ -22,13 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
-        options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except FileNotFoundError as error:
+        options.command(options)
+    except (FileNotFoundError, UsageError) as error:
         log.error("%s", error)
         return 1
     except ConstraintViolation as error:
         log.error("%s", error)
-        error.violations.show(options.rows, truncate=False)
+        _show(error.violations, options)
         return 1
     return 0
 
@@ -37,62 +49,145 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--rows", type=int, default=200, help="most rows to print per table")
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run, *locations: str, writes: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(command=run)
-        for location in locations:
-            sub.add_argument(location)
-        if writes:
-            sub.add_argument("--on-violation", type=OnViolation, choices=list(OnViolation), default=OnViolation.STOP)
-            sub.add_argument("--run-id", help="repeat the ID of a stopped run to skip the layers that it finished")
-        return sub
-
-    command("refresh", _refresh, "csv_folder", "warehouse", writes=True)
-    franchises = command("refresh-franchises", _refresh_franchises, "deliveries", "warehouse", writes=True)
+    add = partial(_add_command, parser.add_subparsers(required=True))
+
+    _add_run_options(add("refresh", _refresh, "csv_folder", "warehouse"))
+
+    franchises = _add_run_options(add("refresh-franchises", _refresh_franchises, "deliveries", "warehouse"))
     franchises.add_argument("--layout", choices=list(DELIVERY_READERS), default="tree")
-    command("rebuild", _rebuild, "warehouse", writes=True).add_argument("layer", choices=["silver", "gold"])
-    command("violations", _violations, "warehouse").add_argument("layer", choices=list(LAYERS))
-    command("report", _report, "warehouse").add_argument("--only", action="append", choices=list(REPORTS))
+
+    rebuild = _add_run_options(add("rebuild", _rebuild, "warehouse"))
+    rebuild.add_argument("layer", choices=["silver", "gold"])
+
+    add("merge", _merge, "batch_folder", "store")
+
+    report = add("report", _report, "warehouse")
+    report.add_argument("--only", action="append", choices=list(REPORTS))
+    report.add_argument("--version", type=int, help="an earlier version of the gold layer")
+    report.add_argument("--franchise", help="the export folder to report on, in a warehouse of franchises")
+
+    violations = add("violations", _violations, "warehouse")
+    violations.add_argument("layer", choices=list(LAYERS))
+    violations.add_argument("--rejected", action="store_true", help="those of the last run that stopped there")
+
+    add("history", _history, "warehouse")
+    add("unused", _unused, "warehouse").add_argument("--keep", type=int, default=2, help="versions to keep per layer")
+
+    add("queries", _queries)
+    query = add("query", _query)
+    query.add_argument("name", choices=list(catalogue.QUERIES), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--save", help="write the result to this new Parquet folder instead of printing it")
+    query.add_argument("--output", help="where a job that stores tables keeps them, and a stream resumes from")
     return parser
 
 
-def _run(options: argparse.Namespace) -> Run:
+def _add_command(commands, name: str, run: Callable[[Options], None], *locations: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    command.set_defaults(command=run)
+    for location in locations:
+        command.add_argument(location)
+    return command
+
+
+def _add_run_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--on-violation", type=OnViolation, choices=list(OnViolation), default=OnViolation.STOP)
+    command.add_argument("--run-id", help="repeat the ID of a stopped run to skip the layers that it finished")
+    return command
+
+
+def _spark(options: Options) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(options.master)
+
+
+def _run(options: Options) -> Run:
     run = Run(options.on_violation, id=options.run_id) if options.run_id else Run(options.on_violation)
     log.info("Starting run %s.", run.id)
     return run
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse.open(_spark(options), options.warehouse)
+
+
+def _show(rows: DataFrame, options: Options) -> None:
+    rows.show(options.rows, truncate=False)
+
+
+def _refresh(options: Options) -> None:
     """Rebuild all fifteen tables from one folder of CSV exports."""
-    warehouse = refresh_chain(spark, options.csv_folder, options.warehouse, _run(options))
-    warehouse_totals(warehouse).show(options.rows, truncate=False)
+    warehouse = refresh_chain(_spark(options), options.csv_folder, options.warehouse, _run(options))
+    _show(warehouse_totals(warehouse), options)
 
 
-def _refresh_franchises(spark: SparkSession, options: argparse.Namespace) -> None:
+def _refresh_franchises(options: Options) -> None:
     """Rebuild one warehouse per export folder."""
-    outcomes = refresh_franchises(spark, options.deliveries, options.warehouse, _run(options), options.layout)
-    outcomes.select("folder", "layer", "outcome").distinct().groupBy("layer", "outcome").count().show()
+    outcomes = refresh_franchises(_spark(options), options.deliveries, options.warehouse, _run(options), options.layout)
+    _show(outcomes.groupBy("layer", "outcome").agg(F.count_distinct("folder").alias("folders")), options)
 
 
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+def _rebuild(options: Options) -> None:
     """Rebuild one layer from the stored layer before it."""
-    warehouse = Warehouse(spark, options.warehouse)
-    step = list(LAYERS).index(options.layer)
-    warehouse.layers[step].rebuild(warehouse.layers[step - 1].read(), _run(options))
-    layer_totals(warehouse.layers[step]).show(options.rows, truncate=False)
+    warehouse = _warehouse(options)
+    warehouse.rebuild(options.layer, _run(options))
+    _show(layer_totals(warehouse.layer(options.layer)), options)
 
 
-def _violations(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the reported or quarantined rows of a layer."""
-    layer = Warehouse(spark, options.warehouse).layers[list(LAYERS).index(options.layer)]
-    layer.violations().show(options.rows, truncate=False)
+def _merge(options: Options) -> None:
+    """Merge a folder of newly arrived raw rows into incrementally kept orders and sales."""
+    stored = IncrementalSales(_spark(options), options.store)
+    stored.apply(read_feeds(_spark(options), options.batch_folder))
+    _show(stored.read(FACT_SALES).groupBy("merge_action").count(), options)
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _report(options: Options) -> None:
     """Print the four reports from one state of the stored star schema."""
-    gold = Warehouse(spark, options.warehouse).gold.read()
+    layer = _warehouse(options).gold
+    if bool(layer.scope) != bool(options.franchise):
+        raise UsageError("Give --franchise for a warehouse of franchises, and only for one.")
+    gold = layer.read(options.version)
+    if options.franchise:
+        gold = {name: gold[name].where(F.col("folder") == options.franchise) for name in layer.tables}
     for name in options.only or REPORTS:
         print(name)
-        REPORTS[name](gold).show(options.rows, truncate=False)
+        _show(REPORTS[name](gold), options)
+
+
+def _violations(options: Options) -> None:
+    """List the reported or quarantined rows of a layer."""
+    layer = _warehouse(options).layer(options.layer)
+    _show(layer.rejections.published()[VIOLATIONS.name] if options.rejected else layer.violations(), options)
+
+
+def _history(options: Options) -> None:
+    """List the published versions of each layer, newest first, with the rows in each table."""
+    published = [layer for layer in _warehouse(options).layers if layer.store.current().version]
+    if not published:
+        raise FileNotFoundError(f"Nothing has been published in {options.warehouse}")
+    history = stack(layer.history() for layer in published)
+    _show(history.orderBy(F.desc("run_time"), "layer", "table_name"), options)
+
+
+def _unused(options: Options) -> None:
+    """Print the data folders that recent versions no longer need. Nothing is deleted."""
+    for layer in _warehouse(options).layers:
+        for folder in layer.store.unused_folders(options.keep):
+            print(folder)
+
+
+def _queries(options: Options) -> None:
+    """List the queries that run on a folder of raw Parquet feeds."""
+    for name in catalogue.QUERIES:
+        print(f"{name:32} {catalogue.summary(name)}")
+
+
+def _query(options: Options) -> None:
+    """Run one of those queries."""
+    if options.output and not catalogue.stores_tables(options.name):
+        raise UsageError(f"{options.name} stores no tables, so it takes no --output.")
+    stored_at = {"output": options.output} if options.output else {}
+    result = catalogue.QUERIES[options.name](_spark(options), options.data_dir, **stored_at)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        _show(result, options)

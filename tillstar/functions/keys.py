@@ -1,13 +1,12 @@
-"""Deterministic UUID keys for source IDs, in two steps: `as_uuid(key_digits(cell))`.
+"""Deterministic UUID keys for source IDs: `as_uuid(key_digits(bare_id(strip(cell))))`.
 
-The second step reads its input many times, so `operators.cleanse.with_keys` gives each its own projection.
+Each step reads its input several times, so `operators.cleanse.with_keys` gives each a projection of its own.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions._columns import column_function
-from tillstar.functions.text import strip
 
 # The UUID namespace of all hashed keys. Changing it changes every key in the warehouse.
 KEY_NAMESPACE = "550e8400-e29b-41d4-a716-446655440000"
@@ -15,32 +14,37 @@ KEY_NAMESPACE = "550e8400-e29b-41d4-a716-446655440000"
 _UUID_DIGITS = 32
 
 
+@column_function
+def bare_id(source_id: Column) -> Column:
+    """An ID without the ".0" that spreadsheets append to numbers."""
+    return F.when(source_id.endswith(".0"), F.left(source_id, F.length(source_id) - 2)).otherwise(source_id)
+
+
 @column_function
 def key_digits(source_id: Column) -> Column:
     """The 32 hex digits of an ID that spells a UUID, or else the 40 of its namespaced SHA-1.
 
-    Padding and the ".0" that spreadsheets append to numbers are not part of an ID.
+    The digits are ASCII bytes, which unlike text can be cut at any position without counting characters.
     """
-    text = F.regexp_replace(strip(source_id), r"\.0\z", "")
-    unprefixed = F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:"))
+    unprefixed = F.replace(F.replace(source_id, F.lit("urn:")), F.lit("uuid:"))
     digits = F.replace(F.btrim(unprefixed, F.lit("{}")), F.lit("-"))
     is_uuid = (F.octet_length(source_id) >= _UUID_DIGITS) & digits.rlike(r"\A[0-9a-fA-F]{32}\z")
     namespace = F.unhex(F.lit(KEY_NAMESPACE.replace("-", "")))
-    return F.when(is_uuid, F.lower(digits)).otherwise(F.sha1(F.concat(namespace, text.cast("binary"))))
+    hashed = F.sha1(F.concat(namespace, source_id.cast("binary")))
+    return F.when(is_uuid, F.lower(digits)).otherwise(hashed).cast("binary")
 
 
 @column_function
 def as_uuid(digits: Column) -> Column:
     """Format key digits as 8-4-4-4-12. A hash gets the version and variant bits of UUIDv5 (RFC 9562)."""
     hashed = F.octet_length(digits) > _UUID_DIGITS
-    version = F.when(hashed, "5").otherwise(digits.substr(13, 1))
-    variant = digits.substr(17, 1)
-    variant = F.when(hashed, F.translate(variant, "0123456789abcdef", "89ab89ab89ab89ab")).otherwise(variant)
-    dash = F.lit("-")
-    return F.concat(
-        digits.substr(1, 8), dash,
-        digits.substr(9, 4), dash,
-        version, digits.substr(14, 3), dash,
-        variant, digits.substr(18, 3), dash,
+    version, variant = digits.substr(13, 1), digits.substr(17, 1)
+    marked_variant = F.substring(F.lit(b"89ab" * 4), F.instr(F.lit("0123456789abcdef"), variant.cast("string")), 1)
+    groups = [
+        F.concat(digits.substr(1, 8), F.lit(b"-")),
+        F.concat(digits.substr(9, 4), F.lit(b"-")),
+        F.concat(F.when(hashed, F.lit(b"5")).otherwise(version), digits.substr(14, 3), F.lit(b"-")),
+        F.concat(F.when(hashed, marked_variant).otherwise(variant), digits.substr(18, 3), F.lit(b"-")),
         digits.substr(21, 12),
-    )
+    ]
+    return F.concat(*groups).cast("string")

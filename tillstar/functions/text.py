@@ -12,8 +12,9 @@ MISSING_WORDS = (
 )
 
 # The code points with the Unicode White_Space property. Spark's own `trim` knows only U+0020.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
@@ -28,7 +29,9 @@ def null_if_missing(cell: Column) -> Column:
 @column_function
 def strip(text: Column) -> Column:
     """Remove surrounding Unicode white space, no-break and wide spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most cells begin and end with visible ASCII.
+    unpadded = text.between("!", "~") & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 @column_function

@@ -11,6 +11,7 @@ from tillstar.sources.scratch import materialize_measured
 from tillstar.tables import Tables
 
 _TRAITS = ("recency_days", "order_count", "spending")
+_AXES = tuple(f"{trait}_axis" for trait in _TRAITS)
 
 
 def behaviour_clusters(gold: Tables, clusters: int = 5, seed: int = 1) -> Learned:
@@ -18,35 +19,38 @@ def behaviour_clusters(gold: Tables, clusters: int = 5, seed: int = 1) -> Learne
 
     The metric `unexplained_share` is the spread left within clusters, as a share of the whole spread.
     """
-    totals = dated_sales(gold).where("customer_id IS NOT NULL").groupBy("customer_id").agg(
-        F.expr("unix_date(max(full_date)) AS last_day"),
-        F.expr("count(DISTINCT order_id) AS order_count"),
-        F.expr("greatest(sum(revenue), 0) AS spending"),
+    sales = dated_sales(gold).where("customer_id IS NOT NULL")
+    totals = sales.groupBy("customer_id").agg(
+        F.unix_date(F.max("full_date")).alias("last_day"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.greatest(F.sum("revenue"), F.lit(0)).alias("spending"),
     )
     stored, measured = materialize_measured(totals, latest=F.max("last_day"))
-    buyers = stored.withColumn("recency_days", F.lit(measured["latest"]).cast("int") - F.col("last_day"))
-    points = _standardised(buyers)
+    points = _standardised(stored.withColumn("recency_days", F.lit(measured["latest"]) - F.col("last_day")))
 
     if measured["latest"] is None:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        vectors = points.withColumn("features", array_to_vector(F.array(*(f"{trait}_z" for trait in _TRAITS))))
+        vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
         assigned = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(vectors).transform(vectors)
     return evaluated("behaviour clusters", assigned.select("customer_id", *_TRAITS, "cluster"), _spread(assigned))
 
 
 def _standardised(buyers: DataFrame) -> DataFrame:
-    moments = buyers.select(*(F.array(F.avg(F.log1p(trait)), F.stddev_pop(F.log1p(trait))) for trait in _TRAITS)).first()
+    """Add one axis per trait, with mean 0 and variance 1, or all 0 if every buyer has the same value."""
+    logs = [F.log1p(trait) for trait in _TRAITS]
+    moments = buyers.select(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     return buyers.withColumns(
         {
-            f"{trait}_z": (F.log1p(trait) - mean) / deviation if deviation else F.lit(0.0)
-            for trait, (mean, deviation) in zip(_TRAITS, moments, strict=True)
+            axis: (value - mean) / deviation if deviation else F.lit(0.0)
+            for axis, value, (mean, deviation) in zip(_AXES, logs, moments, strict=True)
         }
     )
 
 
 def _spread(assigned: DataFrame) -> DataFrame:
-    within = " + ".join(f"var_pop({trait}_z)" for trait in _TRAITS)
-    overall = " + ".join(f"sum(pow({trait}_z, 2))" for trait in _TRAITS)
-    per_cluster = assigned.groupBy("cluster").agg(F.expr(f"count(*) * ({within}) AS inside"), F.expr(f"{overall} AS overall"))
+    per_cluster = assigned.groupBy("cluster").agg(
+        (F.count("*") * sum(F.var_pop(axis) for axis in _AXES)).alias("inside"),
+        F.sum(sum(F.col(axis) ** 2 for axis in _AXES)).alias("overall"),
+    )
     return per_cluster.selectExpr("count(*) AS clusters", "try_divide(sum(inside), sum(overall)) AS unexplained_share")

@@ -18,12 +18,17 @@ from tillstar.models.learning import Learned, evaluated, fit_log_odds
 from tillstar.operators.edit_distance import near_texts
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.ranking import with_position
-from tillstar.session import concurrently
+from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize, materialize_counted
 from tillstar.tables import Tables
 
 _PROFILE_FEATURES = ("same_city", "NOT registered")
-_HISTORY_FEATURES = ("log1p(orders)", "log1p(orders_that_year)", "log1p(orders_at_store)", "orders_at_store / (orders + 1)")
+_HISTORY_FEATURES = (
+    "log1p(orders)",
+    "log1p(orders_that_year)",
+    "log1p(orders_at_store)",
+    "orders_at_store / (orders + 1)",
+)
 _HISTORY_COUNTS = {"orders": [], "orders_that_year": ["year"], "orders_at_store": ["store_id"]}
 _HELD_OUT = "pmod(xxhash64(order_id, 'held out'), 5) = 0"
 
@@ -36,24 +41,31 @@ def link_doubtful_orders(silver: Tables, max_edits: int = 2) -> Learned:
     true customer outranks a random one.
     """
     spark = silver["orders"].sparkSession
-    (orders, _), (customers, customer_count) = concurrently(spark, materialize_counted, [_orders(silver), _customers(silver)])
+    orders, (customers, customer_count) = side_by_side(
+        spark, lambda: materialize(_orders(silver)), lambda: materialize_counted(_customers(silver))
+    )
     certain = orders.where("customer_id IS NOT NULL")
     doubtful = orders.where("customer_id IS NULL AND name != ''").drop("customer_id")
 
-    steps = [lambda: _examples(certain, customers, customer_count), lambda: _candidates(doubtful, customers, max_edits)]
-    examples, candidates = concurrently(spark, lambda build: materialize(_with_history(build(), certain)), steps)
-    by_profile, by_history = concurrently(
+    examples, candidates = side_by_side(
+        spark,
+        lambda: materialize(_with_history(_examples(certain, customers, customer_count), certain)),
+        lambda: materialize(_with_history(_candidates(doubtful, customers, max_edits), certain)),
+    )
+    training = examples.where(f"NOT {_HELD_OUT}")
+    by_profile, by_history = side_by_side(
         spark,
-        lambda features: fit_log_odds(examples.where(f"NOT {_HELD_OUT}"), features, "is_buyer"),
-        [_PROFILE_FEATURES, _PROFILE_FEATURES + _HISTORY_FEATURES],
+        lambda: fit_log_odds(training, _PROFILE_FEATURES, "is_buyer"),
+        lambda: fit_log_odds(training, _PROFILE_FEATURES + _HISTORY_FEATURES, "is_buyer"),
     )
 
-    odds = F.exp(F.when(F.expr("bearers = 1"), by_history).otherwise(by_profile))
+    odds = F.exp(F.when(F.col("bearers") == 1, by_history).otherwise(by_profile))
     predictions = _choose(candidates.withColumn("odds", odds))
     return evaluated("linkage model", predictions, _accuracy(examples.where(_HELD_OUT), by_profile, by_history))
 
 
 def _orders(silver: Tables) -> DataFrame:
+    """Orders with their store's city. An undated one counts as later than any registration."""
     cities = silver["stores"].select("store_id", F.nullif(match_key("city"), F.lit("")).alias("city"))
     return lookup_join(silver["orders"], cities, ["store_id"]).select(
         "order_id",
@@ -63,29 +75,32 @@ def _orders(silver: Tables) -> DataFrame:
         "store_id",
         "city",
         F.year("order_date").alias("year"),
-        F.expr("coalesce(order_date, DATE '9999-12-31') AS order_date"),
+        F.expr("coalesce(order_date, DATE '9999-12-31')").alias("order_date"),
     )
 
 
 def _customers(silver: Tables) -> DataFrame:
+    """Customers by match keys. One without a registration date counts as always registered."""
     return silver["customers"].select(
         "customer_id",
         match_key("name").alias("known_name"),
         match_key("city").alias("home"),
-        F.expr("coalesce(registration_date, DATE '0001-01-01') AS since"),
+        F.expr("coalesce(registration_date, DATE '0001-01-01')").alias("since"),
     )
 
 
 def _examples(certain: DataFrame, customers: DataFrame, customer_count: int) -> DataFrame:
     """Each certain order twice: with its buyer, and with a customer drawn at random by the order's hash."""
-    numbered = with_position(customers.select("customer_id"), [], ["customer_id"]).selectExpr("position", "customer_id AS decoy")
-    drawn = certain.withColumn("position", F.expr(f"pmod(xxhash64(order_id), {max(customer_count, 1)}) + 1"))
-    both = lookup_join(drawn, numbered, ["position"], "inner").where("decoy != customer_id").selectExpr(
-        "* EXCEPT (customer_id, customer_name, name, decoy, position)",
-        "stack(2, customer_id, true, decoy, false) AS (customer_id, is_buyer)",
+    decoys = with_position(customers.selectExpr("customer_id AS decoy"), [], ["decoy"]).select("position", "decoy")
+    drawn = certain.withColumn("position", F.pmod(F.xxhash64("order_id"), F.lit(max(customer_count, 1))) + 1)
+    paired = lookup_join(drawn, decoys, ["position"], "inner").where("decoy != customer_id")
+
+    order = ["order_id", "store_id", "year"]
+    both = paired.selectExpr(
+        *order, "city", "order_date", "stack(2, customer_id, true, decoy, false) AS (customer_id, is_buyer)"
     )
     return lookup_join(both, customers, ["customer_id"], "inner").selectExpr(
-        "order_id", "customer_id", "store_id", "year", "is_buyer", "home <=> city AS same_city", "since <= order_date AS registered"
+        *order, "customer_id", "is_buyer", "home <=> city AS same_city", "since <= order_date AS registered"
     )
 
 
@@ -93,62 +108,74 @@ def _with_history(rows: DataFrame, certain: DataFrame) -> DataFrame:
     """Add the customer's certain orders in all, in the row's year and at its store, the row's own left out."""
     for name, by in _HISTORY_COUNTS.items():
         counted = lookup_join(rows, certain.groupBy("customer_id", *by).count(), ["customer_id", *by])
-        rows = counted.selectExpr("* EXCEPT (count)", f"greatest(count - int(is_buyer), 0) AS {name}")
+        rows = counted.withColumn(name, F.expr("greatest(count - int(is_buyer), 0)")).drop("count")
     return rows
 
 
 def _nearest_names(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
-    # A typo in an initial can change the order of the sorted words, so the reverse order is tried as well.
-    spellings = doubtful.select("name").distinct().selectExpr(
-        "name", "explode(array(name, array_join(reverse(split(name, ' ')), ' '))) AS other"
-    )
-    known = customers.where("known_name != ''").select("known_name").distinct()
-    near = near_texts(known, spellings.select("other").distinct(), max_edits).join(spellings, "other")
-    near = materialize(near.groupBy("name", F.col("text").alias("known_name")).agg(F.expr("min(distance) AS name_distance")))
-    nearest = near.groupBy("name").agg(F.expr("min(name_distance) AS name_distance"))
-    return lookup_join(near, nearest, ["name", "name_distance"], "left_semi")
+    """For each doubtful `name`, every `known_name` at the smallest `name_distance` that has one.
+
+    Each further edit makes the search several times dearer, so it is made only for the names still open.
+    """
+    known = materialize(customers.where("known_name != ''").select("known_name").distinct())
+    names = doubtful.select("name").distinct()
+    nearest = materialize(names.join(known, F.expr("name = known_name")).withColumn("name_distance", F.lit(0)))
+    for edits in range(1, max_edits + 1):
+        # A typo in an initial can change the order of the sorted words, so the reverse order is tried as well.
+        spellings = names.join(nearest, "name", "left_anti").selectExpr(
+            "name", "explode(array(name, array_join(reverse(split(name, ' ')), ' '))) AS other"
+        )
+        near = near_texts(known, spellings.select("other").distinct(), edits).join(spellings, "other")
+        found = near.selectExpr("name", "text AS known_name", "distance AS name_distance").distinct()
+        nearest = nearest.unionByName(materialize(found))
+    return nearest
 
 
 def _candidates(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
     """Per order and nearest name, a row for its bearers in the store's city and one for those elsewhere."""
     cohort = F.expr("struct(count(*) AS size, min(struct(since, customer_id)) AS first, max(since) AS last_since)")
-    rows = lookup_join(doubtful, _nearest_names(doubtful, customers, max_edits), ["name"], "inner")
-    rows = lookup_join(rows, customers.groupBy("known_name").agg(cohort.alias("anywhere")), ["known_name"], "inner")
+    anywhere = customers.groupBy("known_name").agg(cohort.alias("anywhere"))
     in_city = customers.groupBy("known_name", F.col("home").alias("city")).agg(cohort.alias("in_city"))
-    rows = lookup_join(rows, in_city, ["known_name", "city"])
-
-    def registered(group: str) -> str:
-        """How many of a cohort had registered by the order date; exact for two, evenly spread for more."""
-        elapsed = f"datediff(order_date, {group}.first.since) / datediff({group}.last_since, {group}.first.since)"
-        return f"""CASE WHEN order_date >= {group}.last_since THEN {group}.size
-                        WHEN order_date >= {group}.first.since THEN 1 + floor(({group}.size - 1) * {elapsed}) ELSE 0 END"""
-
-    local = f"true, in_city.first.customer_id, in_city.size, {registered('in_city')}"
-    distant = (
-        "false, anywhere.first.customer_id, anywhere.size - coalesce(in_city.size, 0), "
-        f"{registered('anywhere')} - {registered('in_city')}"
-    )
-    cohorts = rows.selectExpr(
-        *("order_id", "customer_name", "store_id", "year", "name_distance", "anywhere.size AS bearers"),
-        f"stack(2, {local}, {distant}) AS (same_city, customer_id, people, eligible)",
+
+    rows = lookup_join(doubtful, _nearest_names(doubtful, customers, max_edits), ["name"], "inner")
+    rows = lookup_join(lookup_join(rows, anywhere, ["known_name"], "inner"), in_city, ["known_name", "city"])
+
+    def group(same_city: bool, first_of: str, people: Column, eligible: Column) -> Column:
+        return F.struct(
+            F.lit(same_city).alias("same_city"),
+            F.col(f"{first_of}.first.customer_id").alias("customer_id"),
+            people.alias("people"),
+            eligible.alias("eligible"),
+        )
+
+    nearby, eligible_nearby = F.zeroifnull("in_city.size"), _registered_by_then("in_city")
+    groups = F.array(
+        group(True, "in_city", nearby, eligible_nearby),
+        group(False, "anywhere", F.col("anywhere.size") - nearby, _registered_by_then("anywhere") - eligible_nearby),
     )
+    order = ["order_id", "customer_name", "store_id", "year"]
+    cohorts = rows.select(*order, "name_distance", F.col("anywhere.size").alias("bearers"), F.inline(groups))
     return cohorts.where("people > 0").selectExpr("*", "eligible > 0 AS registered", "false AS is_buyer")
 
 
+def _registered_by_then(cohort: str) -> Column:
+    """How many of a cohort had registered by the order date; exact for two, evenly spread for more."""
+    day, size = F.col("order_date"), F.col(f"{cohort}.size")
+    first, last = F.col(f"{cohort}.first.since"), F.col(f"{cohort}.last_since")
+    in_between = 1 + F.floor((size - 1) * F.datediff(day, first) / F.datediff(last, first))
+    return F.when(day >= last, size).when(day >= first, in_between).otherwise(0)
+
+
 def _choose(candidates: DataFrame) -> DataFrame:
     """Keep each order's best candidate, and turn its odds into a probability that allows for a guest."""
     weighed = candidates.groupBy("order_id", "customer_name", "name_distance").agg(
-        F.expr("sum(people) AS candidates"),
-        F.expr("sum(odds * IF(registered, eligible, people)) / sum(people) AS mean_odds"),
-        F.expr("max(odds) AS odds"),
-        F.expr("min(struct(-odds, customer_id)).customer_id AS customer_id"),
+        F.sum("people").alias("candidates"),
+        F.expr("sum(odds * IF(registered, eligible, people)) / sum(people)").alias("mean_odds"),
+        F.max("odds").alias("odds"),
+        F.min_by("customer_id", F.struct(-F.col("odds"), "customer_id")).alias("customer_id"),
     )
-    # Per distance, the share of orders that do come from a candidate is the one that fits the odds best.
-    evidence = weighed.groupBy("name_distance", F.expr("exp(round(log(mean_odds), 1)) AS mean_odds")).count()
-    trials = evidence.selectExpr("*", "explode(transform(sequence(1, 99), percent -> percent / 100)) AS share")
-    fits = trials.groupBy("name_distance", "share").agg(F.expr("sum(count * log(share * mean_odds + 1 - share)) AS fit"))
-    shares = fits.groupBy("name_distance").agg(F.expr("max(struct(fit + log(share * (1 - share)), share)).share AS share"))
-    return weighed.join(F.broadcast(shares), "name_distance").selectExpr(
+    # There is one share per distance from 0 to `max_edits`.
+    return weighed.join(F.broadcast(_candidate_shares(weighed)), "name_distance").selectExpr(
         "order_id",
         "customer_name",
         "customer_id",
@@ -158,9 +185,23 @@ def _choose(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_shares(weighed: DataFrame) -> DataFrame:
+    """Per distance, the `share` of orders that do come from a candidate: the percentage that fits the odds best."""
+    evidence = weighed.groupBy("name_distance", F.exp(F.round(F.log("mean_odds"), 1)).alias("mean_odds")).count()
+    trials = evidence.selectExpr("*", "explode(transform(sequence(1, 99), percent -> percent / 100)) AS share")
+    fits = trials.groupBy("name_distance", "share").agg(
+        F.expr("sum(count * log(share * mean_odds + 1 - share)) + log(share * (1 - share))").alias("fit")
+    )
+    return fits.groupBy("name_distance").agg(F.max_by("share", F.struct("fit", "share")).alias("share"))
+
+
 def _accuracy(held_out: DataFrame, by_profile: Column, by_history: Column) -> DataFrame:
-    side = F.expr("IF(is_buyer, 1, -1)")
-    leads = held_out.groupBy("order_id").agg(F.sum(side * by_history).alias("full"), F.sum(side * by_profile).alias("profile"))
+    side = F.when(F.col("is_buyer"), 1).otherwise(-1)
+    leads = held_out.groupBy("order_id").agg(
+        F.sum(side * by_history).alias("full"), F.sum(side * by_profile).alias("profile")
+    )
     return leads.selectExpr(
-        "count(*) AS held_out_orders", "avg(sign(full) + 1) / 2 AS accuracy", "avg(sign(profile) + 1) / 2 AS namesake_accuracy"
+        "count(*) AS held_out_orders",
+        "avg(sign(full) + 1) / 2 AS accuracy",
+        "avg(sign(profile) + 1) / 2 AS namesake_accuracy",
     )

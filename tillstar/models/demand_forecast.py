@@ -1,6 +1,6 @@
 """Weekly order lines per category, forecast as last year's level times a learned seasonal index."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,35 +28,42 @@ def forecast_weekly_lines(gold: Tables, start: date, weeks: int = 12) -> Learned
         raise ValueError(f"Can forecast 1 to {_LEVEL_WEEKS} weeks, not {weeks}.")
     sales = join_dimension(dated_sales(gold), gold, "dim_product", category="category").where("category IS NOT NULL")
     daily = materialize(_placed(sales.groupBy("category", "full_date").count(), start))
-    history = daily.where("day < 0")
 
-    # Calendar days are tallied exactly like lines, so that a short history gives rates that are just as right.
-    calendar = each_day(history.agg(F.min("full_date").alias("first_day"), F.date_sub(F.lit(start), 1).alias("last_day")))
-    days = _placed(calendar, start).withColumn("count", F.lit(1)).select(_tally(weeks)).scalar()
-    categories = history.groupBy("category").agg(_tally(weeks).alias("own"))
-    grid = categories.withColumns({"days": days, "pooled": history.select(_tally(weeks)).scalar()}).selectExpr(
-        "*", f"explode(sequence(0, {weeks - 1})) AS week"
-    )
+    held_out = daily.where("day >= 0").withColumn("week", F.expr("int(day div 7)"))
+    actual = held_out.groupBy("category", "week").agg(F.sum("count").alias("actual_lines"))
+    compared = _forecasts(daily.where("day < 0"), start, weeks).join(actual, ["category", "week"], "left")
+    forecasts = materialize(compared.fillna({"actual_lines": 0}))
 
-    def index(lines: str, start_value: str, start_weight: int) -> str:
-        expected = f"{lines}.total / days.total * days.by_week[week]"
-        return f"({lines}.by_week[week] + {start_weight} * {start_value}) / ({expected} + {start_weight})"
-
-    season = index("own", index("pooled", "1", _LINES_FOR_ANY_SEASON), _LINES_FOR_OWN_SEASON)
-    actual = daily.where("day >= 0").groupBy("category", F.expr("int(day div 7) AS week")).agg(F.expr("sum(count) AS lines"))
-    forecasts = materialize(
-        grid.join(actual, ["category", "week"], "left").select(
-            "category",
-            F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
-            F.expr("coalesce(lines, 0) AS actual_lines"),
-            F.expr(f"7 * own.recent / days.recent * {season} AS forecast_lines"),
-            F.expr(f"own.recent / {_LEVEL_WEEKS} AS flat_lines"),
-        )
-    )
     errors = forecasts.selectExpr(
-        "sum(abs(forecast_lines - actual_lines)) AS absolute_error", "sum(abs(flat_lines - actual_lines)) AS flat_absolute_error"
+        "sum(abs(forecast_lines - actual_lines)) AS absolute_error",
+        "sum(abs(flat_lines - actual_lines)) AS flat_absolute_error",
+    )
+    week_start = F.date_add(F.lit(start), F.col("week") * 7).alias("week_start")
+    predictions = forecasts.select("category", week_start, "actual_lines", "forecast_lines")
+    return evaluated("demand forecast", predictions, errors)
+
+
+def _forecasts(history: DataFrame, start: date, weeks: int) -> DataFrame:
+    """Per category and `week` from 0: the `forecast_lines`, and the `flat_lines` of a forecast without seasons."""
+    # Calendar days are tallied exactly like lines, so that a short history gives rates that are just as right.
+    span = history.agg(F.min("full_date").alias("first_day"), F.lit(start - timedelta(days=1)).alias("last_day"))
+    calendar = _placed(each_day(span), start).withColumn("count", F.lit(1))
+    tally = _tally(weeks)
+    categories = history.groupBy("category").agg(tally.alias("own"))
+    tallied = categories.withColumns({"days": calendar.agg(tally).scalar(), "pooled": history.agg(tally).scalar()})
+
+    def index(lines: str, start_value: Column, start_weight: int) -> Column:
+        observed = F.expr(f"{lines}.by_week[week]")
+        without_seasons = F.expr(f"{lines}.total / days.total * days.by_week[week]")
+        return (observed + start_weight * start_value) / (without_seasons + start_weight)
+
+    season = index("own", index("pooled", F.lit(1), _LINES_FOR_ANY_SEASON), _LINES_FOR_OWN_SEASON)
+    return tallied.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).select(
+        "category",
+        "week",
+        (7 * F.col("own.recent") / F.col("days.recent") * season).alias("forecast_lines"),
+        (F.col("own.recent") / _LEVEL_WEEKS).alias("flat_lines"),
     )
-    return evaluated("demand forecast", forecasts.drop("flat_lines"), errors)
 
 
 def _placed(rows: DataFrame, start: date) -> DataFrame:

@@ -42,4 +42,5 @@ def fit_log_odds(examples: DataFrame, features: Sequence[str], label: str) -> Co
     training = examples.select(array_to_vector(F.array(*values)).alias("features"), F.expr(f"double({label}) AS label"))
     # With a handful of features, Newton steps need a fraction of the passes that gradient steps do.
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, maxIter=15).fit(training)
-    return sum((value * float(weight) for value, weight in zip(values, model.coefficients, strict=True)), F.lit(model.intercept))
+    terms = [value * float(weight) for value, weight in zip(values, model.coefficients, strict=True)]
+    return sum(terms, F.lit(model.intercept))

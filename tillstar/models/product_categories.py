@@ -11,30 +11,29 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import match_key
 from tillstar.models.learning import Learned, evaluated
-from tillstar.operators.cleanse import keep_first
+from tillstar.operators.dedup import keep_first
 from tillstar.operators.joins import lookup_join
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
 # Keys are hashes, so their first digit holds out three sixteenths of the products, always the same ones.
-_SPLIT = """CASE WHEN category IS NULL THEN 'unlabelled'
-                 WHEN left(product_id, 1) IN ('0', '1', '2') THEN 'test' ELSE 'train' END"""
+_HELD_OUT_DIGITS = ("0", "1", "2")
 
 # The lower end of the Wilson interval at two standard errors, so that 30 titles of 32 beat 2 of 2.
 _RELIABILITY = "(agreeing + 2 - 2 * sqrt(agreeing * (1 - agreeing / titles) + 1)) / (titles + 4)"
 
+# Overlapping matches in a title whose words are set off by single spaces.
+_WORDS = "(?=( [^ ]+ ))"
+_LETTER_RUNS = "(?=(.[^ ][^ ].))"
+
 
 def predict_categories(silver: Tables) -> Learned:
     """A `predicted_category` for every title match key in the catalogue or on an order line."""
     titles = materialize(_titles(silver))
     clues = _with_clues(titles)
-
-    seen = clues.where("split = 'train'").groupBy("clue", "category").count()
-    rules = seen.groupBy("clue").agg(
-        F.expr("sum(count) AS titles"), F.expr("max(count) AS agreeing"), F.expr("min(struct(-count, category)).category AS verdict")
-    )
-    applied = lookup_join(clues.select("match_key", "clue"), rules, ["clue"], "inner")
-    verdicts = applied.groupBy("match_key").agg(F.expr(f"min(struct(-{_RELIABILITY}, verdict)).verdict AS predicted_category"))
+    applied = lookup_join(clues.select("match_key", "clue"), _rules(clues.where("split = 'train'")), ["clue"], "inner")
+    most_reliable = F.min_by("verdict", F.struct(-F.col("reliability"), "verdict"))
+    verdicts = applied.groupBy("match_key").agg(most_reliable.alias("predicted_category"))
 
     predictions = materialize(titles.join(verdicts, "match_key", "left"))
     accuracy = predictions.where("split = 'test'").selectExpr(
@@ -44,15 +43,32 @@ def predict_categories(silver: Tables) -> Learned:
 
 
 def _titles(silver: Tables) -> DataFrame:
-    products = silver["products"].select(match_key("title").alias("match_key"), "product_id", F.expr("nullif(category, '') AS category"))
-    on_lines = silver["order_items"].select("product_title").distinct().select(match_key("product_title").alias("match_key"))
-    titles = keep_first(products, ["match_key"], "product_id").join(on_lines.distinct(), "match_key", "full")
-    return titles.where("match_key != ''").selectExpr("match_key", "category", f"{_SPLIT} AS split")
+    """Each distinct `match_key` with the `category` of its first product, if any, and its `split`."""
+    products = silver["products"].select(
+        match_key("title").alias("match_key"), "product_id", F.nullif("category", F.lit("")).alias("category")
+    )
+    spellings = silver["order_items"].select("product_title").distinct()
+    on_lines = spellings.select(match_key("product_title").alias("match_key")).distinct()
+    titles = keep_first(products, ["match_key"], "product_id").join(on_lines, "match_key", "full")
+
+    held_out = F.substring("product_id", 1, 1).isin(*_HELD_OUT_DIGITS)
+    split = F.when(F.isnull("category"), "unlabelled").when(held_out, "test").otherwise("train")
+    return titles.where("match_key != ''").select("match_key", "category", split.alias("split"))
 
 
 def _with_clues(titles: DataFrame) -> DataFrame:
     """One row per title and distinct clue. All titles share the empty clue, which learns the commonest category."""
-    plain = r"concat(' ', regexp_replace(match_key, r'[^\p{L}\p{N}]+', ' '), ' ')"
-    words = f"regexp_extract_all({plain}, '(?=( [^ ]+ ))')"
-    letter_runs = f"regexp_extract_all({plain}, '(?=(.[^ ][^ ].))')"
-    return titles.withColumn("clue", F.expr(f"explode(array_distinct(concat(array(''), {words}, {letter_runs})))"))
+    spaced = F.concat(F.lit(" "), F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    found = [F.regexp_extract_all(spaced, F.lit(pattern)) for pattern in (_WORDS, _LETTER_RUNS)]
+    return titles.withColumn("clue", F.explode(F.array_distinct(F.concat(F.lit([""]), *found))))
+
+
+def _rules(labelled_clues: DataFrame) -> DataFrame:
+    """Per clue, the `verdict` that most of its titles bear out, and its `reliability`."""
+    seen = labelled_clues.groupBy("clue", "category").count()
+    rules = seen.groupBy("clue").agg(
+        F.sum("count").alias("titles"),
+        F.max("count").alias("agreeing"),
+        F.min_by("category", F.struct(-F.col("count"), "category")).alias("verdict"),
+    )
+    return rules.select("clue", "verdict", F.expr(_RELIABILITY).alias("reliability"))

@@ -9,17 +9,18 @@ customer against the whole catalogue.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.star import dated_sales, join_dimension
 from tillstar.models.learning import Learned, evaluated
-from tillstar.operators.joins import lookup_join
-from tillstar.operators.ranking import with_running_totals
-from tillstar.session import concurrently
+from tillstar.operators.joins import lookup_join, matching
+from tillstar.operators.ranking import top_rows, with_running_totals
+from tillstar.session import concurrently, side_by_side
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
+_PURCHASE = ["customer_id", "product_id"]
 _WHOLE_RANGE = "all"
 _PRIOR_PURCHASES_RANGE = (1.0, 100.0)
 
@@ -29,24 +30,22 @@ def recommend(gold: Tables, cutoff: date, count: int = 10) -> Learned:
 
     Purchases from `cutoff` on only evaluate the result, against offering everyone the best sellers.
     """
+    spark = gold["fact_sales"].sparkSession
     purchases = materialize(_first_purchases(gold, cutoff))
     history = purchases.where("in_history")
-    shelved = history.selectExpr("customer_id", "product_id", f"explode(array(shelf, '{_WHOLE_RANGE}')) AS shelf")
+    shelved = history.select(*_PURCHASE, F.explode(F.array("shelf", F.lit(_WHOLE_RANGE))).alias("shelf"))
+    owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    shelves, taste_weight = side_by_side(spark, lambda: materialize(_shelves(shelved)), lambda: _fit_taste(owned))
 
-    buyers = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"))
-    shelves = materialize(
-        with_running_totals(buyers, ["shelf"], [F.desc("buyers"), "product_id"], place=F.lit(1), sold=F.col("buyers"))
-    )
-    owned = shelved.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned"))
-    purchase_count, prior_purchases = _fit_prior(owned)
-
-    within_reach = owned.selectExpr("*", f"explode(sequence(1L, owned + {count})) AS place")
+    within_reach = owned.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
     candidates = lookup_join(within_reach, shelves, ["shelf", "place"], "inner")
-    lift = f"IF(shelf = '{_WHOLE_RANGE}', 1, 1 + owned * {purchase_count / prior_purchases!r}D / sold_total)"
-    personal = candidates.withColumn("score", F.expr(f"buyers * {lift}"))
-    popular = candidates.where(F.col("shelf") == _WHOLE_RANGE).withColumn("score", F.col("buyers"))
+    whole_range = F.col("shelf") == _WHOLE_RANGE
+    lift = F.when(whole_range, 1).otherwise(1 + F.col("owned") * taste_weight / F.col("sold_total"))
+    personal = candidates.withColumn("score", F.col("buyers") * lift)
+    popular = candidates.where(whole_range).withColumn("score", F.col("buyers"))
+
     offers, best_sellers = concurrently(
-        purchases.sparkSession, lambda scored: materialize(_best_unowned(scored, history, count)), [personal, popular]
+        spark, lambda scored: materialize(_best_unowned(scored, history, count)), [personal, popular]
     )
     return evaluated("recommendations", offers, _hits(purchases, offers, best_sellers))
 
@@ -54,47 +53,52 @@ def recommend(gold: Tables, cutoff: date, count: int = 10) -> Learned:
 def _first_purchases(gold: Tables, cutoff: date) -> DataFrame:
     """One row per customer and product, with its category's `shelf` and if it was first bought `in_history`."""
     sales = dated_sales(gold).where("customer_id IS NOT NULL")
-    bought = sales.groupBy("customer_id", "product_id").agg((F.min("full_date") < cutoff).alias("in_history"))
+    bought = sales.groupBy(*_PURCHASE).agg((F.min("full_date") < cutoff).alias("in_history"))
     return join_dimension(bought, gold, "dim_product", shelf="concat('category ', coalesce(category, ''))")
 
 
-def _fit_prior(owned: DataFrame) -> tuple[int, float]:
-    """The purchases in all, and how many purchases the average taste is worth against a customer's own.
+def _shelves(shelved: DataFrame) -> DataFrame:
+    """Each product's `place` on a shelf by its `buyers`, and the shelf's `sold_total`."""
+    buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    best_first = [F.desc("buyers"), "product_id"]
+    return with_running_totals(buyers, ["shelf"], best_first, place=F.lit(1), sold=F.col("buyers"))
+
+
+def _fit_taste(owned: DataFrame) -> float:
+    """How many purchases of other customers one purchase of the customer's own is worth.
 
     By the method of moments: the more often two purchases of one customer share a category, compared with two
-    purchases of anyone, the less the average counts.
+    purchases of anyone, the less the average taste counts.
     """
     by_category = owned.where(F.col("shelf") != _WHOLE_RANGE).withColumn("owned", F.col("owned").cast("double"))
     customers = by_category.groupBy("customer_id").agg(
-        F.expr("try_divide(sum(owned * (owned - 1)), sum(owned) * (sum(owned) - 1)) AS agreement")
+        F.expr("try_divide(sum(owned * (owned - 1)), sum(owned) * (sum(owned) - 1))").alias("agreement")
     )
-    categories = by_category.groupBy("shelf").agg(F.expr("sum(owned) AS sold"))
-    total, by_chance, observed = categories.selectExpr("sum(sold)", "sum(sold * sold) / pow(sum(sold), 2)").withColumn(
-        "observed", customers.agg(F.avg("agreement")).scalar()
-    ).first()
+    categories = by_category.groupBy("shelf").agg(F.sum("owned").alias("sold"))
+    moments = categories.selectExpr("coalesce(sum(sold), 0)", "sum(sold * sold) / pow(sum(sold), 2)")
+    purchases, by_chance, observed = moments.select("*", customers.agg(F.avg("agreement")).scalar()).first()
+
     weakest, strongest = _PRIOR_PURCHASES_RANGE
     if observed is None or observed <= by_chance:
-        return int(total or 0), strongest
+        return purchases / strongest
     # Rounded, so that the order in which tasks add up their sums cannot tip a tie between two products.
-    return int(total), round(min(max((1 - observed) / (observed - by_chance), weakest), strongest), 2)
+    return purchases / round(min(max((1 - observed) / (observed - by_chance), weakest), strongest), 2)
 
 
 def _best_unowned(scored: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    pair = ["customer_id", "product_id"]
-    unowned = scored.groupBy(*pair).agg(F.max("score").alias("score")).join(history, pair, "left_anti")
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return unowned.select("customer_id", position.alias("position"), "product_id").where(F.col("position") <= count)
+    """The best `count` of each customer's scored products that they do not own. Owning one adds a null score."""
+    rows = scored.select(*_PURCHASE, "score").unionByName(history.select(*_PURCHASE), allowMissingColumns=True)
+    products = rows.groupBy(*_PURCHASE).agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
+    best = top_rows(products.where("NOT owned"), ["customer_id"], [F.desc("score"), "product_id"], count)
+    return best.select("customer_id", "position", "product_id")
 
 
 def _hits(purchases: DataFrame, offers: DataFrame, best_sellers: DataFrame) -> DataFrame:
     """Of the known customers who later bought something new, those who bought something offered to them."""
-    pair = ["customer_id", "product_id"]
-    marked = purchases.join(offers.selectExpr(*pair, "true AS offered"), pair, "left").join(
-        best_sellers.selectExpr(*pair, "true AS popular"), pair, "left"
-    )
-    customers = marked.groupBy("customer_id").agg(
-        F.expr("bool_or(in_history) AND bool_or(NOT in_history) AS judged"),
-        F.expr("bool_or(offered) AS hit"),
-        F.expr("bool_or(popular) AS popularity_hit"),
+    later = matching(purchases.where("NOT in_history"), purchases.where("in_history"), "customer_id")
+    for flag, offered in (("hit", offers), ("popularity_hit", best_sellers)):
+        later = later.join(offered.select(*_PURCHASE, F.lit(True).alias(flag)), _PURCHASE, "left")
+    customers = later.groupBy("customer_id").agg(*(F.bool_or(flag).alias(flag) for flag in ("hit", "popularity_hit")))
+    return customers.selectExpr(
+        "count(*) AS customers", "count_if(hit) AS hits", "count_if(popularity_hit) AS popularity_hits"
     )
-    return customers.selectExpr("count_if(judged) AS customers", "count_if(hit) AS hits", "count_if(popularity_hit) AS popularity_hits")

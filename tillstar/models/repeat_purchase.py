@@ -40,31 +40,38 @@ def repeat_purchase_chances(orders: DataFrame, cutoff: date) -> Learned:
 
 def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
     """What was known of each customer some `quarters_back` from the cutoff, and if they ordered in the next."""
-    dated = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    viewed = dated.selectExpr("customer_id", "order_date", f"explode(sequence(0, {_TRAINING_QUARTERS})) AS quarters_back")
-    aged = viewed.withColumn("as_of", F.add_months(F.lit(cutoff), -3 * F.col("quarters_back"))).selectExpr("*", "datediff(as_of, order_date) AS age")
-    histories = aged.groupBy("customer_id", "quarters_back").agg(
-        F.expr("count_if(age > 0) AS past_orders"),
-        F.expr("count_if(age BETWEEN 1 AND 91) AS orders_last_quarter"),
-        F.expr("count_if(age BETWEEN 1 AND 365) AS orders_last_year"),
-        F.expr("min(age) FILTER (WHERE age > 0) AS recency_days"),
-        F.expr("max(age) AS tenure_days"),
-        F.expr("bool_or(age <= 0 AND order_date < add_months(as_of, 3)) AS returned"),
+    viewed = (
+        orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_QUARTERS))))
+        .withColumn("as_of", F.add_months(F.lit(cutoff), -3 * F.col("quarters_back")))
+        .withColumn("age", F.datediff("as_of", "order_date"))
+    )
+    age = F.col("age")
+    histories = viewed.groupBy("customer_id", "quarters_back").agg(
+        F.count_if(age > 0).alias("past_orders"),
+        F.count_if(age.between(1, 91)).alias("orders_last_quarter"),
+        F.count_if(age.between(1, 365)).alias("orders_last_year"),
+        F.min(F.when(age > 0, age)).alias("recency_days"),
+        F.max(age).alias("tenure_days"),
+        F.bool_or((age <= 0) & (F.col("order_date") < F.add_months("as_of", 3))).alias("returned"),
     )
     return histories.where("past_orders > 0")
 
 
 def _quality(scored: DataFrame) -> DataFrame:
     """Squared error against the best constant, and area under the ROC curve against ranking by recency."""
-    rankings = scored.selectExpr("returned", "stack(2, 'model', probability, 'recency', double(-recency_days)) AS (ranking, score)")
+    rankings = scored.selectExpr(
+        "returned", "stack(2, 'model', probability, 'recency', double(-recency_days)) AS (ranking, score)"
+    )
     levels = rankings.groupBy("ranking", "score").agg(
-        F.expr("double(count_if(returned)) AS came"), F.expr("double(count_if(NOT returned)) AS stayed_away")
+        F.count_if("returned").cast("double").alias("came"),
+        F.count_if(~F.col("returned")).cast("double").alias("stayed_away"),
     )
     ranked = with_running_totals(levels, ["ranking"], ["score"], passed=F.col("stayed_away"))
     areas = ranked.groupBy("ranking").agg(
-        F.expr("try_divide(sum(came * (passed - stayed_away / 2)), sum(came) * sum(stayed_away)) AS area"),
-        F.expr("sum(came * pow(1 - score, 2) + stayed_away * pow(score, 2)) / sum(came + stayed_away) AS error"),
-        F.expr("sum(came) / sum(came + stayed_away) AS rate"),
+        F.expr("try_divide(sum(came * (passed - stayed_away / 2)), sum(came) * sum(stayed_away))").alias("area"),
+        F.expr("sum(came * pow(1 - score, 2) + stayed_away * pow(score, 2)) / sum(came + stayed_away)").alias("error"),
+        F.expr("sum(came) / sum(came + stayed_away)").alias("rate"),
     )
     return areas.selectExpr(
         "max(area) FILTER (WHERE ranking = 'model') AS auc",

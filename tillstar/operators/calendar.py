@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
+from tillstar.operators.joins import spread
+
+_STRETCH_DAYS = 1_000
 
 
 def date_spine(rows: DataFrame, day: str, group: Sequence[str] = ()) -> DataFrame:
     """One `full_date` per day from each group's first to its last `day`; none if all its days are null."""
-    return each_day(rows.groupBy(*group).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+    spans = rows.groupBy(*group).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    return each_day(spread(spans, *group) if group else spans)
 
 
 def each_day(spans: DataFrame) -> DataFrame:
@@ -18,8 +22,9 @@ def each_day(spans: DataFrame) -> DataFrame:
 
     One mistyped year can stretch a span to millions of days, so spans unfold a thousand days at a time.
     """
-    stretches = spans.withColumn("_start", F.expr("explode(sequence(unix_date(first_day), unix_date(last_day), 1000))"))
-    days = stretches.withColumn("_day", F.expr("explode(sequence(_start, least(_start + 999, unix_date(last_day))))"))
+    first, last, start = F.unix_date("first_day"), F.unix_date("last_day"), F.col("_start")
+    stretches = spans.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_STRETCH_DAYS))))
+    days = stretches.withColumn("_day", F.explode(F.sequence(start, F.least(start + _STRETCH_DAYS - 1, last))))
     return days.withColumn("full_date", F.date_from_unix_date("_day")).drop("first_day", "last_day", "_start", "_day")
 
 

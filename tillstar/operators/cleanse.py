@@ -4,14 +4,14 @@ Each step that needs an intermediate value twice computes it in a projection of
 hashed or matched against a pattern once per row.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import as_uuid, key_digits
+from tillstar.functions.keys import as_uuid, bare_id, key_digits
 from tillstar.functions.numbers import money_text, number_text, to_amount, to_quantity
-from tillstar.functions.text import null_if_missing
+from tillstar.functions.text import null_if_missing, strip
 
 
 def with_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -21,8 +21,10 @@ def with_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def with_keys(rows: DataFrame, **sources: str) -> DataFrame:
     """Add a UUID key per `target="source column"`. A null ID has a null key."""
-    digits = rows.withColumns({target: key_digits(source) for target, source in sources.items()})
-    return digits.withColumns({target: as_uuid(target) for target in sources})
+    rows = rows.withColumns({target: strip(source) for target, source in sources.items()})
+    for step in (bare_id, key_digits, as_uuid):
+        rows = rows.withColumns({target: step(target) for target in sources})
+    return rows
 
 
 def keyed_by(rows: DataFrame, key: str, source: str) -> DataFrame:
@@ -42,17 +44,3 @@ def with_quantity(rows: DataFrame, target: str, source: str) -> DataFrame:
     """Read `source` as a whole number, 1 if unreadable. `<target>_overflow` marks numbers too large."""
     typed = rows.withColumn(target, number_text(source)).withColumn(target, to_quantity(target))
     return typed.withColumn(f"{target}_overflow", F.isnull(target))
-
-
-def keep_first(rows: DataFrame, key: Sequence[str], order: str = "row_id") -> DataFrame:
-    """Keep, whole, the row with the smallest `order` of each key. `order` must be unique within a key.
-
-    This is an aggregate, so every task sheds its own repeats before the shuffle and a key that is repeated
-    a billion times sends one row per task. Columns that the query does not use are still pruned.
-    """
-    return rows.groupBy(*key).agg(*first_values([name for name in rows.columns if name not in key], order))
-
-
-def first_values(columns: Iterable[str], order: str) -> list[Column]:
-    """Aggregates that take these columns from the row with the smallest `order`."""
-    return [F.expr(f"min_by(`{name}`, `{order}`) AS `{name}`") for name in columns]

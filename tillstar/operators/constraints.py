@@ -1,9 +1,11 @@
 """The checks that a database would enforce on write: widths, number ranges, required columns and keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import with_presence
+from tillstar.operators.joins import lookup_join, with_presence
 from tillstar.tables import Table, Tables
 
 # The condition under which a row has a problem, by (column name, problem).
@@ -11,7 +13,7 @@ Rules = dict[tuple[str, str], Column]
 
 
 def width_rules(table: Table) -> Rules:
-    return {(name, "too_long"): F.expr(f"length(`{name}`) > {width}") for name, width in table.widths.items()}
+    return {(name, "too_long"): F.length(name) > width for name, width in table.widths.items()}
 
 
 def overflow_rules(table: Table) -> Rules:
@@ -24,7 +26,7 @@ def required_rules(table: Table) -> Rules:
 
 def ambiguity_rules(table: Table) -> Rules:
     """A name that matches several parents would repeat the row's primary key if it were linked to each."""
-    return {(table.matched, "ambiguous"): F.expr("match_count > 1")} if table.matched else {}
+    return {(table.matched, "ambiguous"): F.col("match_count") > 1} if table.matched else {}
 
 
 def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -39,22 +41,23 @@ def check_links(rows: DataFrame, table: Table, parents: Tables, other_rules: Rul
     for name, parent in table.links.items():
         if parent in parents:
             rows = with_presence(rows, f"_{name}_known", parents[parent], [*table.scope, name])
-            rules[name, "no_parent"] = F.expr(f"`{name}` IS NOT NULL AND NOT `_{name}_known`")
+            rules[name, "no_parent"] = F.isnotnull(name) & ~F.col(f"_{name}_known")
     return with_reasons(rows, rules).drop(*(f"_{name}_known" for name in table.links))
 
 
 def check_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add the `reasons` for which newly built rows break any of the table's constraints, in one pass.
-
-    The link that was found by name is spared its join, because its values were taken from the parent.
-    """
+    """Add, in one pass, the `reasons` for which rows break the table's constraints or its links to `parents`."""
     rules = width_rules(table) | overflow_rules(table) | required_rules(table) | ambiguity_rules(table)
-    unproven = {name: parent for name, parent in parents.items() if name != table.links.get(table.matched)}
-    return check_links(rows, table, unproven, rules)
+    return check_links(rows, table, parents, rules)
+
+
+def count_dangling(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> int:
+    """The number of rows whose non-null key is not in `parent`. Nothing but the keys is shuffled."""
+    return lookup_join(rows.select(*key).dropna(), parent.select(*key), key, "left_anti").count()
 
 
 def findings(checked: DataFrame) -> DataFrame:
     """Repeat each row once per reason, as `column_name` and `problem`. Rows that pass drop out."""
-    each = checked.where("reasons != ''").withColumn("_reason", F.expr("explode(split(reasons, ','))"))
+    each = checked.where("reasons != ''").withColumn("_reason", F.explode(F.split("reasons", ",")))
     parts = {"column_name": F.substring_index("_reason", ":", 1), "problem": F.substring_index("_reason", ":", -1)}
     return each.withColumns(parts).drop("reasons", "_reason")

@@ -7,17 +7,26 @@ bearers into one bucket, and the number of signatures does not depend on the len
 """
 
 import json
+from collections.abc import Sequence
 from itertools import combinations, product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import shuffle_partitions
+from tillstar.operators.joins import spread
 
 # Chunks per text by edit limit. More chunks give sharper signatures, and more of them.
 _CHUNKS = {1: 12, 2: 6}
 
 
+class _Variant(NamedTuple):
+    """One guess at where the edits are: the chunks left out, and by how many characters each has grown."""
+
+    gaps: tuple[int, ...]
+    growths: tuple[int, ...]
+
+
 def near_texts(texts: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
     """Every `text` and `other` within `max_edits` insertions, deletions and substitutions, with the `distance`.
 
@@ -25,32 +34,46 @@ def near_texts(texts: DataFrame, others: DataFrame, max_edits: int) -> DataFrame
     should be the smaller one.
     """
     chunks = _CHUNKS.get(max_edits, 2 * max_edits + 1)
-    gaps = list(combinations(range(chunks), max_edits))
-    changes = range(-max_edits, max_edits + 1)
-    growths = [growth for growth in product(changes, repeat=max_edits) if sum(map(abs, growth)) <= max_edits]
+    all_gaps = list(combinations(range(chunks), max_edits))
+    all_growths = [
+        growths
+        for growths in product(range(-max_edits, max_edits + 1), repeat=max_edits)
+        if sum(map(abs, growths)) <= max_edits
+    ]
+    unchanged = [_Variant(gaps, (0,) * max_edits) for gaps in all_gaps]
+    edited = [_Variant(gaps, growths) for gaps in all_gaps for growths in all_growths]
 
-    cut = _signatures(texts.toDF("text"), chunks, [(gap, (0,) * max_edits) for gap in gaps])
-    shifted = _signatures(others.toDF("text"), chunks, list(product(gaps, growths))).withColumnRenamed("text", "other")
+    left = _signatures(texts.toDF("text"), chunks, unchanged)
+    right = _signatures(others.toDF("text"), chunks, edited).withColumnRenamed("text", "other")
     # The planner does not know how much `explode` adds, and would broadcast a side that is far too large.
-    candidates = cut.hint("merge").join(shifted, "signature").select("text", "other").distinct()
+    candidates = left.hint("merge").join(right, "signature").select("text", "other").distinct()
     return candidates.withColumn("distance", F.levenshtein("text", "other", max_edits)).where("distance >= 0")
 
 
-def _signatures(texts: DataFrame, chunks: int, variants: list[tuple[tuple[int, ...], tuple[int, ...]]]) -> DataFrame:
-    """One `signature` per text and variant: the chunks left out, and by how much each of them has grown."""
-    gap_count = len(variants[0][0])
-    listed = json.dumps([{"gap": gap, "growth": growth, "grown": sum(growth)} for gap, growth in variants])
-    unfolded = F.inline(F.from_json(F.lit(listed), "array<struct<gap: array<int>, growth: array<int>, grown: int>>"))
-    # Few bytes unfold into many rows here, so they are spread before that and not only after.
-    varied = texts.repartition(shuffle_partitions(texts.sparkSession), "text").selectExpr("text", "bigint(length(text)) AS size").select("*", unfolded)
-
-    def edge(chunk: str) -> str:
-        return f"int((size - grown) * ({chunk}) div {chunks})"
-
-    pieces = []
-    for index in range(gap_count + 1):
-        start = edge(f"gap[{index - 1}] + 1") if index else "0"
-        end = edge(f"gap[{index}]" if index < gap_count else str(chunks))
-        moved = "".join(f" + growth[{earlier}]" for earlier in range(index))
-        pieces.append(f"substring(text, 1 + {start}{moved}, {end} - {start})")
-    return varied.selectExpr("text", f"xxhash64(size - grown, gap, {', '.join(pieces)}) AS signature")
+def _signatures(texts: DataFrame, chunks: int, variants: Sequence[_Variant]) -> DataFrame:
+    """One `signature` per text and variant, over the pieces of the text before, between and after the gaps."""
+    gap_count = len(variants[0].gaps)
+
+    def grown_before(gap: int) -> str:
+        return " + ".join(["0", *(f"growths[{earlier}]" for earlier in range(gap))])
+
+    def edge(chunk: str | int) -> str:
+        return f"int(original_length * ({chunk}) div {chunks})"
+
+    def piece_before(gap: int) -> str:
+        start = edge(f"gaps[{gap - 1}] + 1" if gap else 0)
+        end = edge(f"gaps[{gap}]" if gap < gap_count else chunks)
+        return f"substring(text, 1 + {start} + {grown_before(gap)}, {end} - {start})"
+
+    measured = spread(texts, "text").withColumn("size", F.length("text").cast("bigint"))
+    varied = measured.select("*", F.inline(_as_array(variants)))
+    pieces = ", ".join(piece_before(gap) for gap in range(gap_count + 1))
+    return varied.withColumn("original_length", F.expr(f"size - ({grown_before(gap_count)})")).selectExpr(
+        "text", f"xxhash64(original_length, gaps, {pieces}) AS signature"
+    )
+
+
+def _as_array(variants: Sequence[_Variant]) -> Column:
+    """A constant array of structs. As JSON it takes one call into the JVM instead of one per number."""
+    listed = json.dumps([variant._asdict() for variant in variants])
+    return F.from_json(F.lit(listed), "array<struct<gaps: array<int>, growths: array<int>>>")

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import MAX_BROADCAST_ROWS, counted_join, lookup_join
 from tillstar.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# Scores take 16 bytes a node.
-MAX_BROADCAST_NODES = 2_000_000
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -16,11 +14,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `node_a` and `node_b`, in any direction, with repeats and loops allowed.
     """
-    stars = _collapse_to_stars(edges)
-    sizes = stars.groupBy("low").agg(F.expr("count(*) + 1 AS component_size")).withColumnRenamed("low", "component")
-    labelled = nodes.join(stars.selectExpr("high AS node", "low AS component"), "node", "left")
-    sized = lookup_join(labelled.withColumn("component", F.coalesce("component", "node")), sizes, ["component"])
-    return sized.withColumn("component_size", F.expr("coalesce(component_size, 1)"))
+    followers = _collapse_to_stars(edges).toDF("node", "component")
+    sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
+    labelled = nodes.join(followers, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return lookup_join(labelled, sizes, ["component"]).fillna({"component_size": 1})
 
 
 def _collapse_to_stars(edges: DataFrame) -> DataFrame:
@@ -29,50 +26,56 @@ def _collapse_to_stars(edges: DataFrame) -> DataFrame:
     This is the large-star, small-star algorithm of Kiveris et al. (2014). Its passes grow with the logarithm
     of the longest chain, it never adds edges, and it sees a hub's neighbours only through `min`.
     """
-    edges = edges.where("node_a != node_b").selectExpr("greatest(node_a, node_b) AS high", "least(node_a, node_b) AS low")
-    edges, moved = materialize_counted(edges)
+    downward = edges.where("node_a != node_b").select(
+        F.greatest("node_a", "node_b").alias("high"), F.least("node_a", "node_b").alias("low")
+    )
+    edges, moved = materialize_counted(downward)
     while moved:
-        # Large star: an edge skips ahead to the lowest neighbour of its low end.
-        onward = edges.groupBy("high").agg(F.expr("min(low) AS lowest")).withColumnRenamed("high", "low")
-        skipped = lookup_join(edges, onward, ["low"]).selectExpr(
-            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-        )
-        # Small star: a node keeps only its lowest neighbour, and hands its other ones over to it.
-        lowest = skipped.groupBy("high").agg(F.expr("min(low) AS lowest"))
-        handed_over = lookup_join(skipped, lowest, ["high"], "inner").selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-        )
-        distinct = handed_over.groupBy("high", "low").agg(F.expr("max(moved) AS moved"))
-        edges, measured = materialize_measured(distinct, moved=F.count_if("moved"))
+        edges, measured = materialize_measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
         moved = measured["moved"]
     return edges.select("high", "low")
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Let each edge skip ahead to the lowest neighbour of its low end."""
+    onward = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    return lookup_join(edges, onward, ["low"]).selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Let each node keep only its lowest neighbour, and hand its other ones over to that."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    handed_over = lookup_join(edges, lowest, ["high"], "inner").selectExpr(
+        "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+    )
+    return handed_over.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+
+
 def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, max_broadcast_nodes: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: each `node` with its `neighbours` and its `score`.
 
     `edges` has one row per unordered pair: `node_a`, `node_b` and a positive `weight`. Scores add up to 1.
     """
     directed = materialize(edges).selectExpr("stack(2, node_a, node_b, node_b, node_a) AS (node, neighbour)", "weight")
-    degrees = directed.groupBy("node").agg(F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS total"))
+    degrees = directed.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
     # The iterations run on numbers in place of the node names, which are fixed by being written.
     nodes, node_count = materialize_counted(degrees.withColumn("id", F.monotonically_increasing_id()))
-
-    def join_per_node(rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
-        if node_count <= max_broadcast_nodes:
-            return rows.join(F.broadcast(per_node), key)
-        return lookup_join(rows, per_node, [key], "inner")
-
-    numbered = join_per_node(directed, nodes.selectExpr("node AS neighbour", "id AS target"), "neighbour")
-    links = materialize(join_per_node(numbered, nodes, "node").selectExpr("id", "target", "weight / total AS share"))
+    aimed = lookup_join(directed, nodes.selectExpr("node AS neighbour", "id AS target"), ["neighbour"], "inner")
+    links = materialize(lookup_join(aimed, nodes, ["node"], "inner").select("id", "target", "weight"))
 
     even_score = 1 / max(node_count, 1)
-    new_score = ((1 - damping) * even_score + damping * F.expr("sum(score * share)")).alias("score")
-    scores = nodes.select("id", F.lit(even_score).alias("score"))
+    # Links run both ways, so the weights that lead to a node add up to its own total again.
+    inflow = F.sum(F.col("score") / F.col("total") * F.col("weight"))
+    renewed = [((1 - damping) * even_score + damping * inflow).alias("score"), F.sum("weight").alias("total")]
+
+    scores = nodes.select("id", F.lit(even_score).alias("score"), "total")
     for done in range(1, iterations + 1):
-        scores = join_per_node(links, scores, "id").groupBy("target").agg(new_score).toDF("id", "score")
+        flows = counted_join(links, scores, ["id"], node_count, max_broadcast_nodes)
+        scores = flows.groupBy("target").agg(*renewed).withColumnRenamed("target", "id")
         if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "neighbours", "score")

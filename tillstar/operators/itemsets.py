@@ -25,7 +25,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     while True:
         projected = materialize(extensions).selectExpr("struct(basket, prefix) AS basket", "item", "1 AS weight")
         met = meetings(projected).select("basket.*", "item_a", "item_b")
-        counted = met.groupBy(*candidate).agg(F.expr("count(*) AS baskets"))
+        counted = met.groupBy(*candidate).agg(F.count("*").alias("baskets"))
         frequent, found = materialize_counted(counted.where(F.col("baskets") >= min_baskets))
         levels.append(frequent.selectExpr("concat(prefix, array(item_a, item_b)) AS items", "baskets"))
         # A frequent set of the next size has as many frequent subsets on this level as it has items.

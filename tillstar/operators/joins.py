@@ -1,10 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_partitions
+
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a lookup table, splitting hot keys such as a walk-in customer or null.
@@ -19,6 +23,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_digest")
 
 
+def counted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    lookup_rows: int,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner `lookup_join` to short rows that have been counted, broadcast if they are few enough."""
+    if lookup_rows <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(on))
+    return lookup_join(rows, lookup, on, "inner")
+
+
 def group_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A `lookup_join` on grouping columns, where null is a value like any other and matches null."""
     group = F.struct(*on)
@@ -32,6 +49,11 @@ def with_presence(rows: DataFrame, flag: str, parents: DataFrame, on: Sequence[s
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def matching(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in `column` also occurs in `others`. A value may be hot on either side."""
+    return lookup_join(rows, others.select(column).distinct(), [column], "left_semi")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, salts: int) -> DataFrame:
     """A left join that spreads every key over `salts` tasks, at the price of as many copies of the lookup.
 
@@ -40,3 +62,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal out rows that are few in bytes but about to unfold into much work.
+
+    Adaptive execution sizes tasks by their input, and would give such rows to very few. It leaves a fixed
+    number of partitions alone. The digest keeps the shuffle from being dropped after a grouping by `by`.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))

@@ -19,9 +19,9 @@ def key_index(parents: DataFrame, carry: Sequence[str], scope: Sequence[str] = (
 
     The `carry` columns are those of the only such parent, and null if the name is ambiguous.
     """
+    matches = F.count("*")
     return parents.groupBy(*scope, "match_key").agg(
-        F.expr("count(*) AS match_count"),
-        *(F.expr(f"IF(count(*) = 1, min(`{column}`), NULL) AS `{column}`") for column in carry),
+        matches.alias("match_count"), *(F.when(matches == 1, F.min(column)).alias(column) for column in carry)
     )
 
 
@@ -30,5 +30,4 @@ def resolve(rows: DataFrame, index: DataFrame, scope: Sequence[str] = ()) -> Dat
 
     The index has one row per key, so no row is dropped or multiplied however many parents share a name.
     """
-    linked = lookup_join(rows, index, [*scope, "match_key"])
-    return linked.withColumn("match_count", F.expr("coalesce(match_count, 0)"))
+    return lookup_join(rows, index, [*scope, "match_key"]).fillna({"match_count": 0})

@@ -1,7 +1,12 @@
-"""Pairs of items with similar sets of baskets, found by MinHash and then measured exactly."""
+"""Pairs of items with similar sets of baskets, found by MinHash and then measured exactly.
 
+Each member is hashed once, into one of a fixed number of bins, and an item keeps the smallest hash per bin.
+The hundreds of minima that make up its signature are then drawn from those bins (densified one-permutation
+hashing, Shrivastava 2017). So the cost of finding candidates depends on the items, not on the rows.
+"""
+
+import math
 from itertools import accumulate
-from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,51 +15,67 @@ from tillstar.operators.joins import lookup_join
 from tillstar.operators.pairs import item_frequencies, only_items, pair_totals, with_frequencies
 from tillstar.sources.scratch import materialize
 
+_BINS = 2_048
 # A band is two minima. Bands are computed a few at a time, which keeps the aggregate in generated code.
 _BANDS = 192
 _BANDS_PER_GROUP = 16
 
 
-def similar_items(members: DataFrame, min_similarity: float, min_baskets: int = 1, miss_rate: float = 0.005) -> DataFrame:
+def similar_items(
+    members: DataFrame, min_similarity: float, min_baskets: int = 1, miss_rate: float = 0.005
+) -> DataFrame:
     """Pairs `item_a < item_b` with a Jaccard `similarity` of at least `min_similarity`, and `shared` baskets.
 
     Both figures are exact and every pair returned qualifies. A pair right at the threshold is missed with a
-    probability of at most `miss_rate`, and a more similar one less often.
+    probability of about `miss_rate`, and a more similar one less often.
     """
     needed = _agreements_needed(min_similarity, miss_rate)
     frequencies = materialize(item_frequencies(members).where(F.col("baskets") >= min_baskets))
-    agreeing = pair_totals(materialize(_bands(only_items(members, frequencies)))).where(F.col("baskets") >= needed)
-    candidates = with_frequencies(agreeing.select("item_a", "item_b"), frequencies).where(
-        F.expr("least(baskets_a, baskets_b) / greatest(baskets_a, baskets_b)") >= min_similarity
-    )
+    bands = materialize(_bands(only_items(members, frequencies)))
+    agreeing = pair_totals(bands).where(F.col("baskets") >= needed).select("item_a", "item_b")
 
-    # Walk the baskets of the rarer item and look the other item up in each.
-    oriented = candidates.selectExpr(
-        "*", "IF(baskets_a <= baskets_b, item_a, item_b) AS rarer", "IF(baskets_a <= baskets_b, item_b, item_a) AS item"
-    )
-    visits = lookup_join(members.selectExpr("item AS rarer", "basket"), materialize(oriented), ["rarer"], "inner")
-    shared = visits.join(members, ["basket", "item"], "left_semi").groupBy(*candidates.columns).count()
-    measured = shared.selectExpr("item_a", "item_b", "count AS shared", "count / (baskets_a + baskets_b - count) AS similarity")
-    return measured.where(F.col("similarity") >= min_similarity)
+    size_ratio = F.least("baskets_a", "baskets_b") / F.greatest("baskets_a", "baskets_b")
+    candidates = materialize(with_frequencies(agreeing, frequencies).where(size_ratio >= min_similarity))
+    return _measured(candidates, members).where(F.col("similarity") >= min_similarity)
 
 
 def _bands(members: DataFrame) -> DataFrame:
-    """Members whose baskets are MinHash bands. Their number depends on the items alone, not on the rows."""
-    hashed = members.selectExpr(
-        "item", "xxhash64(basket) AS digest", f"explode(sequence(1, {_BANDS // _BANDS_PER_GROUP})) AS band_group"
-    ).withColumn("digest", F.xxhash64("digest", "band_group"))
-    bands = ", ".join(
-        f"xxhash64(min(xxhash64({2 * band}, digest)), min(xxhash64({2 * band + 1}, digest)))"
-        for band in range(_BANDS_PER_GROUP)
+    """Members whose baskets are MinHash bands. Two items share a band with the square of their similarity."""
+    digest = F.xxhash64("basket")
+    bins = members.groupBy("item", F.pmod(digest, F.lit(_BINS)).alias("bin")).agg(
+        F.min(F.shiftrightunsigned(digest, 32)).alias("smallest")
     )
-    signatures = hashed.groupBy("item", "band_group").agg(F.expr(f"array({bands}) AS bands"))
+    grouped = bins.withColumn("band_group", F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_GROUP))))
+    seeded = grouped.withColumn("seed", F.xxhash64("bin", "band_group"))
+
+    def minimum(number: int) -> str:
+        # The upper 32 bits put the bins in a random order, and the lower ones tell the baskets of a bin apart.
+        return f"min(xxhash64({number}, seed) ^ smallest)"
+
+    bands = ", ".join(f"xxhash64({minimum(2 * band)}, {minimum(2 * band + 1)})" for band in range(_BANDS_PER_GROUP))
+    signatures = seeded.groupBy("item", "band_group").agg(F.expr(f"array({bands})").alias("bands"))
     return signatures.selectExpr("explode(bands) AS basket", "item", "1 AS weight")
 
 
+def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Count shared baskets exactly, by walking those of the rarer item and looking for the other in each."""
+    oriented = candidates.selectExpr(
+        "*",
+        "IF(baskets_a <= baskets_b, item_a, item_b) AS rarer",
+        "IF(baskets_a <= baskets_b, item_b, item_a) AS item",
+    )
+    visits = lookup_join(members.selectExpr("item AS rarer", "basket"), oriented, ["rarer"], "inner")
+    sought = only_items(members, oriented.select("item").distinct())
+    shared = visits.join(sought, ["basket", "item"], "left_semi").groupBy(*candidates.columns).count()
+    return shared.selectExpr(
+        "item_a", "item_b", "count AS shared", "count / (baskets_a + baskets_b - count) AS similarity"
+    )
+
+
 def _agreements_needed(similarity: float, miss_rate: float) -> int:
     """The most bands that a pair of this similarity can be required to agree on, given the miss rate."""
     chance = similarity**2
-    exactly = (comb(_BANDS, count) * chance**count * (1 - chance) ** (_BANDS - count) for count in range(_BANDS + 1))
+    exactly = (math.comb(_BANDS, bands) * chance**bands * (1 - chance) ** (_BANDS - bands) for bands in range(_BANDS))
     needed = sum(at_most <= miss_rate for at_most in accumulate(exactly))
     if not needed:
         raise ValueError(f"Pairs of similarity {similarity} would be missed more often than {miss_rate}.")

@@ -7,7 +7,7 @@ reach it are removed first; what is left of a large basket is cut into tiles tha
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
@@ -17,15 +17,15 @@ from tillstar.sources.scratch import materialize, materialize_measured
 BLOCK_ITEMS = 200
 
 
-def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
+def basket_members(rows: DataFrame, basket: Column | str, item: Column | str) -> DataFrame:
     """Reduce rows to stored members. Rows without a basket or an item take no part."""
-    named = rows.selectExpr(f"`{basket}` AS basket", f"`{item}` AS item").where("basket IS NOT NULL AND item IS NOT NULL")
-    return materialize(named.groupBy("basket", "item").agg(F.expr("count(*) AS weight")))
+    named = rows.select(basket, item).toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
+    return materialize(named.groupBy("basket", "item").agg(F.count("*").alias("weight")))
 
 
 def item_frequencies(members: DataFrame) -> DataFrame:
     """The number of `baskets` that hold each item."""
-    return members.groupBy("item").agg(F.expr("count(*) AS baskets"))
+    return members.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
 def only_items(members: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,9 +45,7 @@ def pair_totals(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame
 
     Meetings are summed up in the task that finds them, so only partial counts are shuffled.
     """
-    return meetings(members, block_items).groupBy("item_a", "item_b").agg(
-        F.expr("count(*) AS baskets"), F.expr("sum(weight) AS weight")
-    )
+    return _summed(meetings(members, block_items))
 
 
 def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -56,22 +54,30 @@ def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     A basket is hashed into blocks of about `block_items`, and a tile is one block against itself or another.
     No group holds more than two blocks, however large the basket. An ordinary basket is a single tile.
     """
-    sizes = members.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_items}) AS blocks"))
-    blocked = lookup_join(members, sizes.where("blocks > 1"), ["basket"]).selectExpr(
+    # Baskets are sized by a digest, which is cheaper to shuffle. A collision only cuts two of them finer.
+    digested = members.withColumn("digest", F.xxhash64("basket"))
+    sizes = digested.groupBy("digest").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"))
+    return _meetings_by_tile(digested.join(large, "digest", "left").fillna({"blocks": 1}))
+
+
+def _meetings_by_tile(members: DataFrame) -> DataFrame:
+    """The `meetings` of members that know into how many `blocks` their basket is cut."""
+    blocked = members.selectExpr(
         "basket",
         "struct(item, weight) AS member",
-        "pmod(xxhash64(item), coalesce(blocks, 1)) AS block",
-        "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS facing",
+        "pmod(xxhash64(item), blocks) AS block",
+        "explode(sequence(0L, blocks - 1)) AS facing",
     )
     tile = ["basket", "low", "high"]
     tiles = (
-        blocked.selectExpr("basket", "member", "block", "least(block, facing) AS low", "greatest(block, facing) AS high")
+        blocked.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         # Tiles are small in bytes but large in work, so adaptive execution must not merge their partitions.
         .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
-            F.expr("collect_list(member) FILTER (WHERE block = low) AS own"),
-            F.expr("collect_list(member) FILTER (WHERE block != low) AS other"),
+            F.expr("collect_list(member) FILTER (WHERE block = low)").alias("own"),
+            F.expr("collect_list(member) FILTER (WHERE block != low)").alias("other"),
         )
     )
     partners = "IF(low = high, slice(own, place + 2, size(own)), other)"
@@ -87,16 +93,23 @@ def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     )
 
 
+def _summed(met: DataFrame) -> DataFrame:
+    return met.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"), F.sum("weight").alias("weight"))
+
+
 def item_reach(members: DataFrame) -> DataFrame:
     """Each item's `reach`: the weight it would have with a partner that is the heaviest of all its baskets.
 
-    No pair outweighs the reach of either item, and finding the reach takes no pairs.
+    No pair outweighs the reach of either item, and finding the reach takes no pairs. It stays an upper bound if
+    two baskets share the digest by which they are told apart here.
     """
-    peaks = members.where("weight > 1").groupBy("basket").agg(F.expr("max(weight) AS peak"))
-    return lookup_join(members, peaks, ["basket"]).groupBy("item").agg(F.expr("sum(weight * coalesce(peak, 1)) AS reach"))
+    digested = members.select(F.xxhash64("basket").alias("digest"), "item", "weight")
+    peaks = digested.where("weight > 1").groupBy("digest").agg(F.max("weight").alias("peak"))
+    peaked = lookup_join(digested, peaks, ["digest"]).fillna({"peak": 1})
+    return peaked.groupBy("item").agg(F.sum(F.col("weight") * F.col("peak")).alias("reach"))
 
 
-def heaviest_pairs(members: DataFrame, count: int, shortlist: int = 40) -> DataFrame:
+def heaviest_pairs(members: DataFrame, count: int, shortlist: int = BLOCK_ITEMS) -> DataFrame:
     """The exact `pair_totals` of the `count` heaviest pairs and of all that tie with the last of them.
 
     The pairs among the items of the greatest reach set a floor. If items outside that shortlist could reach
@@ -104,16 +117,20 @@ def heaviest_pairs(members: DataFrame, count: int, shortlist: int = 40) -> DataF
     """
     reach = item_reach(members)
     leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist)
-    totals, floor = _totals_and_floor(members.where(F.col("item").isin([row.item for row in leaders])), count)
+    # The shortlist bounds what is left of any basket, so none needs cutting.
+    shortlisted = members.where(F.col("item").isin([row.item for row in leaders])).withColumn("blocks", F.lit(1))
+    totals, floor = _stored_with_floor(_summed(_meetings_by_tile(shortlisted)), count)
+
     if len(leaders) == shortlist and leaders[-1].reach >= floor:
-        totals, floor = _totals_and_floor(only_items(members, materialize(reach.where(F.col("reach") >= floor))), count)
+        contenders = materialize(reach.where(F.col("reach") >= floor))
+        totals, floor = _stored_with_floor(pair_totals(only_items(members, contenders)), count)
     return totals.where(F.col("weight") >= floor)
 
 
-def _totals_and_floor(members: DataFrame, count: int) -> tuple[DataFrame, int]:
-    totals = materialize(pair_totals(members))
-    heaviest = totals.orderBy(F.desc("weight")).take(count)
-    return totals, heaviest[-1].weight if len(heaviest) == count else 0
+def _stored_with_floor(totals: DataFrame, count: int) -> tuple[DataFrame, int]:
+    stored = materialize(totals)
+    heaviest = stored.orderBy(F.desc("weight")).take(count)
+    return stored, heaviest[-1].weight if len(heaviest) == count else 0
 
 
 def estimate_common_pairs(members: DataFrame, min_share: float, tolerance: float, risk: float = 1e-9) -> DataFrame:
@@ -124,16 +141,24 @@ def estimate_common_pairs(members: DataFrame, min_share: float, tolerance: float
     to their pairs at the rate that Bernstein's inequality allows for this, so the pairs examined stop growing
     with the input. Below some billions of pairs that rate is 1 and the weights are exact.
     """
-    per_basket = members.groupBy("basket").agg(F.expr("(pow(sum(weight), 2) - sum(pow(weight, 2))) / 2 AS pairs"))
+    weight = F.col("weight").cast("double")
+    per_basket = members.groupBy("basket").agg(((F.sum(weight) ** 2 - F.sum(weight**2)) / 2).alias("pairs"))
     baskets, measured = materialize_measured(per_basket.where("pairs > 0"), pairs=F.sum("pairs"))
     total = measured["pairs"] or 0.0
 
-    members = only_items(members, materialize(item_reach(members).where(F.col("reach") >= (min_share - tolerance) * total)))
+    contenders = materialize(item_reach(members).where(F.col("reach") >= (min_share - tolerance) * total))
+    members = only_items(members, contenders)
     pairs_per_draw = total * tolerance**2 / (2 * math.log(2 / risk) * max(1, 4 * min_share))
     if pairs_per_draw >= 2:
-        strides = baskets.selectExpr("basket", f"greatest(1, floor({pairs_per_draw!r}D / pairs)) AS stride")
-        drawn = lookup_join(members, strides.where("pmod(xxhash64(basket), stride) = 0"), ["basket"], "inner")
-        # Pair weights are products of two member weights, so each pair of a drawn basket counts `stride` times.
-        members = materialize(drawn.selectExpr("basket", "item", "weight * sqrt(stride) AS weight"))
-    estimates = pair_totals(members).selectExpr("item_a", "item_b", "CAST(round(weight) AS bigint) AS weight")
+        members = _drawn(members, baskets, pairs_per_draw)
+
+    estimates = pair_totals(members).select("item_a", "item_b", F.round("weight").cast("bigint").alias("weight"))
     return estimates.where(F.col("weight") >= (min_share - tolerance / 2) * total)
+
+
+def _drawn(members: DataFrame, baskets: DataFrame, pairs_per_draw: float) -> DataFrame:
+    """The members of one basket in every `stride`, weighted to stand for all. Large baskets are always drawn."""
+    strides = baskets.withColumn("stride", F.greatest(F.lit(1), F.floor(pairs_per_draw / F.col("pairs"))))
+    drawn = lookup_join(members, strides.where("pmod(xxhash64(basket), stride) = 0"), ["basket"], "inner")
+    # Pair weights are products of two member weights, so each pair of a drawn basket counts `stride` times.
+    return materialize(drawn.selectExpr("basket", "item", "weight * sqrt(stride) AS weight"))

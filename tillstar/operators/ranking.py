@@ -1,8 +1,11 @@
 """Exact ranks, running totals, tiers and quantiles over groups of any size.
 
 A plain window sorts each group in one task. Here the rows are range-partitioned by group and sort order, so a
-large group is cut into slices of even size. Windows run within slices, and each slice then adds what the
+large group is cut into *slices* of even size. Each slice is worked through on its own, and then adds what the
 slices before it hold.
+
+In all functions `order` must have no ties within a group. Spark samples its input to find the ranges, so pass
+rows that are stored or come straight from an aggregate.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,38 +16,68 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import group_join
 from tillstar.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **addends: Column
-) -> DataFrame:
+
+def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add `position`, from 1 within the group, and `position_total`, the size of the group."""
+    in_order = _ranged(rows, group, order).sortWithinPartitions(*group, *order)
+    sliced = _sliced(in_order.withColumn("_serial", F.monotonically_increasing_id()), group)
+    offsets = _slice_offsets(sliced, group, {"position": F.lit(1)}, F.min("_serial").alias("_first_serial"))
+    position = F.col("_position_before") + F.col("_serial") - F.col("_first_serial") + 1
+    return sliced.join(offsets, "_slice").select(*rows.columns, position.alias("position"), "position_total")
+
+
+def with_running_totals(rows: DataFrame, group: Sequence[str], order: Order, **addends: Column) -> DataFrame:
     """For each `name=addend`, add `name`, its sum up to and including the row, and `name_total`, the group's.
 
-    `order` must have no ties within a group, and addends must not be null. Spark samples its input to find
-    the ranges, so pass rows that are stored or come straight from an aggregate.
+    Addends must not be null.
     """
-    # Range bounds come from a sample, so the slices are written down before two branches read them.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    sliced = ranged.withColumn("_slice", F.struct(*group, "_range"))
-
-    # These windows see one row per slice, so at most as many rows as there are shuffle partitions.
-    sums = sliced.groupBy(*group, "_range", "_slice").agg(*(F.sum(value).alias(name) for name, value in addends.items()))
-    whole_group = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_slices = whole_group.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
-        "_slice",
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_{name}_before") for name in addends),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in addends),
+    sliced = _sliced(_ranged(rows, group, order), group)
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sliced.join(_slice_offsets(sliced, group, addends), "_slice").select(
+        *rows.columns,
+        *((F.sum(value).over(so_far) + F.col(f"_{name}_before")).alias(name) for name, value in addends.items()),
+        *(f"{name}_total" for name in addends),
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(value).over(so_far) + F.col(f"_{name}_before") for name, value in addends.items()}
-    helpers = ["_range", "_slice", *(f"_{name}_before" for name in addends)]
-    return sliced.join(offsets, "_slice").withColumns(running).drop(*helpers)
 
+def with_neighbour(positioned: DataFrame, group: Sequence[str], offset: int, **values: str) -> DataFrame:
+    """Add columns of the row `offset` positions on, as `new_name="column"`, to the result of `with_position`.
+
+    This is `lead`, or `lag` for a negative offset, as a join on a key that is unique however large the group.
+    """
+    neighbours = positioned.select(
+        *group,
+        (F.col("position") - offset).alias("position"),
+        *(F.col(column).alias(name) for name, column in values.items()),
+    )
+    return group_join(positioned, neighbours, [*group, "position"])
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, from 1 within the group, and `position_total`, the size of the group."""
-    return with_running_totals(rows, group, order, position=F.lit(1))
+
+def _ranged(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    return rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+
+
+def _sliced(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+    # Range bounds come from a sample, so the slices are written down before two branches read them.
+    return materialize(ranged).withColumn("_slice", F.struct(*group, "_range"))
+
+
+def _slice_offsets(
+    sliced: DataFrame, group: Sequence[str], addends: Mapping[str, Column], *others: Column
+) -> DataFrame:
+    """Per slice, each addend's sum over the earlier slices and over the whole group, and `others` aggregates."""
+    sums = sliced.groupBy(*group, "_range", "_slice").agg(
+        *(F.sum(value).alias(f"_{name}_sum") for name, value in addends.items()), *others
+    )
+    # These windows see one row per slice of a group, so at most as many as there are shuffle partitions.
+    slices = Window.partitionBy(*group).orderBy("_range")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"_{name}_before": F.coalesce(F.sum(f"_{name}_sum").over(earlier), F.lit(0)) for name in addends}
+    totals = {f"{name}_total": F.sum(f"_{name}_sum").over(whole) for name in addends}
+    return sums.withColumns(before | totals).drop(*group, "_range")
 
 
 def with_dense_rank(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
@@ -64,11 +97,18 @@ def top_ranks(rows: DataFrame, group: Sequence[str], value: str, rank: str, rank
     return rows.withColumn(rank, F.dense_rank().over(by_value)).where(F.col(rank) <= ranks)
 
 
+def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first `count` rows of each group, with their `position`. Each task forwards only its own first."""
+    finalists = rows if group else rows.orderBy(*order).limit(count)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return finalists.withColumn("position", position).where(F.col("position") <= count)
+
+
 def tier(position: Column, size: Column, tiers: int) -> Column:
     """The equal-count tier, from 1, of a position among `size` rows. Earlier tiers take the spare rows."""
-    small, spare = F.floor(size / tiers), size % tiers
-    passed = [(position > small * number + F.least(spare, F.lit(number))).cast("int") for number in range(1, tiers)]
-    return sum(passed, F.lit(1))
+    smallest, spare = F.floor(size / tiers), size % tiers
+    tier_ends = [smallest * number + F.least(spare, F.lit(number)) for number in range(1, tiers)]
+    return sum(((position > end).cast("int") for end in tier_ends), F.lit(1))
 
 
 def exact_percentiles(
@@ -81,7 +121,7 @@ def exact_percentiles(
     """
     cumulated = with_running_totals(histogram, group, [value], _seen=F.col("count"))
     picks = [
-        F.expr(f"min(IF(_seen * 100 >= _seen_total * {percentile}, `{value}`, NULL)) AS `{name}`")
+        F.min(F.when(F.col("_seen") * 100 >= F.col("_seen_total") * percentile, F.col(value))).alias(name)
         for name, percentile in percentiles.items()
     ]
     return cumulated.groupBy(*group).agg(F.sum("count").alias("value_count"), *picks, *others)

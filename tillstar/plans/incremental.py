@@ -6,39 +6,17 @@ merge therefore finds the stored rows that the batch touches, derives them again
 and writes only those that changed. Any order of batches ends in the state of a full rebuild.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.text import match_key
-from tillstar.operators.cleanse import first_values
-from tillstar.operators.joins import group_join, lookup_join
 from tillstar.operators.matching import key_index, resolve
 from tillstar.plans import gold, silver
+from tillstar.plans.merging import Lookup, merge, merged_table, signed_changes
 from tillstar.schemas import BRONZE, GOLD, SILVER
-from tillstar.session import concurrently
-from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.session import side_by_side
+from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Snapshot, Store
-from tillstar.tables import Table, Tables, stack
-
-# Narrows a lookup table to the values of one column that the rows being derived need.
-Narrow = Callable[[DataFrame, str], DataFrame]
-Derive = Callable[[DataFrame, Narrow], DataFrame]
-
-_BOOKKEEPING = ("previous", "merge_action", "merged_in")
-
-
-def merged_table(name: str, columns: Mapping[str, str], **helpers: str) -> Table:
-    """Declare a table for `merge`. Its first column is the key, and `helpers` are stored but never compared.
-
-    A row also remembers the store version it was `merged_in`, its `merge_action` and its `previous` values.
-    """
-    audit = {**helpers, "row_id": "bigint"}
-    previous = ", ".join(f"{column}: {kind}" for column, kind in {**columns, **audit}.items())
-    audit |= {"previous": f"struct<{previous}>", "merge_action": "string", "merged_in": "int"}
-    return Table(name, columns, key=(next(iter(columns)),), audit=audit)
-
+from tillstar.tables import Table, Tables
 
 CUSTOMERS = merged_table("customers", {"customer_id": "string", "match_key": "string"})
 PRODUCTS = merged_table("products", {"product_id": "string", "match_key": "string", "unit_cost": "decimal(10,2)"})
@@ -46,127 +24,72 @@ ORDERS = merged_table("orders", SILVER["orders"].columns, match_key="string")
 FACT_SALES = merged_table("fact_sales", GOLD["fact_sales"].columns, match_key="string")
 
 
-def merge(
-    draft: Draft,
-    table: Table,
-    arrivals: DataFrame,
-    derive: Derive = lambda rows, narrow: rows,
-    stale: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Merge a batch into a `merged_table`, where the smallest `row_id` of a key wins. Returns the changes.
-
-    Args:
-        arrivals: the batch's first row of each key, with `row_id` and the columns that come from the source.
-        derive: adds the other columns of the table.
-        stale: by column name, the values whose stored rows must be derived again.
-    """
-    if draft.rows_written(table.name):
-        rows = materialize(_against_stored(draft[table.name], table, materialize(arrivals), stale or {}))
-        derived = derive(rows, lambda lookup, column: lookup_join(lookup, rows.select(column).distinct(), [column], "left_semi"))
-    else:
-        rows = arrivals.withColumn("previous", F.lit(None).cast(table.audit["previous"]))
-        derived = derive(rows, lambda lookup, column: lookup)
-
-    same_values = " AND ".join(f"{column} <=> previous.{column}" for column in table.columns)
-    action = f"CASE WHEN previous IS NULL THEN 'inserted' WHEN {same_values} THEN 'unchanged' ELSE 'updated' END"
-    changes = derived.selectExpr("*", f"{action} AS merge_action", f"{draft.version} AS merged_in")
-    return draft.upsert(
-        table.name, changes.where("merge_action != 'unchanged' OR row_id != previous.row_id"), is_new=F.isnull("previous")
-    )
-
-
-def _against_stored(stored: DataFrame, table: Table, arrivals: DataFrame, stale: Mapping[str, DataFrame]) -> DataFrame:
-    """The winning source row of each key that the batch touches, with what was stored as `previous`."""
-    (key,) = table.key
-    # Only key columns are matched against the batch; whole rows are fetched for the few keys that it hits.
-    hit_keys = stack(
-        lookup_join(stored, values.select(column).distinct(), [column], "left_semi").select(key)
-        for column, values in {key: arrivals, **stale}.items()
-    )
-    remembered = [column for column in table.stored_columns if column not in _BOOKKEEPING]
-    hit = stored.join(materialize(hit_keys), key, "left_semi").select(*arrivals.columns, F.struct(*remembered).alias("previous"))
-    return hit.unionByName(arrivals, allowMissingColumns=True).groupBy(key).agg(
-        *first_values(arrivals.drop(key).columns, "row_id"), F.first("previous", ignorenulls=True).alias("previous")
-    )
-
-
-def signed_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The changes of a `merge` as new values with `sign` 1 and displaced values with `sign` -1."""
-    displaced = changes.where("previous IS NOT NULL").selectExpr(*(f"previous.{column}" for column in columns), "-1 AS sign")
-    return changes.selectExpr(*columns, "1 AS sign").unionByName(displaced)
-
-
-def add_to_totals(draft: Draft, table: Table, amounts: DataFrame) -> DataFrame:
-    """Add signed amounts to the stored sums of their key, and return the new sums of those keys."""
-    sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
-    if draft.rows_written(table.name):
-        amounts = materialize(amounts.groupBy(*table.key).agg(*sums))
-        amounts = amounts.unionByName(group_join(draft[table.name], amounts.select(*table.key), table.key, "left_semi"))
-    return draft.upsert(table.name, amounts.groupBy(*table.key).agg(*sums))
-
+class IncrementalSales:
+    """Stored orders and sales facts that take batches of raw rows. Each batch is published as a whole."""
 
-def merge_customers(draft: Draft, raw: DataFrame) -> DataFrame:
-    return merge(draft, CUSTOMERS, silver.customers(raw).select("customer_id", "row_id", match_key("name").alias("match_key")))
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = Store(spark, root, [CUSTOMERS, PRODUCTS, ORDERS, FACT_SALES])
 
+    def apply(self, batch: Tables) -> Snapshot:
+        """Merge raw rows, given by bronze table name. Applying a batch a second time changes nothing."""
+        draft = self.store.draft()
+        has_sales = "order_items" in batch or "products" in batch or draft.rows_written(FACT_SALES.name)
+        with scratch_scope():
+            (merge_sales if has_sales else merge_orders)(draft, batch)
+        return draft.publish()
 
-def merge_products(draft: Draft, raw: DataFrame) -> DataFrame:
-    products = silver.products(raw).withColumn("match_key", match_key("title"))
-    return merge(draft, PRODUCTS, products.selectExpr("product_id", "row_id", "match_key", "cost AS unit_cost"))
+    def read(self, table: Table) -> DataFrame:
+        """A stored table with the `merge_action` of the latest batch: "inserted", "updated" or "unchanged"."""
+        stored = self.store.published()
+        action = f"IF(merged_in = {stored.version}, merge_action, 'unchanged') AS merge_action"
+        return stored[table.name].selectExpr(*table.columns, action)
 
 
 def merge_orders(draft: Draft, batch: Tables) -> DataFrame:
     """Merge a batch's `orders` and `customers`, either of which may be absent. Returns the changed orders."""
-    stale = _changed_names(merge_customers(draft, batch["customers"])) if "customers" in batch else {}
 
-    def link(orders: DataFrame, narrow: Narrow) -> DataFrame:
-        return resolve(orders, key_index(narrow(draft[CUSTOMERS.name], "match_key"), ["customer_id"]))
+    def link(orders: DataFrame, lookup: Lookup) -> DataFrame:
+        return resolve(orders, key_index(lookup(CUSTOMERS.name, "match_key"), ["customer_id"]))
 
-    return merge(draft, ORDERS, silver.unlinked_orders(_feed(draft, batch, "orders")), link, stale)
+    arrivals = silver.unlinked_orders(_feed(draft, batch, "orders"))
+    return merge(draft, ORDERS, arrivals, link, stale=_merge_customers(draft, batch))
 
 
 def merge_sales(draft: Draft, batch: Tables) -> DataFrame:
     """Merge any of `order_items`, `orders`, `customers` and `products`. Returns the changed fact rows."""
 
-    def stale_titles() -> dict[str, DataFrame]:
-        return _changed_names(merge_products(draft, batch["products"])) if "products" in batch else {}
+    def price(lines: DataFrame, lookup: Lookup) -> DataFrame:
+        catalogue = key_index(lookup(PRODUCTS.name, "match_key"), ["product_id", "unit_cost"])
+        return gold.with_measures(gold.with_order_keys(resolve(lines, catalogue), lookup(ORDERS.name, "order_id")))
 
-    def stale_orders() -> dict[str, DataFrame]:
-        return {"order_id": merge_orders(draft, batch)}
-
-    def price(lines: DataFrame, narrow: Narrow) -> DataFrame:
-        catalogue = key_index(narrow(draft[PRODUCTS.name], "match_key"), ["product_id", "unit_cost"])
-        return gold.with_measures(gold.with_order_keys(resolve(lines, catalogue), narrow(draft[ORDERS.name], "order_id")))
-
-    titles, orders = concurrently(draft.store.spark, lambda step: step(), [stale_titles, stale_orders])
+    stale_titles, changed_orders = side_by_side(
+        draft.store.spark, lambda: _merge_products(draft, batch), lambda: merge_orders(draft, batch)
+    )
     lines = silver.unlinked_lines(_feed(draft, batch, "order_items"))
     arrivals = lines.select("item_id", "row_id", "order_id", "match_key", "quantity", "unit_price")
-    return merge(draft, FACT_SALES, arrivals, price, titles | orders)
+    return merge(draft, FACT_SALES, arrivals, price, stale=[*stale_titles, changed_orders.select("order_id")])
 
 
-def _feed(draft: Draft, batch: Tables, name: str) -> DataFrame:
-    return batch[name] if name in batch else BRONZE[name].empty(draft.store.spark)
+def _merge_customers(draft: Draft, batch: Tables) -> list[DataFrame]:
+    """Merge the batch's customers, if it has any, and return the names whose matches have changed."""
+    if "customers" not in batch:
+        return []
+    customers = silver.customers(batch["customers"]).withColumn("match_key", match_key("name"))
+    return [_changed_names(merge(draft, CUSTOMERS, customers.select("customer_id", "row_id", "match_key")))]
 
 
-def _changed_names(changed_parents: DataFrame) -> dict[str, DataFrame]:
-    return {"match_key": signed_changes(changed_parents, ["match_key"])}
+def _merge_products(draft: Draft, batch: Tables) -> list[DataFrame]:
+    """Merge the batch's products, if it has any, and return the titles whose matches or costs have changed."""
+    if "products" not in batch:
+        return []
+    products = silver.products(batch["products"]).withColumn("match_key", match_key("title"))
+    arrivals = products.selectExpr("product_id", "row_id", "match_key", "cost AS unit_cost")
+    return [_changed_names(merge(draft, PRODUCTS, arrivals))]
 
 
-class IncrementalSales:
-    """Stored orders and sales facts that take batches of raw rows. Each batch is published as a whole."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, [CUSTOMERS, PRODUCTS, ORDERS, FACT_SALES])
+def _changed_names(changed_parents: DataFrame) -> DataFrame:
+    return signed_changes(changed_parents, ["match_key"]).select("match_key")
 
-    def apply(self, batch: Tables) -> Snapshot:
-        """Merge raw rows, given by bronze table name. Applying a batch a second time changes nothing."""
-        draft = self.store.draft()
-        has_sales = "order_items" in batch or "products" in batch or draft.rows_written(FACT_SALES.name)
-        with scratch_scope():
-            (merge_sales if has_sales else merge_orders)(draft, batch)
-        return draft.publish()
 
-    def read(self, table: Table) -> DataFrame:
-        """A stored table with the `merge_action` of the latest batch: "inserted", "updated" or "unchanged"."""
-        stored = self.store.published()
-        action = f"IF(merged_in = {stored.version}, merge_action, 'unchanged') AS merge_action"
-        return stored[table.name].selectExpr(*table.columns, action)
+def _feed(draft: Draft, batch: Tables, name: str) -> DataFrame:
+    return batch[name] if name in batch else BRONZE[name].empty(draft.store.spark)

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans.warehouse import Run, Warehouse
+from tillstar.plans.warehouse import FAILED, Run, Warehouse
 from tillstar.schemas import LAYERS
+from tillstar.session import side_by_side
 from tillstar.sources import deliveries as delivered
 from tillstar.sources.csv_exports import read_exports
 from tillstar.sources.store import Snapshot, Store
@@ -47,18 +48,29 @@ def refresh_franchises(
     All folders go through the same Spark jobs, with `folder` as part of every key. A folder that breaks a
     constraint keeps its earlier layers and skips the later ones, and no other folder is affected.
     """
+    run = run or Run()
     deliveries = DELIVERY_READERS[layout](spark, location)
-    warehouse = Warehouse(spark, output, delivered.FOLDER_SCOPE)
-    _report_absent_files(deliveries, output)
-    warehouse.refresh(delivered.delivered_tables(deliveries), run or Run())
+    warehouse = franchise_warehouse(spark, output)
+    if not warehouse.bronze.is_published_by(run):
+        load_franchise_bronze(deliveries, output, run)
+    warehouse.refresh(warehouse.bronze.read(), run)
     return _record(output, OUTCOMES, _outcomes(deliveries, warehouse))[OUTCOMES.name]
 
 
 def load_franchise_bronze(deliveries: DataFrame, output: str, run: Run) -> Snapshot:
-    """Rebuild only the bronze layer of every export folder."""
-    _report_absent_files(deliveries, output)
-    warehouse = Warehouse(deliveries.sparkSession, output, delivered.FOLDER_SCOPE)
-    return warehouse.bronze.rebuild(delivered.delivered_tables(deliveries), run)
+    """Rebuild only the bronze layer of every export folder, and report the files that folders lack."""
+    spark = deliveries.sparkSession
+    published, _ = side_by_side(
+        spark,
+        lambda: franchise_warehouse(spark, output).bronze.rebuild(delivered.delivered_tables(deliveries), run),
+        lambda: _report_absent_files(deliveries, output),
+    )
+    return published
+
+
+def franchise_warehouse(spark: SparkSession, output: str) -> Warehouse:
+    """The warehouses of all franchises, as one whose every table has a `folder` column."""
+    return Warehouse(spark, output, delivered.FOLDER_SCOPE)
 
 
 def franchise_audit(spark: SparkSession, output: str) -> Store:
@@ -81,25 +93,28 @@ def _report_absent_files(deliveries: DataFrame, output: str) -> None:
 
 
 def _outcomes(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = {layer.name: layer.read() for layer in warehouse.layers}
+    """Fifteen rows per folder: whether each table was "published", "failed" or was "skipped", and its totals."""
+    stored = [layer.read() for layer in warehouse.layers]
     tables = [(step, layer, name) for step, layer in enumerate(LAYERS) for name in LAYERS[layer]]
 
-    failures = [stored[layer]["failed"].selectExpr("folder", f"{step} AS step") for step, layer in enumerate(LAYERS)]
-    no_failure = deliveries.selectExpr("folder", f"{len(LAYERS)} AS step")
+    failures = [layer[FAILED.name].withColumn("step", F.lit(step)) for step, layer in enumerate(stored)]
+    no_failure = deliveries.select("folder", F.lit(len(LAYERS)).alias("step"))
     folders = stack([no_failure, *failures]).groupBy("folder").agg(F.min("step").alias("failed_step"))
     each_table = ", ".join(f"({step}, '{layer}', '{name}')" for step, layer, name in tables)
     expected = folders.selectExpr("*", f"inline(array({each_table})) AS (step, layer, table_name)")
 
-    def labelled_rows(layer: str, name: str) -> DataFrame:
+    def labelled_rows(step: int, name: str) -> DataFrame:
         revenue = "revenue" if name == "fact_sales" else "NULL AS revenue"
-        return stored[layer][name].selectExpr("folder", f"'{layer}' AS layer", f"'{name}' AS table_name", revenue)
+        return stored[step][name].selectExpr("folder", f"{step} AS step", f"'{name}' AS table_name", revenue)
 
-    key = ["folder", "layer", "table_name"]
-    rows = stack(labelled_rows(layer, name) for _, layer, name in tables)
-    totals = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"), F.expr("sum(revenue) AS revenue"))
+    key = ["folder", "step", "table_name"]
+    rows = stack(labelled_rows(step, name) for step, _, name in tables)
+    totals = rows.groupBy(*key).agg(F.count("*").alias("row_count"), F.sum("revenue").alias("revenue"))
     return expected.join(totals, key, "left").selectExpr(
-        *key,
-        "CASE WHEN step < failed_step THEN 'published' WHEN step = failed_step THEN 'failed' ELSE 'skipped' END AS outcome",
+        "folder",
+        "layer",
+        "table_name",
+        "IF(step < failed_step, 'published', IF(step = failed_step, 'failed', 'skipped')) AS outcome",
         "IF(step < failed_step, coalesce(row_count, 0), NULL) AS row_count",
         "revenue",
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_date
 from tillstar.functions.text import last_word, lower_label, match_key, strip, title_label
-from tillstar.operators.cleanse import keep_first, keyed_by, with_keys, with_money, with_nulls, with_quantity
+from tillstar.operators.cleanse import keyed_by, with_keys, with_money, with_nulls, with_quantity
+from tillstar.operators.dedup import keep_first, keep_first_by_rank
 from tillstar.operators.matching import name_index, resolve
 from tillstar.schemas import BRONZE, SILVER, id_column
 from tillstar.tables import LazyTables, Tables
@@ -113,17 +114,19 @@ def orders(raw: DataFrame, known_customers: DataFrame, scope: Sequence[str] = ()
 def unlinked_lines(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Order lines before their product is looked up."""
     keyed = with_keys(keyed_rows(raw, "order_items"), order_id="order_no")
-    return _first_rows(
-        with_money(with_quantity(keyed, "quantity", "qty"), "unit_price", "price"),
-        [*scope, "item_id"],
+    typed = with_money(with_quantity(keyed, "quantity", "qty"), "unit_price", "price").select(
+        *scope,
+        "item_id",
+        "row_id",
         "order_id",
         "quantity",
         "quantity_overflow",
         "unit_price",
         "unit_price_overflow",
-        product_title=F.col("product"),
-        match_key=match_key("product"),
+        F.col("product").alias("product_title"),
+        match_key("product").alias("match_key"),
     )
+    return keep_first_by_rank(typed, [*scope, "item_id"])
 
 
 def link_products(unlinked: DataFrame, catalogue: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

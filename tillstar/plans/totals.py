@@ -1,11 +1,14 @@
 """Control totals of stored layers, read back from the tables themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import null_if_missing
 from tillstar.plans.warehouse import Layer, Warehouse, flagged
 from tillstar.schemas import BRONZE, id_column
+from tillstar.sources.store import Snapshot
 from tillstar.tables import Table, Tables, stack
 
 _MEASURES = ("revenue", "cost", "margin")
@@ -13,40 +16,48 @@ _MEASURES = ("revenue", "cost", "margin")
 
 def layer_totals(layer: Layer) -> DataFrame:
     """One row per table, even an empty one: rows stored, rows flagged, the fact's sums and the audit stamp."""
-    stored = layer.read()
+    return _totals([layer])
 
-    def of_table(table: Table) -> DataFrame:
-        stamp = "loaded_at" if "loaded_at" in table.audit else "transformed_at"
-        measures = [name if table.name == "fact_sales" else f"CAST(NULL AS decimal(15,2)) AS {name}" for name in _MEASURES]
-        rows = stored[table.name].selectExpr("true AS published", f"{stamp} AS stamp", *measures)
-        violating = stored[flagged(table.name)].selectExpr("false AS published")
-        return rows.unionByName(violating, allowMissingColumns=True).selectExpr(
-            f"'{layer.name}' AS layer",
-            f"'{table.name}' AS table_name",
-            "count_if(published) AS row_count",
-            "count_if(NOT published) AS violating_rows",
-            *(f"sum({name}) AS {name}" for name in _MEASURES),
-            "max(stamp) AS stamped_at",
-        )
 
-    return stack(map(of_table, layer.tables.values()))
+def warehouse_totals(warehouse: Warehouse) -> DataFrame:
+    """The `layer_totals` of all fifteen tables."""
+    return _totals(warehouse.layers)
 
 
-def warehouse_totals(warehouse: Warehouse) -> DataFrame:
-    return stack(map(layer_totals, warehouse.layers))
+def _totals(layers: Sequence[Layer]) -> DataFrame:
+    stored = {layer.name: layer.read() for layer in layers}
+    tables = list(enumerate((layer.name, table) for layer in layers for table in layer.tables.values()))
 
+    rows = stack(_summands(stored[layer], table, place) for place, (layer, table) in tables)
+    sums = rows.groupBy("place").agg(
+        F.count("*").alias("row_count"),
+        *(F.sum(name).alias(name) for name in _MEASURES),
+        F.max("stamp").alias("stamped_at"),
+    )
+    declared = ", ".join(
+        f"({place}, '{layer}', '{table.name}', {stored[layer].rows_written(flagged(table.name))}L)"
+        for place, (layer, table) in tables
+    )
+    listed = rows.sparkSession.sql(f"VALUES {declared} AS declared(place, layer, table_name, violating_rows)")
+    totals = listed.join(sums, "place", "left").fillna({"row_count": 0}).orderBy("place").limit(len(tables))
+    return totals.select("layer", "table_name", "row_count", "violating_rows", *_MEASURES, "stamped_at")
 
-def silver_row_accounts(bronze: Tables, silver: Layer) -> DataFrame:
-    """Account for every input row of the silver layer: it has no key, repeats a key, or is stored."""
 
-    def intake(table: Table) -> DataFrame:
-        return bronze[table.name].agg(
-            F.lit(table.name).alias("table_name"),
-            F.expr("count(*) AS raw_rows"),
-            F.count(null_if_missing(id_column(table))).alias("keyed_rows"),
-        )
+def _summands(stored: Snapshot, table: Table, place: int) -> DataFrame:
+    stamp = "loaded_at" if "loaded_at" in table.audit else "transformed_at"
+    measures = _MEASURES if table.name == "fact_sales" else [f"NULL::decimal(15,2) AS {name}" for name in _MEASURES]
+    return stored[table.name].selectExpr(f"{place} AS place", f"{stamp} AS stamp", *measures)
+
 
-    return stack(map(intake, BRONZE.values())).join(layer_totals(silver), "table_name").selectExpr(
+def silver_row_accounts(bronze: Tables, silver: Layer) -> DataFrame:
+    """Account for every input row of the silver layer: it has no key, repeats a key, or is stored."""
+    ids = stack(
+        bronze[name].select(F.lit(name).alias("table_name"), null_if_missing(id_column(table)).alias("id"))
+        for name, table in BRONZE.items()
+    )
+    intake = ids.groupBy("table_name").agg(F.count("*").alias("raw_rows"), F.count("id").alias("keyed_rows"))
+    accounts = layer_totals(silver).join(intake, "table_name", "left").fillna({"raw_rows": 0, "keyed_rows": 0})
+    return accounts.selectExpr(
         "table_name",
         "raw_rows",
         "raw_rows - keyed_rows AS keyless_rows",
@@ -58,9 +69,10 @@ def silver_row_accounts(bronze: Tables, silver: Layer) -> DataFrame:
 
 def daily_fact_totals(gold: Tables) -> DataFrame:
     """Lines, orders, revenue and cost per `date_key`, null included, for reconciling two builds of the fact."""
-    return gold["fact_sales"].groupBy("date_key").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count(DISTINCT order_id) AS order_count"),
-        F.expr("sum(revenue) AS revenue"),
-        F.expr("sum(cost) AS cost"),
+    days = gold["fact_sales"].groupBy("date_key")
+    return days.agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("cost").alias("cost"),
     )

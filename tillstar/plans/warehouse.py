@@ -6,25 +6,36 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.constraints import check_rows, findings
+from tillstar.operators.constraints import check_rows, count_dangling, findings
 from tillstar.operators.joins import lookup_join
 from tillstar.plans import bronze, gold, silver
 from tillstar.schemas import LAYERS
 from tillstar.session import concurrently
-from tillstar.sources.store import Draft, Snapshot, Store
-from tillstar.tables import LazyTables, Table, Tables, stack
+from tillstar.sources.store import Snapshot, Store
+from tillstar.tables import Table, Tables, stack
 
 log = logging.getLogger(__name__)
 
+# The warehouses that a scoped layer left out because they break a constraint.
+FAILED = Table("failed", {})
+VIOLATIONS = Table("violations", dict.fromkeys(["table_name", "row_key", "column_name", "problem"], "string"))
+
+# The keys of a larger parent are not broadcast, so checking a child against them means shuffling the child.
+LARGE_PARENT_ROWS = 50_000
+
 _PLANS = {"bronze": bronze.plan, "silver": silver.plan, "gold": gold.plan}
 
 
 class OnViolation(StrEnum):
-    """What a layer does when rows break a constraint. The rows and their reasons are written in every case."""
+    """What a layer does when rows break a constraint. The rows and their reasons are written in every case.
+
+    STOP publishes nothing, QUARANTINE publishes the other rows, and REPORT publishes all rows.
+    """
 
     STOP = "stop"
     QUARANTINE = "quarantine"
@@ -41,14 +52,14 @@ class Run:
 
 
 class ConstraintViolation(Exception):
-    """A layer was not published. `violations` lists every offending row and `counts` sums them up."""
+    """A layer was not published. `violations` lists every offending row and `counts` sums them up by rule."""
 
     def __init__(self, layer: str, violations: DataFrame):
         self.layer = layer
         self.violations = violations
-        per_rule = violations.groupBy("table_name", "column_name", "problem").count().collect()
-        self.counts = {(table, column, problem): rows for table, column, problem, rows in sorted(per_rule)}
-        broken = ", ".join(f"{table}.{column} {problem} ({rows})" for (table, column, problem), rows in self.counts.items())
+        per_rule = sorted(violations.groupBy("table_name", "column_name", "problem").count().collect())
+        self.counts = {(table, column, problem): rows for table, column, problem, rows in per_rule}
+        broken = ", ".join(f"{table}.{column} {problem} ({rows})" for table, column, problem, rows in per_rule)
         super().__init__(f"The {layer} layer breaks its constraints: {broken}")
 
 
@@ -69,12 +80,14 @@ class Layer:
             for table in self.tables.values()
         ]
         if scope:
-            extras.append(Table("failed", {}, scope=self.scope))
+            extras.append(FAILED.within(scope))
         self.store = Store(spark, f"{root}/{name}", [*self.tables.values(), *extras])
+        # One version per run that was stopped at this layer.
+        self.rejections = Store(spark, f"{root}/rejections/{name}", [VIOLATIONS])
 
-    def read(self) -> Snapshot:
-        """The layer as last published. The snapshot stays the same while later refreshes run."""
-        return self.store.published()
+    def read(self, version: int | None = None) -> Snapshot:
+        """The layer as last published, or an earlier version. A snapshot stays the same during later refreshes."""
+        return self.store.published() if version is None else self.store.at(version)
 
     def rebuild(self, upstream: Tables, run: Run, only: Collection[str] | None = None) -> Snapshot:
         """Replace the layer's tables, or `only` some of them, with those built from the layer before it.
@@ -82,66 +95,119 @@ class Layer:
         When told to stop on violations, an unscoped layer raises and keeps its earlier content, and a scoped
         layer publishes all but the warehouses that it lists as `failed`.
         """
-        names = list(only or self.tables)
-        draft = self.store.draft()
-        planned = _PLANS[self.name](upstream, run.time, self.scope)
-        for wave in self._parents_first(names):
-            concurrently(self.store.spark, lambda name: self._write(draft, planned, name, names, run), wave)
-
-        offending = [name for name in names if draft.rows_written(flagged(name))]
-        if offending and run.on_violation == OnViolation.STOP:
-            if not self.scope:
-                raise ConstraintViolation(self.name, self.violations(draft, offending))
-            self._withhold_failed(draft, names, offending)
-
-        published = draft.publish(run_id=None if only else run.id, run_time=run.time.isoformat())
-        for name in names:
-            self._log(published, name)
-        return published
+        return _Rebuild(self, upstream, run, list(only or self.tables)).carry_out()
+
+    def is_published_by(self, run: Run) -> bool:
+        """Whether all of the layer's current content comes from this run."""
+        notes = self.store.current().notes
+        return notes.get("run_id") == run.id and notes["whole_layer"]
 
     def violations(self, snapshot: Snapshot | None = None, only: Collection[str] | None = None) -> DataFrame:
         """One row per broken constraint of a row: `table_name`, `row_key`, `column_name` and `problem`."""
         snapshot = self.read() if snapshot is None else snapshot
 
         def of_table(table: Table) -> DataFrame:
-            row_key = f"CAST({table.key[0]} AS string) AS row_key"
-            return snapshot[flagged(table.name)].selectExpr(*self.scope, f"'{table.name}' AS table_name", row_key, "reasons")
+            return snapshot[flagged(table.name)].selectExpr(
+                *self.scope, f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_key", "reasons"
+            )
 
         return findings(stack(of_table(self.tables[name]) for name in only or self.tables))
 
-    def _parents_first(self, names: Sequence[str]) -> Iterator[list[str]]:
-        waiting = list(names)
+    def history(self) -> DataFrame:
+        """For every published version, the run behind it and the rows then stored in each table."""
+        return self.store.history().selectExpr(
+            f"'{self.name}' AS layer",
+            "version",
+            "notes['run_id'] AS run_id",
+            "timestamp(notes['run_time']) AS run_time",
+            "table_name",
+            "rows_written",
+        )
+
+
+class _Rebuild:
+    """One attempt to replace tables of a layer. Readers see nothing of it unless it gets to the end."""
+
+    def __init__(self, layer: Layer, upstream: Tables, run: Run, names: Sequence[str]):
+        self.layer = layer
+        self.upstream = upstream
+        self.run = run
+        self.tables = [layer.tables[name] for name in names]
+        self.planned = _PLANS[layer.name](upstream, run.time, layer.scope)
+        self.draft = layer.store.draft()
+
+    def carry_out(self) -> Snapshot:
+        for wave in self._parents_first():
+            concurrently(self.layer.store.spark, self._write, wave)
+
+        offending = [table.name for table in self.tables if table.enforced and self._violating_rows(table)]
+        if offending and self.run.on_violation == OnViolation.STOP:
+            if not self.layer.scope:
+                raise ConstraintViolation(self.layer.name, self._record_rejection(offending))
+            self._withhold_failed(offending)
+
+        whole_layer = len(self.tables) == len(self.layer.tables)
+        published = self.draft.publish(**self._run_notes(), whole_layer=whole_layer, scope=self.layer.scope)
+        for table in self.tables:
+            self._log(table)
+        return published
+
+    def _parents_first(self) -> Iterator[list[Table]]:
+        waiting = {table.name: table for table in self.tables}
         while waiting:
-            ready = [name for name in waiting if not set(self.tables[name].links.values()) & set(waiting)]
-            yield ready
-            waiting = [name for name in waiting if name not in ready]
+            ready = [name for name, table in waiting.items() if waiting.keys().isdisjoint(table.links.values())]
+            yield [waiting.pop(name) for name in ready]
 
-    def _write(self, draft: Draft, planned: LazyTables, name: str, rebuilt: Collection[str], run: Run) -> None:
+    def _write(self, table: Table) -> None:
         """Build, check and write one table in a single pass, and let its children see the stored rows."""
-        table = self.tables[name]
-        parents = {parent: planned[parent] for parent in table.links.values() if parent in rebuilt}
-        checked = check_rows(table.conform(planned[name]), table, parents)
-        passed, violating = draft.write_split(name, checked, F.expr("reasons = ''"), "reasons")
-        draft.assign(name, [passed] if run.on_violation == OnViolation.QUARANTINE else [passed, violating])
-        draft.assign(flagged(name), [violating])
-        planned.pin(name, draft[name])
-
-    def _withhold_failed(self, draft: Draft, names: Sequence[str], offending: Sequence[str]) -> None:
-        draft.replace("failed", stack(draft[flagged(name)].select(*self.scope) for name in offending).distinct())
-        failed = draft["failed"]
-        log.warning("The %s layer of %d warehouses breaks its constraints.", self.name, draft.rows_written("failed"))
-        concurrently(
-            self.store.spark,
-            lambda name: draft.replace(name, lookup_join(draft[name], failed, self.scope, "left_anti")),
-            names,
-        )
-
-    def _log(self, published: Snapshot, name: str) -> None:
-        rows, violating = published.rows_written(name), published.rows_written(flagged(name))
-        log.info("Wrote %d rows to %s.%s.", rows, self.name, name)
-        if violating:
-            log.warning("%d rows of %s.%s break a constraint; see %s.", violating, self.name, name, flagged(name))
-        if name == "dim_date" and not rows:
+        parents = {
+            parent: self.planned[parent] for column, parent in table.links.items() if self._may_dangle(table, column)
+        }
+        checked = check_rows(table.conform(self.planned[table.name]), table, parents)
+        passed, violating = self.draft.write_split(table.name, checked, F.col("reasons") == "", "reasons")
+
+        set_aside = table.enforced and self.run.on_violation == OnViolation.QUARANTINE
+        self.draft.assign(table.name, [passed] if set_aside else [passed, violating])
+        self.draft.assign(flagged(table.name), [violating])
+        self.planned.pin(table.name, self.draft[table.name])
+
+    def _may_dangle(self, table: Table, column: str) -> bool:
+        """Whether a foreign key has to be looked up row by row. A key found by name came from the parent."""
+        parent = table.links[column]
+        if column == table.matched or self.layer.tables[parent] not in self.tables:
+            return False
+        if column in table.inherited and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
+            origin = self.upstream[table.inherited[column]]
+            return count_dangling(origin, self.planned[parent], [*table.scope, column]) > 0
+        return True
+
+    def _record_rejection(self, offending: Sequence[str]) -> DataFrame:
+        rejection = self.layer.rejections.draft()
+        rejection.replace(VIOLATIONS.name, self.layer.violations(self.draft, offending))
+        return rejection.publish(**self._run_notes())[VIOLATIONS.name]
+
+    def _withhold_failed(self, offending: Sequence[str]) -> None:
+        scope, draft = self.layer.scope, self.draft
+        draft.replace(FAILED.name, stack(draft[flagged(name)].select(*scope) for name in offending).distinct())
+        log.warning("The %s layer fails for %d warehouses.", self.layer.name, draft.rows_written(FAILED.name))
+
+        def without_failed(table: Table) -> None:
+            draft.replace(table.name, lookup_join(draft[table.name], draft[FAILED.name], scope, "left_anti"))
+
+        concurrently(self.layer.store.spark, without_failed, self.tables)
+
+    def _violating_rows(self, table: Table) -> int:
+        return self.draft.rows_written(flagged(table.name))
+
+    def _run_notes(self) -> dict[str, str]:
+        return {"run_id": self.run.id, "run_time": self.run.time.isoformat()}
+
+    def _log(self, table: Table) -> None:
+        name, rows = f"{self.layer.name}.{table.name}", self.draft.rows_written(table.name)
+        log.info("Wrote %d rows to %s.", rows, name)
+        if violating := self._violating_rows(table):
+            log.warning("%d rows of %s break a constraint; see %s.", violating, name, flagged(name))
+        if table.name == "dim_date" and not rows:
             log.warning("No order has a date, so the calendar is empty.")
 
 
@@ -152,12 +218,24 @@ class Warehouse:
         self.layers = [Layer(spark, root, name, scope) for name in LAYERS]
         self.bronze, self.silver, self.gold = self.layers
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """An existing warehouse, with the scope that it was written with."""
+        return cls(spark, root, Layer(spark, root, "bronze").store.current().notes.get("scope", ()))
+
+    def layer(self, name: str) -> Layer:
+        return self.layers[list(LAYERS).index(name)]
+
     def refresh(self, source: Tables, run: Run) -> None:
         """Rebuild all fifteen tables, each layer from the stored layer before it."""
         upstream, resuming = source, True
         for layer in self.layers:
-            current = layer.store.current()
-            resuming = resuming and current.notes.get("run_id") == run.id
+            resuming = resuming and layer.is_published_by(run)
             if resuming:
                 log.info("Run %s has already published the %s layer.", run.id, layer.name)
-            upstream = current if resuming else layer.rebuild(upstream, run)
+            upstream = layer.read() if resuming else layer.rebuild(upstream, run)
+
+    def rebuild(self, name: str, run: Run) -> Snapshot:
+        """Rebuild "silver" or "gold" alone, from the stored layer before it."""
+        before = {"silver": self.bronze, "gold": self.silver}[name]
+        return self.layer(name).rebuild(before.read(), run)

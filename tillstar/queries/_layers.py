@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tillstar.plans import gold, silver
+from tillstar.session import concurrently
 from tillstar.sources.feeds import read_feeds
 from tillstar.sources.scratch import materialize
 from tillstar.tables import LazyTables
@@ -16,9 +17,8 @@ def planned_gold(spark: SparkSession, data_dir: str) -> LazyTables:
     return gold.plan(planned_silver(spark, data_dir))
 
 
-def layers_sharing(spark: SparkSession, data_dir: str, *reused: str) -> tuple[LazyTables, LazyTables]:
-    """Silver and gold for a query that reads the `reused` silver tables several times, cleaning them once."""
+def planned_layers(spark: SparkSession, data_dir: str, *reused: str) -> tuple[LazyTables, LazyTables]:
+    """Silver and the gold over it. The `reused` silver tables are cleaned once, however often they are read."""
     tables = planned_silver(spark, data_dir)
-    for name in reused:
-        tables.pin(name, materialize(tables[name]))
+    concurrently(spark, lambda name: tables.pin(name, materialize(tables[name])), reused)
     return tables, gold.plan(tables)

@@ -1,7 +1,9 @@
 """From delivered CSV files to bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.analytics import feed_health
 from tillstar.operators.ranking import with_position
 from tillstar.plans.refresh import load_franchise_bronze
 from tillstar.plans.warehouse import OnViolation, Run
@@ -28,17 +30,26 @@ def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.column_sources(read_table(spark, data_dir, DELIVERIES))
 
 
+def unrecognised_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the headers whose cells every load drops, with the column that each was likely meant for."""
+    return feed_health.unrecognised_headers(read_table(spark, data_dir, DELIVERIES))
+
+
 def bronze_load_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the bronze layer of every folder, flagging over-long cells, and return its rows as cell lists."""
     files = read_table(spark, data_dir, DELIVERIES)
     stored = load_franchise_bronze(files, output or scratch_folder(spark, "bronze"), Run(OnViolation.REPORT))
     return stack(
-        stored[name].selectExpr("folder", f"'{name}' AS table_name", "row_id AS id", f"array({', '.join(table.columns)}) AS cells")
+        stored[name].select("folder", F.lit(name).alias("table_name"), "row_id", F.array(*table.columns).alias("cells"))
         for name, table in BRONZE.items()
-    )
+    ).withColumnRenamed("row_id", "id")
 
 
 def ingest_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of each feed 1, 2, 3 in load order, closing the gaps of `row_id`."""
-    rows = stack(read_table(spark, data_dir, feed).selectExpr(f"'{feed.name}' AS table_name", "row_id") for feed in FEEDS.values())
-    return with_position(rows, ["table_name"], ["row_id"]).selectExpr("table_name", "row_id", "position AS load_position")
+    rows = stack(
+        read_table(spark, data_dir, feed).select(F.lit(feed.name).alias("table_name"), "row_id")
+        for feed in FEEDS.values()
+    )
+    numbered = with_position(rows, ["table_name"], ["row_id"])
+    return numbered.select("table_name", "row_id", F.col("position").alias("load_position"))

@@ -2,56 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import quality
-from tillstar.queries._layers import layers_sharing, planned_gold, planned_silver
+from tillstar.analytics import feed_health, integrity, revenue_audit
+from tillstar.queries._layers import planned_gold, planned_layers, planned_silver
 from tillstar.sources.feeds import read_feeds
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and padded cells, lengths and estimated distinct values of every text column of the feeds."""
-    return quality.column_profile(read_feeds(spark, data_dir))
+    return feed_health.column_profile(read_feeds(spark, data_dir))
 
 
 def clean_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the feeds' titles and labels, what it is cleaned to, and how often it occurs."""
-    return quality.label_spellings(read_feeds(spark, data_dir))
+    return feed_health.label_spellings(read_feeds(spark, data_dir))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that keying and deduplication discard, with the row kept in their place."""
-    return quality.discarded_rows(read_feeds(spark, data_dir))
+    return feed_health.discarded_rows(read_feeds(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines whose key would repeat, because their name or title matches several parents."""
-    return quality.ambiguous_links(planned_silver(spark, data_dir))
+    return integrity.ambiguous_links(planned_silver(spark, data_dir))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and gold rows that point at a parent which does not exist."""
-    return quality.dangling_links(*layers_sharing(spark, data_dir, "orders", "order_items"))
+    return integrity.dangling_links(*planned_layers(spark, data_dir, "orders", "order_items"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with a null in a required column, and the raw rows that they came from."""
-    return quality.missing_required_values(planned_gold(spark, data_dir))
+    return integrity.missing_required_values(planned_gold(spark, data_dir))
 
 
 def check_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text over its declared width, and numbers too large for their columns."""
-    return quality.values_out_of_bounds(read_feeds(spark, data_dir), planned_silver(spark, data_dir))
+    return integrity.values_out_of_bounds(read_feeds(spark, data_dir), planned_silver(spark, data_dir))
 
 
 def unlinked_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and revenue that the reports lose to each combination of missing links."""
-    return quality.unlinked_revenue(*layers_sharing(spark, data_dir))
+    return revenue_audit.unlinked_revenue(planned_silver(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced at ten times or a tenth of their product's median price, or beyond."""
-    return quality.price_outliers(planned_silver(spark, data_dir))
+    return revenue_audit.price_outliers(planned_silver(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, how many days after the sale its orders arrive."""
-    return quality.arrival_lags(read_feeds(spark, data_dir)["orders"])
+    return feed_health.arrival_lags(read_feeds(spark, data_dir)["orders"])
+
+
+def store_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days in which a store sent no orders although its usual share promised five or more."""
+    return feed_health.silent_spells(planned_silver(spark, data_dir))
+
+
+def order_status_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue whose status a discarded repeat would have changed, by old and new status."""
+    return revenue_audit.status_revisions(read_feeds(spark, data_dir)["orders"], planned_silver(spark, data_dir))

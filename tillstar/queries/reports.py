@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import reports
+from tillstar.plans.refresh import franchise_warehouse, refresh_franchises
 from tillstar.plans.warehouse import OnViolation, Run, Warehouse
 from tillstar.queries._layers import planned_gold, planned_silver
+from tillstar.sources.deliveries import DELIVERIES
 from tillstar.sources.scratch import scratch_folder
 
 
@@ -32,3 +34,11 @@ def dashboard_reports(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish the star schema, and answer all four reports from that one stored state, in display order."""
     layer = Warehouse(spark, output or scratch_folder(spark, "warehouse")).gold
     return reports.dashboard(layer.rebuild(planned_silver(spark, data_dir), Run(OnViolation.REPORT)))
+
+
+def franchise_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh every franchise's warehouse, and give each that gets through its own four reports."""
+    output = output or scratch_folder(spark, "franchises")
+    refresh_franchises(spark, f"{data_dir}/{DELIVERIES.name}.parquet", output)
+    layer = franchise_warehouse(spark, output).gold
+    return reports.dashboard(layer.read(), layer.scope)

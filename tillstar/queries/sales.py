@@ -4,9 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import sales
+from tillstar.analytics import sales, trends
 from tillstar.plans import gold, silver
-from tillstar.queries._layers import layers_sharing, planned_gold
+from tillstar.queries._layers import planned_gold, planned_layers
 from tillstar.sources.feeds import read_feeds, received_before
 
 
@@ -37,7 +37,17 @@ def approx_buyers_by_region_quarter(spark: SparkSession, data_dir: str) -> DataF
 
 def daily_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per region, with seven-day and year-to-date totals."""
-    return sales.daily_region_trend(planned_gold(spark, data_dir))
+    return trends.daily_region_trend(planned_gold(spark, data_dir))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth per region over the year before, in the stores that sold in both months."""
+    return trends.like_for_like_growth(planned_gold(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price, new products and lost products."""
+    return trends.revenue_bridge(planned_gold(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancelled_share_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the share of cancelled orders and how much of the reported revenue they carry."""
-    return sales.cancellations(*layers_sharing(spark, data_dir))
+    return sales.cancellations(*planned_layers(spark, data_dir))
 
 
 def refresh_snapshot_diff(
@@ -56,4 +66,4 @@ def refresh_snapshot_diff(
     """The months before `books_closed` that rows received since then have restated, by region."""
     feeds = read_feeds(spark, data_dir)
     before, after = (gold.plan(silver.plan(source)) for source in (received_before(feeds, books_closed), feeds))
-    return sales.restated_months(before, after, books_closed.date())
+    return trends.restated_months(before, after, books_closed.date())

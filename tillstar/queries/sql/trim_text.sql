@@ -1 +1 @@
-SELECT row_id, @strip(title) AS title FROM product_cells
+SELECT row_id, @strip(product) AS title FROM line_cells

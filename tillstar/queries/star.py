@@ -6,7 +6,7 @@ from tillstar.analytics.star import wide_sales
 from tillstar.functions import dates
 from tillstar.operators import calendar
 from tillstar.plans import gold
-from tillstar.queries._layers import layers_sharing, planned_silver
+from tillstar.queries._layers import planned_gold, planned_silver
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,4 @@ def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per sales line that is linked to all four dimensions."""
-    _, star = layers_sharing(spark, data_dir, "orders")
-    return wide_sales(star)
+    return wide_sales(planned_gold(spark, data_dir))

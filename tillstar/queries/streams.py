@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.queries._layers import planned_silver
 from tillstar.sources.deliveries import DELIVERIES
-from tillstar.sources.feeds import FEEDS, read_feeds, stream_table
+from tillstar.sources.feeds import read_feeds, stream_feed, stream_table
 from tillstar.sources.scratch import scratch_folder
 from tillstar.streaming.customer_activity import CustomerActivityStream
 from tillstar.streaming.export_ingest import ExportIngest
@@ -17,14 +17,6 @@ from tillstar.streaming.orphan_lines import OrphanLineStream
 from tillstar.streaming.sales_fact import SalesFactStream
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, FEEDS["orders"])
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, FEEDS["order_items"])
-
-
 def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append delivered files to the bronze tables, each exactly once, and return the load log."""
     job = ExportIngest(spark, output or scratch_folder(spark, "export-ingest"))
@@ -35,33 +27,35 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None
 def stream_fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the sales fact from streams of orders and lines that may arrive in either order."""
     feeds, job = read_feeds(spark, data_dir), SalesFactStream(spark, output or scratch_folder(spark, "sales-fact"))
-    job.start(_orders(spark, data_dir), _lines(spark, data_dir), feeds["customers"], feeds["products"]).awaitTermination()
+    orders, lines = stream_feed(spark, data_dir, "orders"), stream_feed(spark, data_dir, "order_items")
+    job.start(orders, lines, feeds["customers"], feeds["products"]).awaitTermination()
     return job.fact_sales()
 
 
 def stream_top_products_by_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each region's five best ranks of products after every batch of order lines."""
     job = LeaderboardStream(spark, output or scratch_folder(spark, "leaderboard"))
-    job.start(_lines(spark, data_dir), planned_silver(spark, data_dir)).awaitTermination()
+    job.start(stream_feed(spark, data_dir, "order_items"), planned_silver(spark, data_dir)).awaitTermination()
     return job.leaderboard()
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update each customer's order count, activity span and retention flag as orders arrive."""
     job = CustomerActivityStream(spark, output or scratch_folder(spark, "customer-activity"))
-    job.start(_orders(spark, data_dir), read_feeds(spark, data_dir)["customers"]).awaitTermination()
+    job.start(stream_feed(spark, data_dir, "orders"), read_feeds(spark, data_dir)["customers"]).awaitTermination()
     return job.activity()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count missing keys, unreadable numbers and unknown titles in the line feed per day of arrival."""
     job = FeedQualityStream(spark, output or scratch_folder(spark, "feed-quality"))
-    job.start(_lines(spark, data_dir), planned_silver(spark, data_dir)["products"]).awaitTermination()
+    catalogue = planned_silver(spark, data_dir)["products"]
+    job.start(stream_feed(spark, data_dir, "order_items"), catalogue).awaitTermination()
     return job.daily_quality()
 
 
 def stream_orphan_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep an alert for each line whose order has not arrived within a day of it."""
     job = OrphanLineStream(spark, output or scratch_folder(spark, "orphan-lines"))
-    job.start(_orders(spark, data_dir), _lines(spark, data_dir)).awaitTermination()
+    job.start(stream_feed(spark, data_dir, "orders"), stream_feed(spark, data_dir, "order_items")).awaitTermination()
     return job.alerts()

@@ -95,6 +95,7 @@ SILVER = by_name(
     ),
 )
 
+# A dimension keeps over-long text whole. Setting its row aside would take every sale that refers to it along.
 GOLD = by_name(
     Table(
         "dim_date",
@@ -124,6 +125,7 @@ GOLD = by_name(
         key=("customer_id",),
         audit=_TRANSFORMED,
         widths={"name": 100, "city": 80, "customer_type": 30},
+        enforced=False,
     ),
     Table(
         "dim_product",
@@ -131,6 +133,7 @@ GOLD = by_name(
         key=("product_id",),
         audit=_TRANSFORMED,
         widths={"title": 100, "category": 50},
+        enforced=False,
     ),
     Table(
         "dim_store",
@@ -138,6 +141,7 @@ GOLD = by_name(
         key=("store_id",),
         audit=_TRANSFORMED,
         widths={"title": 100, "city": 80, "region": 50},
+        enforced=False,
     ),
     Table(
         "fact_sales",
@@ -163,6 +167,7 @@ GOLD = by_name(
             "product_id": "dim_product",
             "customer_id": "dim_customer",
         },
+        inherited={"customer_id": "orders"},
         bounded=("revenue", "cost", "margin"),
     ),
 )

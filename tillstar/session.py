@@ -20,12 +20,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Skip the sorts of a join once every partition of its smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Hold the unpacked size of a Parquet table against the broadcast threshold, not its size on disk.
+    "spark.sql.sources.fileCompressionFactor": "3",
     # Write passed and flagged rows to their folders without sorting the table first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Nobody reads the long form of a plan, which Spark would render again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,7 +47,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those runtime defaults that the owner of the session has not set."""
+    """Fill in those runtime defaults that the owner of the session has not set. None changes a result."""
     for name, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -59,3 +63,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in pending]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a handful of different steps at once, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

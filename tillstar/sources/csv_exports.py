@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.operators.cleanse import with_nulls
+from tillstar.operators.joins import counted_join
 from tillstar.schemas import BRONZE, file_columns, file_name
 from tillstar.sources.filesystem import Folder
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillstar.tables import LazyTables, Table
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
         log.warning("%s is absent, so %s stays empty.", path, table.name)
         return table.empty(spark).select("row_id", *table.columns)
 
+    # How files are split can differ from one scan to the next, so the lines are written down before numbering.
     lines = _numbered(materialize(_lines(spark, path)))
     placed = lines.join(materialize(_lines_of_long_records(lines)), "line_no", "left")
     set_aside = F.expr("first_line IS NOT NULL OR line_no = header_line")
@@ -43,17 +45,17 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
     positions = csv_text.header_positions(csv_text.cells("record"), F.lit(file_columns(table)))
     joined_up, headers = materialize_measured(
         _joined_up(placed.where(set_aside)).withColumn("positions", F.when(F.col("is_header"), positions)),
-        unrecognised=F.expr("count_if(is_header AND array_max(positions) IS NULL)"),
+        found=F.count_if("is_header"),
+        recognised=F.count(F.array_max("positions")),
     )
-    if headers["unrecognised"]:
+    if headers["recognised"] < headers["found"]:
         log.warning("%s has a header with no recognised column; the records under it are left out.", path)
 
     one_line = placed.where(~set_aside & ~F.col("blank")).selectExpr("part", "line_no AS row_id", "line AS record")
     records = one_line.unionByName(joined_up.where("NOT is_header").select("part", "row_id", "record"))
-    # One short row per file, which is less than the file listing that Spark already holds.
-    layouts = F.broadcast(joined_up.where("array_max(positions) IS NOT NULL").select("part", "positions"))
-    cells = records.join(layouts, "part").withColumn("cells", csv_text.cells("record"))
-    return with_nulls(cells.select("row_id", *csv_text.picked_cells(table.columns)), table.columns)
+    layouts = joined_up.where("array_max(positions) IS NOT NULL").select("part", "positions")
+    cut = counted_join(records, layouts, ["part"], headers["recognised"]).withColumn("cells", csv_text.cells("record"))
+    return with_nulls(cut.select("row_id", *csv_text.picked_cells(table.columns)), table.columns)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +76,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "split",
         F.monotonically_increasing_id().alias("row"),
         "line",
-        F.expr("IF(piece < last, chr(13), '') || IF(piece = last - int(paired), chr(10), '') AS line_end"),
+        F.expr("IF(piece < last, chr(13), '') || IF(piece = last - int(paired), chr(10), '')").alias("line_end"),
         csv_text.is_blank("line").alias("blank"),
         csv_text.opens_quote("line").alias("opens"),
         csv_text.closes_quote("line").alias("closes"),
@@ -87,37 +89,44 @@ def _numbered(lines: DataFrame) -> DataFrame:
     A line that can close a quote but not open one ends outside quotes whatever came before. The first such
     line of each split ends a stretch, so stretches are about as long as splits and can be read independently.
     """
+    row = F.col("row")
     splits = lines.groupBy("part", "split").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(row) AS first_row"),
-        F.expr("min(row) FILTER (WHERE NOT blank) AS first_text"),
-        F.expr("min(row) FILTER (WHERE closes AND NOT opens) AS stretch_end"),
+        F.count("*").alias("lines"),
+        F.min(row).alias("first_row"),
+        F.min(F.when(~F.col("blank"), row)).alias("first_text"),
+        F.min(F.when(F.col("closes") & ~F.col("opens"), row)).alias("stretch_end"),
     )
-    # These windows and the broadcast hold one row per input split.
+    # These windows see one short row per input split, which is one per task of the scan.
     earlier = Window.orderBy("part", "split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
     shifted = splits.withColumns({"shift": shift, "stretch": F.count("stretch_end").over(earlier)})
-    located = materialize(shifted.selectExpr("*", "min(first_text + shift) OVER (PARTITION BY part) AS header_line"))
-    return lines.join(F.broadcast(located), ["part", "split"]).withColumns(
-        {"line_no": F.expr("row + shift"), "stretch": F.expr("stretch + int((row > stretch_end) IS TRUE)")}
+    header_line = F.min(F.col("first_text") + F.col("shift")).over(Window.partitionBy("part"))
+    located, split_count = materialize_counted(shifted.withColumn("header_line", header_line))
+
+    return counted_join(lines, located, ["part", "split"], split_count).withColumns(
+        {"line_no": row + F.col("shift"), "stretch": F.expr("stretch + int((row > stretch_end) IS TRUE)")}
     )
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """The `line_no` of each line of a record that spans several, with the record's `first_line`."""
-    so_far = "OVER (PARTITION BY part, stretch ORDER BY line_no)"
+    so_far = Window.partitionBy("part", "stretch").orderBy("line_no")
+    opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
     # A line that can only open or only close settles the state; one that can do both flips it.
-    marks = lines.where("opens OR closes").selectExpr("*", f"count_if(opens AND closes) {so_far} AS flips")
-    settled = f"coalesce(last(IF(opens != closes, int(opens) - flips, NULL), true) {so_far}, 0)"
-    states = marks.selectExpr("part", "stretch", "line_no", f"pmod({settled} + flips, 2) = 1 AS quoted")
-    turns = states.selectExpr("*", f"lag(quoted, 1, false) {so_far} AS was_quoted").where("quoted != was_quoted")
-    spans = turns.selectExpr("quoted", "line_no AS first_line", f"lead(line_no) {so_far} AS last_line")
-    return spans.where("quoted").selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    marks = lines.where(opens | closes).withColumn("flips", F.count_if(opens & closes).over(so_far))
+    settled = F.last(F.when(opens != closes, opens.cast("int") - flips), ignorenulls=True).over(so_far)
+    states = marks.withColumn("quoted", F.pmod(F.coalesce(settled, F.lit(0)) + flips, F.lit(2)) == 1)
+
+    turns = states.withColumn("was_quoted", F.lag("quoted", 1, False).over(so_far)).where("quoted != was_quoted")
+    spans = turns.withColumns({"first_line": F.col("line_no"), "last_line": F.lead("line_no").over(so_far)})
+    return spans.where("quoted").select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
 
 
 def _joined_up(lines: DataFrame) -> DataFrame:
-    pieces = lines.groupBy("part", "header_line", F.coalesce("first_line", "line_no").alias("row_id")).agg(
-        F.expr("array_join(sort_array(collect_list(struct(line_no, line || line_end AS text))).text, '') AS text")
+    """Put headers and long records together again. A group is the lines of one record."""
+    piece = F.struct("line_no", F.concat("line", "line_end").alias("text"))
+    texts = lines.groupBy("part", "header_line", F.coalesce("first_line", "line_no").alias("row_id")).agg(
+        F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("text")
     )
     record = F.rtrim("text", F.lit("\r\n")).alias("record")
-    return pieces.select("part", "row_id", record, F.expr("row_id = header_line AS is_header"))
+    return texts.select("part", "row_id", record, (F.col("row_id") == F.col("header_line")).alias("is_header"))

@@ -1,11 +1,10 @@
 """CSV exports of many independent franchises, as one row per delivered file.
 
 Each file has its own header, so Spark's CSV reader would need a job per file. Here all files are parsed by
-one job, whether they come from a Parquet table of file texts or from a tree of folders.
+one job, whether they come from a Parquet table of file texts or from a tree of folders. A file has to fit in
+one cell; exports beyond that size are for `csv_exports`.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +13,30 @@ from tillstar.functions.text import snake_case
 from tillstar.operators.cleanse import with_nulls
 from tillstar.schemas import BRONZE, file_columns, file_name
 from tillstar.sources.filesystem import Folder
-from tillstar.tables import LazyTables, Table
+from tillstar.sources.scratch import materialize
+from tillstar.tables import Table, Tables
 
 # `file_name` is unique within a `folder`, and a folder is one franchise's full export.
 DELIVERIES = Table(
     "export_files",
-    {"file_id": "bigint", "folder": "string", "file_name": "string", "file_text": "string", "received_at": "timestamp"},
+    {
+        "file_id": "bigint",
+        "folder": "string",
+        "file_name": "string",
+        "file_text": "string",
+        "received_at": "timestamp",
+    },
     key=("file_id",),
 )
 
 FOLDER_SCOPE = ("folder",)
 
+_DECLARED_FILES = {file_name(table): table for table in BRONZE.values()}
+_RECORDS_KEPT_TOGETHER = 10_000
+
 
 def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
+    """Deliveries from a Parquet table with the columns of `DELIVERIES`."""
     Folder(spark, location).require()
     return spark.read.schema(DELIVERIES.schema).parquet(location)
 
@@ -43,17 +53,22 @@ def read_delivery_tree(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def header_cells(deliveries: DataFrame) -> DataFrame:
+def header_cells(deliveries: DataFrame, *carry: str) -> DataFrame:
     """One row per header cell of every file: `position` from 1, `header` and its normalised `column_name`."""
-    cells = _with_headers(deliveries).select("file_id", F.posexplode("headers").alias("offset", "header"))
-    return cells.select("file_id", F.expr("offset + 1 AS position"), "header", snake_case("header").alias("column_name"))
+    cells = _with_headers(deliveries).select("file_id", *carry, F.posexplode("headers").alias("position", "header"))
+    return cells.withColumns({"position": F.col("position") + 1, "column_name": snake_case("header")})
 
 
 def data_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header: `record_no` from 1, and as many `cells` as the header has."""
-    files = _with_headers(deliveries).selectExpr("file_id", "file_text", "size(headers) AS width")
+    """One row per record after the header: `record_no` from 1, and as many `cells` as the header has.
+
+    Only the search for record ends sees a whole file. Runs of records are then dealt out evenly, so that one
+    outsized file does not tie up one task with cutting its cells.
+    """
+    records = _records(_with_headers(deliveries).select("file_id", "file_text", F.size("headers").alias("width")))
+    dealt = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
     fitted = "slice(concat(cells, array_repeat('', width - size(cells))), 1, width) AS cells"
-    return _records(files).selectExpr("file_id", "record_no", fitted)
+    return dealt.withColumn("cells", csv_text.cells("record")).selectExpr("file_id", "record_no", fitted)
 
 
 def column_sources(deliveries: DataFrame) -> DataFrame:
@@ -61,10 +76,14 @@ def column_sources(deliveries: DataFrame) -> DataFrame:
 
     `status` is "found", "absent" if the file has no such header, or "no_file".
     """
-    headers = _with_headers(_declared_only(deliveries)).select("folder", "file_name", "headers")
-    files = _expected_files(deliveries).join(headers, ["folder", "file_name"], "left")
+    expected = deliveries.select("folder").distinct().withColumn("file_name", F.explode(F.lit(list(_DECLARED_FILES))))
+    present = _with_headers(deliveries.where(_is_declared())).select("folder", "file_name", "headers")
+    files = expected.join(present, ["folder", "file_name"], "left").withColumn("column_name", declared_columns())
     located = files.withColumn("position", csv_text.header_positions(F.col("headers"), F.col("column_name")))
-    return located.selectExpr("folder", "table_name", "headers", "inline(arrays_zip(column_name, position))").selectExpr(
+    columns = located.select(
+        "folder", declared_table().alias("table_name"), "headers", F.inline(F.arrays_zip("column_name", "position"))
+    )
+    return columns.selectExpr(
         "folder",
         "table_name",
         "column_name",
@@ -76,64 +95,51 @@ def column_sources(deliveries: DataFrame) -> DataFrame:
 
 def absent_files(deliveries: DataFrame) -> DataFrame:
     """The declared files that a folder lacks."""
-    missing = F.array_except(F.lit(_declared_names()), F.collect_set(F.when(_is_declared(), F.col("file_name"))))
-    return deliveries.groupBy("folder").agg(missing.alias("names")).selectExpr("folder", "explode(names) AS file_name")
-
-
-def declared_table_name() -> Column:
-    """The bronze table that a delivery's `file_name` belongs to; null for a stray file."""
-    return F.when(_is_declared(), F.substring_index("file_name", ".", 1))
-
+    present = F.collect_set(F.when(_is_declared(), F.col("file_name")))
+    folders = deliveries.groupBy("folder").agg(F.array_except(F.lit(list(_DECLARED_FILES)), present).alias("absent"))
+    return folders.select("folder", F.explode("absent").alias("file_name"))
 
-def delivered_tables(deliveries: DataFrame) -> LazyTables:
-    """The rows of the five declared files of all folders, by bronze table, with `folder`, `file_id` and `row_id`."""
-    return LazyTables({name: partial(_declared_rows, deliveries, table) for name, table in BRONZE.items()})
 
+def delivered_tables(deliveries: DataFrame) -> Tables:
+    """The rows of the five declared files of all folders, by bronze table, with `folder`, `file_id` and `row_id`.
 
-def _declared_rows(deliveries: DataFrame, table: Table) -> DataFrame:
-    positions = csv_text.header_positions(F.col("headers"), F.lit(file_columns(table))).alias("positions")
-    files = _with_headers(deliveries.where(F.col("file_name") == file_name(table)))
-    records = _records(files.select("folder", "file_id", "file_text", positions), only_if="array_max(positions) IS NOT NULL")
-    rows = records.select("folder", "file_id", F.expr("record_no AS row_id"), *csv_text.picked_cells(table.columns))
-    return with_nulls(rows, table.columns)
+    The deliveries are read once, and their records written to a scratch folder per table. From there on the
+    records of an outsized file are split among tasks like any others.
+    """
+    positions = csv_text.header_positions(F.col("headers"), declared_columns()).alias("positions")
+    declared = _with_headers(deliveries.where(_is_declared()))
+    files = declared.select("folder", "file_id", "file_name", "file_text", positions)
+    records = materialize(_records(files), partition_by="file_name").where("array_max(positions) IS NOT NULL")
 
+    def rows_of(table: Table) -> DataFrame:
+        cut = records.where(F.col("file_name") == file_name(table)).withColumn("cells", csv_text.cells("record"))
+        origin = ["folder", "file_id", F.col("record_no").alias("row_id")]
+        return with_nulls(cut.select(*origin, *csv_text.picked_cells(table.columns)), table.columns)
 
-def _with_headers(deliveries: DataFrame) -> DataFrame:
-    first = deliveries.withColumn("headers", csv_text.first_record("file_text"))
-    return first.withColumn("headers", F.when(F.expr("headers != ''"), csv_text.cells("headers")).otherwise(F.array()))
+    return {name: rows_of(table) for name, table in BRONZE.items()}
 
 
-def _records(files: DataFrame, only_if: str = "true") -> DataFrame:
-    """Replace `file_text` by one row per data record, with its `record_no` and `cells`.
-
-    Only the search for record ends sees a whole file. The records are then dealt out evenly, so that one
-    outsized file does not tie up one task with cutting, checking and writing its cells.
-    """
-    carried = [name for name in files.columns if name != "file_text"]
-    numbered = F.posexplode(F.when(F.expr(only_if), csv_text.records("file_text"))).alias("record_no", "record")
-    records = files.select(*carried, numbered).where("record_no > 0").hint("rebalance")
-    return records.select(*carried, F.col("record_no").cast("bigint"), csv_text.cells("record").alias("cells"))
+def declared_table() -> Column:
+    """The bronze table that a delivery's `file_name` belongs to; null for a stray file."""
+    return F.when(_is_declared(), F.substring_index("file_name", ".", 1))
 
 
-def _declared_names() -> list[str]:
-    return [file_name(table) for table in BRONZE.values()]
+def declared_columns() -> Column:
+    """The names that the headers of a delivery's `file_name` should normalise to; null for a stray file."""
+    cases = (f"WHEN '{name}' THEN array{tuple(file_columns(table))}" for name, table in _DECLARED_FILES.items())
+    return F.expr(f"CASE file_name {' '.join(cases)} END")
 
 
 def _is_declared() -> Column:
-    return F.col("file_name").isin(_declared_names())
+    return F.col("file_name").isin(*_DECLARED_FILES)
 
 
-def _declared_only(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(_is_declared())
+def _with_headers(deliveries: DataFrame) -> DataFrame:
+    first = deliveries.withColumn("headers", csv_text.first_record("file_text"))
+    return first.withColumn("headers", F.when(F.col("headers") != "", csv_text.cells("headers")).otherwise(F.array()))
 
 
-def _expected_files(deliveries: DataFrame) -> DataFrame:
-    declared = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(file_name(table)).alias("file_name"),
-            F.lit(file_columns(table)).alias("column_name"),
-        )
-        for table in BRONZE.values()
-    ]
-    return deliveries.select("folder").distinct().select("folder", F.inline(F.array(*declared)))
+def _records(files: DataFrame) -> DataFrame:
+    """Replace `file_text` by one row per data `record`, with its `record_no`."""
+    numbered = files.select("*", F.posexplode(csv_text.records("file_text")).alias("record_no", "record"))
+    return numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint")).drop("file_text")

@@ -1,8 +1,10 @@
 """The chain's own feeds: one Parquet table `raw_<name>.parquet` per bronze table, cut into cells but dirty."""
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,43 +14,53 @@ from tillstar.session import with_defaults
 from tillstar.sources.filesystem import Folder
 from tillstar.tables import LazyTables, Table, Tables
 
+log = logging.getLogger(__name__)
+
 # `row_id` is the position in the feed, and `received_at` the time of arrival.
 FEEDS = {
     name: replace(table, name=f"raw_{name}", audit={"row_id": "bigint", "received_at": "timestamp"})
     for name, table in BRONZE.items()
 }
 
-_WORTH_SPREADING_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 24 << 20
+BATCH_BYTES = 64 << 30
+
+_FEW_ROW_GROUPS = 16
+_ROWS_WORTH_SPREADING = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table name>.parquet`, a file or a folder of files, with its declared schema."""
-    return with_defaults(spark).read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    Folder(spark, folder).require(_file_name(table))
+    return with_defaults(spark).read.schema(table.schema).parquet(f"{folder}/{_file_name(table)}")
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, batch_bytes: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The same table as a stream that picks up new files, about `batch_bytes` of them per batch."""
+    Folder(spark, folder).require(_file_name(table))
     reader = with_defaults(spark).readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # A plain stream path has to be a folder; a glob may match a single file as well.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{_file_name(table)}}}")
 
 
-def read_feeds(spark: SparkSession, folder: str) -> LazyTables:
-    """All five feeds under their bronze names. They can stand in wherever a bronze layer is expected."""
-    return LazyTables({name: partial(_read_for_cleaning, spark, folder, feed) for name, feed in FEEDS.items()})
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One feed by its bronze name, partitioned for cleaning. Like an absent CSV export, an absent feed is empty."""
+    feed = FEEDS[name]
+    if not Folder(spark, folder).exists(_file_name(feed)):
+        log.warning("%s/%s is absent, so %s has no rows.", folder, _file_name(feed), name)
+        return feed.empty(spark)
+    return _over_all_cores(read_table(spark, folder, feed), folder, feed)
 
 
-def _read_for_cleaning(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    """Read a feed, spreading it over the cores if it has far too few row groups to occupy them.
+def stream_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """One feed by its bronze name as a stream, partitioned for cleaning."""
+    return _over_all_cores(stream_table(spark, folder, FEEDS[name], batch_bytes), folder, FEEDS[name])
 
-    Parquet splits only between row groups, and cleaning a row costs several times as much as shuffling it.
-    """
-    rows = read_table(spark, folder, feed)
-    files, size = Folder(spark, folder).files_and_bytes(f"{feed.name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    row_groups = max(files, size / _ROW_GROUP_BYTES)
-    return rows.repartition(cores, "row_id") if size > _WORTH_SPREADING_BYTES and row_groups <= cores / 4 else rows
+
+def read_feeds(spark: SparkSession, folder: str) -> LazyTables:
+    """All five feeds under their bronze names. They can stand in wherever a bronze layer is expected."""
+    if not Folder(spark, folder).last_match("raw_*.parquet"):
+        raise FileNotFoundError(f"There are no feeds in {folder}")
+    return LazyTables({name: partial(read_feed, spark, folder, name) for name in FEEDS})
 
 
 def received_before(feeds: Tables, cutoff: datetime) -> LazyTables:
@@ -57,8 +69,26 @@ def received_before(feeds: Tables, cutoff: datetime) -> LazyTables:
 
 
 def received_since(feeds: Tables, cutoff: datetime) -> LazyTables:
+    """The rows that the feeds have gained since `cutoff`."""
     return _filtered(feeds, F.col("received_at") >= F.lit(cutoff))
 
 
 def _filtered(feeds: Tables, condition: Column) -> LazyTables:
     return LazyTables({name: lambda name=name: feeds[name].where(condition) for name in feeds})
+
+
+def _file_name(table: Table) -> str:
+    return f"{table.name}.parquet"
+
+
+def _over_all_cores(rows: DataFrame, folder: str, feed: Table) -> DataFrame:
+    """Shuffle a feed that consists of a few large row groups. Any other, and so any big one, is left as it is.
+
+    Parquet splits only between row groups, and cleaning a row costs several times as much as shuffling it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few = min(cores // 2, _FEW_ROW_GROUPS)
+    sizes = list(islice(Folder(rows.sparkSession, folder).row_group_sizes(_file_name(feed)), few + 1))
+    if len(sizes) <= few and max(sizes, default=0) >= _ROWS_WORTH_SPREADING:
+        return rows.repartition(cores, "row_id")
+    return rows

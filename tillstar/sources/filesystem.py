@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path().getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -22,34 +26,44 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
-    def require(self) -> None:
-        if not self.exists():
-            raise FileNotFoundError(f"Input location does not exist: {self.location}")
+    def require(self, name: str = "") -> None:
+        if not self.exists(name):
+            raise FileNotFoundError(f"Input location does not exist: {self / name}")
 
-    def files_and_bytes(self, name: str) -> tuple[int, int]:
-        summary = self._system.getContentSummary(self._path(name))
-        return summary.getFileCount(), summary.getLength()
+    def matches(self, pattern: str) -> list[str]:
+        """The names, without their folder and in order, of the files and folders that match a glob pattern."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._path(pattern)) or []]
 
     def last_match(self, pattern: str) -> str | None:
-        """The name, without its folder, of the last file in name order that matches a glob pattern."""
+        """The last of the `matches`, without fetching the others."""
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def row_group_sizes(self, name: str) -> Iterator[int]:
+        """The rows in each row group of a Parquet file or folder. Footers are read only as far as needed."""
+        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        input_class = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        entries = self._system.listStatusIterator(self._path(name))
+        while entries.hasNext():
+            entry = entries.next()
+            entry_name = entry.getPath().getName()
+            if entry_name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from self.row_group_sizes(f"{name}/{entry_name}")
+            elif entry.getLen():
+                with closing(reader_class.open(input_class.fromStatus(entry, self._settings))) as reader:
+                    yield from (group.getRowCount() for group in reader.getRowGroups())
+
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
-        try:
+        with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def add_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It is an error if the name is taken."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._system.create(pending, False)
-        try:
+        with closing(self._system.create(pending, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists(name) or not self._system.rename(pending, self._path(name)):
             raise FileExistsError(f"Another job has already written {self / name}")
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tillstar.sources.filesystem import TemporaryFolder
 
+# Small row groups let several tasks read what one task has written.
+_ROW_GROUP_BYTES = 8 << 20
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -48,11 +51,11 @@ def _shared_location(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a plan that reads them several times."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, for a plan that reads them several times, or one `partition_by` value at a time."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -64,5 +67,6 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, rows_written=F.expr("count(*)"))
+    """Like `materialize`, and count the rows during the same pass."""
+    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]

@@ -2,15 +2,16 @@
 
 Jobs write new Parquet folders and then publish one small manifest that says which folders make up each table.
 Readers follow the newest manifest. They never see half of a change, a stopped job leaves nothing to repair,
-and no published file is ever modified or deleted.
+and no published file is ever modified or deleted. All rows are read and written by Spark.
 
-    <root>/<table>/<unique name>/part-*.parquet
+    <root>/<table>/v7-<random>/part-*.parquet
     <root>/_versions/000000007.json
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -18,13 +19,20 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleanse import keep_first
+from tillstar.operators.dedup import keep_first
 from tillstar.operators.joins import group_join
+from tillstar.operators.sieve import coarse_sieve, fine_sieve
 from tillstar.session import with_defaults
 from tillstar.sources.filesystem import Folder
 from tillstar.tables import Table, by_name, stack
 
 MAX_SEGMENTS = 8
+# A smaller table is shuffled sooner than a filter for it is built.
+ROWS_WORTH_SIEVING = 1_000_000
+
+_MANIFESTS = "_versions/*.json"
+_MANIFEST_SCHEMA = "version int, notes map<string, string>, tables map<string, array<struct<rows: bigint>>>"
+_DATA_FOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -36,6 +44,10 @@ class Segment:
     upsert: bool = False
 
 
+def _manifest_name(version: int) -> str:
+    return _MANIFESTS.replace("*", f"{version:09d}")
+
+
 class Store:
     """The declared tables under one root. Any number of jobs may read it, and one at a time may write."""
 
@@ -46,12 +58,8 @@ class Store:
 
     def current(self) -> Snapshot:
         """The newest published state; version 0, with every table empty, if there is none."""
-        name = self.folder.last_match("_versions/*.json")
-        if name is None:
-            return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.folder.read_text(f"_versions/{name}"))
-        segments = {table: [Segment(**part) for part in parts] for table, parts in manifest["tables"].items()}
-        return Snapshot(self, manifest["version"], segments, manifest["notes"])
+        newest = self.folder.last_match(_MANIFESTS)
+        return self.at(int(newest.removesuffix(".json"))) if newest else Snapshot(self, 0, {}, {})
 
     def published(self) -> Snapshot:
         """The newest published state. It is an error if there is none."""
@@ -60,10 +68,45 @@ class Store:
             raise FileNotFoundError(f"Nothing has been published in {self.folder.location}")
         return snapshot
 
+    def at(self, version: int) -> Snapshot:
+        """The state that was published as `version`, counted from 1."""
+        self.folder.require(_manifest_name(version))
+        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
+        segments = {table: [Segment(**part) for part in parts] for table, parts in manifest["tables"].items()}
+        return Snapshot(self, version, segments, manifest["notes"])
+
     def draft(self) -> Draft:
+        """Begin the next version, with the content of the current one."""
         base = self.current()
         return Draft(self, base.version + 1, base.segments, base.notes)
 
+    def history(self) -> DataFrame:
+        """One row per published `version` and `table_name`, with the version's `notes` and `rows_written`."""
+        self.published()
+        manifests = self.spark.read.json(self.folder / _MANIFESTS, _MANIFEST_SCHEMA, multiLine=True)
+        return manifests.selectExpr("version", "notes", "explode(tables) AS (table_name, segments)").selectExpr(
+            "version", "table_name", "notes", "reduce(segments.rows, 0L, (total, rows) -> total + rows) AS rows_written"
+        )
+
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The data folders that none of the newest versions needs: those of older versions and of stopped jobs.
+
+        The store never deletes them, because only its owner knows how long readers hold on to a snapshot. The
+        folders of a draft that may still be published are not listed.
+        """
+        if versions_kept < 1:
+            raise ValueError("At least the current version must be kept.")
+        newest = self.current().version
+        kept = [self.at(version) for version in range(1, newest + 1)[-versions_kept:]]
+        unused = []
+        for table in self.tables:
+            used = {segment.path.split("/")[1] for snapshot in kept for segment in snapshot.segments.get(table, [])}
+            for name in self.folder.matches(f"{table}/v*"):
+                ours = _DATA_FOLDER.fullmatch(name)
+                if ours and int(ours["version"]) <= newest and name not in used:
+                    unused.append(self.folder / f"{table}/{name}")
+        return unused
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """One state of all tables of a store, read with their declared schemas."""
@@ -87,20 +130,30 @@ class Snapshot(Mapping[str, DataFrame]):
         """Rows in the table's files, as recorded when they were written. Replaced rows are included."""
         return sum(segment.rows for segment in self.segments.get(name, []))
 
+    def touched_by(self, name: str, *wanted: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of any `wanted` frame in its columns, and rarely another.
+
+        The table is scanned once, and of a large one little more than these rows is shuffled.
+        """
+        coarsely = wanted if self.rows_written(name) > ROWS_WORTH_SIEVING else ()
+        return fine_sieve(self._combine(self.store.tables[name], self.segments.get(name, []), coarsely), wanted)
+
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         if not segments:
             return table.empty(self.store.spark)
         paths = [self.store.folder / segment.path for segment in segments]
         return self.store.spark.read.schema(table.schema).parquet(*paths)
 
-    def _combine(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+    def _combine(self, table: Table, segments: Sequence[Segment], wanted: Sequence[DataFrame] = ()) -> DataFrame:
         changes = [segment for segment in segments[1:] if segment.upsert]
         base = self._scan(table, [segment for segment in segments if segment not in changes])
+        if wanted:
+            base = coarse_sieve(base, wanted)
         if not changes:
             return base
         # The base is only filtered, so it is not shuffled while the changed keys can be broadcast.
         changed = stack(
-            self._scan(table, [segment]).withColumn("_age", F.lit(age)) for age, segment in enumerate(reversed(changes))
+            self._scan(table, [segment]).withColumn("_age", F.lit(age)) for age, segment in enumerate(changes[::-1])
         )
         newest = keep_first(changed, table.key, "_age") if len(changes) > 1 else changed
         untouched = group_join(base, changed.select(*table.key), table.key, "left_anti")
@@ -111,6 +164,7 @@ class Draft(Snapshot):
     """The next state of a store. Its writer reads its own changes; nobody else does before `publish`."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Make these rows the whole content of a table."""
         self.assign(name, [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -129,13 +183,12 @@ class Draft(Snapshot):
 
     def write_split(self, name: str, rows: DataFrame, condition: Column, *extra: str) -> tuple[Segment, Segment]:
         """Write, in one pass, the rows that meet a condition and those that do not, with any `extra` columns."""
-        path, observation = self._new_path(name), Observation()
-        counted = self.store.tables[name].conform(rows.withColumn("passed", condition), "passed", *extra).observe(
-            observation, F.expr("count_if(passed) AS passed"), F.expr("count_if(NOT passed) AS failed")
-        )
+        path, counts = self._new_path(name), Observation()
+        marked = self.store.tables[name].conform(rows.withColumn("passed", condition), "passed", *extra)
+        counted = marked.observe(counts, F.count("*").alias("all"), F.count_if("passed").alias("passed"))
         counted.write.partitionBy("passed").parquet(self.store.folder / path)
-        counts = observation.get
-        return Segment(f"{path}/passed=true", counts["passed"]), Segment(f"{path}/passed=false", counts["failed"])
+        passed = counts.get["passed"]
+        return Segment(f"{path}/passed=true", passed), Segment(f"{path}/passed=false", counts.get["all"] - passed)
 
     def assign(self, name: str, segments: Iterable[Segment]) -> None:
         """Make these written segments the whole content of a table."""
@@ -146,17 +199,17 @@ class Draft(Snapshot):
         self.notes |= notes
         tables = {name: [asdict(part) for part in parts] for name, parts in sorted(self.segments.items())}
         manifest = json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
-        self.store.folder.add_text(f"_versions/{self.version:09d}.json", manifest)
+        self.store.folder.add_text(_manifest_name(self.version), manifest)
         return Snapshot(self.store, self.version, self.segments, self.notes)
 
     def _new_path(self, name: str) -> str:
         return f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, rows: DataFrame, upsert: bool = False) -> Segment:
-        path, observation = self._new_path(name), Observation()
-        counted = self.store.tables[name].conform(rows).observe(observation, F.expr("count(*) AS written"))
+        path, counts = self._new_path(name), Observation()
+        counted = self.store.tables[name].conform(rows).observe(counts, F.count("*").alias("all"))
         counted.write.parquet(self.store.folder / path)
-        return Segment(path, observation.get["written"], upsert)
+        return Segment(path, counts.get["all"], upsert)
 
     def _extend(self, name: str, added: Sequence[Segment]) -> DataFrame:
         self.assign(name, [*self.segments.get(name, []), *added])

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.joins import lookup_join
-from tillstar.plans.incremental import CUSTOMERS, ORDERS, add_to_totals, merge_orders, signed_changes
+from tillstar.plans.incremental import CUSTOMERS, ORDERS, merge_orders
+from tillstar.plans.merging import add_to_totals, signed_changes
 from tillstar.sources.store import Draft
 from tillstar.streaming.job import StreamJob
 from tillstar.tables import Table
 
-ORDER_DAYS = Table("order_days", {"customer_id": "string", "order_date": "date", "orders": "bigint"}, key=("customer_id", "order_date"))
+ORDER_DAYS = Table(
+    "order_days",
+    {"customer_id": "string", "order_date": "date", "orders": "bigint"},
+    key=("customer_id", "order_date"),
+)
 ACTIVITY = Table(
     "activity",
     {
@@ -48,13 +52,15 @@ class CustomerActivityStream(StreamJob):
 
 
 def _update_activity(draft: Draft, changed_orders: DataFrame) -> None:
-    amounts = signed_changes(changed_orders, ORDER_DAYS.key).where("customer_id IS NOT NULL").withColumnRenamed("sign", "orders")
-    touched = add_to_totals(draft, ORDER_DAYS, amounts).select("customer_id").distinct()
-    days = lookup_join(draft[ORDER_DAYS.name], touched, ["customer_id"], "left_semi")
-    activity = days.withColumn("day", F.expr("IF(orders > 0, order_date, NULL)")).groupBy("customer_id").agg(
-        F.expr("sum(orders) AS order_count"),
-        F.expr("min(day) AS first_date"),
-        F.expr("max(day) AS last_date"),
-        F.expr("count(DISTINCT trunc(day, 'quarter')) AS quarter_count"),
+    amounts = signed_changes(changed_orders, ORDER_DAYS.key).withColumnRenamed("sign", "orders")
+    changed_days = add_to_totals(draft, ORDER_DAYS, amounts.where("customer_id IS NOT NULL"))
+    days = draft.touched_by(ORDER_DAYS.name, changed_days.select("customer_id"))
+
+    active_day = F.when(F.col("orders") > 0, F.col("order_date"))
+    activity = days.groupBy("customer_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.min(active_day).alias("first_date"),
+        F.max(active_day).alias("last_date"),
+        F.count_distinct(F.trunc(active_day, "quarter")).alias("quarter_count"),
     )
-    draft.upsert(ACTIVITY.name, activity.withColumn("retained", F.expr("quarter_count > 1")))
+    draft.upsert(ACTIVITY.name, activity.withColumn("retained", F.col("quarter_count") > 1))

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import BRONZE
 from tillstar.session import concurrently
-from tillstar.sources.deliveries import FOLDER_SCOPE, declared_table_name, delivered_tables
+from tillstar.sources.deliveries import FOLDER_SCOPE, declared_table, delivered_tables
 from tillstar.sources.store import Draft
 from tillstar.streaming.job import StreamJob
 from tillstar.tables import Table, stack
 
+_BRONZE_BY_FILE = [
+    replace(table, scope=FOLDER_SCOPE, audit={**table.audit, "file_id": "bigint"}) for table in BRONZE.values()
+]
 LOAD_LOG = Table(
     "load_log",
     {"file_id": "bigint", "folder": "string", "table_name": "string", "row_count": "bigint", "null_cells": "bigint"},
@@ -24,10 +27,7 @@ LOAD_LOG = Table(
 class ExportIngest(StreamJob):
     """Appends each declared file to its bronze table, and every file, strays included, to the load log."""
 
-    tables = (
-        *(replace(table, scope=FOLDER_SCOPE, audit={**table.audit, "file_id": "bigint"}) for table in BRONZE.values()),
-        LOAD_LOG,
-    )
+    tables = (*_BRONZE_BY_FILE, LOAD_LOG)
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._run(deliveries, _load, interval)
@@ -42,9 +42,9 @@ def _load(draft: Draft, files: DataFrame) -> None:
 
     def append(table: Table) -> DataFrame:
         stored = draft.append(table.name, parsed[table.name].withColumn("loaded_at", loaded_at))
-        return stored.selectExpr("file_id", " + ".join(f"int({name} IS NULL)" for name in table.columns) + " AS nulls")
+        return stored.select("file_id", sum(F.isnull(name).cast("int") for name in table.columns).alias("nulls"))
 
     rows = stack(concurrently(draft.store.spark, append, BRONZE.values()))
-    counts = rows.groupBy("file_id").agg(F.expr("count(*) AS row_count"), F.expr("sum(nulls) AS null_cells"))
-    listed = files.select("file_id", "folder", declared_table_name().alias("table_name"))
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"))
+    listed = files.select("file_id", "folder", declared_table().alias("table_name"))
     draft.append(LOAD_LOG.name, listed.join(counts, "file_id", "left").fillna(0, ["row_count", "null_cells"]))

@@ -26,7 +26,9 @@ _FAULTS = {
 }
 
 DAILY_QUALITY = Table(
-    "daily_quality", {"received_date": "date", "row_count": "bigint", **dict.fromkeys(_FAULTS, "bigint")}, key=("received_date",)
+    "daily_quality",
+    {"received_date": "date", "row_count": "bigint", **dict.fromkeys(_FAULTS, "bigint")},
+    key=("received_date",),
 )
 
 
@@ -40,12 +42,12 @@ class FeedQualityStream(StreamJob):
         """`products` is the silver catalogue. A title is judged by it once, when its line arrives."""
         cells = with_nulls(lines, BRONZE["order_items"].columns)
         typed = with_money(with_quantity(cells, "quantity", "qty"), "unit_price", "price").withColumns(
-            {"received_date": utc_date("received_at"), "quantity_text": number_text("qty"), "match_key": match_key("product")}
+            {"quantity_text": number_text("qty"), "match_key": match_key("product")}
         )
-        counts = _mark_listed(typed, products).groupBy("received_date").agg(
-            F.expr("count(*) AS row_count"), *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items())
-        )
-        return self._run(counts, lambda draft, days: draft.upsert(DAILY_QUALITY.name, days), interval)
+        days = _mark_listed(typed, products).groupBy(utc_date("received_at").alias("received_date"))
+        faults = [F.count_if(F.expr(fault)).alias(name) for name, fault in _FAULTS.items()]
+        counts = days.agg(F.count("*").alias("row_count"), *faults)
+        return self._run(counts, lambda draft, changed: draft.upsert(DAILY_QUALITY.name, changed), interval)
 
     def daily_quality(self) -> DataFrame:
         return self.store.current()[DAILY_QUALITY.name]

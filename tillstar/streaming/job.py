@@ -18,6 +18,8 @@ from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Store
 from tillstar.tables import Table, Tables
 
+ApplyBatch = Callable[[Draft, DataFrame], object]
+
 
 class StreamJob:
     """A streaming job with its tables and its checkpoint under one root folder on shared storage.
@@ -32,7 +34,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, self.tables)
 
-    def _run(self, stream: DataFrame, apply: Callable[[Draft, DataFrame], object], interval: str | None) -> StreamingQuery:
+    def _run(self, stream: DataFrame, apply: ApplyBatch, interval: str | None) -> StreamingQuery:
         def publish_once(batch: DataFrame, batch_id: int) -> None:
             draft = self.store.draft()
             if draft.notes.get("batch_id", -1) >= batch_id:
@@ -56,4 +58,7 @@ def interleave(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def separate(batch: DataFrame) -> Tables:
     """The `orders` and `order_items` in a batch of an interleaved stream."""
-    return {name: batch.where(F.col("feed") == name).select(*FEEDS[name].stored_columns) for name in ("orders", "order_items")}
+    return {
+        name: batch.where(F.col("feed") == name).select(*FEEDS[name].stored_columns)
+        for name in ("orders", "order_items")
+    }

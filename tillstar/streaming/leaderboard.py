@@ -8,7 +8,7 @@ from tillstar.operators.joins import lookup_join
 from tillstar.operators.matching import name_index, resolve
 from tillstar.operators.ranking import top_ranks
 from tillstar.plans import gold, silver
-from tillstar.plans.incremental import add_to_totals, merge, merged_table, signed_changes
+from tillstar.plans.merging import add_to_totals, merge, merged_table, signed_changes
 from tillstar.session import concurrently
 from tillstar.sources.scratch import materialize
 from tillstar.sources.store import Draft
@@ -21,7 +21,9 @@ _SALE = {"counted": "boolean", **_GROUP, "revenue": "decimal(15,2)"}
 # Each line remembers where it was counted, so that exactly that can be taken back.
 LINES = merged_table("lines", {"item_id": "string", **_SALE})
 # The two counts tell a group that has lost all its lines, or all its priced ones, from a total of zero.
-TOTALS = Table("totals", {**_GROUP, "lines": "bigint", "priced_lines": "bigint", "revenue": "decimal(25,2)"}, key=tuple(_GROUP))
+TOTALS = Table(
+    "totals", {**_GROUP, "lines": "bigint", "priced_lines": "bigint", "revenue": "decimal(25,2)"}, key=tuple(_GROUP)
+)
 LEADERBOARD = Table("leaderboard", {**_GROUP, "total_revenue": "decimal(25,2)", "sales_rank": "int"})
 
 
@@ -41,16 +43,22 @@ class LeaderboardStream(StreamJob):
         regions, titles = concurrently(self.store.spark, materialize, [regions, titles])
 
         def apply(draft: Draft, batch: DataFrame) -> None:
-            placed = lookup_join(resolve(gold.with_revenue(silver.unlinked_lines(batch)), titles), regions, ["order_id"])
+            titled = resolve(gold.with_revenue(silver.unlinked_lines(batch)), titles)
+            placed = lookup_join(titled, regions, ["order_id"])
             arrivals = placed.withColumn("counted", F.expr("match_count = 1 AND store_id IS NOT NULL"))
-            sales = signed_changes(merge(draft, LINES, arrivals.select(*LINES.columns, "row_id")), list(_SALE))
-            amounts = ["sign AS lines", "IF(revenue IS NULL, 0, sign) AS priced_lines", "sign * revenue AS revenue"]
-            add_to_totals(draft, TOTALS, sales.where("counted").selectExpr(*_GROUP, *amounts))
-
-            totals = draft[TOTALS.name].where("lines > 0").selectExpr(*_GROUP, "IF(priced_lines > 0, revenue, NULL) AS total_revenue")
-            draft.replace(LEADERBOARD.name, top_ranks(totals, ["store_region"], "total_revenue", "sales_rank", ranks))
+            _update_ranks(draft, merge(draft, LINES, arrivals.select(*LINES.columns, "row_id")), ranks)
 
         return self._run(lines, apply, interval)
 
     def leaderboard(self) -> DataFrame:
         return self.store.current()[LEADERBOARD.name]
+
+
+def _update_ranks(draft: Draft, changed_lines: DataFrame, ranks: int) -> None:
+    sales = signed_changes(changed_lines, list(_SALE)).where("counted")
+    amounts = ["sign AS lines", "IF(revenue IS NULL, 0, sign) AS priced_lines", "sign * revenue AS revenue"]
+    add_to_totals(draft, TOTALS, sales.selectExpr(*_GROUP, *amounts))
+
+    groups = draft[TOTALS.name].where("lines > 0")
+    totals = groups.selectExpr(*_GROUP, "IF(priced_lines > 0, revenue, NULL) AS total_revenue")
+    draft.replace(LEADERBOARD.name, top_ranks(totals, ["store_region"], "total_revenue", "sales_rank", ranks))

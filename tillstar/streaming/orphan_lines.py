@@ -47,21 +47,23 @@ def _with_order_id(raw: DataFrame) -> DataFrame:
 
 def _record_arrivals(draft: Draft, raw_orders: DataFrame) -> DataFrame:
     """Store the orders that are new or turn out to have arrived earlier, and return them."""
-    seen = materialize(_with_order_id(raw_orders).groupBy("order_id").agg(F.min("received_at").alias("order_received_at")))
-    known = draft[ARRIVALS.name].join(seen, "order_id", "left_semi").withColumnRenamed("order_received_at", "known")
+    earliest = F.min("received_at").alias("order_received_at")
+    seen = materialize(_with_order_id(raw_orders).groupBy("order_id").agg(earliest))
+    known = draft.touched_by(ARRIVALS.name, seen.select("order_id")).withColumnRenamed("order_received_at", "known")
     earlier = seen.join(known, "order_id", "left").where("known IS NULL OR order_received_at < known")
     return draft.upsert(ARRIVALS.name, earlier, is_new=F.isnull("known"))
 
 
 def _judge_lines(draft: Draft, batch: DataFrame, grace: timedelta) -> None:
+    """Judge the batch's lines, and once more the lines under alert whose order the batch brings."""
     feeds = separate(batch)
     arrived = _record_arrivals(draft, feeds["orders"])
     line = ["row_id", "order_id", "received_at"]
-    standing = draft[ALERTS.name].where("alert IS NOT NULL").selectExpr(*line, "false AS is_new")
-    reopened = lookup_join(standing, arrived.select("order_id"), ["order_id"], "left_semi")
-    lines = materialize(_with_order_id(feeds["order_items"]).selectExpr(*line, "true AS is_new").unionByName(reopened))
+    reopened = draft.touched_by(ALERTS.name, arrived.select("order_id")).where("alert IS NOT NULL")
+    fresh = _with_order_id(feeds["order_items"]).selectExpr(*line, "true AS is_new")
+    lines = materialize(fresh.unionByName(reopened.selectExpr(*line, "false AS is_new")))
 
-    arrivals = draft[ARRIVALS.name].join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    arrivals = draft.touched_by(ARRIVALS.name, lines.select("order_id"))
     waited = F.unix_micros("order_received_at") - F.unix_micros("received_at")
     alert = F.when(F.isnull("order_received_at"), "never").when(waited > grace // timedelta(microseconds=1), "late")
     judged = lookup_join(lines, arrivals, ["order_id"]).withColumn("alert", alert)

@@ -19,7 +19,12 @@ class SalesFactStream(StreamJob):
     tables = (CUSTOMERS, PRODUCTS, ORDERS, FACT_SALES)
 
     def start(
-        self, orders: DataFrame, lines: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, interval: str | None = None
+        self,
+        orders: DataFrame,
+        lines: DataFrame,
+        raw_customers: DataFrame,
+        raw_products: DataFrame,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """The customers and products are merged with the first batch after each start."""
         pending = {"customers": raw_customers, "products": raw_products}
