@@ -6,6 +6,7 @@ import random
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +21,11 @@ TABLES = {**FEEDS, "deliveries": DELIVERIES}
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 _MISSING = [None, "", "N/A", "nan"]
 _OVER_LONG = 'a "note", C:\\7\\ \r\nnext line \N{WRAPPED PRESENT} ' * 6
-_NAMES = [f"{given} {family}" for given in ("Anna", "Émile", "Ben", "Зоя") for family in ("Weber", "Ito", "O'Hara", "Diaz", "Weiß", "Lund")]
+_NAMES = [
+    f"{given} {family}"
+    for given in ("Anna", "Émile", "Ben", "Зоя")
+    for family in ("Weber", "Ito", "O'Hara", "Diaz", "Weiß", "Lund")
+]
 _TITLES = [f"{trait} {noun}" for trait in ("Steel", "Grün", "Mini") for noun in ("Lamp", "Chair", "Kettle", "Tent")]
 
 
@@ -63,29 +68,41 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
 
     def day() -> str | None:
         when = datetime(2022, 11, 1) + timedelta(days=rng.randrange(790))
-        return mostly(pick([f"{when:%Y-%m-%d}", f"{when:%d.%m.%Y} ", f"{when.day}/{when.month}/{when.year}"]), "31.02.2024", "5/3/24")
+        written = pick([f"{when:%Y-%m-%d}", f"{when:%d.%m.%Y} ", f"{when.day}/{when.month}/{when.year}"])
+        return mostly(written, "31.02.2024", "5/3/24")
 
     def money() -> str | None:
-        return mostly(pick(["5", "$5.00", "10", "2.675"]), "12,50", "-$5", "0", "free", "1e8", "99999999.99", "-99999999", "1e-1")
+        odd = ["12,50", "-$5", "0", "free", "1e8", "99999999.99", "-99999999", "1e-1"]
+        return mostly(pick(["5", "$5.00", "10", "2.675"]), *odd)
 
     def city() -> str | None:
         return mostly(pick(["Ulm", "ULM ", "Port Gray"]), " ", _OVER_LONG)
 
+    def customer() -> list:
+        return [source_id(34), worded(pick(_NAMES)), city(), day(), mostly(pick(["b2b", " MEMBER"]), " ")]
+
+    def store() -> list:
+        titles, regions = ["depot north-west", "trader's hall", None, " "], ["east", "NONE", " ", None]
+        return [source_id(8), pick(titles), city(), pick(regions)]
+
+    def product() -> list:
+        return [source_id(14), worded(pick(_TITLES)), mostly(pick(["home&garden", "3d PRINTING"]), " "), money()]
+
+    def order() -> list:
+        statuses = ["open", " Cancelled", "canceled"]
+        return [source_id(170), worded(pick(_NAMES)), source_id(9), day(), mostly(pick(statuses))]
+
+    def order_line() -> list:
+        ids = [source_id(1_500), pick(["1", source_id(120), source_id(120)])]
+        odd_quantities = ["-2.9", "two", "0", "3e9", "2000000000", "60000"]
+        return [*ids, worded(pick(_TITLES)), mostly(pick("1123"), *odd_quantities), money()]
+
     makers = {
-        "customers": (45, lambda: [source_id(34), worded(pick(_NAMES)), city(), day(), mostly(pick(["b2b", " MEMBER"]), " ")]),
-        "stores": (12, lambda: [source_id(8), pick(["depot north-west", "trader's hall", None, " "]), city(), pick(["east", "NONE", " ", None])]),
-        "products": (22, lambda: [source_id(14), worded(pick(_TITLES)), mostly(pick(["home&garden", "3d PRINTING"]), " "), money()]),
-        "orders": (220, lambda: [source_id(170), worded(pick(_NAMES)), source_id(9), day(), mostly(pick(["open", " Cancelled", "canceled"]))]),
-        "order_items": (
-            900,
-            lambda: [
-                source_id(1_500),
-                pick(["1", source_id(120), source_id(120)]),
-                worded(pick(_TITLES)),
-                mostly(pick("1123"), "-2.9", "two", "0", "3e9", "2000000000", "60000"),
-                money(),
-            ],
-        ),
+        "customers": (45, customer),
+        "stores": (12, store),
+        "products": (22, product),
+        "orders": (220, order),
+        "order_items": (900, order_line),
     }
 
     def arrival() -> datetime:
@@ -121,7 +138,8 @@ def csv_text(name: str, rows: list[dict], line_end: str = "\r\n") -> str:
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(file_columns(BRONZE[name]))
-    writer.writerows([row[column] for column in BRONZE[name].columns] for row in sorted(rows, key=lambda row: row["row_id"]))
+    for row in sorted(rows, key=lambda row: row["row_id"]):
+        writer.writerow(row[column] for column in BRONZE[name].columns)
     return text.getvalue()
 
 
@@ -163,28 +181,45 @@ I1,O4,Desk Lamp,9,99
 """,
 }
 
-# One more line for the small shop, the layer that it breaks, and the finding.
+
+class Breakage(NamedTuple):
+    """One more line for a file of the small shop, the layer that it breaks, and "table column problem"."""
+
+    file_name: str
+    line: str
+    layer: str
+    finding: str
+
+
 BREAKING_LINES = {
-    "long name": ("customers.csv", f"9,{'x' * 101},,,", "bronze", ("customers", "name", "too_long")),
-    "namesake": ("customers.csv", "9,Weber Anna,,,", "silver", ("orders", "customer_id", "ambiguous")),
-    "unknown store": ("orders.csv", "O5,Ben Ito,S9,,", "silver", ("orders", "store_id", "no_parent")),
-    "unknown order": ("order_items.csv", "I9,O9,Desk Lamp,1,1", "silver", ("order_items", "order_id", "no_parent")),
-    "huge price": ("order_items.csv", "I9,O1,Desk Lamp,1,100000000", "silver", ("order_items", "unit_price", "overflow")),
-    "no order": ("order_items.csv", "I9,,Desk Lamp,1,1", "gold", ("fact_sales", "order_id", "null")),
-    "huge revenue": ("order_items.csv", "I9,O1,Gift Card,1000000,10000000", "gold", ("fact_sales", "revenue", "overflow")),
+    "long name": Breakage("customers.csv", f"9,{'x' * 101},,,", "bronze", "customers name too_long"),
+    "namesake": Breakage("customers.csv", "9,Weber Anna,,,", "silver", "orders customer_id ambiguous"),
+    "unknown store": Breakage("orders.csv", "O5,Ben Ito,S9,,", "silver", "orders store_id no_parent"),
+    "unknown order": Breakage("order_items.csv", "I9,O9,Desk Lamp,1,1", "silver", "order_items order_id no_parent"),
+    "huge price": Breakage(
+        "order_items.csv", "I9,O1,Desk Lamp,1,100000000", "silver", "order_items unit_price overflow"
+    ),
+    "no order": Breakage("order_items.csv", "I9,,Desk Lamp,1,1", "gold", "fact_sales order_id null"),
+    "huge revenue": Breakage(
+        "order_items.csv", "I9,O1,Gift Card,1000000,10000000", "gold", "fact_sales revenue overflow"
+    ),
 }
 
 
 def franchise_exports() -> dict[str, dict[str, str]]:
     """The small shop, once as it is and once per way of breaking or thinning it."""
-    broken = {folder: {**SMALL_SHOP, name: SMALL_SHOP[name] + line} for folder, (name, line, _, _) in BREAKING_LINES.items()}
+    broken = {
+        folder: {**SMALL_SHOP, breakage.file_name: SMALL_SHOP[breakage.file_name] + breakage.line}
+        for folder, breakage in BREAKING_LINES.items()
+    }
+    odd_stores = '\N{ZERO WIDTH NO-BREAK SPACE}\n"Ti tle",Store,store,Store,x\rt,1,2,3,4,5\n\t\n,,7\n""'
     return {
         "sound": SMALL_SHOP,
         **broken,
         "unused namesake": {**SMALL_SHOP, "customers.csv": SMALL_SHOP["customers.csv"] + "9,Diaz Cara,,,"},
         "no customers": {name: text for name, text in SMALL_SHOP.items() if name != "customers.csv"},
         "strays + 100%": {"Orders.csv": SMALL_SHOP["orders.csv"], "stores.csv": "a;b\n1;2", "products.csv": " \n"},
-        "odd headers": {"stores.csv": '\N{ZERO WIDTH NO-BREAK SPACE}\n"Ti tle",Store,store,Store,x\rt,1,2,3,4,5\n\t\n,,7\n""', "orders.csv": ""},
+        "odd headers": {"stores.csv": odd_stores, "orders.csv": ""},
     }
 
 

@@ -73,9 +73,10 @@ def test_sampled_pair_estimates_stay_within_their_tolerance(spark):
     lines = [(rng.randrange(30_000), rng.choices("abcdefgh", [40, 30, 20, 5, 2, 1, 1, 1])[0]) for _ in range(150_000)]
     weights = line_pairs(lines)
     min_share, tolerance, total = 0.1, 0.05, weights.total()
-    estimates = {row[:2]: row[2] for row in tuples(pairs.estimate_common_pairs(members_of(spark, lines), min_share, tolerance))}
+    found = pairs.estimate_common_pairs(members_of(spark, lines), min_share, tolerance)
+    estimates = {(one, other): weight for one, other, weight in tuples(found)}
 
-    assert any(estimate != weights[pair] for pair, estimate in estimates.items()), "the input was too small to be sampled"
+    assert any(estimate != weights[pair] for pair, estimate in estimates.items()), "too few lines to be sampled"
     assert {pair for pair, weight in weights.items() if weight >= min_share * total} <= set(estimates)
     for pair, estimate in estimates.items():
         assert weights[pair] >= (min_share - tolerance) * total
@@ -87,7 +88,10 @@ def test_frequent_sets_of_any_size(spark):
     lines = [(rng.randrange(150), rng.choice("abcdefghijkl")) for _ in range(700)]
     lines += [(200 + copy, item) for copy in range(4) for item in "acegikz"]
     held = Counter(
-        items for basket in contents(lines) for size in range(2, len(basket) + 1) for items in combinations(sorted(basket), size)
+        items
+        for basket in contents(lines)
+        for size in range(2, len(basket) + 1)
+        for items in combinations(sorted(basket), size)
     )
     found = sorted((tuple(items), count) for items, count in tuples(frequent_sets(members_of(spark, lines), 4)))
     assert found == sorted((items, count) for items, count in held.items() if count >= 4)
@@ -96,7 +100,10 @@ def test_frequent_sets_of_any_size(spark):
 
 def test_similar_items_are_exact_and_nearly_complete(spark):
     rng = random.Random(9)
-    audiences = {f"i{item}": {0, *(item // 6 * 40 + rng.randrange(60) for _ in range(rng.randrange(2, 50)))} for item in range(180)}
+    audiences = {
+        f"i{item}": {0, *(item // 6 * 40 + rng.randrange(60) for _ in range(rng.randrange(2, 50)))}
+        for item in range(180)
+    }
     qualifying = {
         (one, other, len(first & second), len(first & second) / len(first | second))
         for (one, first), (other, second) in combinations(sorted(audiences.items()), 2)
@@ -106,3 +113,11 @@ def test_similar_items_are_exact_and_nearly_complete(spark):
     found = tuples(similar_items(members, 0.2, min_baskets=5))
     assert len(set(found)) == len(found) and set(found) <= qualifying
     assert len(found) >= 0.97 * len(qualifying) > 100
+
+
+def test_items_with_far_more_baskets_than_bins_are_found_right_at_the_threshold(spark):
+    # Each item has 9,000 baskets and shares 3,000 of them with the next, which is a similarity of 0.2.
+    rows = spark.range(60 * 9_000).selectExpr("id div 9000 AS article", "id div 9000 * 6000 + id % 9000 AS receipt")
+    found = set(tuples(similar_items(pairs.basket_members(rows, "receipt", "article"), 0.2)))
+    assert found <= {(item, item + 1, 3_000, 0.2) for item in range(59)}
+    assert len(found) >= 56

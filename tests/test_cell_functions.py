@@ -12,7 +12,6 @@ from tillstar.functions import dates, text
 from tillstar.functions.keys import KEY_NAMESPACE
 from tillstar.operators.calendar import date_spine, with_calendar
 from tillstar.operators.cleanse import with_keys, with_money, with_quantity
-from tillstar.operators.dedup import keep_first
 
 ONE = "919446ee-104d-506e-9eac-20ca0f91afae"
 
@@ -34,12 +33,14 @@ def random_texts(pieces, count=3_000, longest=8) -> set[str]:
 @pytest.mark.parametrize(
     "function, expected",
     [
-        (text.null_if_missing, {"": None, "NA": None, "#N/A N/A": None, None: None, " NA": " NA", "none": "none", " ": " "}),
-        (text.strip, {"\t a  b\xa0\N{IDEOGRAPHIC SPACE}\n": "a  b", " ": "", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"}),
+        (text.null_if_missing, dict.fromkeys(["", "NA", "#N/A N/A", None]) | {" NA": " NA", "none": "none", " ": " "}),
+        (text.strip, {"\t a  b\xa0　\n": "a  b", " ": "", "​": "​", "a\xa0": "a", "~é": "~é", "": ""}),
         (text.lower_label, {" On HOLD\t": "on hold", None: None}),
-        (text.title_label, {"o'neil's": "O'Neil'S", "3d printer": "3D Printer", "MÜNCHEN süd": "München Süd", None: None}),
+        (text.title_label, {"o'neil's": "O'Neil'S", "3d printer": "3D Printer"}),
+        (text.title_label, {"MÜNCHEN süd": "München Süd", None: None}),
         (text.last_word, {"Depot North-West\xa0": "North-West", "": None, None: None}),
-        (text.match_key, {"Weber, Anna": "anna weber,", "b A b": "a b b", "Émile zola": "zola émile", " ": "", None: ""}),
+        (text.match_key, {"Weber, Anna": "anna weber,", "b A b": "a b b", "Émile zola": "zola émile"}),
+        (text.match_key, {" ": "", None: ""}),
         (
             text.snake_case,
             {
@@ -61,11 +62,13 @@ def test_text_rules_on_edge_values(spark, function, expected):
 def test_title_case_and_match_key_agree_with_python(spark):
     values = random_texts("aBßÉǆǅяЯª中3'- \t\xa0\N{WRAPPED PRESENT}\N{FULLWIDTH LATIN SMALL LETTER A}")
     assert applied(spark, text.title_label, values) == {value: value.strip().title() for value in values}
-    assert applied(spark, text.match_key, values) == {value: " ".join(sorted(value.lower().split())) for value in values}
+    sorted_words = {value: " ".join(sorted(value.lower().split())) for value in values}
+    assert applied(spark, text.match_key, values) == sorted_words
 
 
 def test_spellings_of_one_id_share_a_key(spark):
-    spellings = ["1", "1.0", " 1\t", "1.0 ", ONE, f"{{{ONE.upper()}}}", ONE.replace("-", ""), f"urn:uuid:{ONE}", f"{ONE}.0"]
+    spellings = ["1", "1.0", " 1\t", "1.0 "]
+    spellings += [ONE, f"{{{ONE.upper()}}}", ONE.replace("-", ""), f"urn:uuid:{ONE}", f"{ONE}.0"]
     assert {row.key for row in with_keys(cells(spark, spellings), key="cell").collect()} == {ONE}
 
 
@@ -76,8 +79,9 @@ def test_other_ids_get_their_version_5_uuid(spark):
 
 
 def test_money_on_edge_values(spark):
-    amounts = {"$1,234.50": "1234.50", "12,50": "1250", "1.234,56": "1.23", "-$5": "-5", "1_000": "1000", "$ .5": "0.50"}
-    amounts |= {"5.": "5", "-.005": "-0.01", "0e50": "0", "1e-99999999999": "0", "99999999.994" + "9" * 50: "99999999.99"}
+    amounts = {"$1,234.50": "1234.50", "12,50": "1250", "1.234,56": "1.23", "-$5": "-5", "1_000": "1000"}
+    amounts |= {"$ .5": "0.50", "5.": "5", "-.005": "-0.01", "0e50": "0", "1e-99999999999": "0"}
+    amounts |= {"99999999.994" + "9" * 50: "99999999.99"}
     unreadable = ["€5", "(5)", "NaN", "Infinity", "5d", "1.2.3", ".", "$", "1e", "1 0", "٥", None]
     too_large = ["1e8", "-99999999.995", "1e99999999999", "9" * 5_000]
     expected = {cell: (Decimal(amount), False) for cell, amount in amounts.items()}
@@ -93,7 +97,8 @@ def test_money_rounds_like_exact_decimals(spark):
 
 
 def test_quantities_on_edge_values(spark):
-    expected = {" 3\xa0": 3, "2.9": 2, "-2.9": -2, "0": 0, ".5": 0, "1e2": 100, "2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
+    expected = {" 3\xa0": 3, "2.9": 2, "-2.9": -2, "0": 0, ".5": 0, "1e2": 100}
+    expected |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
     expected |= dict.fromkeys(["two", "1,000", "1_0", "2f", "NaN", "inf", "", None], 1)
     expected |= dict.fromkeys(["2147483648", "-2147483649", "1e999"])
     typed = tuples(with_quantity(cells(spark, expected), "quantity", "cell"))
@@ -111,11 +116,13 @@ def test_dates_on_edge_values(spark):
 
 def test_calendar_agrees_with_python_across_years(spark):
     bounds = frame(spark, [(date(2019, 12, 25),), (None,), (date(2027, 1, 9),)], "day date")
-    days = with_calendar(date_spine(bounds, "day"), "full_date").withColumn("decoded", dates.key_date("date_key")).collect()
+    calendar = with_calendar(date_spine(bounds, "day"), "full_date")
+    days = calendar.withColumn("decoded", dates.key_date("date_key")).collect()
     assert len({row.full_date for row in days}) == len(days) == (date(2027, 1, 9) - date(2019, 12, 25)).days + 1
     for day, *attributes in days:
         iso = day.isocalendar()
-        assert attributes == [int(f"{day:%Y%m%d}"), day.year, (day.month + 2) // 3, day.month, iso.week, iso.weekday, day.day, day]
+        quarter = (day.month + 2) // 3
+        assert attributes == [int(f"{day:%Y%m%d}"), day.year, quarter, day.month, iso.week, iso.weekday, day.day, day]
 
 
 def test_date_spine_can_span_the_whole_calendar(spark):
@@ -126,8 +133,3 @@ def test_utc_date_ignores_the_session_zone(spark):
     instants = [datetime(2024, 1, 1, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)]
     rows = frame(spark, [(instant,) for instant in instants], "instant timestamp")
     assert tuples(rows.select(dates.utc_date("instant"))) == [(instant.date(),) for instant in instants]
-
-
-def test_a_repeat_never_fills_a_null_of_the_first_row(spark):
-    rows = frame(spark, [("a", 5, "late"), ("a", 2, None), (None, 3, "x"), ("a", 9, "later")], "key string, row_id long, value string")
-    assert set(tuples(keep_first(rows.repartition(3), ["key"]))) == {("a", 2, None), (None, 3, "x")}

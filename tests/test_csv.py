@@ -74,7 +74,8 @@ def with_nulls(cells) -> tuple:
 
 def test_exports_on_disk_keep_quotes_line_breaks_and_padding(spark, tmp_path):
     feeds = awkward_feeds()
-    exports = read_exports(spark, write_exports(tmp_path / "in", {f"{name}.csv": csv_text(name, feeds[name]) for name in BRONZE}))
+    files = {f"{name}.csv": csv_text(name, feeds[name]) for name in BRONZE}
+    exports = read_exports(spark, write_exports(tmp_path / "in", files))
     for name, table in BRONZE.items():
         rows = sorted(feeds[name], key=lambda row: row["row_id"])
         assert in_file_order(exports[name]) == [with_nulls(row[column] for column in table.columns) for row in rows]
@@ -87,15 +88,17 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, configure
     text = f'{BYTE_ORDER_MARK}\n"Store",Title,City,Region\n{text}"{many_lines}",5" disk'
     expected = [with_nulls((cells + ["", ""])[:4]) for cells in [*records, [many_lines, '5" disk']]]
     with configured({"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert in_file_order(read_exports(spark, write_exports(tmp_path / "in", {"stores.csv": text}))["stores"]) == expected
+        exports = read_exports(spark, write_exports(tmp_path / "in", {"stores.csv": text}))
+        assert in_file_order(exports["stores"]) == expected
 
 
 def test_row_order_runs_through_all_parts_and_splits(spark, tmp_path, configured):
-    parts = {f"part {part}.csv": "Store\n" + "".join(f"{part}-{row}\n" for row in range(500 * part)) for part in range(4)}
+    ids = [[f"{part}-{row}" for row in range(500 * part)] for part in range(4)]
+    parts = {f"part {part}.csv": "\n".join(["Store", *ids[part], ""]) for part in range(4)}
     write_exports(tmp_path / "stores.csv", parts)
     with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
         stores = read_exports(spark, str(tmp_path))["stores"]
-        assert [row[0] for row in in_file_order(stores)] == [f"{part}-{row}" for part in range(4) for row in range(500 * part)]
+        assert [row[0] for row in in_file_order(stores)] == [store for part in ids for store in part]
 
 
 def test_absent_empty_and_unrecognised_exports_give_empty_tables(spark, tmp_path, caplog):

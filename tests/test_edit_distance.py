@@ -60,5 +60,6 @@ def test_near_match_titles(request, spark, feeds):
     for row in defined_rows("resolve_product_by_title", data_dir):
         if row["match_key"] and not row["match_count"]:
             edits, product_id = min((distance(row["match_key"], key), product_id) for key, product_id in products)
-            expected.append((row["match_key"], row["line_count"], *((product_id, edits) if edits <= 2 else (None, None))))
+            closest = (product_id, edits) if edits <= 2 else (None, None)
+            expected.append((row["match_key"], row["line_count"], *closest))
     assert sorted(tuples(near_match_titles(spark, data_dir))) == sorted(expected)

@@ -33,7 +33,8 @@ def test_column_profile(spark, data_dir):
             cells = run_sql(f"SELECT {column} FROM {feed.name}", data_dir)[column].to_pylist()
             present = [cell for cell in cells if cell and cell not in MISSING_WORDS]
             padded, longest = sum(cell != cell.strip() for cell in present), max(map(len, present), default=None)
-            expected.append((feed.name, column, len(cells), len(cells) - len(present), padded, longest, about(set(present))))
+            missing = len(cells) - len(present)
+            expected.append((feed.name, column, len(cells), missing, padded, longest, about(set(present))))
     assert sorted(tuples(quality.raw_column_profile(spark, data_dir))) == sorted(expected)
 
 
@@ -47,7 +48,8 @@ def test_distinct_buyers(spark, data_dir, facts):
                 buyers[regions[row["store_id"]], *period].append(row["customer_id"])
     found = tuples(sales.approx_buyers_by_region_quarter(spark, data_dir))
     assert len(found) == len(buyers)
-    assert {row[:3]: row[3:] for row in found} == {key: (len(lines), about(set(lines))) for key, lines in buyers.items()}
+    expected = {key: (len(lines), about(set(lines))) for key, lines in buyers.items()}
+    assert {row[:3]: row[3:] for row in found} == expected
 
 
 def test_spend_cutoffs(spark, data_dir, facts):
@@ -69,7 +71,8 @@ def test_spend_cutoffs(spark, data_dir, facts):
 
 
 def test_frequent_pairs(spark, data_dir):
-    exact = {(row["primary_id"], row["secondary_id"]): row["line_pairs"] for row in defined_rows("basket_self_join", data_dir)}
+    counted = defined_rows("basket_self_join", data_dir)
+    exact = {(row["primary_id"], row["secondary_id"]): row["line_pairs"] for row in counted}
     total = sum(exact.values())
     found = {row[:2]: row[2] for row in tuples(baskets.approx_frequent_pairs(spark, data_dir))}
     assert {pair for pair, count in exact.items() if count >= total / 5_000} <= set(found)
@@ -83,9 +86,13 @@ def test_similar_products(spark, data_dir, facts):
             bought[row["customer_id"]].add(row["product_id"])
     audience = Counter(product for products in bought.values() for product in products)
     shared = Counter(
-        pair for products in bought.values() for pair in combinations(sorted(item for item in products if audience[item] >= 5), 2)
+        pair
+        for products in bought.values()
+        for pair in combinations(sorted(item for item in products if audience[item] >= 5), 2)
     )
-    measured = {(one, other, both, both / (audience[one] + audience[other] - both)) for (one, other), both in shared.items()}
+    measured = {
+        (one, other, both, both / (audience[one] + audience[other] - both)) for (one, other), both in shared.items()
+    }
     qualifying = {row for row in measured if row[3] >= 0.2}
     found = set(tuples(baskets.approx_similar_products(spark, data_dir)))
     assert found <= qualifying and len(found) >= 0.97 * len(qualifying)

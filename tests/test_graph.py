@@ -23,7 +23,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
         merged = members[one] | members[other]
         members |= dict.fromkeys(merged, merged)
 
-    found = connected_components(frame(spark, [(node,) for node in nodes], "node int"), frame(spark, edges, "node_a int, node_b int"))
+    node_rows = frame(spark, [(node,) for node in nodes], "node int")
+    found = connected_components(node_rows, frame(spark, edges, "node_a int, node_b int"))
     expected = sorted((node, min(group), len(group)) for node, group in members.items())
     assert sorted(tuples(found.select("node", "component", "component_size"))) == expected
 
@@ -35,11 +36,13 @@ def assert_is_page_rank(result, edges, iterations):
     totals = {node: sum(weights.values()) for node, weights in ties.items()}
     scores = dict.fromkeys(ties, 1 / len(ties))
     for _ in range(iterations):
-        scores = {
-            node: 0.15 / len(ties) + 0.85 * sum(scores[other] * weight / totals[other] for other, weight in weights.items())
+        inflows = {
+            node: sum(scores[other] * weight / totals[other] for other, weight in weights.items())
             for node, weights in ties.items()
         }
-    assert sorted(tuples(result)) == [(node, len(ties[node]), pytest.approx(scores[node], rel=1e-10)) for node in sorted(ties)]
+        scores = {node: 0.15 / len(ties) + 0.85 * inflow for node, inflow in inflows.items()}
+    expected = [(node, len(ties[node]), pytest.approx(scores[node], rel=1e-10)) for node in sorted(ties)]
+    assert sorted(tuples(result)) == expected
 
 
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1_000])
@@ -47,12 +50,14 @@ def test_page_rank_with_and_without_broadcast(spark, max_broadcast_nodes):
     rng = random.Random(11)
     pairs = {(0, spoke) for spoke in range(1, 60)} | {tuple(sorted(rng.sample(range(90), 2))) for _ in range(120)}
     edges = [(*pair, rng.randrange(1, 9)) for pair in pairs]
-    result = page_rank(frame(spark, edges, "node_a int, node_b int, weight long"), 7, max_broadcast_nodes=max_broadcast_nodes)
+    edge_rows = frame(spark, edges, "node_a int, node_b int, weight long")
+    result = page_rank(edge_rows, 7, max_broadcast_nodes=max_broadcast_nodes)
     assert_is_page_rank(result, edges, 7)
 
 
 def test_product_affinity_rank(spark, generated_dir):
-    edges = [(row["primary_id"], row["secondary_id"], row["order_count"]) for row in defined_rows("basket_self_join", generated_dir)]
+    counted = defined_rows("basket_self_join", generated_dir)
+    edges = [(row["primary_id"], row["secondary_id"], row["order_count"]) for row in counted]
     assert_is_page_rank(product_affinity_rank(spark, generated_dir), edges, 20)
 
 

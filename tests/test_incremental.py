@@ -3,6 +3,7 @@
 from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.made_up_feeds import awkward_feeds, deal_out, write_feeds
 from tillstar.plans.incremental import FACT_SALES, ORDERS, IncrementalSales
+from tillstar.sources import store
 from tillstar.sources.feeds import read_feeds
 
 
@@ -13,7 +14,10 @@ def assert_equals_full_rebuild(stored: IncrementalSales, data_dir: str) -> None:
 
 def test_random_batches_and_a_repeated_one(spark, tmp_path, awkward_dir):
     stored = IncrementalSales(spark, str(tmp_path / "store"))
-    batches = [read_feeds(spark, write_feeds(tmp_path / str(number), rows)) for number, rows in enumerate(deal_out(awkward_feeds(), 3))]
+    batches = [
+        read_feeds(spark, write_feeds(tmp_path / str(number), rows))
+        for number, rows in enumerate(deal_out(awkward_feeds(), 3))
+    ]
     for batch in batches:
         before = stored.apply(batch)
 
@@ -27,3 +31,11 @@ def test_children_that_arrive_before_all_their_parents(spark, tmp_path, awkward_
     for name in ("order_items", "orders", "products", "customers"):
         stored.apply({name: feeds[name]})
     assert_equals_full_rebuild(stored, awkward_dir)
+
+
+def test_batches_against_tables_large_enough_to_be_sieved(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_WORTH_SIEVING", 0)
+    stored = IncrementalSales(spark, str(tmp_path / "store"))
+    for number, rows in enumerate(deal_out(awkward_feeds(), 3, seed=1)):
+        stored.apply(read_feeds(spark, write_feeds(tmp_path / str(number), rows)))
+    assert_equals_full_rebuild(stored, awkward_dir)

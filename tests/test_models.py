@@ -45,9 +45,10 @@ def test_repeat_purchase_chances(silver):
     learned = repeat_purchase_chances(orders, cutoff)
     found = learned.predictions.toPandas().set_index("customer_id").sort_index()
 
-    dated = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select("customer_id", "order_date").toPandas()
+    dated = orders.select("customer_id", "order_date").dropna().toPandas()
     assert found.past_orders.to_dict() == dated[dated.order_date < cutoff].customer_id.value_counts().to_dict()
-    assert (found.returned == found.index.isin(dated[dated.order_date.between(cutoff, date(2024, 12, 31))].customer_id)).all()
+    in_quarter = dated[dated.order_date.between(cutoff, date(2024, 12, 31))]
+    assert (found.returned == found.index.isin(in_quarter.customer_id)).all()
 
     came, stayed_away = found.returned.sum(), (~found.returned).sum()
     auc = (found.probability.rank()[found.returned].mean() - (came + 1) / 2) / stayed_away
@@ -55,7 +56,8 @@ def test_repeat_purchase_chances(silver):
     assert ((found.probability - found.returned) ** 2).mean() == pytest.approx(learned.metrics["squared_error"])
     assert learned.metrics["squared_error"] < found.returned.var(ddof=0)
 
-    blind = repeat_purchase_chances(orders.where(F.col("order_date") < cutoff), cutoff).predictions.orderBy("customer_id")
+    earlier = orders.where(F.col("order_date") < cutoff)
+    blind = repeat_purchase_chances(earlier, cutoff).predictions.orderBy("customer_id")
     assert np.allclose(blind.toPandas().probability, found.probability, rtol=0, atol=1e-9)
 
 
@@ -75,7 +77,8 @@ def test_recommendations(gold):
     assert {customer: len(set(products)) for customer, products in offers.items()} == dict.fromkeys(earlier, 10)
 
     def popular(customer: str) -> list[str]:
-        return [product for product in best_sellers[: len(earlier[customer]) + 10] if product not in earlier[customer]][:10]
+        owned = earlier[customer]
+        return [product for product in best_sellers[: len(owned) + 10] if product not in owned][:10]
 
     assert learned.metrics == {
         "customers": sum(bool(later[customer] - owned) for customer, owned in earlier.items()),
@@ -91,7 +94,8 @@ def test_behaviour_clusters(gold):
     found = learned.predictions.toPandas()
     logs = np.log1p(found[["recency_days", "order_count", "spending"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
-    unexplained = ((points - points.groupby(found.cluster).transform("mean")) ** 2).sum().sum() / (points**2).sum().sum()
+    offsets = points - points.groupby(found.cluster).transform("mean")
+    unexplained = (offsets**2).sum().sum() / (points**2).sum().sum()
     assert set(found.cluster) == set(range(5)) and found.recency_days.min() == 0
     assert learned.metrics["unexplained_share"] == pytest.approx(unexplained) and unexplained < 0.35
 
@@ -118,7 +122,8 @@ def test_demand_forecast(gold):
     assert set(found.groupby("category").size()) == {12} and {day.weekday() for day in found.week_start} == {0}
     assert (found.forecast_lines - found.actual_lines).abs().sum() < 0.7 * learned.metrics["flat_absolute_error"]
 
-    blind = forecast_weekly_lines(sold_before(gold, start), start).predictions.orderBy("category", "week_start").toPandas()
+    without_future = forecast_weekly_lines(sold_before(gold, start), start)
+    blind = without_future.predictions.orderBy("category", "week_start").toPandas()
     assert blind.forecast_lines.equals(found.forecast_lines)
 
 
@@ -148,9 +153,10 @@ def test_linkage_tells_namesakes_apart_by_city_and_registration(spark, silver):
         "customers": frame(spark, namesakes, "customer_id string, name string, city string, registration_date date"),
         "orders": frame(spark, orders, "order_id string, customer_name string, store_id string, order_date date"),
     }
-    extended = {**silver, **{name: silver[name].unionByName(rows, allowMissingColumns=True) for name, rows in added.items()}}
-    found = link_doubtful_orders(extended).predictions.where("order_id IN ('early', 'late')")
-    assert sorted(tuples(found.select("order_id", "customer_id", "candidates"))) == [("early", "far", 4), ("late", "near", 4)]
+    extended = {name: silver[name].unionByName(rows, allowMissingColumns=True) for name, rows in added.items()}
+    found = link_doubtful_orders({**silver, **extended}).predictions.where("order_id IN ('early', 'late')")
+    chosen = tuples(found.select("order_id", "customer_id", "candidates"))
+    assert sorted(chosen) == [("early", "far", 4), ("late", "near", 4)]
 
 
 @pytest.mark.parametrize(

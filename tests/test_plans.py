@@ -22,15 +22,19 @@ def plan_of(capsys):
 
 
 def scanned_columns(plan: str) -> set[str]:
-    return {column for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_split_even_against_a_grouped_lookup(spark, configured, hot_key):
-    rows = spark.range(0, 1_800_000, 1, 16).selectExpr(f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key", "sha1(string(id)) AS load")
+    rows = spark.range(0, 1_800_000, 1, 16).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key", "sha1(string(id)) AS load"
+    )
     lookup = spark.range(20_000).selectExpr("id % 5000 AS key").groupBy("key").count()
     with configured(NO_BROADCAST):
-        joined = lookup_join(rows, lookup, ["key"]).selectExpr("spark_partition_id() AS task", "length(load) AS load", "count")
+        joined = lookup_join(rows, lookup, ["key"]).selectExpr(
+            "spark_partition_id() AS task", "length(load) AS load", "count"
+        )
         loads = [load for _, load, _ in tuples(joined.groupBy("task").sum("load", "count"))]
     assert sum(loads) == 1_800_000 * 40
     assert max(loads) < sum(loads) / 6
@@ -38,7 +42,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_against_a_grouped_lookup(s
 
 def test_the_regional_report_reads_no_customers_and_limits_before_its_last_shuffle(spark, generated_dir, plan_of):
     plan = plan_of(reports.report_top_products_by_region(spark, generated_dir))
-    assert scanned_columns(plan) == {"row_id", "item", "order_no", "product", "qty", "price", "title", "store", "region"}
+    line_columns = {"row_id", "item", "order_no", "product", "qty", "price"}
+    assert scanned_columns(plan) == line_columns | {"title", "store", "region"}
     assert "WindowGroupLimit" in plan and re.search(r"dense_rank.*, 5, Partial", plan)
 
 
@@ -68,4 +73,5 @@ def test_the_arrival_cutoff_reaches_the_scan(spark, generated_dir, plan_of):
 )
 def test_plans_have_no_cross_join_no_python_and_no_forced_broadcast(spark, awkward_dir, configured, plan_of, query):
     with configured(NO_BROADCAST):
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|BroadcastExchange", plan_of(query(spark, awkward_dir)))
+        plan = plan_of(query(spark, awkward_dir))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow|BroadcastExchange", plan)

@@ -17,12 +17,14 @@ GROUPS = ["hot", None, "", "solo"]
 def rows():
     rng = random.Random(5)
     values = [7] * 40 + [None] * 3 + list(range(-20, 40))
-    return [(rng.choices(GROUPS[:3], [8, 1, 1])[0], row, rng.choice(values)) for row in range(2_000)] + [("solo", -1, 1)]
+    shared = [(rng.choices(GROUPS[:3], [8, 1, 1])[0], row, rng.choice(values)) for row in range(2_000)]
+    return [*shared, ("solo", -1, 1)]
 
 
 @pytest.fixture(params=["1", "23"], ids=["one slice", "many slices"])
 def table(request, spark, rows, configured):
-    with configured({"spark.sql.shuffle.partitions": request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    slices = {"spark.sql.shuffle.partitions": request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(slices):
         yield frame(spark, rows, "label string, id int, value int")
 
 
@@ -30,14 +32,33 @@ def test_running_totals(table, rows):
     expected = set()
     for group in GROUPS:
         ids = sorted((row for label, row, _ in rows if label == group), reverse=True)
-        expected |= {(row, place, len(ids), total, sum(ids)) for place, (row, total) in enumerate(zip(ids, accumulate(ids)), 1)}
+        for place, (row, total) in enumerate(zip(ids, accumulate(ids)), 1):
+            expected.add((row, place, len(ids), total, sum(ids)))
     result = ranking.with_running_totals(table, ["label"], [F.desc("id")], place=F.lit(1), held=F.col("id"))
     assert sorted(tuples(result.select("id", "place", "place_total", "held", "held_total"))) == sorted(expected)
 
 
+def test_positions_neighbours_and_top_rows(table, rows):
+    expected = set()
+    for group in GROUPS:
+        ids = sorted((row for label, row, _ in rows if label == group), reverse=True)
+        expected |= set(zip(ids, range(1, len(ids) + 1), [len(ids)] * len(ids), [None, *ids], [*ids[1:], None]))
+
+    result = ranking.with_position(table, ["label"], [F.desc("id")])
+    result = ranking.with_neighbour(ranking.with_neighbour(result, ["label"], -1, above="id"), ["label"], 1, below="id")
+    assert sorted(tuples(result.select("id", "position", "position_total", "above", "below"))) == sorted(expected)
+
+    first = ranking.top_rows(table, ["label"], [F.desc("id")], 2).select("id", "position")
+    assert sorted(tuples(first)) == sorted(row[:2] for row in expected if row[1] <= 2)
+
+
+def descending_null_first(value: int | None) -> float:
+    return -math.inf if value is None else -value
+
+
 def test_dense_ranks_put_null_first_and_leave_no_gaps(table, rows):
     levels = {
-        group: sorted({value for label, _, value in rows if label == group}, key=lambda value: -math.inf if value is None else -value)
+        group: sorted({value for label, _, value in rows if label == group}, key=descending_null_first)
         for group in GROUPS
     }
     expected = sorted((row, levels[label].index(value) + 1) for label, row, value in rows)
@@ -51,14 +72,17 @@ def test_exact_percentiles(table, rows):
     expected = set()
     for group in GROUPS:
         values = sorted(value for label, _, value in rows if label == group and value is not None)
-        expected.add((group, len(values), *(values[-(-len(values) * percent // 100) - 1] for percent in (1, 50, 95, 100))))
-    assert set(tuples(ranking.exact_percentiles(histogram, ["label"], "value", {"a": 1, "b": 50, "c": 95, "d": 100}))) == expected
+        picks = [values[math.ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 95, 100)]
+        expected.add((group, len(values), *picks))
+    found = ranking.exact_percentiles(histogram, ["label"], "value", {"a": 1, "b": 50, "c": 95, "d": 100})
+    assert set(tuples(found)) == expected
 
 
 @pytest.mark.parametrize("tiers", [1, 3, 4])
 def test_tiers_equal_ntile_for_every_size(spark, tiers):
     places = spark.range(1, 30).selectExpr("id AS size", "explode(sequence(1, id)) AS position")
     compared = places.select(
-        ranking.tier(F.col("position"), F.col("size"), tiers), F.expr(f"ntile({tiers}) OVER (PARTITION BY size ORDER BY position)")
+        ranking.tier(F.col("position"), F.col("size"), tiers),
+        F.expr(f"ntile({tiers}) OVER (PARTITION BY size ORDER BY position)"),
     )
     assert all(ours == built_in for ours, built_in in tuples(compared))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import tuples
 from tests.made_up_feeds import BREAKING_LINES, SMALL_SHOP, franchise_exports, write_exports
-from tillstar import cli
 from tillstar.analytics import reports
 from tillstar.plans import gold, silver
 from tillstar.plans.refresh import franchise_audit, refresh_chain, refresh_franchises
@@ -51,7 +50,10 @@ def test_the_four_reports_in_display_order(shop):
         ("North-West", "Gift Card", None),
         ("North-West", "USB Cable", 5.36),
     ]
-    assert tuples(reports.customer_segments(star)) == [("Anna Weber", 1280.36, "High Value"), ("Ben Ito", 85.0, "Low Value")]
+    assert tuples(reports.customer_segments(star)) == [
+        ("Anna Weber", 1280.36, "High Value"),
+        ("Ben Ito", 85.0, "Low Value"),
+    ]
     assert tuples(reports.product_pairs(star)) == [("Office Chair", "Desk Lamp", 2), ("USB Cable", "Gift Card", 1)]
     assert tuples(reports.retention_rate(star)) == [(3, 1, "33.3%")]
 
@@ -83,6 +85,28 @@ def test_a_violation_names_itself_and_leaves_its_layer_and_the_later_ones_as_the
     assert stop.value.counts == {("orders", "customer_id", "ambiguous"): 2}
     assert versions(warehouse) == [2, 1, 1]
     assert warehouse.silver.read()["customers"].count() == 3
+    assert warehouse.silver.rejections.published()["violations"].count() == 2
+
+
+@pytest.mark.parametrize("on_violation", [OnViolation.STOP, OnViolation.QUARANTINE])
+def test_a_title_that_outgrows_its_dimension_by_casing_is_only_reported(spark, tmp_path, on_violation):
+    # The title just fits bronze, but its first letter becomes two when it is capitalised.
+    exports = write_exports(tmp_path / "in", shop_with(stores=f"S3,ß{'x' * 99},,west"))
+    star = refresh_chain(spark, exports, str(tmp_path / "out"), Run(on_violation)).gold
+    assert tuples(star.violations().drop("row_key")) == [("dim_store", "title", "too_long")]
+    assert star.read()["dim_store"].count() == 3
+
+
+@pytest.mark.parametrize("large_parent_rows", [0, 50_000])
+def test_the_fact_is_checked_against_small_and_large_customer_tables(
+    spark, tmp_path, shop, monkeypatch, large_parent_rows
+):
+    monkeypatch.setattr("tillstar.plans.warehouse.LARGE_PARENT_ROWS", large_parent_rows)
+    star, cleaned = Warehouse(spark, str(tmp_path)).gold, shop.silver.read()
+    star.rebuild(cleaned, Run())
+    with pytest.raises(ConstraintViolation) as stop:
+        star.rebuild({**cleaned, "customers": cleaned["customers"].where("name != 'Ben Ito'")}, Run())
+    assert stop.value.counts == {("fact_sales", "customer_id", "no_parent"): 2}
 
 
 def test_quarantine_cascades_and_keeps_the_rows_with_their_reasons(spark, tmp_path):
@@ -92,7 +116,8 @@ def test_quarantine_cascades_and_keeps_the_rows_with_their_reasons(spark, tmp_pa
         products="P5,lamp DESK,,1e9",
         order_items="I9,O5,Desk Lamp,1e10,1\nI10,,Desk Lamp,1,1",
     )
-    warehouse = refresh_chain(spark, write_exports(tmp_path / "in", exports), str(tmp_path / "out"), Run(OnViolation.QUARANTINE))
+    run = Run(OnViolation.QUARANTINE)
+    warehouse = refresh_chain(spark, write_exports(tmp_path / "in", exports), str(tmp_path / "out"), run)
     assert [sorted(tuples(layer.violations().drop("row_key"))) for layer in warehouse.layers] == [
         [("stores", "title", "too_long")],
         [
@@ -116,9 +141,9 @@ def test_a_run_that_dies_in_gold_resumes_there(spark, tmp_path, monkeypatch):
     def sizes() -> list[int]:
         return [warehouse.gold.read()[name].count() for name in ("dim_store", "fact_sales")]
 
-    with_measures = gold.with_measures
+    with_measures, crash = gold.with_measures, F.raise_error("lost the cluster")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the cluster"):
-        patch.setattr(gold, "with_measures", lambda lines: with_measures(lines).withColumn("margin", F.raise_error("lost the cluster")))
+        patch.setattr(gold, "with_measures", lambda lines: with_measures(lines).withColumn("margin", crash))
         refresh_chain(spark, newer, output, run)
     assert (versions(warehouse), sizes()) == ([2, 2, 1], [2, 8])
 
@@ -135,11 +160,11 @@ def test_each_franchise_stops_at_its_own_first_broken_layer(spark, tmp_path, cap
 
     assert len(outcomes) == 15 * len(franchise_exports())
     failed = {row.folder: row.layer for row in outcomes if row.outcome == "failed"}
-    assert failed == {folder: layer for folder, (_, _, layer, _) in BREAKING_LINES.items()}
+    assert failed == {folder: breakage.layer for folder, breakage in BREAKING_LINES.items()}
 
     warehouse = Warehouse(spark, output, FOLDER_SCOPE)
     named = {row for layer in warehouse.layers for row in tuples(layer.violations().drop("row_key"))}
-    assert named == {(folder, *finding) for folder, (_, _, _, finding) in BREAKING_LINES.items()}
+    assert named == {(folder, *breakage.finding.split()) for folder, breakage in BREAKING_LINES.items()}
     stored = dict(tuples(warehouse.gold.read()["fact_sales"].groupBy("folder").count()))
     assert stored == {"sound": 8, "unused namesake": 8, "no customers": 8}
 
@@ -151,17 +176,3 @@ def test_each_franchise_stops_at_its_own_first_broken_layer(spark, tmp_path, cap
 def test_a_missing_input_location_is_an_error(spark, tmp_path, refresh):
     with pytest.raises(FileNotFoundError):
         refresh(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
-
-
-def test_command_line(spark, tmp_path, capsys):
-    exports, output = write_exports(tmp_path / "in", shop_with(orders="O5,Ben Ito,S9,,")), str(tmp_path / "out")
-    assert cli.main(["refresh", exports, output]) == 1
-    assert "no_parent" in capsys.readouterr().out
-    assert cli.main(["report", output]) == 1
-
-    assert cli.main(["rebuild", output, "silver", "--on-violation", "quarantine"]) == 0
-    assert cli.main(["rebuild", output, "gold"]) == 0
-    assert cli.main(["violations", output, "silver"]) == 0
-    assert cli.main(["report", output, "--only", "retention_rate"]) == 0
-    printed = capsys.readouterr().out
-    assert "no_parent" in printed and "33.3%" in printed

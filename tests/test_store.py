@@ -45,7 +45,34 @@ def test_tables_change_together_and_old_snapshots_stay_readable(spark, store):
 
     assert [tuples(rows) for rows in store.current().values()] == [[], [("b", 2)]]
     assert tuples(before["stock"]) == [("a", 1)]
-    assert (store.current().version, store.current().notes, store.current().rows_written("notes")) == (2, {"origin": "first"}, 1)
+    current = store.current()
+    assert (current.version, current.notes, current.rows_written("notes")) == (2, {"origin": "first"}, 1)
+    assert tuples(store.at(1)["stock"]) == [("a", 1)]
+    assert sorted(tuples(store.history().drop("notes"))) == [(1, "stock", 1), (2, "notes", 1), (2, "stock", 0)]
+
+
+def test_unused_folders_are_those_of_old_versions_and_stopped_jobs(spark, store):
+    def write(publish: bool) -> str:
+        draft = store.draft()
+        draft.replace("stock", stock(spark, [("a", draft.version)]))
+        if publish:
+            draft.publish()
+        return store.folder / draft.segments["stock"][0].path
+
+    old, stopped, _, in_progress = write(True), write(False), write(True), write(False)
+    assert store.unused_folders(versions_kept=2) == [stopped]
+    assert store.unused_folders(versions_kept=1) == [old, stopped]
+    assert all(Path(folder).exists() for folder in (old, stopped, in_progress))
+
+
+@pytest.mark.parametrize("rows_worth_sieving", [0, 1_000_000])
+def test_touched_rows_are_judged_by_their_current_values(spark, store, monkeypatch, rows_worth_sieving):
+    monkeypatch.setattr("tillstar.sources.store.ROWS_WORTH_SIEVING", rows_worth_sieving)
+    draft = store.draft()
+    draft.replace("stock", stock(spark, [("was one", 1), ("now one", 2), ("named", 3), ("other", 4), (None, 5)]))
+    draft.upsert("stock", stock(spark, [("was one", 7), ("now one", 1)]))
+    wanted = [frame(spark, [(1,)], "units bigint"), frame(spark, [("named",), (None,)], "article string")]
+    assert set(tuples(draft.touched_by("stock", *wanted))) == {("now one", 1), ("named", 3), (None, 5)}
 
 
 def test_the_second_of_two_writers_fails(store):
@@ -65,7 +92,8 @@ def test_many_upserts_are_compacted_without_rewriting_the_base(spark, store):
 
     for step in range(1, 2 * MAX_SEGMENTS):
         articles = {None, f"new {step}", f"new {rng.randrange(step)}", str(rng.randrange(5))}
-        rows = frame(spark, [(article, step, article not in expected) for article in articles], f"{STOCK.schema}, fresh boolean")
+        changes = [(article, step, article not in expected) for article in articles]
+        rows = frame(spark, changes, f"{STOCK.schema}, fresh boolean")
         draft.upsert("stock", rows, is_new=F.col("fresh") if step % 3 else None)
         expected |= dict.fromkeys(articles, step)
 
@@ -80,6 +108,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert Path(urlparse(path).path).is_relative_to(urlparse(shared).path)
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "anything")
+
+
 def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     outside = Path(urlparse(scratch_folder(spark, "outside")).path)
     with scratch_scope():

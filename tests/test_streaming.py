@@ -47,4 +47,5 @@ def test_three_random_batches_with_a_crash_on_each_side_of_publishing(spark, tmp
 def test_feed_quality_with_a_catalogue_too_large_to_broadcast(spark, awkward_dir, monkeypatch, configured):
     monkeypatch.setattr(feed_quality, "MAX_BROADCAST_BYTES", 0)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(streams.stream_feed_quality(spark, awkward_dir), STATEMENTS["stream_feed_quality"], awkward_dir)
+        counts = streams.stream_feed_quality(spark, awkward_dir)
+        assert_matches_sql(counts, STATEMENTS["stream_feed_quality"], awkward_dir)

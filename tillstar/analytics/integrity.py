@@ -35,10 +35,9 @@ def dangling_links(silver: Tables, gold: Tables) -> DataFrame:
             F.coalesce(*values).alias("missing_key"),
         )
 
-    layers = (("silver", silver, SILVER), ("gold", gold, GOLD))
-    return stack(
-        of_table(layer, tables, table) for layer, tables, declared in layers for table in declared.values() if table.links
-    )
+    in_silver = [of_table("silver", silver, table) for table in SILVER.values() if table.links]
+    in_gold = [of_table("gold", gold, table) for table in GOLD.values() if table.links]
+    return stack(in_silver + in_gold)
 
 
 def missing_required_values(gold: Tables) -> DataFrame:

@@ -74,7 +74,10 @@ def dashboard(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
         return panel("customer_segments", rows, "customer_full_name", "value_segment", "total_spending")
 
     def pairs() -> DataFrame:
-        counts = baskets.product_pair_counts(gold, scope) if scope else baskets.leading_product_pairs(gold, LISTED_PAIRS)
+        if scope:
+            counts = baskets.product_pair_counts(gold, scope)
+        else:
+            counts = baskets.leading_product_pairs(gold, LISTED_PAIRS)
         rows = top_rows(counts, scope, _pair_order(), LISTED_PAIRS)
         return panel("product_pairs", rows, "primary_product", "secondary_product", "times_purchased_together")
 

@@ -63,4 +63,5 @@ def with_revenue(lines: DataFrame) -> DataFrame:
 
 def _with_measure(lines: DataFrame, name: str, exact: str) -> DataFrame:
     narrowed = f"try_cast({exact} AS {GOLD['fact_sales'].columns[name]})"
-    return lines.selectExpr("*", f"{narrowed} AS {name}", f"{exact} IS NOT NULL AND {narrowed} IS NULL AS {name}_overflow")
+    overflow = f"{exact} IS NOT NULL AND {narrowed} IS NULL"
+    return lines.selectExpr("*", f"{narrowed} AS {name}", f"{overflow} AS {name}_overflow")

@@ -60,8 +60,9 @@ def merge(
 def _against_stored(draft: Draft, table: Table, arrivals: DataFrame, stale: Sequence[DataFrame]) -> DataFrame:
     """The winning source row of each key that the batch touches, with what was stored as `previous`."""
     remembered = F.struct(*(column for column in table.stored_columns if column not in _BOOKKEEPING))
-    stored = draft.touched_by(table.name, arrivals.select(*table.key), *stale)
-    rivals = stored.select(*arrivals.columns, remembered.alias("previous")).unionByName(arrivals, allowMissingColumns=True)
+    touched = draft.touched_by(table.name, arrivals.select(*table.key), *stale)
+    stored = touched.select(*arrivals.columns, remembered.alias("previous"))
+    rivals = stored.unionByName(arrivals, allowMissingColumns=True)
     return rivals.groupBy(*table.key).agg(
         *first_values(arrivals.drop(*table.key).columns, "row_id"),
         F.first("previous", ignorenulls=True).alias("previous"),

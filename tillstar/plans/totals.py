@@ -15,7 +15,10 @@ _MEASURES = ("revenue", "cost", "margin")
 
 
 def layer_totals(layer: Layer) -> DataFrame:
-    """One row per table, even an empty one: rows stored, rows flagged, the fact's sums and the audit stamp."""
+    """One row per table, even an empty one: rows stored, rows flagged, the fact's sums and the audit stamp.
+
+    `enforced` is false for the tables whose flagged rows are mere warnings.
+    """
     return _totals([layer])
 
 
@@ -35,12 +38,12 @@ def _totals(layers: Sequence[Layer]) -> DataFrame:
         F.max("stamp").alias("stamped_at"),
     )
     declared = ", ".join(
-        f"({place}, '{layer}', '{table.name}', {stored[layer].rows_written(flagged(table.name))}L)"
+        f"({place}, '{layer}', '{table.name}', {stored[layer].rows_written(flagged(table.name))}L, {table.enforced})"
         for place, (layer, table) in tables
     )
-    listed = rows.sparkSession.sql(f"VALUES {declared} AS declared(place, layer, table_name, violating_rows)")
-    totals = listed.join(sums, "place", "left").fillna({"row_count": 0}).orderBy("place").limit(len(tables))
-    return totals.select("layer", "table_name", "row_count", "violating_rows", *_MEASURES, "stamped_at")
+    listed = rows.sparkSession.sql(f"VALUES {declared} AS declared(place, layer, table_name, violating_rows, enforced)")
+    totals = listed.join(sums, "place", "left").fillna({"row_count": 0}).orderBy("place")
+    return totals.select("layer", "table_name", "row_count", "violating_rows", "enforced", *_MEASURES, "stamped_at")
 
 
 def _summands(stored: Snapshot, table: Table, place: int) -> DataFrame:

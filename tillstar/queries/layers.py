@@ -118,7 +118,7 @@ def gold_layer_rebuild(
     return totals.layer_totals(warehouse.gold).selectExpr(
         "'gold_' || table_name AS table_name",
         "row_count",
-        "IF(table_name = 'fact_sales', violating_rows, 0) AS violating_rows",
+        "IF(enforced, violating_rows, 0) AS violating_rows",
         "revenue",
         "cost",
         "margin",
@@ -128,7 +128,8 @@ def gold_layer_rebuild(
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the fifteen tables of every franchise, each stopping at its first layer that breaks a rule."""
-    return refresh_franchises(spark, f"{data_dir}/{DELIVERIES.name}.parquet", output or scratch_folder(spark, "franchises"))
+    deliveries = f"{data_dir}/{DELIVERIES.name}.parquet"
+    return refresh_franchises(spark, deliveries, output or scratch_folder(spark, "franchises"))
 
 
 def load_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

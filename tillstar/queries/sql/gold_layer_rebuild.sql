@@ -12,7 +12,8 @@ SELECT *,
     END AS transformed_at
 FROM (
     SELECT 'gold_fact_sales' AS table_name, count(*) AS row_count, (SELECT count(*) FROM offenders) AS violating_rows,
-        sum(revenue)::DECIMAL(25, 2) AS revenue, sum(cost)::DECIMAL(25, 2) AS cost, sum(margin)::DECIMAL(25, 2) AS margin
+        sum(revenue)::DECIMAL(25, 2) AS revenue, sum(cost)::DECIMAL(25, 2) AS cost,
+        sum(margin)::DECIMAL(25, 2) AS margin
     FROM gold_fact_sales
     UNION ALL SELECT 'gold_dim_date', count(*), 0, NULL, NULL, NULL FROM gold_dim_date
     UNION ALL SELECT 'gold_dim_customer', count(*), 0, NULL, NULL, NULL FROM gold_dim_customer

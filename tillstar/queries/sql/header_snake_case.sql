@@ -1,7 +1,8 @@
 SELECT file_id, position::INT AS position, header,
     lower(regexp_replace(
         regexp_replace(
-            regexp_replace(replace(header, ' ', ''), '(.)([A-Z][a-z]+)', '\1_\2', 'g'), '([a-z0-9])([A-Z])', '\1_\2', 'g'
+            regexp_replace(replace(header, ' ', ''), '(.)([A-Z][a-z]+)', '\1_\2', 'g'),
+            '([a-z0-9])([A-Z])', '\1_\2', 'g'
         ),
         '[-\t-\r\x{85}\p{Z}]+', '_', 'g'
     )) AS column_name

@@ -1,7 +1,8 @@
 WITH too_wide AS (
     SELECT 'gold_dim_customer' AS table_name, count(*) AS violating_rows FROM gold_dim_customer
     WHERE length(name) > 100 OR length(city) > 80 OR length(customer_type) > 30
-    UNION ALL SELECT 'gold_dim_product', count(*) FROM gold_dim_product WHERE length(title) > 100 OR length(category) > 50
+    UNION ALL SELECT 'gold_dim_product', count(*) FROM gold_dim_product
+    WHERE length(title) > 100 OR length(category) > 50
     UNION ALL SELECT 'gold_dim_store', count(*) FROM gold_dim_store
     WHERE length(title) > 100 OR length(city) > 80 OR length(region) > 50
 )

@@ -4,7 +4,9 @@ WITH placed AS (
     SELECT order_date, count(*) AS orders FROM placed GROUP BY ALL
 ), shares AS (
     SELECT store_id, own / (SELECT sum(orders) FROM chain_days WHERE order_date BETWEEN opened AND latest) AS share
-    FROM (SELECT store_id, count(*) AS own, min(order_date) AS opened, max(order_date) AS latest FROM placed GROUP BY ALL)
+    FROM (
+        SELECT store_id, count(*) AS own, min(order_date) AS opened, max(order_date) AS latest FROM placed GROUP BY ALL
+    )
 ), spells AS (
     SELECT store_id, order_date + 1 AS first_day, lead(order_date) OVER in_time IS NULL AS ongoing,
         coalesce(lead(order_date) OVER in_time - 1, (SELECT max(order_date) FROM placed)) AS last_day

@@ -53,7 +53,8 @@ class Folder:
                 yield from self.row_group_sizes(f"{name}/{entry_name}")
             elif entry.getLen():
                 with closing(reader_class.open(input_class.fromStatus(entry, self._settings))) as reader:
-                    yield from (group.getRowCount() for group in reader.getRowGroups())
+                    groups = reader.getRowGroups()
+                yield from (groups.get(index).getRowCount() for index in range(groups.size()))
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:

@@ -12,10 +12,11 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import PARQUET_OPTIONS
 from tillstar.sources.filesystem import TemporaryFolder
 
 # Small row groups let several tasks read what one task has written.
-_ROW_GROUP_BYTES = 8 << 20
+_WRITE_OPTIONS = PARQUET_OPTIONS | {"parquet.block.size": str(8 << 20)}
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -55,7 +56,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times, or one `partition_by` value at a time."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedup import keep_first
 from tillstar.operators.joins import group_join
 from tillstar.operators.sieve import coarse_sieve, fine_sieve
-from tillstar.session import with_defaults
+from tillstar.session import PARQUET_OPTIONS, with_defaults
 from tillstar.sources.filesystem import Folder
 from tillstar.tables import Table, by_name, stack
 
@@ -186,7 +186,7 @@ class Draft(Snapshot):
         path, counts = self._new_path(name), Observation()
         marked = self.store.tables[name].conform(rows.withColumn("passed", condition), "passed", *extra)
         counted = marked.observe(counts, F.count("*").alias("all"), F.count_if("passed").alias("passed"))
-        counted.write.partitionBy("passed").parquet(self.store.folder / path)
+        counted.write.options(**PARQUET_OPTIONS).partitionBy("passed").parquet(self.store.folder / path)
         passed = counts.get["passed"]
         return Segment(f"{path}/passed=true", passed), Segment(f"{path}/passed=false", counts.get["all"] - passed)
 
@@ -208,7 +208,7 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame, upsert: bool = False) -> Segment:
         path, counts = self._new_path(name), Observation()
         counted = self.store.tables[name].conform(rows).observe(counts, F.count("*").alias("all"))
-        counted.write.parquet(self.store.folder / path)
+        counted.write.options(**PARQUET_OPTIONS).parquet(self.store.folder / path)
         return Segment(path, counts.get["all"], upsert)
 
     def _extend(self, name: str, added: Sequence[Segment]) -> DataFrame:
