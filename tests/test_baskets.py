@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import frame, tuples
 from tillstar.operators import pairs
-from tillstar.operators.itemsets import frequent_sets
+from tillstar.operators.itemsets import GIANT_ITEMS, frequent_pairs, frequent_sets
 from tillstar.operators.minhash import similar_items
 
 
@@ -83,7 +83,24 @@ def test_sampled_pair_estimates_stay_within_their_tolerance(spark):
         assert abs(estimate - weights[pair]) <= tolerance * total
 
 
-def test_frequent_sets_of_any_size(spark):
+@pytest.mark.parametrize("min_baskets, giant_items", [(3, GIANT_ITEMS), (3, 20), (3, 0), (1, 0), (7, 6)])
+def test_frequent_pairs_do_not_depend_on_which_baskets_are_giants(spark, lines, min_baskets, giant_items):
+    held = Counter(item for basket in contents(lines) for item in basket)
+    shared = Counter(pair for basket in contents(lines) for pair in combinations(sorted(basket), 2))
+    expected = [(*pair, count, *map(held.get, pair)) for pair, count in shared.items() if count >= min_baskets]
+    assert sorted(tuples(frequent_pairs(members_of(spark, lines), min_baskets, giant_items))) == sorted(expected) != []
+
+
+def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
+    giant = spark.range(100_000).selectExpr("-1L AS receipt", "id AS article")
+    twins = spark.range(200_000).selectExpr("id div 2 AS receipt", "id % 100000 AS article")
+    members = pairs.basket_members(giant.union(twins), "receipt", "article")
+    assert tuples(frequent_pairs(members, 3).groupBy("baskets").count()) == [(3, 50_000)]
+    assert tuples(frequent_sets(members, 3).groupBy("baskets").count()) == [(3, 50_000)]
+
+
+@pytest.mark.parametrize("giant_items", [GIANT_ITEMS, 6])
+def test_frequent_sets_of_any_size(spark, giant_items):
     rng = random.Random(8)
     lines = [(rng.randrange(150), rng.choice("abcdefghijkl")) for _ in range(700)]
     lines += [(200 + copy, item) for copy in range(4) for item in "acegikz"]
@@ -93,7 +110,8 @@ def test_frequent_sets_of_any_size(spark):
         for size in range(2, len(basket) + 1)
         for items in combinations(sorted(basket), size)
     )
-    found = sorted((tuple(items), count) for items, count in tuples(frequent_sets(members_of(spark, lines), 4)))
+    mined = frequent_sets(members_of(spark, lines), 4, giant_items)
+    found = sorted((tuple(items), count) for items, count in tuples(mined))
     assert found == sorted((items, count) for items, count in held.items() if count >= 4)
     assert (tuple("acegikz"), 4) in found
 

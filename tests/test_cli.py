@@ -32,6 +32,7 @@ def test_a_stopped_refresh_is_looked_into_and_finished_with_quarantine(tillstar,
     tillstar("rebuild", warehouse, "gold", "--run-id", "first-star")
     assert "no_parent" in tillstar("violations", warehouse, "silver")
     assert "33.3%" in tillstar("report", warehouse, "--only", "retention_rate")
+    assert "2465.36" in tillstar("sql", warehouse, "SELECT sum(revenue) FROM gold_fact_sales")
 
     tillstar("rebuild", warehouse, "gold")
     assert "first-star" in tillstar("history", warehouse)

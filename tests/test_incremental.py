@@ -2,6 +2,7 @@
 
 from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.made_up_feeds import awkward_feeds, deal_out, write_feeds
+from tillstar.analytics import reports
 from tillstar.plans.incremental import FACT_SALES, ORDERS, IncrementalSales
 from tillstar.sources import store
 from tillstar.sources.feeds import read_feeds
@@ -10,6 +11,8 @@ from tillstar.sources.feeds import read_feeds
 def assert_equals_full_rebuild(stored: IncrementalSales, data_dir: str) -> None:
     assert_matches_sql(stored.read(ORDERS).drop("merge_action"), STATEMENTS["silver_orders"], data_dir)
     assert_matches_sql(stored.read(FACT_SALES).drop("merge_action"), STATEMENTS["gold_fact_sales"], data_dir)
+    for name, rows in stored.star().items():
+        assert_matches_sql(rows, STATEMENTS[f"gold_{name}"], data_dir)
 
 
 def test_random_batches_and_a_repeated_one(spark, tmp_path, awkward_dir):
@@ -28,9 +31,10 @@ def test_random_batches_and_a_repeated_one(spark, tmp_path, awkward_dir):
 
 def test_children_that_arrive_before_all_their_parents(spark, tmp_path, awkward_dir):
     stored, feeds = IncrementalSales(spark, str(tmp_path)), read_feeds(spark, awkward_dir)
-    for name in ("order_items", "orders", "products", "customers"):
+    for name in ("order_items", "orders", "products", "customers", "stores"):
         stored.apply({name: feeds[name]})
     assert_equals_full_rebuild(stored, awkward_dir)
+    assert_matches_sql(reports.dashboard(stored.star()), STATEMENTS["dashboard_reports"], awkward_dir)
 
 
 def test_batches_against_tables_large_enough_to_be_sieved(spark, tmp_path, awkward_dir, monkeypatch):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import pairs
 from tillstar.operators.graph import connected_components, page_rank
-from tillstar.operators.itemsets import frequent_sets
+from tillstar.operators.itemsets import frequent_pairs, frequent_sets
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.minhash import similar_items
 from tillstar.sources.scratch import materialize
@@ -43,7 +43,7 @@ def common_pair_estimates(gold: Tables, min_share: float = 1 / 5_000, tolerance:
 def association_rules(gold: Tables, min_baskets: int = 3) -> DataFrame:
     """Cross-selling rules in both directions between products that share at least `min_baskets` baskets."""
     members = _order_baskets(gold)
-    shared = _shared_baskets(members, materialize(pairs.item_frequencies(members)), min_baskets)
+    shared = frequent_pairs(members, min_baskets)
     rules = shared.withColumn("all_baskets", _basket_count(members).scalar()).selectExpr(
         "baskets",
         "all_baskets",
@@ -77,13 +77,12 @@ def affinity_groups(gold: Tables, min_baskets: int = 2, one_basket_in: int = 10)
     that hold either.
     """
     members = _order_baskets(gold)
-    frequencies = materialize(pairs.item_frequencies(members))
-    shared = _shared_baskets(members, frequencies, min_baskets)
+    shared = frequent_pairs(members, min_baskets)
     strong = shared.where(F.col("baskets") * one_basket_in >= F.expr("baskets_a + baskets_b - baskets"))
     links = materialize(strong.selectExpr("item_a AS node_a", "item_b AS node_b"))
 
     degrees = links.select(F.explode(F.array("node_a", "node_b")).alias("node")).groupBy("node").count()
-    products = frequencies.selectExpr("item AS node").join(degrees, "node", "left").fillna({"count": 0})
+    products = members.selectExpr("item AS node").distinct().join(degrees, "node", "left").fillna({"count": 0})
     return connected_components(products, links).selectExpr(
         "node AS product_id", "component AS group_id", "component_size AS group_size", "count AS link_count"
     )
@@ -121,9 +120,3 @@ def _titled(totals: DataFrame, gold: Tables, scope: Sequence[str] = ()) -> DataF
     totals = lookup_join(totals, titles.toDF("item_a", "primary_product", *scope), ["item_a"], "inner")
     totals = lookup_join(totals, titles.drop(*scope).toDF("item_b", "secondary_product"), ["item_b"], "inner")
     return totals.selectExpr(*scope, "primary_product", "secondary_product", "weight AS times_purchased_together")
-
-
-def _shared_baskets(members: DataFrame, frequencies: DataFrame, at_least: int) -> DataFrame:
-    often = F.col("baskets") >= at_least
-    totals = pairs.pair_totals(pairs.only_items(members, frequencies.where(often)))
-    return pairs.with_frequencies(totals.where(often), frequencies)

@@ -66,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--version", type=int, help="an earlier version of the gold layer")
     report.add_argument("--franchise", help="the export folder to report on, in a warehouse of franchises")
 
+    _add_save_option(add("sql", _sql, "warehouse", "statement"))
+
     violations = add("violations", _violations, "warehouse")
     violations.add_argument("layer", choices=list(LAYERS))
     violations.add_argument("--rejected", action="store_true", help="those of the last run that stopped there")
@@ -74,19 +76,18 @@ def _parser() -> argparse.ArgumentParser:
     add("unused", _unused, "warehouse").add_argument("--keep", type=int, default=2, help="versions to keep per layer")
 
     add("queries", _queries)
-    query = add("query", _query)
+    query = _add_save_option(add("query", _query))
     query.add_argument("name", choices=list(catalogue.QUERIES), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--save", help="write the result to this new Parquet folder instead of printing it")
     query.add_argument("--output", help="where a job that stores tables keeps them, and a stream resumes from")
     return parser
 
 
-def _add_command(commands, name: str, run: Callable[[Options], None], *locations: str) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, run: Callable[[Options], None], *positionals: str) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     command.set_defaults(command=run)
-    for location in locations:
-        command.add_argument(location)
+    for positional in positionals:
+        command.add_argument(positional)
     return command
 
 
@@ -96,6 +97,11 @@ def _add_run_options(command: argparse.ArgumentParser) -> argparse.ArgumentParse
     return command
 
 
+def _add_save_option(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--save", help="write the result to this new Parquet folder instead of printing it")
+    return command
+
+
 def _spark(options: Options) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
@@ -114,6 +120,13 @@ def _show(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _save_or_show(rows: DataFrame, options: Options) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        _show(rows, options)
+
+
 def _refresh(options: Options) -> None:
     """Rebuild all fifteen tables from one folder of CSV exports."""
     warehouse = refresh_chain(_spark(options), options.csv_folder, options.warehouse, _run(options))
@@ -153,6 +166,12 @@ def _report(options: Options) -> None:
         _show(REPORTS[name](gold), options)
 
 
+def _sql(options: Options) -> None:
+    """Run Spark SQL on the stored tables, which go by names such as gold_fact_sales."""
+    _warehouse(options).create_views()
+    _save_or_show(_spark(options).sql(options.statement), options)
+
+
 def _violations(options: Options) -> None:
     """List the reported or quarantined rows of a layer."""
     layer = _warehouse(options).layer(options.layer)
@@ -161,10 +180,7 @@ def _violations(options: Options) -> None:
 
 def _history(options: Options) -> None:
     """List the published versions of each layer, newest first, with the rows in each table."""
-    published = [layer for layer in _warehouse(options).layers if layer.store.current().version]
-    if not published:
-        raise FileNotFoundError(f"Nothing has been published in {options.warehouse}")
-    history = stack(layer.history() for layer in published)
+    history = stack(layer.history() for layer in _warehouse(options).published_layers())
     _show(history.orderBy(F.desc("run_time"), "layer", "table_name"), options)
 
 
@@ -186,8 +202,4 @@ def _query(options: Options) -> None:
     if options.output and not catalogue.stores_tables(options.name):
         raise UsageError(f"{options.name} stores no tables, so it takes no --output.")
     stored_at = {"output": options.output} if options.output else {}
-    result = catalogue.QUERIES[options.name](_spark(options), options.data_dir, **stored_at)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _show(result, options)
+    _save_or_show(catalogue.QUERIES[options.name](_spark(options), options.data_dir, **stored_at), options)

@@ -1,36 +1,88 @@
-"""Frequent item sets of any size, mined level by level."""
+"""Pairs and larger sets of items that at least some number of baskets hold.
+
+Such a threshold allows *giant* baskets to be left out of the pairing. If fewer of them are set aside than the
+threshold, every frequent set still turns up in an ordinary basket. Each item carries one bit per giant that
+holds it, and the bits that the items of a set share complete its count.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
-from tillstar.operators.pairs import item_frequencies, meetings, only_items
+from tillstar.operators.pairs import meetings, only_items, pair_totals, with_item_columns
 from tillstar.sources.scratch import materialize, materialize_counted
 from tillstar.tables import stack
 
+GIANT_ITEMS = 1_000
+_MOST_GIANTS = 63
+
+
+class _Screened(NamedTuple):
+    """What is left to pair once rare items and giant baskets are set aside.
+
+    Attributes:
+        members: the frequent items of the ordinary baskets.
+        items: each frequent `item` with its `baskets` in all and its bits for the `giants`.
+        ordinary_needed: the ordinary baskets without which no set can be frequent.
+    """
+
+    members: DataFrame
+    items: DataFrame
+    ordinary_needed: int
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+
+def frequent_pairs(members: DataFrame, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
+    """Every `item_a < item_b` that `min_baskets` or more `baskets` hold, with `baskets_a` and `baskets_b` of each."""
+    screened = _screen(members, min_baskets, giant_items)
+    counted = pair_totals(screened.members).where(F.col("baskets") >= screened.ordinary_needed)
+    completed = with_item_columns(counted, screened.items).selectExpr(
+        "item_a", "item_b", "baskets + bit_count(giants_a & giants_b) AS baskets", "baskets_a", "baskets_b"
+    )
+    return completed.where(F.col("baskets") >= min_baskets)
+
+
+def frequent_sets(members: DataFrame, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
     """Every set of two or more items that `min_baskets` baskets hold, as sorted `items` and its `baskets`.
 
     A set can be frequent only if the two sets that drop one of its last two items are. So each level keeps,
     per basket and frequent prefix, the items that extend the prefix to a frequent set, and counts where two of
     them meet. Unlike FP-growth, this never needs all the baskets of a popular item in one task.
     """
-    item_type = members.schema["item"].dataType.simpleString()
-    common = only_items(members, item_frequencies(members).where(F.col("baskets") >= min_baskets))
-    extensions = common.selectExpr("basket", f"CAST(array() AS array<{item_type}>) AS prefix", "item")
+    screened = _screen(members, min_baskets, giant_items)
+    no_prefix = F.array().cast(f"array<{members.schema['item'].dataType.simpleString()}>").alias("prefix")
+    extensions = screened.members.select("basket", no_prefix, F.expr("-1L").alias("prefix_giants"), "item")
 
     levels = []
     candidate = ["prefix", "item_a", "item_b"]
     while True:
-        projected = materialize(extensions).selectExpr("struct(basket, prefix) AS basket", "item", "1 AS weight")
-        met = meetings(projected).select("basket.*", "item_a", "item_b")
-        counted = met.groupBy(*candidate).agg(F.count("*").alias("baskets"))
-        frequent, found = materialize_counted(counted.where(F.col("baskets") >= min_baskets))
+        projected = materialize(extensions).withColumn("weight", F.lit(1))
+        met = meetings(projected, basket=["basket", "prefix", "prefix_giants"])
+        counted = met.groupBy(*candidate, "prefix_giants").count().where(F.col("count") >= screened.ordinary_needed)
+        completed = with_item_columns(counted, screened.items).selectExpr(
+            *candidate,
+            "count + bit_count(prefix_giants & giants_a & giants_b) AS baskets",
+            "prefix_giants & giants_a AS next_giants",
+        )
+        frequent, found = materialize_counted(completed.where(F.col("baskets") >= min_baskets))
         levels.append(frequent.selectExpr("concat(prefix, array(item_a, item_b)) AS items", "baskets"))
         # A frequent set of the next size has as many frequent subsets on this level as it has items.
         if found < len(levels) + 2:
             return stack(levels)
-        extensions = lookup_join(met, frequent, candidate, "left_semi").selectExpr(
-            "basket", "concat(prefix, array(item_a)) AS prefix", "item_b AS item"
+        extensions = lookup_join(met, frequent, candidate, "inner").selectExpr(
+            "basket", "concat(prefix, array(item_a)) AS prefix", "next_giants AS prefix_giants", "item_b AS item"
         )
+
+
+def _screen(members: DataFrame, min_baskets: int, giant_items: int) -> _Screened:
+    sizes = members.groupBy("basket").count().where(F.col("count") > giant_items)
+    largest = sizes.orderBy(F.desc("count"), "basket").take(min(max(min_baskets - 1, 0), _MOST_GIANTS))
+    bits = [F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(largest)]
+
+    counted = members.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.expr("0L"))).alias("giants")
+    )
+    items = materialize(counted.where(F.col("baskets") >= min_baskets))
+    ordinary = members.where(~F.col("basket").isin([giant.basket for giant in largest]))
+    return _Screened(only_items(ordinary, items), items, min_baskets - len(largest))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
-from tillstar.operators.pairs import item_frequencies, only_items, pair_totals, with_frequencies
+from tillstar.operators.pairs import item_frequencies, only_items, pair_totals, with_item_columns
 from tillstar.sources.scratch import materialize
 
 _BINS = 2_048
@@ -35,7 +35,7 @@ def similar_items(
     agreeing = pair_totals(bands).where(F.col("baskets") >= needed).select("item_a", "item_b")
 
     size_ratio = F.least("baskets_a", "baskets_b") / F.greatest("baskets_a", "baskets_b")
-    candidates = materialize(with_frequencies(agreeing, frequencies).where(size_ratio >= min_similarity))
+    candidates = materialize(with_item_columns(agreeing, frequencies).where(size_ratio >= min_similarity))
     return _measured(candidates, members).where(F.col("similarity") >= min_similarity)
 
 

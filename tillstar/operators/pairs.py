@@ -6,6 +6,7 @@ reach it are removed first; what is left of a large basket is cut into tiles tha
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ def only_items(members: DataFrame, items: DataFrame) -> DataFrame:
     return lookup_join(members, items.select("item"), ["item"], "left_semi")
 
 
-def with_frequencies(pairs: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Add `baskets_a` and `baskets_b`, the `item_frequencies` of the two items of each pair."""
+def with_item_columns(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add what a table with one row per `item` says of both items of each pair, suffixed `_a` and `_b`."""
     for side in "ab":
-        own = frequencies.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}")
+        own = items.toDF(*(f"{column}_{side}" for column in items.columns))
         pairs = lookup_join(pairs, own, [f"item_{side}"], "inner")
     return pairs
 
@@ -48,28 +49,29 @@ def pair_totals(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame
     return _summed(meetings(members, block_items))
 
 
-def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """One row per `basket` and two of its items, for the caller to aggregate or filter at once.
+def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS, basket: Sequence[str] = ("basket",)) -> DataFrame:
+    """One row per basket and two of its items, for the caller to aggregate or filter at once.
 
-    A basket is hashed into blocks of about `block_items`, and a tile is one block against itself or another.
-    No group holds more than two blocks, however large the basket. An ordinary basket is a single tile.
+    A basket, told apart by the `basket` columns, is hashed into blocks of about `block_items`, and a tile is one
+    block against itself or another. No group holds more than two blocks, however large the basket. An ordinary
+    basket is a single tile.
     """
     # Baskets are sized by a digest, which is cheaper to shuffle. A collision only cuts two of them finer.
-    digested = members.withColumn("digest", F.xxhash64("basket"))
+    digested = members.withColumn("digest", F.xxhash64(*basket))
     sizes = digested.groupBy("digest").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"))
-    return _meetings_by_tile(digested.join(large, "digest", "left").fillna({"blocks": 1}))
+    return _meetings_by_tile(digested.join(large, "digest", "left").fillna({"blocks": 1}), basket)
 
 
-def _meetings_by_tile(members: DataFrame) -> DataFrame:
+def _meetings_by_tile(members: DataFrame, basket: Sequence[str] = ("basket",)) -> DataFrame:
     """The `meetings` of members that know into how many `blocks` their basket is cut."""
     blocked = members.selectExpr(
-        "basket",
+        *basket,
         "struct(item, weight) AS member",
         "pmod(xxhash64(item), blocks) AS block",
         "explode(sequence(0L, blocks - 1)) AS facing",
     )
-    tile = ["basket", "low", "high"]
+    tile = [*basket, "low", "high"]
     tiles = (
         blocked.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         # Tiles are small in bytes but large in work, so adaptive execution must not merge their partitions.
@@ -82,13 +84,14 @@ def _meetings_by_tile(members: DataFrame) -> DataFrame:
     )
     partners = "IF(low = high, slice(own, place + 2, size(own)), other)"
     return (
-        tiles.selectExpr("*", "posexplode(own) AS (place, one)")
-        .selectExpr("basket", "one", f"explode({partners}) AS two")
+        tiles.selectExpr("*", "posexplode(own) AS (place, member)")
+        .selectExpr(*basket, "member.*", f"{partners} AS partners")
+        .selectExpr("*", "inline(partners) AS (partner, partner_weight)")
         .selectExpr(
-            "basket",
-            "least(one.item, two.item) AS item_a",
-            "greatest(one.item, two.item) AS item_b",
-            "one.weight * two.weight AS weight",
+            *basket,
+            "least(item, partner) AS item_a",
+            "greatest(item, partner) AS item_b",
+            "weight * partner_weight AS weight",
         )
     )
 

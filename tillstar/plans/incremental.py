@@ -6,7 +6,10 @@ merge therefore finds the stored rows that the batch touches, derives them again
 and writes only those that changed. Any order of batches ends in the state of a full rebuild.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.text import match_key
 from tillstar.operators.matching import key_index, resolve
@@ -16,26 +19,31 @@ from tillstar.schemas import BRONZE, GOLD, SILVER
 from tillstar.session import side_by_side
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Snapshot, Store
-from tillstar.tables import Table, Tables
+from tillstar.tables import LazyTables, Table, Tables
 
-CUSTOMERS = merged_table("customers", {"customer_id": "string", "match_key": "string"})
-PRODUCTS = merged_table("products", {"product_id": "string", "match_key": "string", "unit_cost": "decimal(10,2)"})
+CUSTOMERS = merged_table("customers", SILVER["customers"].columns, match_key="string")
+STORES = merged_table("stores", SILVER["stores"].columns)
+PRODUCTS = merged_table("products", SILVER["products"].columns, match_key="string")
 ORDERS = merged_table("orders", SILVER["orders"].columns, match_key="string")
 FACT_SALES = merged_table("fact_sales", GOLD["fact_sales"].columns, match_key="string")
 
+SALES_TABLES = (CUSTOMERS, STORES, PRODUCTS, ORDERS, FACT_SALES)
+
 
 class IncrementalSales:
     """Stored orders and sales facts that take batches of raw rows. Each batch is published as a whole."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = Store(spark, root, [CUSTOMERS, PRODUCTS, ORDERS, FACT_SALES])
+        self.store = Store(spark, root, SALES_TABLES)
 
     def apply(self, batch: Tables) -> Snapshot:
         """Merge raw rows, given by bronze table name. Applying a batch a second time changes nothing."""
         draft = self.store.draft()
-        has_sales = "order_items" in batch or "products" in batch or draft.rows_written(FACT_SALES.name)
         with scratch_scope():
-            (merge_sales if has_sales else merge_orders)(draft, batch)
+            if set(batch) <= {"customers", "orders"} and not draft.rows_written(FACT_SALES.name):
+                merge_orders(draft, batch)
+            else:
+                merge_sales(draft, batch)
         return draft.publish()
 
     def read(self, table: Table) -> DataFrame:
@@ -44,6 +52,26 @@ class IncrementalSales:
         action = f"IF(merged_in = {stored.version}, merge_action, 'unchanged') AS merge_action"
         return stored[table.name].selectExpr(*table.columns, action)
 
+    def star(self) -> Tables:
+        """The current state as a gold layer, for any report or analysis."""
+        return as_star(self.store.published())
+
+
+def as_star(stored: Snapshot) -> LazyTables:
+    """The five gold tables, without their audit columns, over one state of the `SALES_TABLES`."""
+    sources = {
+        "dim_date": lambda: gold.calendar(stored[ORDERS.name]),
+        "dim_customer": lambda: stored[CUSTOMERS.name],
+        "dim_product": lambda: stored[PRODUCTS.name],
+        "dim_store": lambda: stored[STORES.name],
+        "fact_sales": lambda: stored[FACT_SALES.name],
+    }
+
+    def declared_columns(name: str) -> DataFrame:
+        return sources[name]().select(*(F.col(column).cast(kind) for column, kind in GOLD[name].columns.items()))
+
+    return LazyTables({name: partial(declared_columns, name) for name in GOLD})
+
 
 def merge_orders(draft: Draft, batch: Tables) -> DataFrame:
     """Merge a batch's `orders` and `customers`, either of which may be absent. Returns the changed orders."""
@@ -56,12 +84,15 @@ def merge_orders(draft: Draft, batch: Tables) -> DataFrame:
 
 
 def merge_sales(draft: Draft, batch: Tables) -> DataFrame:
-    """Merge any of `order_items`, `orders`, `customers` and `products`. Returns the changed fact rows."""
+    """Merge whichever of the five feeds a batch has. Returns the changed fact rows."""
 
     def price(lines: DataFrame, lookup: Lookup) -> DataFrame:
-        catalogue = key_index(lookup(PRODUCTS.name, "match_key"), ["product_id", "unit_cost"])
+        products = lookup(PRODUCTS.name, "match_key").withColumnRenamed("cost", "unit_cost")
+        catalogue = key_index(products, ["product_id", "unit_cost"])
         return gold.with_measures(gold.with_order_keys(resolve(lines, catalogue), lookup(ORDERS.name, "order_id")))
 
+    if "stores" in batch:
+        merge(draft, STORES, silver.stores(batch["stores"]).select(*STORES.columns, "row_id"))
     stale_titles, changed_orders = side_by_side(
         draft.store.spark, lambda: _merge_products(draft, batch), lambda: merge_orders(draft, batch)
     )
@@ -75,7 +106,7 @@ def _merge_customers(draft: Draft, batch: Tables) -> list[DataFrame]:
     if "customers" not in batch:
         return []
     customers = silver.customers(batch["customers"]).withColumn("match_key", match_key("name"))
-    return [_changed_names(merge(draft, CUSTOMERS, customers.select("customer_id", "row_id", "match_key")))]
+    return [_changed_names(merge(draft, CUSTOMERS, customers))]
 
 
 def _merge_products(draft: Draft, batch: Tables) -> list[DataFrame]:
@@ -83,8 +114,7 @@ def _merge_products(draft: Draft, batch: Tables) -> list[DataFrame]:
     if "products" not in batch:
         return []
     products = silver.products(batch["products"]).withColumn("match_key", match_key("title"))
-    arrivals = products.selectExpr("product_id", "row_id", "match_key", "cost AS unit_cost")
-    return [_changed_names(merge(draft, PRODUCTS, arrivals))]
+    return [_changed_names(merge(draft, PRODUCTS, products.select(*PRODUCTS.columns, "match_key", "row_id")))]
 
 
 def _changed_names(changed_parents: DataFrame) -> DataFrame:

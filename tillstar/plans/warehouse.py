@@ -215,6 +215,7 @@ class Warehouse:
     """The bronze, silver and gold layers under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, scope: Sequence[str] = ()):
+        self.root = root
         self.layers = [Layer(spark, root, name, scope) for name in LAYERS]
         self.bronze, self.silver, self.gold = self.layers
 
@@ -239,3 +240,16 @@ class Warehouse:
         """Rebuild "silver" or "gold" alone, from the stored layer before it."""
         before = {"silver": self.bronze, "gold": self.silver}[name]
         return self.layer(name).rebuild(before.read(), run)
+
+    def published_layers(self) -> list[Layer]:
+        """The layers that have been published at least once. It is an error if there are none."""
+        published = [layer for layer in self.layers if layer.store.current().version]
+        if not published:
+            raise FileNotFoundError(f"Nothing has been published in {self.root}")
+        return published
+
+    def create_views(self) -> None:
+        """Show the tables as now published to `spark.sql`, under names such as `gold_fact_sales`."""
+        for layer in self.published_layers():
+            for name, rows in layer.read().items():
+                rows.createOrReplaceTempView(f"{layer.name}_{name}")

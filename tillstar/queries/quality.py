@@ -29,7 +29,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and gold rows that point at a parent which does not exist."""
-    return integrity.dangling_links(*planned_layers(spark, data_dir, "orders", "order_items"))
+    return integrity.dangling_links(*planned_layers(spark, data_dir, "orders"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str, output: str | None = N
     """Upsert the sales fact from streams of orders and lines that may arrive in either order."""
     feeds, job = read_feeds(spark, data_dir), SalesFactStream(spark, output or scratch_folder(spark, "sales-fact"))
     orders, lines = stream_feed(spark, data_dir, "orders"), stream_feed(spark, data_dir, "order_items")
-    job.start(orders, lines, feeds["customers"], feeds["products"]).awaitTermination()
+    job.start(orders, lines, {name: feeds[name] for name in ("customers", "products")}).awaitTermination()
     return job.fact_sales()
 
 

@@ -60,15 +60,10 @@ def header_cells(deliveries: DataFrame, *carry: str) -> DataFrame:
 
 
 def data_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header: `record_no` from 1, and as many `cells` as the header has.
-
-    Only the search for record ends sees a whole file. Runs of records are then dealt out evenly, so that one
-    outsized file does not tie up one task with cutting its cells.
-    """
+    """One row per record after the header: `record_no` from 1, and as many `cells` as the header has."""
     records = _records(_with_headers(deliveries).select("file_id", "file_text", F.size("headers").alias("width")))
-    dealt = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
     fitted = "slice(concat(cells, array_repeat('', width - size(cells))), 1, width) AS cells"
-    return dealt.withColumn("cells", csv_text.cells("record")).selectExpr("file_id", "record_no", fitted)
+    return records.withColumn("cells", csv_text.cells("record")).selectExpr("file_id", "record_no", fitted)
 
 
 def column_sources(deliveries: DataFrame) -> DataFrame:
@@ -103,8 +98,7 @@ def absent_files(deliveries: DataFrame) -> DataFrame:
 def delivered_tables(deliveries: DataFrame) -> Tables:
     """The rows of the five declared files of all folders, by bronze table, with `folder`, `file_id` and `row_id`.
 
-    The deliveries are read once, and their records written to a scratch folder per table. From there on the
-    records of an outsized file are split among tasks like any others.
+    The deliveries are read once, not once per table: their records go to a scratch folder for each.
     """
     positions = csv_text.header_positions(F.col("headers"), declared_columns()).alias("positions")
     declared = _with_headers(deliveries.where(_is_declared()))
@@ -140,6 +134,12 @@ def _with_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by one row per data `record`, with its `record_no`."""
-    numbered = files.select("*", F.posexplode(csv_text.records("file_text")).alias("record_no", "record"))
-    return numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint")).drop("file_text")
+    """Replace `file_text` by one row per data `record`, with its `record_no`.
+
+    Only the search for record ends sees a whole file. Runs of records are then dealt out evenly, so that one
+    outsized file does not tie up one task with cutting, checking and writing its cells.
+    """
+    carried = files.drop("file_text").columns
+    numbered = files.select(*carried, F.posexplode(csv_text.records("file_text")).alias("record_no", "record"))
+    records = numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
+    return records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))

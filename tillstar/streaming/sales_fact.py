@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.plans import incremental
-from tillstar.plans.incremental import CUSTOMERS, FACT_SALES, ORDERS, PRODUCTS
+from tillstar.plans.incremental import FACT_SALES, SALES_TABLES
 from tillstar.sources.store import Draft
 from tillstar.streaming.job import StreamJob, interleave, separate
+from tillstar.tables import Tables
 
 
 class SalesFactStream(StreamJob):
@@ -16,18 +17,13 @@ class SalesFactStream(StreamJob):
     it cannot take back a row that a late repeat displaces.
     """
 
-    tables = (CUSTOMERS, PRODUCTS, ORDERS, FACT_SALES)
+    tables = SALES_TABLES
 
     def start(
-        self,
-        orders: DataFrame,
-        lines: DataFrame,
-        raw_customers: DataFrame,
-        raw_products: DataFrame,
-        interval: str | None = None,
+        self, orders: DataFrame, lines: DataFrame, parents: Tables, interval: str | None = None
     ) -> StreamingQuery:
-        """The customers and products are merged with the first batch after each start."""
-        pending = {"customers": raw_customers, "products": raw_products}
+        """The raw customers, stores and products in `parents` are merged with the first batch after each start."""
+        pending = {name: parents[name] for name in ("customers", "stores", "products") if name in parents}
 
         def apply(draft: Draft, batch: DataFrame) -> None:
             incremental.merge_sales(draft, {**separate(batch), **pending})
@@ -37,3 +33,7 @@ class SalesFactStream(StreamJob):
 
     def fact_sales(self) -> DataFrame:
         return self.store.current()[FACT_SALES.name].select(*FACT_SALES.columns)
+
+    def star(self) -> Tables:
+        """The state after the latest batch as a gold layer, for any report or analysis."""
+        return incremental.as_star(self.store.current())
