@@ -7,13 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import tuples
+from tests.comparing import STATEMENTS, assert_matches_sql, tuples
 from tests.made_up_feeds import BREAKING_LINES, SMALL_SHOP, franchise_exports, write_exports
 from tillstar.analytics import reports
 from tillstar.plans import gold, silver
 from tillstar.plans.refresh import franchise_audit, refresh_chain, refresh_franchises
 from tillstar.plans.totals import warehouse_totals
 from tillstar.plans.warehouse import ConstraintViolation, OnViolation, Run, Warehouse
+from tillstar.queries import layers
 from tillstar.sources.csv_exports import read_exports
 from tillstar.sources.deliveries import FOLDER_SCOPE
 
@@ -176,3 +177,9 @@ def test_each_franchise_stops_at_its_own_first_broken_layer(spark, tmp_path, cap
 def test_a_missing_input_location_is_an_error(spark, tmp_path, refresh):
     with pytest.raises(FileNotFoundError):
         refresh(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("query", [layers.load_row_counts, layers.warehouse_full_refresh])
+def test_links_to_large_parents_are_judged_the_same(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr("tillstar.plans.warehouse.LARGE_PARENT_ROWS", 0)
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query.__name__], awkward_dir)

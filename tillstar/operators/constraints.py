@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join, with_presence
+from tillstar.operators.joins import counted_join, with_presence
+from tillstar.sources.scratch import materialize_counted
 from tillstar.tables import Table, Tables
 
 # The condition under which a row has a problem, by (column name, problem).
@@ -35,25 +36,36 @@ def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumn("reasons", F.concat_ws(",", *labels))
 
 
-def check_links(rows: DataFrame, table: Table, parents: Tables, other_rules: Rules | None = None) -> DataFrame:
-    """Add the `reasons` of rows whose non-null foreign key is not in its parent, for the parents given."""
-    rules = dict(other_rules or {})
-    for name, parent in table.links.items():
-        if parent in parents:
-            rows = with_presence(rows, f"_{name}_known", parents[parent], [*table.scope, name])
-            rules[name, "no_parent"] = F.isnotnull(name) & ~F.col(f"_{name}_known")
-    return with_reasons(rows, rules).drop(*(f"_{name}_known" for name in table.links))
-
-
-def check_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+def check_rows(rows: DataFrame, table: Table, parents: Tables, origins: Tables | None = None) -> DataFrame:
     """Add, in one pass, the `reasons` for which rows break the table's constraints or its links to `parents`."""
     rules = width_rules(table) | overflow_rules(table) | required_rules(table) | ambiguity_rules(table)
-    return check_links(rows, table, parents, rules)
+    return check_links(rows, table, parents, origins, rules)
 
 
-def count_dangling(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> int:
-    """The number of rows whose non-null key is not in `parent`. Nothing but the keys is shuffled."""
-    return lookup_join(rows.select(*key).dropna(), parent.select(*key), key, "left_anti").count()
+def check_links(
+    rows: DataFrame, table: Table, parents: Tables, origins: Tables | None = None, other_rules: Rules | None = None
+) -> DataFrame:
+    """Add the `reasons` of rows whose non-null foreign key is not in its parent, for the parents given.
+
+    Joining to a large parent would shuffle all rows. `origins` spares that: by column, a far smaller table that
+    holds every value of the key. The dangling keys are found there, and the rows are joined only to those.
+    """
+    rules, marked = dict(other_rules or {}), rows
+    for name, parent in table.links.items():
+        if parent not in parents:
+            continue
+        key, found = [*table.scope, name], f"_{name}_found"
+        if origins and name in origins:
+            dangling, count = materialize_counted(_dangling_keys(origins[name], parents[parent], key))
+            marked = counted_join(marked, dangling.withColumn(found, F.lit(False)), key, count, how="left")
+        else:
+            marked = with_presence(marked, found, parents[parent], key)
+        rules[name, "no_parent"] = F.isnotnull(name) & ~F.col(found)
+    return with_reasons(marked, rules).select(*rows.columns, "reasons")
+
+
+def _dangling_keys(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(*key).dropna().distinct().join(parent.select(*key), list(key), "left_anti")
 
 
 def findings(checked: DataFrame) -> DataFrame:

@@ -29,11 +29,12 @@ def counted_join(
     on: Sequence[str],
     lookup_rows: int,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner `lookup_join` to short rows that have been counted, broadcast if they are few enough."""
+    """A `lookup_join` to short rows that have been counted, and are broadcast if they are few enough."""
     if lookup_rows <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(on))
-    return lookup_join(rows, lookup, on, "inner")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return lookup_join(rows, lookup, on, how)
 
 
 def group_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

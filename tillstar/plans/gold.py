@@ -29,6 +29,11 @@ def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str]
     return LazyTables({name: lambda name=name: GOLD[name].within(scope).conform(sources[name]()) for name in GOLD})
 
 
+def referenced_customers(silver: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """Every `customer_id` that a fact row can have, since it takes that from its order."""
+    return silver["orders"].select(*scope, "customer_id")
+
+
 def calendar(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every day from the first to the last order date."""
     return with_calendar(date_spine(orders, "order_date", scope), "full_date")

@@ -40,6 +40,12 @@ def plan(bronze: Tables, run_time: datetime | None = None, scope: Sequence[str]
     return silver
 
 
+def referenced_orders(bronze: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """Every `order_id` that a raw line names. An order's lines arrive together, so few rows are shuffled."""
+    order_numbers = bronze["order_items"].select(*scope, "order_no").distinct()
+    return keyed_by(with_nulls(order_numbers, ["order_no"]), "order_id", "order_no")
+
+
 def keyed_rows(raw: DataFrame, name: str) -> DataFrame:
     """The rows of a bronze table that have an ID, repeats included, with real nulls and their silver key."""
     source = BRONZE[name]

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.constraints import check_rows, count_dangling, findings
+from tillstar.operators.constraints import check_rows, findings
 from tillstar.operators.joins import lookup_join
 from tillstar.plans import bronze, gold, silver
 from tillstar.schemas import LAYERS
@@ -25,8 +25,13 @@ log = logging.getLogger(__name__)
 FAILED = Table("failed", {})
 VIOLATIONS = Table("violations", dict.fromkeys(["table_name", "row_key", "column_name", "problem"], "string"))
 
-# The keys of a larger parent are not broadcast, so checking a child against them means shuffling the child.
-LARGE_PARENT_ROWS = 50_000
+# The keys of a larger parent are not broadcast, so looking them up would shuffle the whole child table.
+LARGE_PARENT_ROWS = 100_000
+# For the foreign keys with such a parent, where their values can be had cheaply in the layer before.
+_KEY_ORIGINS = {
+    ("order_items", "order_id"): silver.referenced_orders,
+    ("fact_sales", "customer_id"): gold.referenced_customers,
+}
 
 _PLANS = {"bronze": bronze.plan, "silver": silver.plan, "gold": gold.plan}
 
@@ -160,26 +165,22 @@ class _Rebuild:
 
     def _write(self, table: Table) -> None:
         """Build, check and write one table in a single pass, and let its children see the stored rows."""
-        parents = {
-            parent: self.planned[parent] for column, parent in table.links.items() if self._may_dangle(table, column)
-        }
-        checked = check_rows(table.conform(self.planned[table.name]), table, parents)
-        passed, violating = self.draft.write_split(table.name, checked, F.col("reasons") == "", "reasons")
-
+        passed, violating = self.draft.write_split(table.name, self._checked(table), F.col("reasons") == "", "reasons")
         set_aside = table.enforced and self.run.on_violation == OnViolation.QUARANTINE
         self.draft.assign(table.name, [passed] if set_aside else [passed, violating])
         self.draft.assign(flagged(table.name), [violating])
         self.planned.pin(table.name, self.draft[table.name])
 
-    def _may_dangle(self, table: Table, column: str) -> bool:
-        """Whether a foreign key has to be looked up row by row. A key found by name came from the parent."""
-        parent = table.links[column]
-        if column == table.matched or self.layer.tables[parent] not in self.tables:
-            return False
-        if column in table.inherited and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
-            origin = self.upstream[table.inherited[column]]
-            return count_dangling(origin, self.planned[parent], [*table.scope, column]) > 0
-        return True
+    def _checked(self, table: Table) -> DataFrame:
+        """The new rows with their `reasons`. A key that was found by name came from its parent and needs no check."""
+        parents, origins = {}, {}
+        for column, parent in table.links.items():
+            if column != table.matched and self.layer.tables[parent] in self.tables:
+                parents[parent] = self.planned[parent]
+                origin = _KEY_ORIGINS.get((table.name, column))
+                if origin and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
+                    origins[column] = origin(self.upstream, table.scope)
+        return check_rows(table.conform(self.planned[table.name]), table, parents, origins)
 
     def _record_rejection(self, offending: Sequence[str]) -> DataFrame:
         rejection = self.layer.rejections.draft()

@@ -167,7 +167,6 @@ GOLD = by_name(
             "product_id": "dim_product",
             "customer_id": "dim_customer",
         },
-        inherited={"customer_id": "orders"},
         bounded=("revenue", "cost", "margin"),
     ),
 )

@@ -46,7 +46,7 @@ def _shared_location(spark: SparkSession) -> str:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if location:
         return location
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
     return context.getCheckpointDir()

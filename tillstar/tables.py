@@ -24,7 +24,6 @@ class Table:
         links: parent table of each foreign key; the parent's key has the same name.
         bounded: number columns that come with a `<name>_overflow` flag.
         matched: the foreign key that is found by name and comes with a `match_count`.
-        inherited: for a foreign key that is copied from a smaller table of the layer before, that table.
         enforced: false if a violation is only ever reported, and neither stops a run nor sets a row aside.
         scope: text columns that tell independent warehouses apart when one table holds several.
     """
@@ -38,7 +37,6 @@ class Table:
     links: Mapping[str, str] = field(default_factory=dict)
     bounded: tuple[str, ...] = ()
     matched: str | None = None
-    inherited: Mapping[str, str] = field(default_factory=dict)
     enforced: bool = True
     scope: tuple[str, ...] = ()
 
