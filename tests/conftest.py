@@ -1,4 +1,4 @@
-"""One local session, and three sets of feeds: generated ones, awkward hand-made ones and empty ones."""
+"""One local session, and sets of feeds: generated ones, awkward hand-made ones, a single sale and none."""
 
 import os
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up_feeds import awkward_feeds, write_feeds
+from tests.made_up_feeds import awkward_feeds, single_sale_feeds, write_feeds
 from tillstar.session import build_session
 
 
@@ -61,6 +61,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("awkward"), awkward_feeds())
 
 
+@pytest.fixture(scope="session")
+def single_sale_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("single-sale"), single_sale_feeds())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"), {})

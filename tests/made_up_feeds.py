@@ -133,6 +133,19 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     return feeds
 
 
+def single_sale_feeds() -> dict[str, list[dict]]:
+    """One sound row in each feed."""
+    cells = {
+        "customers": ["1", "Anna Weber", "Ulm", "2020-01-01", "member"],
+        "stores": ["1", "depot", "Ulm", "east"],
+        "products": ["1", "Steel Lamp", "home", "1"],
+        "orders": ["1", "Anna Weber", "1", "2023-01-01", "open"],
+        "order_items": ["1", "1", "Steel Lamp", "1", "2"],
+    }
+    arrival = {"row_id": 0, "received_at": datetime(2023, 1, 1, tzinfo=UTC)}
+    return {name: [arrival | dict(zip(BRONZE[name].columns, row, strict=True))] for name, row in cells.items()}
+
+
 def csv_text(name: str, rows: list[dict], line_end: str = "\r\n") -> str:
     """A feed as a headed CSV export in `row_id` order."""
     text = io.StringIO()

@@ -170,6 +170,7 @@ def test_linkage_tells_namesakes_apart_by_city_and_registration(spark, silver):
         (models.customer_linkage_model, "probability BETWEEN 0 AND 1 AND customer_id IS NOT NULL"),
     ],
 )
-def test_models_cope_with_awkward_and_empty_feeds(spark, awkward_dir, empty_dir, query, sound):
+def test_models_cope_with_awkward_tiny_and_empty_feeds(spark, awkward_dir, single_sale_dir, empty_dir, query, sound):
     assert set(tuples(query(spark, awkward_dir).selectExpr(sound))) == {(True,)}
+    assert set(tuples(query(spark, single_sale_dir).selectExpr(sound))) <= {(True,)}
     assert query(spark, empty_dir).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import tuples
 from tillstar.operators.joins import lookup_join
-from tillstar.queries import baskets, customers, linkage, quality, reports, sales, star
+from tillstar.queries import baskets, cleansing, customers, linkage, quality, reports, sales, star
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,6 +56,11 @@ def test_each_id_is_hashed_once(spark, generated_dir, plan_of):
     assert plan_of(star.enrich_items_with_orders(spark, generated_dir)).count("sha1(") == 5
 
 
+@pytest.mark.parametrize("query, ids", [(cleansing.surrogate_uuid_keys, 2), (star.enrich_items_with_orders, 5)])
+def test_a_filter_on_keys_does_not_derive_them_again(spark, generated_dir, plan_of, query, ids):
+    assert plan_of(query(spark, generated_dir).where("item_id < '1' AND order_id > '2'")).count("sha1(") == ids
+
+
 def test_the_arrival_cutoff_reaches_the_scan(spark, generated_dir, plan_of):
     assert "LessThan(received_at" in plan_of(sales.refresh_snapshot_diff(spark, generated_dir))
 

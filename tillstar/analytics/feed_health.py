@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import utc_date
+from tillstar.functions.dates import parse_date, utc_date
+from tillstar.functions.numbers import money_text, number_text
 from tillstar.functions.text import lower_label, null_if_missing, strip, title_label
-from tillstar.operators.cleanse import with_nulls
+from tillstar.operators.cleanse import settled, with_nulls
 from tillstar.operators.joins import lookup_join, matching
 from tillstar.operators.ranking import exact_percentiles, with_running_totals
 from tillstar.plans.silver import keyed_rows, unlinked_orders
@@ -23,6 +24,14 @@ LABEL_CLEANERS = {
     "orders": {"status": lower_label},
 }
 
+# What each typed cell must get through. All give null for a cell that they cannot read.
+CELL_READERS = {
+    "customers": {"registration_date": parse_date},
+    "products": {"cost": money_text},
+    "orders": {"order_date": parse_date},
+    "order_items": {"qty": number_text, "price": money_text},
+}
+
 
 def _table_name(name: str) -> Column:
     return F.lit(FEEDS[name].name).alias("table_name")
@@ -66,6 +75,25 @@ def label_spellings(raw: Tables) -> DataFrame:
     return stack(of_column(name, column) for name, columns in LABEL_CLEANERS.items() for column in columns)
 
 
+def unreadable_shapes(raw: Tables) -> DataFrame:
+    """The forms in which unreadable dates and numbers come, which show what a source should be asked to fix.
+
+    In a `shape`, 9 stands for a digit and "a" for a word, so "March 5, 2024" has the shape "a 9, 9999".
+    """
+
+    def of_column(name: str, column: str) -> DataFrame:
+        # Each spelling is parsed once, however many rows use it.
+        spellings = settled(raw[name].groupBy(null_if_missing(column).alias("cell")).count(), "cell")
+        rejected = spellings.where(F.isnotnull("cell") & F.isnull(CELL_READERS[name][column]("cell")))
+        return rejected.select(_table_name(name), F.lit(column).alias("column_name"), "cell", "count")
+
+    cells = stack(of_column(name, column) for name, columns in CELL_READERS.items() for column in columns)
+    shape = F.regexp_replace(F.regexp_replace(strip("cell"), r"\p{L}+", "a"), "[0-9]", "9")
+    return cells.groupBy("table_name", "column_name", shape.alias("shape")).agg(
+        F.sum("count").alias("cell_count"), F.min("cell").alias("example")
+    )
+
+
 def discarded_rows(raw: Tables) -> DataFrame:
     """The rows that never reach silver: those with "no_key", and each "repeat" with the row kept instead."""
 

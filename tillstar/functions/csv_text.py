@@ -5,8 +5,6 @@ own headers, so they are cut with regular expressions. All quantifiers are posse
 linear and the stack flat however long a cell is.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,15 +55,23 @@ def closes_quote(line: Column) -> Column:
 
 
 @column_function
-def cells(record: Column) -> Column:
-    """The cells of one record, unquoted and untrimmed."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
+def written_cells(record: Column) -> Column:
+    """The cells of one record as they are written, with any quotes still around them."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+@column_function
+def unquote(cell: Column) -> Column:
+    """The text of a written cell. One with a malformed quote stays as it is."""
+    inner = F.substring(cell.cast("binary"), 2, F.octet_length(cell) - 2).cast("string")
+    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+@column_function
+def cells(record: Column) -> Column:
+    """The cells of one record, unquoted and untrimmed."""
+    return F.transform(written_cells(record), unquote)
 
 
 def header_positions(headers: Column, wanted: Column) -> Column:
@@ -79,8 +85,3 @@ def header_positions(headers: Column, wanted: Column) -> Column:
         return F.array_position(headers, F.try_element_at(feeding, F.lit(-1))).cast("int")
 
     return F.transform(wanted, position)
-
-
-def picked_cells(names: Iterable[str]) -> list[Column]:
-    """The wanted columns of a row that has its `cells` and the `positions` from `header_positions`."""
-    return [F.expr(f"try_element_at(cells, positions[{index}]) AS `{name}`") for index, name in enumerate(names)]

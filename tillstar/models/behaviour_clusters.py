@@ -32,7 +32,9 @@ def behaviour_clusters(gold: Tables, clusters: int = 5, seed: int = 1) -> Learne
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-        assigned = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(vectors).transform(vectors)
+        # The block solver fails if there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, tol=1e-2, solver="row", predictionCol="cluster")
+        assigned = k_means.fit(vectors).transform(vectors)
     return evaluated("behaviour clusters", assigned.select("customer_id", *_TRAITS, "cluster"), _spread(assigned))
 
 

@@ -4,11 +4,12 @@ Each step that needs an intermediate value twice computes it in a projection of
 hashed or matched against a pattern once per row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_text import unquote, written_cells
 from tillstar.functions.keys import as_uuid, bare_id, key_digits
 from tillstar.functions.numbers import money_text, number_text, to_amount, to_quantity
 from tillstar.functions.text import null_if_missing, strip
@@ -19,8 +20,19 @@ def with_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: null_if_missing(name) for name in columns})
 
 
+def with_cells(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Cut each CSV `record` into these columns, with real nulls, by the `positions` from `header_positions`."""
+    cut = records.withColumn("_cells", written_cells("record"))
+    picks = {name: F.try_element_at("_cells", F.col("positions")[index]) for index, name in enumerate(columns)}
+    unquoted = cut.withColumns(picks).withColumns({name: unquote(name) for name in columns})
+    return with_nulls(unquoted.drop("_cells"), columns)
+
+
 def with_keys(rows: DataFrame, **sources: str) -> DataFrame:
-    """Add a UUID key per `target="source column"`. A null ID has a null key."""
+    """Add a UUID key per `target="source column"`. A null ID has a null key.
+
+    Unless the rows are deduplicated next, make the keys `settled` before filtering or joining on them.
+    """
     rows = rows.withColumns({target: strip(source) for target, source in sources.items()})
     for step in (bare_id, key_digits, as_uuid):
         rows = rows.withColumns({target: step(target) for target in sources})
@@ -29,9 +41,18 @@ def with_keys(rows: DataFrame, **sources: str) -> DataFrame:
 
 def keyed_by(rows: DataFrame, key: str, source: str) -> DataFrame:
     """Drop the rows without an ID in `source`, and give the others their UUID in `key`."""
-    keyed = with_keys(rows.where(F.isnotnull(source)), **{key: source})
-    # The key cannot be null. Saying so keeps joins from pushing a null test, hash and all, into the scan.
-    return keyed.withColumn(key, F.coalesce(key, F.lit("")))
+    return settled(with_keys(rows.where(F.isnotnull(source)), **{key: source}), key)
+
+
+def settled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with these columns computed once whatever follows.
+
+    Spark moves a filter toward the scan by writing out the definition of each column that it mentions. For a
+    value derived in several steps, that repeats the early ones hundreds of times. It stops at a generator.
+    """
+    for name in columns:
+        rows = rows.withColumn(name, F.explode(F.array(name)))
+    return rows
 
 
 def with_money(rows: DataFrame, target: str, source: str) -> DataFrame:

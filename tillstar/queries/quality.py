@@ -17,6 +17,11 @@ def clean_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.label_spellings(read_feeds(spark, data_dir))
 
 
+def unreadable_cell_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of the dates, amounts and quantities that cannot be read, with a count and an example of each."""
+    return feed_health.unreadable_shapes(read_feeds(spark, data_dir))
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that keying and deduplication discard, with the row kept in their place."""
     return feed_health.discarded_rows(read_feeds(spark, data_dir))

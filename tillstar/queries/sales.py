@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import sales, trends
+from tillstar.analytics import pricing, sales, trends
 from tillstar.plans import gold, silver
 from tillstar.queries._layers import planned_gold, planned_layers
 from tillstar.sources.feeds import read_feeds, received_before
@@ -50,6 +50,16 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.revenue_bridge(planned_gold(spark, data_dir))
 
 
+def list_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price history, as runs of months in which most of its lines had the same price."""
+    return pricing.price_periods(planned_gold(spark, data_dir))
+
+
+def store_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, the lines sold below the month's list price and the revenue that this gave away."""
+    return pricing.store_markdowns(planned_gold(spark, data_dir))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's products classed A, B or C by their cumulative share of its revenue."""
     return sales.abc_classes(planned_gold(spark, data_dir))

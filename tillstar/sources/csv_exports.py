@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
-from tillstar.operators.cleanse import with_nulls
+from tillstar.operators.cleanse import with_cells
 from tillstar.operators.joins import counted_join
 from tillstar.schemas import BRONZE, file_columns, file_name
 from tillstar.sources.filesystem import Folder
@@ -54,8 +54,8 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
     one_line = placed.where(~set_aside & ~F.col("blank")).selectExpr("part", "line_no AS row_id", "line AS record")
     records = one_line.unionByName(joined_up.where("NOT is_header").select("part", "row_id", "record"))
     layouts = joined_up.where("array_max(positions) IS NOT NULL").select("part", "positions")
-    cut = counted_join(records, layouts, ["part"], headers["recognised"]).withColumn("cells", csv_text.cells("record"))
-    return with_nulls(cut.select("row_id", *csv_text.picked_cells(table.columns)), table.columns)
+    laid_out = counted_join(records, layouts, ["part"], headers["recognised"])
+    return with_cells(laid_out, table.columns).select("row_id", *table.columns)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.functions.text import snake_case
-from tillstar.operators.cleanse import with_nulls
+from tillstar.operators.cleanse import with_cells
 from tillstar.schemas import BRONZE, file_columns, file_name
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import materialize
@@ -106,9 +106,8 @@ def delivered_tables(deliveries: DataFrame) -> Tables:
     records = materialize(_records(files), partition_by="file_name").where("array_max(positions) IS NOT NULL")
 
     def rows_of(table: Table) -> DataFrame:
-        cut = records.where(F.col("file_name") == file_name(table)).withColumn("cells", csv_text.cells("record"))
-        origin = ["folder", "file_id", F.col("record_no").alias("row_id")]
-        return with_nulls(cut.select(*origin, *csv_text.picked_cells(table.columns)), table.columns)
+        cut = with_cells(records.where(F.col("file_name") == file_name(table)), table.columns)
+        return cut.select("folder", "file_id", F.col("record_no").alias("row_id"), *table.columns)
 
     return {name: rows_of(table) for name, table in BRONZE.items()}
 
