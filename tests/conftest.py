@@ -9,13 +9,16 @@ import pytest
 from tests.made_up_feeds import awkward_feeds, single_sale_feeds, write_feeds
 from tillstar.session import build_session
 
+# Thousands of small jobs generate far more classes than they handle rows.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -23,8 +23,9 @@ def tillstar(spark, capsys):
 
 def test_a_stopped_refresh_is_looked_into_and_finished_with_quarantine(tillstar, tmp_path):
     exports = SMALL_SHOP | {"orders.csv": SMALL_SHOP["orders.csv"] + "O5,Ben Ito,S9,,"}
-    warehouse = tmp_path / "out"
-    assert "no_parent" in tillstar("refresh", write_exports(tmp_path / "in", exports), warehouse, status=1)
+    # Both names look like glob patterns, and must not be taken for any.
+    warehouse = tmp_path / "out [2024]"
+    assert "no_parent" in tillstar("refresh", write_exports(tmp_path / "in {new}", exports), warehouse, status=1)
     assert "no_parent" in tillstar("violations", warehouse, "silver", "--rejected")
     tillstar("report", warehouse, status=1)
 
@@ -33,6 +34,7 @@ def test_a_stopped_refresh_is_looked_into_and_finished_with_quarantine(tillstar,
     assert "no_parent" in tillstar("violations", warehouse, "silver")
     assert "33.3%" in tillstar("report", warehouse, "--only", "retention_rate")
     assert "2465.36" in tillstar("sql", warehouse, "SELECT sum(revenue) FROM gold_fact_sales")
+    tillstar("sql", warehouse, "SELECT profit FROM gold_fact_sales", status=1)
 
     tillstar("rebuild", warehouse, "gold")
     assert "first-star" in tillstar("history", warehouse)
@@ -43,6 +45,7 @@ def test_a_stopped_refresh_is_looked_into_and_finished_with_quarantine(tillstar,
 
 
 def test_reports_of_one_franchise(tillstar, tmp_path):
+    tillstar("refresh-franchises", tmp_path, tmp_path / "out", status=1)
     for folder in ("sound", "no customers"):
         write_exports(tmp_path / "in" / folder, franchise_exports()[folder])
     warehouse = tmp_path / "out"

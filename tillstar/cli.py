@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,13 @@ class UsageError(Exception):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return 0, or 1 if its input is missing or breaks a constraint."""
+    """Run one command, and return 0, or 1 if it is mistaken, or its input is missing or breaks a constraint."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, UsageError) as error:
+    except (FileNotFoundError, UsageError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     except ConstraintViolation as error:

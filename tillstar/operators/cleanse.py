@@ -22,7 +22,7 @@ def with_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def with_cells(records: DataFrame, columns: Collection[str]) -> DataFrame:
     """Cut each CSV `record` into these columns, with real nulls, by the `positions` from `header_positions`."""
-    cut = records.withColumn("_cells", written_cells("record"))
+    cut = settled(records.withColumn("_cells", written_cells("record")), "_cells")
     picks = {name: F.try_element_at("_cells", F.col("positions")[index]) for index, name in enumerate(columns)}
     unquoted = cut.withColumns(picks).withColumns({name: unquote(name) for name in columns})
     return with_nulls(unquoted.drop("_cells"), columns)
@@ -33,9 +33,9 @@ def with_keys(rows: DataFrame, **sources: str) -> DataFrame:
 
     Unless the rows are deduplicated next, make the keys `settled` before filtering or joining on them.
     """
-    rows = rows.withColumns({target: strip(source) for target, source in sources.items()})
-    for step in (bare_id, key_digits, as_uuid):
-        rows = rows.withColumns({target: step(target) for target in sources})
+    for target, source in sources.items():
+        for step in (strip(source), bare_id(target), key_digits(target), as_uuid(target)):
+            rows = rows.withColumn(target, step)
     return rows
 
 

@@ -1,5 +1,6 @@
 """Spark settings that the jobs count on, and a way to run independent jobs side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -40,6 +41,15 @@ STARTUP_DEFAULTS = {
 # Snappy cannot shrink the hex digits of UUID keys. This writes 40% fewer bytes in the same time.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# Set this to "false" to keep the library from raising the number of shuffle partitions.
+FIT_SHUFFLES = "spark.tillstar.fitShuffles"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_BYTES = 128 << 20
+_MOST_PARTITIONS = 200_000
+# How many times larger than in their files rows are in a shuffle, with UUIDs in place of their IDs.
+PARQUET_GROWTH = 8
+CSV_GROWTH = 3
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides where it runs."""
@@ -58,7 +68,15 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fit_shuffles(spark: SparkSession, row_bytes: int) -> None:
+    """Raise the `shuffle_partitions` if rows that take `row_bytes` in memory would otherwise spill."""
+    needed = min(math.ceil(row_bytes / _PARTITION_BYTES), _MOST_PARTITIONS)
+    if needed > shuffle_partitions(spark) and spark.conf.get(FIT_SHUFFLES, "true") == "true":
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -17,6 +17,7 @@ from tillstar.functions import csv_text
 from tillstar.operators.cleanse import with_cells
 from tillstar.operators.joins import counted_join
 from tillstar.schemas import BRONZE, file_columns, file_name
+from tillstar.session import CSV_GROWTH, fit_shuffles
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillstar.tables import LazyTables, Table
@@ -28,6 +29,8 @@ def read_exports(spark: SparkSession, location: str) -> LazyTables:
     """The five exports with their declared columns and real nulls. `row_id` is the line where a record starts."""
     folder = Folder(spark, location)
     folder.require()
+    present = [name for name in map(file_name, BRONZE.values()) if folder.exists(name)]
+    fit_shuffles(spark, max(map(folder.size, present), default=0) * CSV_GROWTH)
     return LazyTables({name: partial(_read_export, spark, folder, table) for name, table in BRONZE.items()})
 
 
@@ -37,9 +40,7 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
         log.warning("%s is absent, so %s stays empty.", path, table.name)
         return table.empty(spark).select("row_id", *table.columns)
 
-    # How files are split can differ from one scan to the next, so the lines are written down before numbering.
-    lines = _numbered(materialize(_lines(spark, path)))
-    placed = lines.join(materialize(_lines_of_long_records(lines)), "line_no", "left")
+    placed = _placed_lines(spark, folder.pattern(file_name(table)))
     set_aside = F.expr("first_line IS NOT NULL OR line_no = header_line")
 
     positions = csv_text.header_positions(csv_text.cells("record"), F.lit(file_columns(table)))
@@ -58,6 +59,16 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
     return with_cells(laid_out, table.columns).select("row_id", *table.columns)
 
 
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of an export. Those of a record that spans several also have its `first_line`."""
+    # How files are split can differ from one scan to the next, so the lines are written down before numbering.
+    stored, measured = materialize_measured(_lines(spark, path), open_quotes=F.count_if("opens"))
+    lines = _numbered(stored)
+    if not measured["open_quotes"]:
+        return lines.withColumn("first_line", F.lit(None).cast("bigint"))
+    return lines.join(materialize(_lines_of_long_records(lines)), "line_no", "left")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its own `line_end`, and a `row` that counts without gaps through its `split` of a `part`."""
     fed = spark.read.text(path, lineSep="\n").selectExpr(

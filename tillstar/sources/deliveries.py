@@ -12,6 +12,7 @@ from tillstar.functions import csv_text
 from tillstar.functions.text import snake_case
 from tillstar.operators.cleanse import with_cells
 from tillstar.schemas import BRONZE, file_columns, file_name
+from tillstar.session import CSV_GROWTH, PARQUET_GROWTH, fit_shuffles
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Table, Tables
@@ -37,14 +38,19 @@ _RECORDS_KEPT_TOGETHER = 10_000
 
 def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries from a Parquet table with the columns of `DELIVERIES`."""
-    Folder(spark, location).require()
-    return spark.read.schema(DELIVERIES.schema).parquet(location)
+    table = Folder(spark, location)
+    table.require()
+    fit_shuffles(spark, table.size() * PARQUET_GROWTH)
+    return spark.read.schema(DELIVERIES.schema).parquet(table.pattern())
 
 
 def read_delivery_tree(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries from the files at `<location>/<folder>/<file name>`."""
-    Folder(spark, location).require()
-    return spark.read.text(f"{location}/*/*", wholetext=True).selectExpr(
+    tree = Folder(spark, location)
+    if not tree.last_match("*"):
+        raise FileNotFoundError(f"There are no export folders in {location}")
+    fit_shuffles(spark, tree.size() * CSV_GROWTH)
+    return spark.read.text(tree.pattern("*/*"), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS folder",
         "_metadata.file_name AS file_name",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schemas import BRONZE
-from tillstar.session import with_defaults
+from tillstar.session import PARQUET_GROWTH, fit_shuffles, with_defaults
 from tillstar.sources.filesystem import Folder
 from tillstar.tables import LazyTables, Table, Tables
 
@@ -30,16 +30,16 @@ _ROWS_WORTH_SPREADING = 100_000
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table name>.parquet`, a file or a folder of files, with its declared schema."""
-    Folder(spark, folder).require(_file_name(table))
-    return with_defaults(spark).read.schema(table.schema).parquet(f"{folder}/{_file_name(table)}")
+    source = _prepared(spark, folder, table)
+    return spark.read.schema(table.schema).parquet(source.pattern(_file_name(table)))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The same table as a stream that picks up new files, about `batch_bytes` of them per batch."""
-    Folder(spark, folder).require(_file_name(table))
-    reader = with_defaults(spark).readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    source = _prepared(spark, folder, table)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # A plain stream path has to be a folder; a glob may match a single file as well.
-    return reader.parquet(f"{folder}/{{{_file_name(table)}}}")
+    return reader.parquet(source.pattern(f"{{{_file_name(table)}}}"))
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,6 +81,14 @@ def _file_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
+def _prepared(spark: SparkSession, folder: str, table: Table) -> Folder:
+    """The folder of a table that has to exist, with the session set up for a table of that size."""
+    source = Folder(spark, folder)
+    source.require(_file_name(table))
+    fit_shuffles(with_defaults(spark), source.size(_file_name(table)) * PARQUET_GROWTH)
+    return source
+
+
 def _over_all_cores(rows: DataFrame, folder: str, feed: Table) -> DataFrame:
     """Shuffle a feed that consists of a few large row groups. Any other, and so any big one, is left as it is.
 

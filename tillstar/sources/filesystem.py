@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def pattern(self, below: str = "") -> str:
+        """A path for Spark's readers, which take any path as a glob. Only `below` is treated as one."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        return f"{literal}/{below}"
+
     def _path(self, name: str = ""):
         return self._path_class(self / name)
 
@@ -30,15 +36,22 @@ class Folder:
         if not self.exists(name):
             raise FileNotFoundError(f"Input location does not exist: {self / name}")
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The names, without their folder and in order, of the files and folders that match a glob pattern."""
-        return [match.getPath().getName() for match in self._system.globStatus(self._path(pattern)) or []]
+        return [match.getPath().getName() for match in self._glob(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
         """The last of the `matches`, without fetching the others."""
-        matches = self._system.globStatus(self._path(pattern))
+        matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def _glob(self, pattern: str):
+        return self._system.globStatus(self._path_class(self.pattern(pattern))) or []
+
     def row_group_sizes(self, name: str) -> Iterator[int]:
         """The rows in each row group of a Parquet file or folder. Footers are read only as far as needed."""
         reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -83,7 +83,7 @@ class Store:
     def history(self) -> DataFrame:
         """One row per published `version` and `table_name`, with the version's `notes` and `rows_written`."""
         self.published()
-        manifests = self.spark.read.json(self.folder / _MANIFESTS, _MANIFEST_SCHEMA, multiLine=True)
+        manifests = self.spark.read.json(self.folder.pattern(_MANIFESTS), _MANIFEST_SCHEMA, multiLine=True)
         return manifests.selectExpr("version", "notes", "explode(tables) AS (table_name, segments)").selectExpr(
             "version", "table_name", "notes", "reduce(segments.rows, 0L, (total, rows) -> total + rows) AS rows_written"
         )
@@ -141,7 +141,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         if not segments:
             return table.empty(self.store.spark)
-        paths = [self.store.folder / segment.path for segment in segments]
+        paths = [self.store.folder.pattern(segment.path) for segment in segments]
         return self.store.spark.read.schema(table.schema).parquet(*paths)
 
     def _combine(self, table: Table, segments: Sequence[Segment], wanted: Sequence[DataFrame] = ()) -> DataFrame:
