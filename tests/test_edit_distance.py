@@ -31,14 +31,22 @@ def column(spark, texts):
     return frame(spark, [(text,) for text in texts], "text string")
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_no_near_pair_is_missed(spark, max_edits):
+@pytest.mark.parametrize("max_edits, crowded", [(1, 300), (2, 300), (3, 300), (1, 0), (2, 0)])
+def test_no_near_pair_is_missed_however_often_buckets_are_cut(spark, max_edits, crowded):
     rng = random.Random(max_edits)
     texts = sorted({"".join(rng.choices(LETTERS, k=length)) for length in range(30) for _ in range(3)})
     others = {mistyped(rng, text) for text in texts for _ in range(5)}
     close_in_length = [(text, other) for text in texts for other in others if abs(len(text) - len(other)) <= max_edits]
     expected = sorted((*pair, edits) for pair in close_in_length if (edits := distance(*pair)) <= max_edits)
-    assert sorted(tuples(near_texts(column(spark, texts), column(spark, others), max_edits))) == expected
+    assert sorted(tuples(near_texts(column(spark, texts), column(spark, others), max_edits, crowded))) == expected
+
+
+def test_texts_that_differ_only_in_one_chunk_are_not_all_compared(spark):
+    # Comparing each with each would take five billion comparisons.
+    accounts = spark.range(100_000).selectExpr("repeat('guest account ', 5) || lpad(id, 5, '0') AS text")
+    mistyped_accounts = spark.range(50_000).selectExpr("repeat('guest account ', 5) || lpad(id, 5, '0') || 'x' AS text")
+    found = near_texts(accounts, mistyped_accounts, 1)
+    assert tuples(found.selectExpr("count(*)", "bool_and(other = text || 'x')")) == [(50_000, True)]
 
 
 def test_long_texts_are_compared_whole(spark):

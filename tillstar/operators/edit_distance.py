@@ -4,6 +4,9 @@ Cut a text into equal chunks. `k` edits touch at most `k` of them, so the other
 chunks unchanged, each moved by the insertions and deletions before it. A signature hashes a text with `k`
 chunks left out. Because it covers most of the text, a common first name or brand does not put all its
 bearers into one bucket, and the number of signatures does not depend on the length of the text.
+
+Texts that still crowd one bucket, such as numbered guest accounts, differ only in the chunks left out. They
+are not compared with one another: those chunks are cut again in the same way, until no bucket is crowded.
 """
 
 import json
@@ -14,7 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import spread
+from tillstar.operators.joins import lookup_join, spread
+from tillstar.sources.scratch import materialize, materialize_counted
+from tillstar.tables import stack
+
+CROWDED_TEXTS = 300
 
 # Chunks per text by edit limit. More chunks give sharper signatures, and more of them.
 _CHUNKS = {1: 12, 2: 6}
@@ -27,49 +34,70 @@ class _Variant(NamedTuple):
     growths: tuple[int, ...]
 
 
-def near_texts(texts: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
+def near_texts(texts: DataFrame, others: DataFrame, max_edits: int, crowded_texts: int = CROWDED_TEXTS) -> DataFrame:
     """Every `text` and `other` within `max_edits` insertions, deletions and substitutions, with the `distance`.
 
-    Both inputs have one column of distinct texts. `others` gets several times more signatures per row, so it
-    should be the smaller one.
+    Both inputs have one column of distinct texts and are read more than once. `others` gets several times more
+    signatures per row, so it should be the smaller one.
     """
     chunks = _CHUNKS.get(max_edits, 2 * max_edits + 1)
-    all_gaps = list(combinations(range(chunks), max_edits))
-    all_growths = [
-        growths
-        for growths in product(range(-max_edits, max_edits + 1), repeat=max_edits)
-        if sum(map(abs, growths)) <= max_edits
-    ]
-    unchanged = [_Variant(gaps, (0,) * max_edits) for gaps in all_gaps]
-    edited = [_Variant(gaps, growths) for gaps in all_gaps for growths in all_growths]
-
-    left = _signatures(texts.toDF("text"), chunks, unchanged)
-    right = _signatures(others.toDF("text"), chunks, edited).withColumnRenamed("text", "other")
+    variants = _variants(chunks, max_edits)
+    unchanged = [variant for variant in variants if not any(variant.growths)]
+
+    left, right = (side.toDF("text").selectExpr("text", "text AS rest", "0L AS signature") for side in (texts, others))
+    candidates = []
+    while True:
+        left, right = _signatures(left, chunks, unchanged), _signatures(right, chunks, variants)
+        # Chunks of a single character cannot be cut again, and the texts that share their bucket are truly near.
+        sizes = left.where(F.col("original_length") > chunks).groupBy("signature").count()
+        crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > crowded_texts))
+        if not any_crowded:
+            candidates.append(_sharing_a_signature(left, right))
+            break
+        candidates.append(_sharing_a_signature(lookup_join(left, crowded, ["signature"], "left_anti"), right))
+        left, right = (materialize(lookup_join(side, crowded, ["signature"], "left_semi")) for side in (left, right))
+
+    distance = F.levenshtein("text", "other", max_edits)
+    return stack(candidates).distinct().withColumn("distance", distance).where("distance >= 0")
+
+
+def _variants(chunks: int, max_edits: int) -> list[_Variant]:
+    growths = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    affordable = [growth for growth in growths if sum(map(abs, growth)) <= max_edits]
+    return [_Variant(gaps, growth) for gaps in combinations(range(chunks), max_edits) for growth in affordable]
+
+
+def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    others = right.select("signature", F.col("text").alias("other"))
     # The planner does not know how much `explode` adds, and would broadcast a side that is far too large.
-    candidates = left.hint("merge").join(right, "signature").select("text", "other").distinct()
-    return candidates.withColumn("distance", F.levenshtein("text", "other", max_edits)).where("distance >= 0")
+    return left.hint("merge").join(others, "signature").select("text", "other")
 
 
 def _signatures(texts: DataFrame, chunks: int, variants: Sequence[_Variant]) -> DataFrame:
-    """One `signature` per text and variant, over the pieces of the text before, between and after the gaps."""
+    """Per text and variant, add to `signature` the pieces of its `rest` around the gaps. The gaps are the new rest."""
     gap_count = len(variants[0].gaps)
 
-    def grown_before(gap: int) -> str:
-        return " + ".join(["0", *(f"growths[{earlier}]" for earlier in range(gap))])
+    def offset(chunk: str | int, gaps_before: int) -> str:
+        """Where a chunk starts, once the gaps before it have grown."""
+        grown = "".join(f" + growths[{gap}]" for gap in range(gaps_before))
+        return f"int(original_length * ({chunk}) div {chunks}{grown})"
 
-    def edge(chunk: str | int) -> str:
-        return f"int(original_length * ({chunk}) div {chunks})"
+    def between(start: str, end: str) -> str:
+        return f"substring(rest, 1 + {start}, {end} - {start})"
 
-    def piece_before(gap: int) -> str:
-        start = edge(f"gaps[{gap - 1}] + 1" if gap else 0)
-        end = edge(f"gaps[{gap}]" if gap < gap_count else chunks)
-        return f"substring(text, 1 + {start} + {grown_before(gap)}, {end} - {start})"
+    gap_starts = [offset(f"gaps[{gap}]", gap) for gap in range(gap_count)]
+    gap_ends = [offset(f"gaps[{gap}] + 1", gap + 1) for gap in range(gap_count)]
+    pieces = ", ".join(map(between, ["0", *gap_ends], [*gap_starts, offset(chunks, gap_count)]))
+    left_out = " || ".join(map(between, gap_starts, gap_ends))
+    growth = " + ".join(f"growths[{gap}]" for gap in range(gap_count))
 
-    measured = spread(texts, "text").withColumn("size", F.length("text").cast("bigint"))
+    measured = spread(texts.selectExpr("text", "rest", "signature", "bigint(length(rest)) AS size"), "text")
     varied = measured.select("*", F.inline(_as_array(variants)))
-    pieces = ", ".join(piece_before(gap) for gap in range(gap_count + 1))
-    return varied.withColumn("original_length", F.expr(f"size - ({grown_before(gap_count)})")).selectExpr(
-        "text", f"xxhash64(original_length, gaps, {pieces}) AS signature"
+    return varied.withColumn("original_length", F.expr(f"size - ({growth})")).selectExpr(
+        "text",
+        "original_length",
+        f"xxhash64(signature, original_length, gaps, {pieces}) AS signature",
+        f"{left_out} AS rest",
     )
 
 

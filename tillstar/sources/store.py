@@ -55,11 +55,16 @@ class Store:
         self.spark = with_defaults(spark)
         self.folder = Folder(spark, root)
         self.tables = by_name(*tables)
+        self._seen_version = 0
 
     def current(self) -> Snapshot:
         """The newest published state; version 0, with every table empty, if there is none."""
-        newest = self.folder.last_match(_MANIFESTS)
-        return self.at(int(newest.removesuffix(".json"))) if newest else Snapshot(self, 0, {}, {})
+        # A stream publishes a version per batch, so they are listed once and followed up from there.
+        version = self._seen_version or int((self.folder.last_match(_MANIFESTS) or "0").removesuffix(".json"))
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        self._seen_version = version
+        return self.at(version) if version else Snapshot(self, 0, {}, {})
 
     def published(self) -> Snapshot:
         """The newest published state. It is an error if there is none."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.matching import name_index, resolve
 from tillstar.operators.ranking import top_ranks
+from tillstar.operators.sieve import coarse_sieve
 from tillstar.plans import gold, silver
 from tillstar.plans.merging import add_to_totals, merge, merged_table, signed_changes
 from tillstar.session import concurrently
@@ -38,14 +39,17 @@ class LeaderboardStream(StreamJob):
         A line is counted by what is known when it arrives, so these three should be complete from the start.
         """
         stores = known["stores"].selectExpr("store_id", "region AS store_region")
-        regions = lookup_join(known["orders"], stores, ["store_id"], "inner").select("order_id", *stores.columns)
+        in_stores = lookup_join(known["orders"], stores, ["store_id"], "inner")
+        regions = in_stores.select("order_id", "store_region", F.lit(True).alias("in_store"))
         titles = name_index(known["products"], "title", ["title"]).withColumnRenamed("title", "product_name")
         regions, titles = concurrently(self.store.spark, materialize, [regions, titles])
 
         def apply(draft: Draft, batch: DataFrame) -> None:
             titled = resolve(gold.with_revenue(silver.unlinked_lines(batch)), titles)
-            placed = lookup_join(titled, regions, ["order_id"])
-            arrivals = placed.withColumn("counted", F.expr("match_count = 1 AND store_id IS NOT NULL"))
+            # A first load refers to nearly all orders, and any later batch to few.
+            relevant = _referenced_by(batch, regions) if draft.rows_written(LINES.name) else regions
+            placed = lookup_join(titled, relevant, ["order_id"])
+            arrivals = placed.withColumn("counted", F.expr("match_count = 1 AND in_store IS TRUE"))
             _update_ranks(draft, merge(draft, LINES, arrivals.select(*LINES.columns, "row_id")), ranks)
 
         return self._run(lines, apply, interval)
@@ -54,6 +58,10 @@ class LeaderboardStream(StreamJob):
         return self.store.current()[LEADERBOARD.name]
 
 
+def _referenced_by(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return coarse_sieve(orders, [silver.referenced_orders({"order_items": raw_lines}).select("order_id")])
+
+
 def _update_ranks(draft: Draft, changed_lines: DataFrame, ranks: int) -> None:
     sales = signed_changes(changed_lines, list(_SALE)).where("counted")
     amounts = ["sign AS lines", "IF(revenue IS NULL, 0, sign) AS priced_lines", "sign * revenue AS revenue"]
