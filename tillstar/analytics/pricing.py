@@ -7,7 +7,7 @@ which no price occurs `min_lines` times has none, so that one mistyped line does
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import MONEY_TOTAL, dated_sales, join_dimension
+from tillstar.analytics.star import dated_sales, join_dimension, money_sum
 from tillstar.functions.numbers import percent
 from tillstar.operators.joins import lookup_join
 from tillstar.sources.scratch import materialize
@@ -41,8 +41,8 @@ def store_markdowns(gold: Tables, min_lines: int = 3) -> DataFrame:
     stores = in_stores.groupBy("store_id").agg(
         F.sum("lines").alias("line_count"),
         F.sum(F.when(markdown > 0, F.col("lines")).otherwise(0)).alias("marked_down_lines"),
-        F.sum(F.col("units") * F.col("list_price")).cast(MONEY_TOTAL).alias("list_revenue"),
-        F.sum(F.col("units") * markdown).cast(MONEY_TOTAL).alias("markdown"),
+        money_sum(F.col("units") * F.col("list_price")).alias("list_revenue"),
+        money_sum(F.col("units") * markdown).alias("markdown"),
     )
     return stores.withColumn("markdown_percent", percent("markdown", "list_revenue"))
 

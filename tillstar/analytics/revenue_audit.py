@@ -1,9 +1,9 @@
 """How far the reported revenue can be trusted: what the reports lose, and what they count but should not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import MONEY_TOTAL
+from tillstar.analytics.star import money_sum
 from tillstar.functions.text import lower_label
 from tillstar.operators.joins import lookup_join, matching, with_presence
 from tillstar.operators.ranking import exact_percentiles
@@ -16,7 +16,7 @@ from tillstar.tables import Tables
 def unlinked_revenue(silver: Tables) -> DataFrame:
     """Lines and revenue per combination of present and missing links. They add up to the fact's totals.
 
-    Four of the five links are settled per order, so the join to the lines carries flags instead of keys.
+    Four of the five links are settled per order. Its lines are summed up before the join, so no order is hot.
     """
     orders = with_presence(silver["orders"], "has_store", silver["stores"], ["store_id"]).select(
         "order_id",
@@ -26,11 +26,24 @@ def unlinked_revenue(silver: Tables) -> DataFrame:
         "has_store",
     )
     _, *order_flags = orders.columns
-    lines = lookup_join(with_revenue(silver["order_items"]), orders, ["order_id"]).fillna(False, order_flags)
-    return lines.groupBy(*order_flags, F.isnotnull("product_id").alias("has_product")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.isnull("revenue")).alias("unpriced_lines"),
-        F.sum("revenue").alias("revenue"),
+
+    def figures(has_product: bool) -> Column:
+        these = F.isnotnull("product_id") == has_product
+        return F.struct(
+            F.lit(has_product).alias("has_product"),
+            F.count_if(these).alias("lines"),
+            F.count_if(these & F.isnull("revenue")).alias("unpriced"),
+            F.sum(F.when(these, F.col("revenue"))).alias("revenue"),
+        )
+
+    lines = with_revenue(silver["order_items"])
+    per_order = lines.groupBy("order_id").agg(F.array(figures(True), figures(False)).alias("figures"))
+    flagged = per_order.join(orders, "order_id", "left").fillna(False, order_flags)
+    parts = flagged.select(*order_flags, F.inline("figures")).where("lines > 0")
+    return parts.groupBy(*order_flags, "has_product").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("unpriced").alias("unpriced_lines"),
+        money_sum("revenue").alias("revenue"),
     )
 
 
@@ -62,5 +75,5 @@ def status_revisions(raw_orders: DataFrame, silver: Tables) -> DataFrame:
     lines = with_revenue(matching(silver["order_items"], revised, "order_id"))
     valued = revised.join(lines.groupBy("order_id").agg(F.sum("revenue").alias("revenue")), "order_id", "left")
     return valued.groupBy("kept_status", "latest_status").agg(
-        F.count("*").alias("order_count"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")
+        F.count("*").alias("order_count"), money_sum("revenue").alias("revenue")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import MONEY_TOTAL, dated_sales, join_dimension
+from tillstar.analytics.star import MONEY_TOTAL, dated_order_sales, dated_sales, join_dimension, money_sum
 from tillstar.functions.numbers import percent, ratio
 from tillstar.operators.ranking import with_dense_rank, with_running_totals
 from tillstar.tables import Tables
@@ -40,9 +40,9 @@ def category_margins(gold: Tables) -> DataFrame:
 def revenue_rollup(gold: Tables) -> DataFrame:
     """Lines, orders, distinct buyers and revenue per region, store and year, with subtotals at each `level`."""
     # An order has one store, date and customer, so order counts add up from here and only buyers do not.
-    sales = dated_sales(gold)
+    sales = dated_order_sales(gold)
     visits = sales.groupBy("store_id", "year", "customer_id").agg(
-        F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
+        F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
     )
     regional = join_dimension(visits, gold, "dim_store", store_region="region")
     totals = regional.rollup("store_region", "store_id", "year").agg(
@@ -50,7 +50,7 @@ def revenue_rollup(gold: Tables) -> DataFrame:
         F.sum("lines").alias("line_count"),
         F.sum("orders").alias("order_count"),
         F.count_distinct("customer_id").alias("buyers"),
-        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        money_sum("revenue").alias("revenue"),
     )
     return totals.select("level", "store_region", "store_id", "year", "line_count", "order_count", "buyers", "revenue")
 
@@ -60,10 +60,11 @@ def buyer_estimates(gold: Tables, sketch_bits: int = 14) -> DataFrame:
 
     Each quarter is sketched once with HyperLogLog, and the longer periods merge those sketches.
     """
-    sales = join_dimension(dated_sales(gold).where("customer_id IS NOT NULL"), gold, "dim_store", store_region="region")
+    known = dated_order_sales(gold).where("customer_id IS NOT NULL")
+    sales = join_dimension(known, gold, "dim_store", store_region="region")
     period = ["store_region", "year", "quarter"]
     quarters = sales.groupBy(*period).agg(
-        F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", sketch_bits).alias("sketch")
+        F.sum("lines").alias("lines"), F.hll_sketch_agg("customer_id", sketch_bits).alias("sketch")
     )
     return quarters.groupingSets([period, period[:2], period[:1]], *period).agg(
         F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers_estimate")
@@ -99,8 +100,8 @@ def cancellations(silver: Tables, gold: Tables) -> DataFrame:
     per_store = valued.groupBy("store_id").agg(
         F.count("*").alias("order_count"),
         F.count_if("cancelled").alias("cancelled_orders"),
-        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
-        F.sum(F.when(F.col("cancelled"), F.col("revenue"))).cast(MONEY_TOTAL).alias("cancelled_revenue"),
+        money_sum("revenue").alias("revenue"),
+        money_sum(F.when(F.col("cancelled"), F.col("revenue"))).alias("cancelled_revenue"),
     )
     stores = silver["stores"].join(per_store, "store_id", "left").fillna({"order_count": 0, "cancelled_orders": 0})
     return stores.select(

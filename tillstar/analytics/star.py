@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import key_date, key_month, key_quarter, key_year
 from tillstar.operators.joins import lookup_join
+from tillstar.plans.gold import ORDER_SALES
 from tillstar.schemas import GOLD
 from tillstar.tables import Tables
 
@@ -13,6 +15,11 @@ from tillstar.tables import Tables
 MONEY_TOTAL = "decimal(25,2)"
 
 
+def money_sum(amounts: Column | str) -> Column:
+    """The exact sum of the non-null amounts, of the same type whether they are single amounts or sums."""
+    return F.sum(amounts).cast(MONEY_TOTAL)
+
+
 def join_dimension(
     facts: DataFrame, gold: Tables, dimension: str, how: str = "inner", scope: Sequence[str] = (), **attributes: str
 ) -> DataFrame:
@@ -22,11 +29,29 @@ def join_dimension(
     return lookup_join(facts, gold[dimension].selectExpr(*key, *renamed), key, how)
 
 
+def order_sales(gold: Tables) -> DataFrame:
+    """The fact for analyses that ignore products: an order's keys, with `lines` and `revenue` to be summed.
+
+    An order is one row if the star is still a plan, and one row per line if the fact is stored.
+    """
+    if ORDER_SALES in gold:
+        return gold[ORDER_SALES]
+    return gold["fact_sales"].withColumn("lines", F.lit(1))
+
+
+def dated_order_sales(gold: Tables) -> DataFrame:
+    """The `order_sales` that have a date, with the same date columns as `dated_sales`."""
+    return _dated(order_sales(gold))
+
+
 def dated_sales(gold: Tables) -> DataFrame:
     """The fact rows that have a date, with `full_date`, `year`, `quarter` and `month` taken from the key."""
+    return _dated(gold["fact_sales"])
+
+
+def _dated(sales: DataFrame) -> DataFrame:
     parts = {"full_date": key_date, "year": key_year, "quarter": key_quarter, "month": key_month}
-    dated = gold["fact_sales"].where("date_key IS NOT NULL")
-    return dated.withColumns({name: part("date_key") for name, part in parts.items()})
+    return sales.where("date_key IS NOT NULL").withColumns({name: part("date_key") for name, part in parts.items()})
 
 
 def wide_sales(gold: Tables) -> DataFrame:

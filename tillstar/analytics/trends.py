@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import MONEY_TOTAL, dated_sales, join_dimension
+from tillstar.analytics.star import MONEY_TOTAL, dated_order_sales, dated_sales, join_dimension, money_sum
 from tillstar.functions.numbers import percent
 from tillstar.operators.calendar import each_day
 from tillstar.sources.scratch import materialize, materialize_measured
@@ -18,12 +18,12 @@ def daily_region_trend(gold: Tables) -> DataFrame:
     regions = gold["dim_store"].select(F.col("region").alias("store_region")).distinct()
     spans = regions.withColumn("span", gold["dim_date"].select(span).scalar()).select("store_region", "span.*")
 
-    sales = join_dimension(dated_sales(gold), gold, "dim_store", store_region="region")
+    sales = join_dimension(dated_order_sales(gold), gold, "dim_store", store_region="region")
     daily = (
         sales.select("store_region", "full_date", "revenue")
         .unionByName(each_day(spans).withColumn("revenue", F.lit(0)))
         .groupBy("store_region", "full_date")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     # One row per day, so the calendar bounds these windows however many sales a region has.
     week = Window.partitionBy("store_region").orderBy("full_date").rowsBetween(-6, 0)
@@ -41,14 +41,14 @@ def like_for_like_growth(gold: Tables) -> DataFrame:
     Openings, closures and months that a store never reported thus do not pass for growth or decline.
     """
     store_month = ["store_id", "year", "month"]
-    sales = dated_sales(gold).where("revenue IS NOT NULL")
+    sales = dated_order_sales(gold).where("revenue IS NOT NULL")
     monthly = materialize(sales.groupBy(*store_month).agg(F.sum("revenue").alias("revenue")))
     year_before = monthly.selectExpr("store_id", "year + 1 AS year", "month", "revenue AS revenue_before")
     comparable = join_dimension(monthly.join(year_before, store_month), gold, "dim_store", store_region="region")
     totals = comparable.groupBy("store_region", "year", "month").agg(
         F.count("*").alias("store_count"),
-        F.sum("revenue_before").cast(MONEY_TOTAL).alias("revenue_before"),
-        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        money_sum("revenue_before").alias("revenue_before"),
+        money_sum("revenue").alias("revenue"),
     )
     growth = percent(F.col("revenue") - F.col("revenue_before"), F.abs("revenue_before"))
     return totals.withColumn("growth_percent", growth)
@@ -70,7 +70,7 @@ def revenue_bridge(gold: Tables) -> DataFrame:
     )
 
     def total(amount: Column, name: str) -> Column:
-        return F.zeroifnull(F.sum(amount)).cast(MONEY_TOTAL).alias(name)
+        return F.zeroifnull(money_sum(amount)).alias(name)
 
     before, now = F.col("before"), F.col("now")
     volume_effect = (before * (F.col("units") - F.col("units_before")) / F.col("units_before")).cast(MONEY_TOTAL)
@@ -89,15 +89,15 @@ def restated_months(before: Tables, after: Tables, closed_before: date) -> DataF
     """The closed months, by region, whose lines or revenue differ between two states of the gold layer."""
 
     def closed_sales(gold: Tables, state: str) -> DataFrame:
-        sales = dated_sales(gold).where(F.col("full_date") < closed_before)
+        sales = dated_order_sales(gold).where(F.col("full_date") < closed_before)
         regional = join_dimension(sales, gold, "dim_store", store_region="region")
-        return regional.select("year", "month", "store_region", "revenue", F.lit(state).alias("state"))
+        return regional.select("year", "month", "store_region", "lines", "revenue", F.lit(state).alias("state"))
 
     def lines(state: str) -> Column:
-        return F.count_if(F.col("state") == state).alias(f"lines_{state}")
+        return F.sum(F.when(F.col("state") == state, F.col("lines")).otherwise(0)).alias(f"lines_{state}")
 
     def revenue(state: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("state") == state, F.col("revenue")))).alias(f"revenue_{state}")
+        return F.zeroifnull(money_sum(F.when(F.col("state") == state, F.col("revenue")))).alias(f"revenue_{state}")
 
     both = closed_sales(before, "before").unionByName(closed_sales(after, "after"))
     months = both.groupBy("year", "month", "store_region").agg(

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.analytics.star import dated_sales
+from tillstar.analytics.star import dated_order_sales, money_sum
 from tillstar.models.learning import Learned, evaluated
 from tillstar.sources.scratch import materialize_measured
 from tillstar.tables import Tables
@@ -19,11 +19,11 @@ def behaviour_clusters(gold: Tables, clusters: int = 5, seed: int = 1) -> Learne
 
     The metric `unexplained_share` is the spread left within clusters, as a share of the whole spread.
     """
-    sales = dated_sales(gold).where("customer_id IS NOT NULL")
+    sales = dated_order_sales(gold).where("customer_id IS NOT NULL")
     totals = sales.groupBy("customer_id").agg(
         F.unix_date(F.max("full_date")).alias("last_day"),
         F.count_distinct("order_id").alias("order_count"),
-        F.greatest(F.sum("revenue"), F.lit(0)).alias("spending"),
+        F.greatest(money_sum("revenue"), F.lit(0)).alias("spending"),
     )
     stored, measured = materialize_measured(totals, latest=F.max("last_day"))
     points = _standardised(stored.withColumn("recency_days", F.lit(measured["latest"]) - F.col("last_day")))

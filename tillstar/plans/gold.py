@@ -12,11 +12,14 @@ from tillstar.operators.joins import lookup_join
 from tillstar.schemas import GOLD
 from tillstar.tables import LazyTables, Tables
 
+ORDER_SALES = "order_sales"
+
 
 def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str] = ()) -> LazyTables:
     """The five gold tables over a silver layer. Nothing is computed yet.
 
-    Only the calendar is stamped with `run_time`; every other row inherits the stamp of its silver row.
+    Only the calendar is stamped with `run_time`; every other row inherits the stamp of its silver row. The plan
+    also offers `ORDER_SALES`, a cheaper way to the fact's totals per order. That is never stored.
     """
     stamp = F.lit(run_time or datetime.now(UTC))
     sources = {
@@ -26,7 +29,8 @@ def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str]
         "dim_store": lambda: silver["stores"],
         "fact_sales": lambda: fact_sales(silver["order_items"], silver["orders"], silver["products"], scope),
     }
-    return LazyTables({name: lambda name=name: GOLD[name].within(scope).conform(sources[name]()) for name in GOLD})
+    tables = {name: lambda name=name: GOLD[name].within(scope).conform(sources[name]()) for name in GOLD}
+    return LazyTables({**tables, ORDER_SALES: lambda: sales_by_order(silver["order_items"], silver["orders"], scope)})
 
 
 def referenced_customers(silver: Tables, scope: Sequence[str] = ()) -> DataFrame:
@@ -44,10 +48,20 @@ def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, scope:
     return with_measures(with_order_keys(with_unit_cost(lines, products, scope), orders, scope))
 
 
+def sales_by_order(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The fact's `lines` and `revenue` per order. Summing before the join shrinks even a hot order to one row."""
+    key = [*scope, "order_id"]
+    totals = with_revenue(lines).groupBy(*key).agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+    return totals.join(_order_keys(orders, scope), key, "left")
+
+
 def with_order_keys(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the date, customer and store of each line's order."""
-    keys = orders.select(*scope, "order_id", date_key("order_date").alias("date_key"), "customer_id", "store_id")
-    return lookup_join(lines, keys, [*scope, "order_id"])
+    return lookup_join(lines, _order_keys(orders, scope), [*scope, "order_id"])
+
+
+def _order_keys(orders: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return orders.select(*scope, "order_id", date_key("order_date").alias("date_key"), "customer_id", "store_id")
 
 
 def with_unit_cost(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -15,14 +15,16 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of one key compress so well that their partition is a straggler long before Spark's 256 MB.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Rows of one key compress so well that their partition is a straggler while hardly larger than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Skip the sorts of a join once every partition of its smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hold the unpacked size of a Parquet table against the broadcast threshold, not its size on disk.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # A megabyte of compressed feed is already a quarter of a second of cleaning, and worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Write passed and flagged rows to their folders without sorting the table first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
