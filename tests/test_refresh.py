@@ -152,6 +152,17 @@ def test_a_run_that_dies_in_gold_resumes_there(spark, tmp_path, monkeypatch):
     assert (versions(warehouse), sizes()) == ([2, 2, 2], [3, 9])
 
 
+def test_a_resumed_run_does_not_keep_a_layer_whose_input_has_changed(spark, tmp_path, shop):
+    warehouse, run, staged = Warehouse(spark, str(tmp_path)), Run(), shop.bronze.read()
+    for _ in range(2):
+        warehouse.refresh(staged, run)
+    assert versions(warehouse) == [1, 1, 1]
+
+    warehouse.bronze.rebuild({**staged, "order_items": staged["order_items"].where("item != 'I8'")}, run)
+    warehouse.refresh(staged, run)
+    assert (versions(warehouse), warehouse.gold.read()["fact_sales"].count()) == ([2, 2, 2], 7)
+
+
 def test_each_franchise_stops_at_its_own_first_broken_layer(spark, tmp_path, caplog):
     for folder, exports in franchise_exports().items():
         write_exports(tmp_path / "in" / folder, exports)

@@ -55,7 +55,7 @@ def refresh_franchises(
     warehouse = franchise_warehouse(spark, output)
     if not warehouse.bronze.is_published_by(run):
         load_franchise_bronze(deliveries, output, run)
-    warehouse.refresh(warehouse.bronze.read(), run)
+    warehouse.refresh_from_bronze(run)
     return _record(output, OUTCOMES, _outcomes(deliveries, warehouse))[OUTCOMES.name]
 
 

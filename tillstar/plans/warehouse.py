@@ -102,10 +102,11 @@ class Layer:
         """
         return _Rebuild(self, upstream, run, list(only or self.tables)).carry_out()
 
-    def is_published_by(self, run: Run) -> bool:
-        """Whether all of the layer's current content comes from this run."""
+    def is_published_by(self, run: Run, upstream: Snapshot | None = None) -> bool:
+        """Whether this run built all of the layer's current content, and from this state of the layer before."""
         notes = self.store.current().notes
-        return notes.get("run_id") == run.id and notes["whole_layer"]
+        same_input = upstream is None or notes.get("upstream_version") == upstream.version
+        return notes.get("run_id") == run.id and notes["whole_layer"] and same_input
 
     def violations(self, snapshot: Snapshot | None = None, only: Collection[str] | None = None) -> DataFrame:
         """One row per broken constraint of a row: `table_name`, `row_key`, `column_name` and `problem`."""
@@ -151,8 +152,12 @@ class _Rebuild:
                 raise ConstraintViolation(self.layer.name, self._record_rejection(offending))
             self._withhold_failed(offending)
 
-        whole_layer = len(self.tables) == len(self.layer.tables)
-        published = self.draft.publish(**self._run_notes(), whole_layer=whole_layer, scope=self.layer.scope)
+        published = self.draft.publish(
+            **self._run_notes(),
+            whole_layer=len(self.tables) == len(self.layer.tables),
+            upstream_version=self.upstream.version if isinstance(self.upstream, Snapshot) else None,
+            scope=self.layer.scope,
+        )
         for table in self.tables:
             self._log(table)
         return published
@@ -230,12 +235,19 @@ class Warehouse:
 
     def refresh(self, source: Tables, run: Run) -> None:
         """Rebuild all fifteen tables, each layer from the stored layer before it."""
-        upstream, resuming = source, True
-        for layer in self.layers:
-            resuming = resuming and layer.is_published_by(run)
-            if resuming:
+        if not self.bronze.is_published_by(run):
+            self.bronze.rebuild(source, run)
+        self.refresh_from_bronze(run)
+
+    def refresh_from_bronze(self, run: Run) -> None:
+        """Rebuild silver and then gold, except where this run has already done so from the same input."""
+        upstream = self.bronze.read()
+        for layer in (self.silver, self.gold):
+            if layer.is_published_by(run, upstream):
                 log.info("Run %s has already published the %s layer.", run.id, layer.name)
-            upstream = layer.read() if resuming else layer.rebuild(upstream, run)
+                upstream = layer.read()
+            else:
+                upstream = layer.rebuild(upstream, run)
 
     def rebuild(self, name: str, run: Run) -> Snapshot:
         """Rebuild "silver" or "gold" alone, from the stored layer before it."""
