@@ -56,7 +56,14 @@ def test_long_texts_are_compared_whole(spark):
     assert {other: edits for _, other, edits in tuples(found)} == {others[0]: 2, others[1]: 1}
 
 
-@pytest.mark.parametrize("feeds", ["awkward_dir", "empty_dir"])
+def may_be_within_two_edits(one: str, other: str) -> bool:
+    """Two edits change the length by two at most, and leave one of any three parts of a text whole."""
+    third = len(one) // 3
+    parts = one[:third], one[third : 2 * third], one[2 * third :]
+    return abs(len(one) - len(other)) <= 2 and any(part in other for part in parts)
+
+
+@pytest.mark.parametrize("feeds", ["generated_dir", "awkward_dir", "empty_dir"])
 def test_near_match_titles(request, spark, feeds):
     data_dir = request.getfixturevalue(feeds)
     products = [
@@ -67,7 +74,9 @@ def test_near_match_titles(request, spark, feeds):
     expected = []
     for row in defined_rows("resolve_product_by_title", data_dir):
         if row["match_key"] and not row["match_count"]:
-            edits, product_id = min((distance(row["match_key"], key), product_id) for key, product_id in products)
+            title = row["match_key"]
+            near = [(distance(title, key), product) for key, product in products if may_be_within_two_edits(title, key)]
+            edits, product_id = min(near, default=(3, None))
             closest = (product_id, edits) if edits <= 2 else (None, None)
             expected.append((row["match_key"], row["line_count"], *closest))
     assert sorted(tuples(near_match_titles(spark, data_dir))) == sorted(expected)

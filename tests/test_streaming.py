@@ -4,9 +4,12 @@ import pytest
 
 from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.made_up_feeds import awkward_feeds, deal_out, write_feeds
+from tillstar.analytics import reports
 from tillstar.queries import streams
+from tillstar.sources.feeds import read_feeds, stream_feed
 from tillstar.sources.store import Draft
 from tillstar.streaming import feed_quality
+from tillstar.streaming.sales_fact import SalesFactStream
 
 # Each job with the tables that it needs complete from the start. All others arrive batch by batch.
 JOBS = {
@@ -44,6 +47,27 @@ def test_three_random_batches_with_a_crash_on_each_side_of_publishing(spark, tmp
         assert_matches_sql(job(spark, arrived, output), STATEMENTS[job.__name__], arrived)
 
 
+def test_a_stream_that_keeps_running_serves_reports_after_every_batch(spark, tmp_path):
+    feeds = awkward_feeds()
+    landing = write_feeds(tmp_path / "in", {name: feeds.pop(name) for name in ("customers", "stores", "products")})
+    orders, lines = stream_feed(spark, landing, "orders"), stream_feed(spark, landing, "order_items")
+    job = SalesFactStream(spark, str(tmp_path / "out"))
+    query = job.start(orders, lines, read_feeds(spark, landing), interval="1 second")
+    try:
+        for number, rows in enumerate(deal_out(feeds, 2)):
+            # A running stream must not see a file before it is complete.
+            write_feeds(tmp_path / "staging", rows, f"batch-{number}")
+            for written in (tmp_path / "staging").glob(f"raw_order*/batch-{number}.parquet"):
+                (tmp_path / "in" / written.parent.name / written.name).hardlink_to(written)
+            # The first wait may end on a listing that was taken before the files came.
+            for _ in range(2):
+                query.processAllAvailable()
+            leaders = reports.top_products_by_region(job.star())
+            assert_matches_sql(leaders, STATEMENTS["report_top_products_by_region"], landing)
+    finally:
+        query.stop()
+
+
 def test_feed_quality_with_a_catalogue_too_large_to_broadcast(spark, awkward_dir, monkeypatch, configured):
     monkeypatch.setattr(feed_quality, "MAX_BROADCAST_BYTES", 0)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
