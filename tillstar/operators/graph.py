@@ -14,15 +14,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `node_a` and `node_b`, in any direction, with repeats and loops allowed.
     """
-    followers = _collapse_to_stars(edges).toDF("node", "component")
+    followers = component_labels(edges)
     sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     labelled = nodes.join(followers, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return lookup_join(labelled, sizes, ["component"]).fillna({"component_size": 1})
 
 
-def _collapse_to_stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges until each points from a `high` node straight to the `low`est of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` that is connected to a smaller one, with its `component`, the smallest of those.
 
+    Edges are rewired until each points from a `high` node straight to the `low`est of its component.
     This is the large-star, small-star algorithm of Kiveris et al. (2014). Its passes grow with the logarithm
     of the longest chain, it never adds edges, and it sees a hub's neighbours only through `min`.
     """
@@ -33,7 +34,7 @@ def _collapse_to_stars(edges: DataFrame) -> DataFrame:
     while moved:
         edges, measured = materialize_measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
         moved = measured["moved"]
-    return edges.select("high", "low")
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Spark settings that the jobs count on, and a way to run independent jobs side by side."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,11 +13,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-RUNTIME_DEFAULTS = {
+SKEW_SETTINGS = {
     # Split the partition of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of one key compress so well that their partition is a straggler while hardly larger than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
+}
+
+RUNTIME_DEFAULTS = SKEW_SETTINGS | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Skip the sorts of a join once every partition of its smaller side is measured to fit in memory.
@@ -69,6 +73,22 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions inside the block, and then put them back as they were."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))

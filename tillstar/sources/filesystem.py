@@ -26,6 +26,10 @@ class Folder:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
         return f"{literal}/{below}"
 
+    def qualified(self) -> str:
+        """The location with its file system, so that it means the same to every machine."""
+        return self._system.makeQualified(self._path()).toString()
+
     def _path(self, name: str = ""):
         return self._path_class(self / name)
 
@@ -74,10 +78,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It is an error if the name is taken."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
         with closing(self._system.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(name) or not self._system.rename(pending, self._path(name)):
             raise FileExistsError(f"Another job has already written {self / name}")
 

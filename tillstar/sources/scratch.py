@@ -23,11 +23,16 @@ _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application by default."""
-    folder = TemporaryFolder(spark, _shared_location(spark), f"tillstar-{purpose}")
+    folder = lasting_folder(spark, purpose)
     _scoped_folders.get([]).append(folder)
     return folder.location
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A `scratch_folder` that no `scratch_scope` removes."""
+    return TemporaryFolder(spark, _shared_location(spark), f"tillstar-{purpose}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that long jobs do not pile them up."""
@@ -54,10 +59,14 @@ def _shared_location(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times, or one `partition_by` value at a time."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` into a scratch folder, and return them as read from there."""
+    path = f"{folder}/rows"
     rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
