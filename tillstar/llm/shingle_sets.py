@@ -36,6 +36,8 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     A set that may be `percent` similar to another row's also has its sorted hashes as `tokens`, and their `digest`.
     """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be at least 1, and percent from 1 to 100")
     # Rows with the same ID pool their counts, which can only let more of them through.
     owned = texts.withColumn("owner", F.coalesce("doc_id", "text_hash"))
     shared = materialize(_shared_counts(owned.select("owner", "text"), width))
