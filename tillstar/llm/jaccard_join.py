@@ -119,8 +119,12 @@ def _classes(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Most rows have no digest. They go around the join, where they would all meet in one task."""
+    """A set that resembles no other still joins its own copies, under its digest.
+
+    Most rows have no digest. They go around the join, where they would all meet in one task.
+    """
     joined = lookup_join(rows.where("digest IS NOT NULL"), components, ["digest"])
+    joined = joined.withColumn("component", F.coalesce(F.unhex(F.hex("component")), "digest"))
     return joined.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).drop("digest")
 
 
