@@ -30,7 +30,7 @@ def spread_out(count: int, width: int, spread: float) -> list[tuple]:
     return list(enumerate(values.astype(int).tolist()))
 
 
-@pytest.mark.parametrize("width, spread", [(1, 0.0), (3, 0.1), (8, 1.5)])
+@pytest.mark.parametrize("width, spread", [(2, 0.0), (3, 0.1), (8, 1.5)])
 def test_the_kernel_prunes_and_stays_exact(monkeypatch, width, spread):
     rows = sorted(spread_out(3_000, width, spread), key=lambda row: -math.hypot(*row[1]))
     ids, values = map(np.array, zip(*rows))

@@ -87,7 +87,7 @@ def _top(queries: DataFrame, candidates: DataFrame, k: int, skip_own_id: bool, s
 
     asking = seeded.drop("hits").withColumn("needed", F.col("floor") / F.greatest("norm", F.lit(0.5)))
     blocks = _packed(asking, ["needed", "query"], block_size, F.min("needed")).toDF("block", "queries", "needed")
-    later = F.explode(F.sequence(F.lit(0), F.lit(whole["count"] // stripe_size))).alias("stripe")
+    later = F.explode(F.sequence(F.lit(0), F.lit(whole["count"] // stripe_size).cast("long"))).alias("stripe")
     tiles = blocks.select("block", "needed", later).where("stripe > 0").join(stripes.drop("vectors"), "stripe")
     tiles = tiles.where(F.col("norm") * (1 + SLACK) >= F.col("needed")).select("block", "stripe")
     tiles = lookup_join(lookup_join(tiles, blocks, ["block"], "inner"), stripes, ["stripe"], "inner")
