@@ -34,8 +34,8 @@ def with_shards(
     """Add each row's `shard`, from 0. Without a number of `shards`, there are enough for `target_bytes` each.
 
     `size` is a row's bytes. Numbers and times among the `dimensions` are scaled by their range over all rows. Other
-    values are placed by their hash, which keeps equal ones together. Rows of one `group` share a shard, unless the
-    group is too heavy for that. Each cut misses its mark by at most half a row or half such a group.
+    values are placed by their hash, which keeps equal ones together. Rows of one `group` share a shard, unless a cut
+    falls into a group that is too heavy to go to one side. A cut misses its mark by at most half a row or group.
 
     A null size is 0. A null or non-finite coordinate lies below all others. Rows that tie in a dimension are cut by a
     hash, so a value that most rows share still gives even shards. Rows that agree in group and ID, as repeated rows
@@ -88,11 +88,12 @@ def _leaves(measures: DataFrame, axes: list[str], shards: int | None, target_byt
     shards = shards or max(math.ceil((whole["size"] or 0) / target_bytes), 1)
     heavy = max(whole["largest"] or 0, _HEAVY_SHARE * (whole["size"] or 0) / shards)
 
-    groups = measures.groupBy("group").agg(F.sum("size").alias("total")).where(F.col("total") > heavy)
-    point = F.when(F.isnull("total"), F.col("group")).otherwise(F.xxhash64("group", "member"))
-    members = materialize(lookup_join(measures, groups, ["group"]).withColumn("point", point))
-    scaled = [_scaled(F.min(axis), whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes]
-    points = members.groupBy("point").agg(F.sum("size").alias("size"), F.array(*scaled).alias("place"))
+    # A group is one point. The members of a heavy one are points of their own in the same place.
+    place = F.array(*(_scaled(F.min(axis), whole[f"min_{axis}"], whole[f"max_{axis}"]) for axis in axes))
+    groups = measures.groupBy("group").agg(F.sum("size").alias("total"), place.alias("place"))
+    point = F.struct("group", F.when(F.col("total") > heavy, F.col("member")).alias("member"))
+    members = materialize(lookup_join(measures.drop(*axes), groups, ["group"], "inner").withColumn("point", point))
+    points = members.groupBy("point", "place").agg(F.sum("size").alias("size"))
 
     points = materialize(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     for _ in range((shards - 1).bit_length()):
