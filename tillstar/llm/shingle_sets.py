@@ -12,12 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.jobs import Batches, bounded, map_batches, stored_result, whole_groups
 from tillstar.llm.kernels.ragged import Ragged, run_heads, stable_order
-from tillstar.llm.kernels.words import WHITE_SPACE, Words
+from tillstar.llm.kernels.words import WHITE_SPACE, Words, mixed
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
@@ -26,8 +27,8 @@ _BLOCK_BYTES = 1 << 20
 # The owner of a shingle that several texts of one batch have. Such a shingle is sent once, however hot it is.
 _NOBODY = np.iinfo(np.int64).min
 
-# A row holds either the packed `marks` of some shingles with their `owners`, or a count of `shared` shingles.
-_MESSAGES = "bucket int, marks binary, owners binary, owner long, shared long"
+# A message packs `owners` with a 32-bit value each: the mark of a shingle, or a count of shared ones.
+_MESSAGES = "bucket int, are_counts boolean, owners binary, values binary"
 
 
 @stored_result
@@ -51,10 +52,13 @@ def _shared_counts(owned: DataFrame, width: int) -> DataFrame:
     tasks = shuffle_partitions(owned.sparkSession)
     text_bytes = owned.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = tasks * math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / tasks)
-    messages = map_batches(owned, partial(_send_shingles, width=width, buckets=buckets), _MESSAGES)
-    delivered = messages.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    counts = map_batches(delivered, _count_meetings, "owner long, shared long")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+
+    def delivered(messages: DataFrame) -> DataFrame:
+        return messages.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+
+    shingles = map_batches(owned, partial(_send_shingles, width=width, buckets=buckets), _MESSAGES)
+    counts = map_batches(delivered(shingles), partial(_count_meetings, buckets=buckets), _MESSAGES)
+    return map_batches(delivered(counts), _sum_counts, "owner long, shared long")
 
 
 def _send_shingles(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -69,38 +73,54 @@ def _send_shingles(batches: Batches, width: int, buckets: int) -> Iterator[pa.Re
         sent, shared = np.zeros((2, len(hashes)), bool)
         sent[order[heads]] = shared[order[in_several[shingle]]] = True
 
-        yield _packed(hashes[sent], np.where(shared, _NOBODY, owners[rows])[sent], buckets)
-        sharing, counts = np.unique(rows[shared], return_counts=True)
-        nothing = pa.nulls(len(sharing), pa.binary())
-        yield _messages(owners[sharing] % buckets, nothing, nothing, owners[sharing], counts)
+        # The upper half of a hash picks the bucket, and the lower half is its mark.
+        bucket = (hashes[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        yield _messages(bucket, np.where(shared, _NOBODY, owners[rows])[sent], hashes[sent], are_counts=False)
+        yield _count_messages(owners[rows[shared]], buckets)
 
 
-def _packed(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row per bucket. The upper half of a hash picks the bucket, and the lower half is its mark."""
-    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    order = stable_order(bucket)
-    heads = np.flatnonzero(run_heads(bucket[order]))
-    offsets = np.append(heads, len(order))
-    marks, owners = Ragged(hashes.astype(np.uint32)[order], offsets), Ragged(owners[order], offsets)
-    nothing = pa.nulls(len(heads), pa.int64())
-    return _messages(bucket[order[heads]], marks.to_binary(), owners.to_binary(), nothing, nothing)
+def _count_meetings(batches: Batches, buckets: int) -> Iterator[pa.RecordBatch]:
+    for block in whole_groups(batches, "bucket", "values", _BLOCK_BYTES):
+        yield block.filter(block["are_counts"])
+        bucket, owners, marks = _unpacked(block.filter(pc.invert(block["are_counts"])))
+        shingles = bucket << 32 | marks
+        order = np.argsort(shingles)
+        heads = run_heads(shingles[order])
+        met = owners[order[~(heads & np.roll(heads, -1))]]
+        yield _count_messages(met[met != _NOBODY], buckets)
 
 
-def _messages(bucket: np.ndarray, *columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([bucket.astype(np.int32), *columns], ["bucket", "marks", "owners", "owner", "shared"])
+def _sum_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in whole_groups(batches, "bucket", "values", _BLOCK_BYTES):
+        _, owners, counts = _unpacked(block)
+        owners, places = np.unique(owners, return_inverse=True)
+        yield pa.record_batch({"owner": owners, "shared": np.bincount(places, counts).astype(np.int64)})
 
 
-def _count_meetings(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in whole_groups(batches, "bucket", "marks", _BLOCK_BYTES):
-        yield block.select(["owner", "shared"]).drop_null()
-        marks = Ragged.of_bytes(block["marks"])
-        buckets = np.repeat(block["bucket"].to_numpy().astype(np.int64), marks.lengths // 4)
-        shingles = buckets << 32 | marks.values.view(np.uint32)
-        order = np.argsort(shingles)
-        heads = run_heads(shingles[order])
-        met = order[~(heads & np.roll(heads, -1))]
-        owners, counts = np.unique(Ragged.of_bytes(block["owners"]).values.view(np.int64)[met], return_counts=True)
-        yield pa.record_batch({"owner": owners, "shared": counts})
+def _count_messages(owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Tell each owner's bucket how often the owner is among these."""
+    owners, counts = np.unique(owners, return_counts=True)
+    return _messages(mixed(owners.astype(np.uint64)) % np.uint64(buckets), owners, counts, are_counts=True)
+
+
+def _messages(bucket: np.ndarray, owners: np.ndarray, values: np.ndarray, are_counts: bool) -> pa.RecordBatch:
+    order = stable_order(bucket)
+    heads = np.flatnonzero(run_heads(bucket[order]))
+    offsets = np.append(heads, len(order))
+    columns = {
+        "bucket": bucket[order[heads]].astype(np.int32),
+        "are_counts": np.full(len(heads), are_counts),
+        "owners": Ragged(owners[order], offsets).to_binary(),
+        "values": Ragged(values.astype(np.uint32)[order], offsets).to_binary(),
+    }
+    return pa.record_batch(columns)
+
+
+def _unpacked(messages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket, the owner and the value of every entry."""
+    owners, values = Ragged.of_bytes(messages["owners"]), Ragged.of_bytes(messages["values"])
+    bucket = np.repeat(messages["bucket"].to_numpy().astype(np.int64), values.lengths // 4)
+    return bucket, owners.values.view(np.int64), values.values.view(np.uint32)
 
 
 def _list_sets(batches: Batches, width: int, percent: int) -> Iterator[pa.RecordBatch]:
