@@ -42,7 +42,8 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     # Rows with the same ID pool their counts, which can only let more of them through.
     owned = texts.withColumn("owner", F.coalesce("doc_id", "text_hash"))
     shared = materialize(_shared_counts(owned.select("owner", "text"), width))
-    counted = owned.join(shared, "owner", "left").fillna({"shared": 0}).drop("owner")
+    # There is a count for nearly every document, so they are never broadcast. A hash join spares sorting the texts.
+    counted = owned.join(shared.hint("shuffle_hash"), "owner", "left").fillna({"shared": 0}).drop("owner")
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, tokens array<long>"
     return map_batches(counted, partial(_list_sets, width=width, percent=percent), schema)
 
