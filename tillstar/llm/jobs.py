@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 import tillstar
 from tillstar.llm.kernels.ragged import bounded_slices
+from tillstar.operators.joins import counted_join
 from tillstar.session import SKEW_SETTINGS, configured
-from tillstar.sources.scratch import lasting_folder, materialize, scratch_folder, scratch_scope, write_table
+from tillstar.sources.scratch import lasting_folder, materialize_counted, scratch_folder, scratch_scope, write_table
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -120,6 +121,7 @@ def packed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """`docs` less the rows whose `doc_id` and `text_hash` are `rejected`. Few of those spare the texts a shuffle."""
-    keys = materialize(rejected.select(row_key()).distinct())
-    return packed_rows(docs, id_column, text_column).join(keys, "key", "left_anti").select("row.*")
+    """`docs` less the rows whose `doc_id` and `text_hash` are `rejected`. Up to a million spare the texts a shuffle."""
+    keys, count = materialize_counted(rejected.select(row_key()).distinct())
+    rows = packed_rows(docs, id_column, text_column)
+    return counted_join(rows, keys, ["key"], count, how="left_anti").select("row.*")

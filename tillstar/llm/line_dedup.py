@@ -44,7 +44,9 @@ def drop_boilerplate(
     text = F.col("row")[text_column].cast("string")
 
     marks = _boilerplate_places(rows.select("site", "page", text.alias("text")), max_ratio, min_pages)
-    marked = rows.join(marks, "page", "left").withColumn("lines", F.when(F.isnotnull("places"), F.split(text, "\n")))
+    # Most pages may have marks, so they are never broadcast. A hash join spares sorting the texts.
+    marked = rows.join(marks.hint("shuffle_hash"), "page", "left")
+    marked = marked.withColumn("lines", F.when(F.isnotnull("places"), F.split(text, "\n")))
     others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     kept = F.array_join(F.transform(others, lambda place: F.col("lines")[place]), "\n")
     row = F.col("row").withField(f"`{text_column}`", F.when(F.isnull("places"), text).otherwise(kept))
