@@ -1,13 +1,13 @@
 """One local session, and sets of feeds: generated ones, awkward hand-made ones, a single sale and none."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.made_up_feeds import awkward_feeds, single_sale_feeds, write_feeds
-from tillstar.session import build_session
+from tillstar import session
 
 # Thousands of small jobs generate far more classes than they handle rows.
 _JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
@@ -20,37 +20,27 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
+        # Scaled down with the data, so that hot keys are split here as they would be on a cluster.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return session.build_session("local[*]", settings)
 
 
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def with_settings(settings: dict[str, str]):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return with_settings
+    return partial(session.configured, spark)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

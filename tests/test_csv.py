@@ -11,7 +11,7 @@ from tests.comparing import frame, tuples
 from tests.made_up_feeds import awkward_feeds, csv_text, write_exports
 from tillstar.functions.text import MISSING_WORDS
 from tillstar.schemas import BRONZE
-from tillstar.sources import deliveries
+from tillstar.sources import csv_exports, deliveries
 from tillstar.sources.csv_exports import read_exports
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -81,11 +81,11 @@ def test_exports_on_disk_keep_quotes_line_breaks_and_padding(spark, tmp_path):
         assert in_file_order(exports[name]) == [with_nulls(row[column] for column in table.columns) for row in rows]
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "1500"])
-def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, configured, split_bytes):
+@pytest.mark.parametrize("split_bytes, returns_first", [("128m", 0), ("1500", 0), ("3000", 20_000)])
+def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, configured, split_bytes, returns_first):
     records, text = random_records(random.Random(4), 1_500)
     many_lines = "line,\n" * 900
-    text = f'{BYTE_ORDER_MARK}\n"Store",Title,City,Region\n{text}"{many_lines}",5" disk'
+    text = BYTE_ORDER_MARK + "\r" * returns_first + f'\n"Store",Title,City,Region\n{text}"{many_lines}",5" disk'
     expected = [with_nulls((cells + ["", ""])[:4]) for cells in [*records, [many_lines, '5" disk']]]
     with configured({"spark.sql.files.maxPartitionBytes": split_bytes}):
         exports = read_exports(spark, write_exports(tmp_path / "in", {"stores.csv": text}))
@@ -94,13 +94,37 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, configure
 
 def test_row_order_runs_through_all_parts_and_splits(spark, tmp_path, configured):
     ids = [[f"{part}-{row}" for row in range(500 * part)] for part in range(4)]
-    parts = {f"part {part}.csv": "\n".join(["Store", *ids[part], ""]) for part in range(4)}
+    parts = {f"part {99_998 + part}.csv": "\n".join(["Store", *ids[part], ""]) for part in range(4)}
     write_exports(tmp_path / "stores.csv", parts)
     with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
         stores = read_exports(spark, str(tmp_path))["stores"]
         assert [row[0] for row in in_file_order(stores)] == [store for part in ids for store in part]
 
 
+def test_an_export_with_only_carriage_returns_is_read_by_many_tasks(spark, tmp_path, configured, monkeypatch):
+    lines, splits = csv_exports._lines, []
+
+    def counting(*arguments):
+        splits.append(lines(*arguments).select("split").distinct().count())
+        return lines(*arguments)
+
+    monkeypatch.setattr(csv_exports, "_lines", counting)
+    stores = [f"S{number}" for number in range(3_000)]
+    with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
+        exports = read_exports(spark, write_exports(tmp_path / "in", {"stores.csv": "\r".join(["Store", *stores])}))
+        assert [row[0] for row in in_file_order(exports["stores"])] == stores
+    assert splits == [9]
+
+
+def test_ordinary_lines_are_not_shuffled_for_the_sake_of_long_records(spark, tmp_path, configured, capsys):
+    text = "Store,Title\n" + 'S1,plain\nS2,"two\nlines"\n' * 500
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stores = read_exports(spark, write_exports(tmp_path / "in", {"stores.csv": text}))["stores"]
+        stores.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert [row[1] for row in in_file_order(stores)] == ["plain", "two\nlines"] * 500
+
+
 def test_absent_empty_and_unrecognised_exports_give_empty_tables(spark, tmp_path, caplog):
     files = {"stores.csv": "", "products.csv": "a;b\n1;2\n", "orders.csv": "Order,Date\n"}
     exports = read_exports(spark, write_exports(tmp_path / "in", files))

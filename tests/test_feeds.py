@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tillstar.sources.feeds import FEEDS, read_feed, read_feeds
+from tillstar.sources.feeds import FEEDS, SPREAD_FEEDS, read_feed, read_feeds
 
 
 def write_orders(spark, folder, rows: int, files: int) -> str:
@@ -26,7 +26,8 @@ def test_a_folder_without_any_feed_is_an_error(spark, tmp_path):
         read_feeds(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("rows, files, spread", [(200_000, 1, True), (200_000, 20, False), (1_000, 1, False)])
-def test_only_a_feed_of_a_few_large_row_groups_is_shuffled(spark, tmp_path, capsys, rows, files, spread):
-    read_feed(spark, write_orders(spark, tmp_path, rows, files), "orders").explain()
-    assert ("Exchange" in capsys.readouterr().out) == (spread and spark.sparkContext.defaultParallelism > 1)
+@pytest.mark.parametrize("listed, spread", [("", False), ("order_items", False), ("stores,orders", True)])
+def test_a_feed_is_shuffled_only_on_request(spark, tmp_path, capsys, configured, listed, spread):
+    with configured({SPREAD_FEEDS: listed}):
+        read_feed(spark, write_orders(spark, tmp_path, rows=200_000, files=1), "orders").explain()
+    assert ("Exchange" in capsys.readouterr().out) == spread

@@ -4,8 +4,9 @@ from tests.comparing import STATEMENTS, assert_matches_sql
 from tests.made_up_feeds import awkward_feeds, deal_out, write_feeds
 from tillstar.analytics import reports
 from tillstar.plans.incremental import FACT_SALES, ORDERS, IncrementalSales
-from tillstar.sources import store
+from tillstar.plans.merging import merge, merged_table
 from tillstar.sources.feeds import read_feeds
+from tillstar.sources.store import Store
 
 
 def assert_equals_full_rebuild(stored: IncrementalSales, data_dir: str) -> None:
@@ -37,9 +38,32 @@ def test_children_that_arrive_before_all_their_parents(spark, tmp_path, awkward_
     assert_matches_sql(reports.dashboard(stored.star()), STATEMENTS["dashboard_reports"], awkward_dir)
 
 
-def test_batches_against_tables_large_enough_to_be_sieved(spark, tmp_path, awkward_dir, monkeypatch):
-    monkeypatch.setattr(store, "ROWS_WORTH_SIEVING", 0)
+def test_batches_that_touch_too_many_keys_to_broadcast(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.joins.MAX_BROADCAST_ROWS", 0)
     stored = IncrementalSales(spark, str(tmp_path / "store"))
     for number, rows in enumerate(deal_out(awkward_feeds(), 3, seed=1)):
         stored.apply(read_feeds(spark, write_feeds(tmp_path / str(number), rows)))
     assert_equals_full_rebuild(stored, awkward_dir)
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_what_a_batch_shuffles_does_not_grow_with_the_history(spark, tmp_path):
+    table = merged_table("notes", {"note_id": "string", "note": "string"})
+    store, shuffled = Store(spark, str(tmp_path), [table]), []
+    for batch in range(20):
+        # A thousand new rows, and an earlier copy of the last row of the batch before.
+        numbers = spark.range(batch * 1_000 - 1, batch * 1_000 + 1_000)
+        arrivals = numbers.selectExpr("sha1(string(id)) AS note_id", f"md5(id || {batch}) AS note", f"-{batch}L AS row_id")
+        before, draft = shuffled_bytes(spark), store.draft()
+        merge(draft, table, arrivals)
+        draft.publish()
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert store.current().rows_written("notes") == 20_001
+    assert store.current()["notes"].where("merge_action = 'updated'").count() == 19
+    assert 0 < max(shuffled[-3:]) < 1.2 * min(shuffled[1:4])

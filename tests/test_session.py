@@ -1,27 +1,35 @@
-"""The library tunes a session only where its owner has not, and only ever adds shuffle partitions."""
+"""The library changes a session only when asked to, and only where its owner has not decided."""
 
-from tillstar.session import FIT_SHUFFLES, RUNTIME_DEFAULTS, fit_shuffles, shuffle_partitions, with_defaults
+from tillstar.operators.joins import tasks_for
+from tillstar.queries import layers
+from tillstar.session import RUNTIME_DEFAULTS, configured, with_defaults
 
-ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 
 
-def test_the_owners_settings_stay(spark):
+def plain_session(spark):
     session = spark.newSession()
-    session.conf.set(ADVISORY_SIZE, "256m")
+    for name in RUNTIME_DEFAULTS:
+        session.conf.unset(name)
+    return session
+
+
+def test_the_owners_settings_stay(spark):
+    session = plain_session(spark)
+    session.conf.set(SKEW_FACTOR, "9")
     with_defaults(session)
-    assert {name: session.conf.get(name) for name in RUNTIME_DEFAULTS} == RUNTIME_DEFAULTS | {ADVISORY_SIZE: "256m"}
+    assert {name: session.conf.get(name) for name in RUNTIME_DEFAULTS} == RUNTIME_DEFAULTS | {SKEW_FACTOR: "9"}
 
 
-def test_shuffles_grow_with_the_largest_input(spark):
-    session, partitions = spark.newSession(), []
-    for row_bytes in (1 << 20, 1 << 40, 1 << 35, 1 << 50):
-        fit_shuffles(session, row_bytes)
-        partitions.append(shuffle_partitions(session))
-    assert partitions == [8, 8_192, 8_192, 200_000]
+def test_reading_and_storing_leave_the_session_as_it_was(spark, awkward_dir):
+    session = plain_session(spark)
+    before = session.conf.getAll
+    with configured(session, {SKEW_FACTOR: "9", "spark.sql.shuffle.partitions": "2"}):
+        assert layers.silver_stores(session, awkward_dir).count()
+    assert session.conf.getAll == before
 
 
-def test_fitting_can_be_turned_off(spark):
+def test_few_rows_get_few_tasks_in_a_session_for_huge_shuffles(spark):
     session = spark.newSession()
-    session.conf.set(FIT_SHUFFLES, "false")
-    fit_shuffles(session, 1 << 40)
-    assert shuffle_partitions(session) == 8
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "200000")
+    assert [tasks_for(session.range(rows)) for rows in (4_000, 10**12)] == [spark.sparkContext.defaultParallelism, 200_000]

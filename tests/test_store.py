@@ -1,4 +1,4 @@
-"""Publishing, upserting and compacting stored tables, and the scratch folders."""
+"""Publishing, upserting and deleting in stored tables, and the scratch folders."""
 
 import random
 from pathlib import Path
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import frame, tuples
 from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
-from tillstar.sources.store import MAX_SEGMENTS, Store
+from tillstar.sources.store import Store
 from tillstar.tables import Table
 
 STOCK = Table("stock", {"article": "string", "units": "bigint"}, key=("article",))
@@ -65,9 +65,9 @@ def test_unused_folders_are_those_of_old_versions_and_stopped_jobs(spark, store)
     assert all(Path(folder).exists() for folder in (old, stopped, in_progress))
 
 
-@pytest.mark.parametrize("rows_worth_sieving", [0, 1_000_000])
-def test_touched_rows_are_judged_by_their_current_values(spark, store, monkeypatch, rows_worth_sieving):
-    monkeypatch.setattr("tillstar.sources.store.ROWS_WORTH_SIEVING", rows_worth_sieving)
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
+def test_touched_rows_are_judged_by_their_current_values(spark, store, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("tillstar.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
     draft = store.draft()
     draft.replace("stock", stock(spark, [("was one", 1), ("now one", 2), ("named", 3), ("other", 4), (None, 5)]))
     draft.upsert("stock", stock(spark, [("was one", 7), ("now one", 1)]))
@@ -83,14 +83,14 @@ def test_the_second_of_two_writers_fails(store):
     assert store.current().notes == {"writer": "one"}
 
 
-def test_many_upserts_are_compacted_without_rewriting_the_base(spark, store):
+def test_many_upserts_rewrite_only_the_files_that_they_touch(spark, store):
     rng = random.Random(12)
     expected = {str(article): 0 for article in range(500)}
     draft = store.draft()
-    draft.replace("stock", stock(spark, expected.items()))
-    (base,) = draft.segments["stock"]
+    draft.replace("stock", stock(spark, expected.items()).repartitionByRange(3, F.col("article").cast("int")))
+    untouched = set(sorted(draft["stock"].inputFiles())[1:])
 
-    for step in range(1, 2 * MAX_SEGMENTS):
+    for step in range(1, 16):
         articles = {None, f"new {step}", f"new {rng.randrange(step)}", str(rng.randrange(5))}
         changes = [(article, step, article not in expected) for article in articles]
         rows = frame(spark, changes, f"{STOCK.schema}, fresh boolean")
@@ -99,7 +99,8 @@ def test_many_upserts_are_compacted_without_rewriting_the_base(spark, store):
 
     published = draft.publish()
     assert sorted(tuples(published["stock"]), key=str) == sorted(expected.items(), key=str)
-    assert published.segments["stock"][0] == base and len(published.segments["stock"]) <= MAX_SEGMENTS
+    assert published.rows_written("stock") == len(expected)
+    assert len(untouched) == 2 and untouched < set(published["stock"].inputFiles())
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -21,7 +21,7 @@ def daily_region_trend(gold: Tables) -> DataFrame:
     sales = join_dimension(dated_order_sales(gold), gold, "dim_store", store_region="region")
     daily = (
         sales.select("store_region", "full_date", "revenue")
-        .unionByName(each_day(spans).withColumn("revenue", F.lit(0)))
+        .unionByName(each_day(spans, ["store_region"]).withColumn("revenue", F.lit(0)))
         .groupBy("store_region", "full_date")
         .agg(money_sum("revenue").alias("revenue"))
     )

@@ -14,16 +14,19 @@ _STRETCH_DAYS = 1_000
 def date_spine(rows: DataFrame, day: str, group: Sequence[str] = ()) -> DataFrame:
     """One `full_date` per day from each group's first to its last `day`; none if all its days are null."""
     spans = rows.groupBy(*group).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-    return each_day(spread(spans, *group) if group else spans)
+    return each_day(spans, group)
 
 
-def each_day(spans: DataFrame) -> DataFrame:
+def each_day(spans: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Repeat each row once per `full_date` from its `first_day` to its `last_day`, both included.
 
-    One mistyped year can stretch a span to millions of days, so spans unfold a thousand days at a time.
+    One mistyped year can stretch a span to millions of days, so spans unfold a thousand days at a time. With a
+    span for each `group`, those stretches are dealt out over the tasks first.
     """
     first, last, start = F.unix_date("first_day"), F.unix_date("last_day"), F.col("_start")
     stretches = spans.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_STRETCH_DAYS))))
+    if group:
+        stretches = spread(stretches, *group, start)
     days = stretches.withColumn("_day", F.explode(F.sequence(start, F.least(start + _STRETCH_DAYS - 1, last))))
     return days.withColumn("full_date", F.date_from_unix_date("_day")).drop("first_day", "last_day", "_start", "_day")
 

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from tillstar.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
+_UNFOLDING_BYTES = 256 << 10
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", scatter_nulls_by: str | None = None
+) -> DataFrame:
     """Join many rows to a lookup table, splitting hot keys such as a walk-in customer or null.
 
     Spark broadcasts the lookup if its size is under the session's threshold. Beyond that, adaptive execution
     cuts an oversized partition into many tasks, but only if both sides come straight from a shuffle. A lookup
     that was just grouped by its key would skip that shuffle and lose the split. Joining on a digest of the
     key as well rules this out.
+
+    Rows whose last key column is null match nothing, so they can go to any task: that of `scatter_nulls_by`.
     """
-    digest = F.xxhash64(*on)
-    joined = rows.withColumn("_digest", digest).join(lookup.withColumn("_digest", digest), ["_digest", *on], how)
+    own = digest = F.xxhash64(*on)
+    if scatter_nulls_by:
+        own = F.when(F.isnull(on[-1]), F.xxhash64(scatter_nulls_by)).otherwise(digest)
+    joined = rows.withColumn("_digest", own).join(lookup.withColumn("_digest", digest), ["_digest", *on], how)
     return joined.drop("_digest")
 
 
@@ -44,6 +51,11 @@ def group_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return lookup_join(rows.withColumn("_group", group), keyed_lookup, ["_group"], how).drop("_group")
 
 
+def by_keys(rows: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
+    """A `group_join` on all columns of `keys`, which have been counted and are broadcast if they are few enough."""
+    return group_join(rows, F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys, keys.columns, how)
+
+
 def with_presence(rows: DataFrame, flag: str, parents: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add `flag`, true where `parents` has the row's key and else false. Parent keys must be unique."""
     marked = lookup_join(rows, parents.select(*on, F.lit(True).alias(flag)), on)
@@ -71,4 +83,13 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would give such rows to very few. It leaves a fixed
     number of partitions alone. The digest keeps the shuffle from being dropped after a grouping by `by`.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))
+    return rows.repartition(tasks_for(rows), F.xxhash64(*by))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks such rows deserve by their estimated size: from one per core up to the shuffle partitions."""
+    most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(size // _UNFOLDING_BYTES, cores), most)

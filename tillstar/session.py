@@ -1,6 +1,5 @@
 """Spark settings that the jobs count on, and a way to run independent jobs side by side."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,8 +20,7 @@ SKEW_SETTINGS = {
 }
 
 RUNTIME_DEFAULTS = SKEW_SETTINGS | {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Skip the sorts of a join once every partition of its smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hold the unpacked size of a Parquet table against the broadcast threshold, not its size on disk.
@@ -47,14 +45,7 @@ STARTUP_DEFAULTS = {
 # Snappy cannot shrink the hex digits of UUID keys. This writes 40% fewer bytes in the same time.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
-# Set this to "false" to keep the library from raising the number of shuffle partitions.
-FIT_SHUFFLES = "spark.tillstar.fitShuffles"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_PARTITION_BYTES = 128 << 20
-_MOST_PARTITIONS = 200_000
-# How many times larger than in their files rows are in a shuffle, with UUIDs in place of their IDs.
-PARQUET_GROWTH = 8
-CSV_GROWTH = 3
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -66,7 +57,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those runtime defaults that the owner of the session has not set. None changes a result."""
+    """Fill in the runtime defaults that are not set. None changes a result, and no job calls this by itself."""
     for name, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -94,13 +85,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fit_shuffles(spark: SparkSession, row_bytes: int) -> None:
-    """Raise the `shuffle_partitions` if rows that take `row_bytes` in memory would otherwise spill."""
-    needed = min(math.ceil(row_bytes / _PARTITION_BYTES), _MOST_PARTITIONS)
-    if needed > shuffle_partitions(spark) and spark.conf.get(FIT_SHUFFLES, "true") == "true":
-        spark.conf.set(_INITIAL_PARTITIONS, needed)
-
-
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for a handful of items at once, so that a small table does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,6 +1,7 @@
 """One chain's CSV exports, which may be of any size.
 
-`<folder>/orders.csv` is either a file or a folder of headed part files that follow one another in name order.
+`<folder>/orders.csv` is either a file or a folder of headed part files that follow one another in the order of
+their names, with numbers compared by value.
 
 Spark's CSV reader allows quoted line breaks only by giving each file to a single task, and it rewrites them on
 the way. So exports are read as plain lines, which splits anywhere. Nearly every line is a record. The few that
@@ -10,27 +11,27 @@ can open or close a quoted cell show which lines belong together, and only those
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.operators.cleanse import with_cells
-from tillstar.operators.joins import counted_join
+from tillstar.operators.joins import MAX_BROADCAST_ROWS, counted_join
 from tillstar.schemas import BRONZE, file_columns, file_name
-from tillstar.session import CSV_GROWTH, fit_shuffles
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import materialize, materialize_counted, materialize_measured
 from tillstar.tables import LazyTables, Table
 
 log = logging.getLogger(__name__)
 
+_SNIFFED_BYTES = 16 << 10
+_BLOCK_LINES = 256
+
 
 def read_exports(spark: SparkSession, location: str) -> LazyTables:
     """The five exports with their declared columns and real nulls. `row_id` is the line where a record starts."""
     folder = Folder(spark, location)
     folder.require()
-    present = [name for name in map(file_name, BRONZE.values()) if folder.exists(name)]
-    fit_shuffles(spark, max(map(folder.size, present), default=0) * CSV_GROWTH)
     return LazyTables({name: partial(_read_export, spark, folder, table) for name, table in BRONZE.items()})
 
 
@@ -40,7 +41,10 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
         log.warning("%s is absent, so %s stays empty.", path, table.name)
         return table.empty(spark).select("row_id", *table.columns)
 
-    placed = _placed_lines(spark, folder.pattern(file_name(table)))
+    # Either line end gives the same records. A file is split over tasks only at the one chosen here.
+    opening = folder.opening(file_name(table), _SNIFFED_BYTES)
+    line_end = "\r" if opening.count(b"\r") > 2 * opening.count(b"\n") else "\n"
+    placed = _placed_lines(_lines(spark, folder.pattern(file_name(table)), line_end))
     set_aside = F.expr("first_line IS NOT NULL OR line_no = header_line")
 
     positions = csv_text.header_positions(csv_text.cells("record"), F.lit(file_columns(table)))
@@ -59,22 +63,32 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
     return with_cells(laid_out, table.columns).select("row_id", *table.columns)
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of an export. Those of a record that spans several also have its `first_line`."""
+def _placed_lines(unnumbered: DataFrame) -> DataFrame:
+    """The numbered lines of an export. Those of a record that spans several also have its `first_line`.
+
+    Such records are broadcast as ranges of lines. Only if they are too many for that are the lines shuffled, once.
+    """
     # How files are split can differ from one scan to the next, so the lines are written down before numbering.
-    stored, measured = materialize_measured(_lines(spark, path), open_quotes=F.count_if("opens"))
+    stored, measured = materialize_measured(unnumbered, open_quotes=F.count_if("opens"))
     lines = _numbered(stored)
     if not measured["open_quotes"]:
         return lines.withColumn("first_line", F.lit(None).cast("bigint"))
-    return lines.join(materialize(_lines_of_long_records(lines)), "line_no", "left")
+
+    listed = _long_records(lines).groupBy("block").agg(F.collect_list(F.struct("first_line", "last_line")).alias("long"))
+    blocks, measured = materialize_measured(listed, ranges=F.zeroifnull(F.sum(F.size("long"))))
+    near = counted_join(lines.withColumn("block", _block_of("line_no")), blocks, ["block"], measured["ranges"], how="left")
+    own = F.get(F.filter("long", lambda long: F.col("line_no").between(long.first_line, long.last_line)), 0)
+    placed = near.select("part", "line_no", "header_line", "line", "line_end", "blank", own.first_line.alias("first_line"))
+    return placed if measured["ranges"] <= MAX_BROADCAST_ROWS else materialize(placed)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, split_at: str) -> DataFrame:
     """Each `line` with its own `line_end`, and a `row` that counts without gaps through its `split` of a `part`."""
-    fed = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name AS part", "_metadata.file_block_start AS split", "split(value, chr(13)) AS pieces"
+    usual, other = ("chr(10)", "chr(13)") if split_at == "\n" else ("chr(13)", "chr(10)")
+    fed = spark.read.text(path, lineSep=split_at).selectExpr(
+        "_metadata.file_name AS part", "_metadata.file_block_start AS split", f"split(value, {other}) AS pieces"
     )
-    # A carriage return ends a line as well, unless a line feed follows it.
+    # The other character ends a line as well, unless the usual one follows it.
     cut = fed.selectExpr(
         "part",
         "split",
@@ -87,7 +101,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "split",
         F.monotonically_increasing_id().alias("row"),
         "line",
-        F.expr("IF(piece < last, chr(13), '') || IF(piece = last - int(paired), chr(10), '')").alias("line_end"),
+        F.expr(f"IF(piece < last, {other}, '') || IF(piece = last - int(paired), {usual}, '')").alias("line_end"),
         csv_text.is_blank("line").alias("blank"),
         csv_text.opens_quote("line").alias("opens"),
         csv_text.closes_quote("line").alias("closes"),
@@ -108,7 +122,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         F.min(F.when(F.col("closes") & ~F.col("opens"), row)).alias("stretch_end"),
     )
     # These windows see one short row per input split, which is one per task of the scan.
-    earlier = Window.orderBy("part", "split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(_by_value("part"), "part", "split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first_row")
     shifted = splits.withColumns({"shift": shift, "stretch": F.count("stretch_end").over(earlier)})
     header_line = F.min(F.col("first_text") + F.col("shift")).over(Window.partitionBy("part"))
@@ -119,8 +133,13 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """The `line_no` of each line of a record that spans several, with the record's `first_line`."""
+def _by_value(name: str) -> Column:
+    """A name with its numbers padded to one width, so that `part-99999` sorts before `part-100000`."""
+    return F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of each record that spans several, once per `block` of lines that it touches."""
     so_far = Window.partitionBy("part", "stretch").orderBy("line_no")
     opens, closes, flips = F.col("opens"), F.col("closes"), F.col("flips")
     # A line that can only open or only close settles the state; one that can do both flips it.
@@ -130,7 +149,12 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
 
     turns = states.withColumn("was_quoted", F.lag("quoted", 1, False).over(so_far)).where("quoted != was_quoted")
     spans = turns.withColumns({"first_line": F.col("line_no"), "last_line": F.lead("line_no").over(so_far)})
-    return spans.where("quoted").select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    blocks = F.explode(F.sequence(_block_of("first_line"), _block_of("last_line")))
+    return spans.where("quoted").select("first_line", "last_line", blocks.alias("block"))
+
+
+def _block_of(line_no: str) -> Column:
+    return F.expr(f"{line_no} DIV {_BLOCK_LINES}")
 
 
 def _joined_up(lines: DataFrame) -> DataFrame:

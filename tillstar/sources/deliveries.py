@@ -12,7 +12,6 @@ from tillstar.functions import csv_text
 from tillstar.functions.text import snake_case
 from tillstar.operators.cleanse import with_cells
 from tillstar.schemas import BRONZE, file_columns, file_name
-from tillstar.session import CSV_GROWTH, PARQUET_GROWTH, fit_shuffles
 from tillstar.sources.filesystem import Folder
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Table, Tables
@@ -33,14 +32,12 @@ DELIVERIES = Table(
 FOLDER_SCOPE = ("folder",)
 
 _DECLARED_FILES = {file_name(table): table for table in BRONZE.values()}
-_RECORDS_KEPT_TOGETHER = 10_000
 
 
 def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries from a Parquet table with the columns of `DELIVERIES`."""
     table = Folder(spark, location)
     table.require()
-    fit_shuffles(spark, table.size() * PARQUET_GROWTH)
     return spark.read.schema(DELIVERIES.schema).parquet(table.pattern())
 
 
@@ -49,7 +46,6 @@ def read_delivery_tree(spark: SparkSession, location: str) -> DataFrame:
     tree = Folder(spark, location)
     if not tree.last_match("*"):
         raise FileNotFoundError(f"There are no export folders in {location}")
-    fit_shuffles(spark, tree.size() * CSV_GROWTH)
     return spark.read.text(tree.pattern("*/*"), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS folder",
@@ -104,7 +100,9 @@ def absent_files(deliveries: DataFrame) -> DataFrame:
 def delivered_tables(deliveries: DataFrame) -> Tables:
     """The rows of the five declared files of all folders, by bronze table, with `folder`, `file_id` and `row_id`.
 
-    The deliveries are read once, not once per table: their records go to a scratch folder for each.
+    The deliveries are read once, not once per table: their records go to a scratch folder for each. Only the search
+    for record ends sees a whole file. Scratch tables have small row groups, so the records of one outsized file are
+    cut, checked and written by many tasks without a shuffle.
     """
     positions = csv_text.header_positions(F.col("headers"), declared_columns()).alias("positions")
     declared = _with_headers(deliveries.where(_is_declared()))
@@ -139,12 +137,7 @@ def _with_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by one row per data `record`, with its `record_no`.
-
-    Only the search for record ends sees a whole file. Runs of records are then dealt out evenly, so that one
-    outsized file does not tie up one task with cutting, checking and writing its cells.
-    """
+    """Replace `file_text` by one row per data `record`, with its `record_no`."""
     carried = files.drop("file_text").columns
     numbered = files.select(*carried, F.posexplode(csv_text.records("file_text")).alias("record_no", "record"))
-    records = numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
-    return records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
+    return numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))

@@ -4,13 +4,11 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schemas import BRONZE
-from tillstar.session import PARQUET_GROWTH, fit_shuffles, with_defaults
 from tillstar.sources.filesystem import Folder
 from tillstar.tables import LazyTables, Table, Tables
 
@@ -24,36 +22,36 @@ FEEDS = {
 
 BATCH_BYTES = 64 << 30
 
-_FEW_ROW_GROUPS = 16
-_ROWS_WORTH_SPREADING = 100_000
+# A session setting that lists, with commas, the feeds to deal out over all cores before they are cleaned.
+SPREAD_FEEDS = "spark.tillstar.spreadFeeds"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table name>.parquet`, a file or a folder of files, with its declared schema."""
-    source = _prepared(spark, folder, table)
+    source = _holding(spark, folder, table)
     return spark.read.schema(table.schema).parquet(source.pattern(_file_name(table)))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The same table as a stream that picks up new files, about `batch_bytes` of them per batch."""
-    source = _prepared(spark, folder, table)
+    source = _holding(spark, folder, table)
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     # A plain stream path has to be a folder; a glob may match a single file as well.
     return reader.parquet(source.pattern(f"{{{_file_name(table)}}}"))
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One feed by its bronze name, partitioned for cleaning. Like an absent CSV export, an absent feed is empty."""
+    """One feed by its bronze name. Like an absent CSV export, an absent feed is empty."""
     feed = FEEDS[name]
     if not Folder(spark, folder).exists(_file_name(feed)):
         log.warning("%s/%s is absent, so %s has no rows.", folder, _file_name(feed), name)
         return feed.empty(spark)
-    return _over_all_cores(read_table(spark, folder, feed), folder, feed)
+    return _spread_on_request(read_table(spark, folder, feed), name)
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """One feed by its bronze name as a stream, partitioned for cleaning."""
-    return _over_all_cores(stream_table(spark, folder, FEEDS[name], batch_bytes), folder, FEEDS[name])
+    """One feed by its bronze name as a stream."""
+    return _spread_on_request(stream_table(spark, folder, FEEDS[name], batch_bytes), name)
 
 
 def read_feeds(spark: SparkSession, folder: str) -> LazyTables:
@@ -81,22 +79,16 @@ def _file_name(table: Table) -> str:
     return f"{table.name}.parquet"
 
 
-def _prepared(spark: SparkSession, folder: str, table: Table) -> Folder:
-    """The folder of a table that has to exist, with the session set up for a table of that size."""
+def _holding(spark: SparkSession, folder: str, table: Table) -> Folder:
+    """The folder of a table that has to exist."""
     source = Folder(spark, folder)
     source.require(_file_name(table))
-    fit_shuffles(with_defaults(spark), source.size(_file_name(table)) * PARQUET_GROWTH)
     return source
 
 
-def _over_all_cores(rows: DataFrame, folder: str, feed: Table) -> DataFrame:
-    """Shuffle a feed that consists of a few large row groups. Any other, and so any big one, is left as it is.
-
-    Parquet splits only between row groups, and cleaning a row costs several times as much as shuffling it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few = min(cores // 2, _FEW_ROW_GROUPS)
-    sizes = list(islice(Folder(rows.sparkSession, folder).row_group_sizes(_file_name(feed)), few + 1))
-    if len(sizes) <= few and max(sizes, default=0) >= _ROWS_WORTH_SPREADING:
-        return rows.repartition(cores, "row_id")
+def _spread_on_request(rows: DataFrame, name: str) -> DataFrame:
+    """Parquet splits only between row groups. A feed with fewer of those than cores is cleaned sooner if shuffled."""
+    spark = rows.sparkSession
+    if name in spark.conf.get(SPREAD_FEEDS, "").split(","):
+        return rows.repartition(spark.sparkContext.defaultParallelism, "row_id")
     return rows

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -13,10 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._jvm = spark._jvm
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path().getFileSystem(self._settings)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -40,10 +37,6 @@ class Folder:
         if not self.exists(name):
             raise FileNotFoundError(f"Input location does not exist: {self / name}")
 
-    def size(self, name: str = "") -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(name)).getLength()
-
     def matches(self, pattern: str) -> list[str]:
         """The names, without their folder and in order, of the files and folders that match a glob pattern."""
         return [match.getPath().getName() for match in self._glob(pattern)]
@@ -56,22 +49,15 @@ class Folder:
     def _glob(self, pattern: str):
         return self._system.globStatus(self._path_class(self.pattern(pattern))) or []
 
-    def row_group_sizes(self, name: str) -> Iterator[int]:
-        """The rows in each row group of a Parquet file or folder. Footers are read only as far as needed."""
-        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        input_class = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    def opening(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, or of the first visible file in a folder that has any."""
         entries = self._system.listStatusIterator(self._path(name))
         while entries.hasNext():
             entry = entries.next()
-            entry_name = entry.getPath().getName()
-            if entry_name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                yield from self.row_group_sizes(f"{name}/{entry_name}")
-            elif entry.getLen():
-                with closing(reader_class.open(input_class.fromStatus(entry, self._settings))) as reader:
-                    groups = reader.getRowGroups()
-                yield from (groups.get(index).getRowCount() for index in range(groups.size()))
+            if entry.isFile() and entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+                with closing(self._system.open(entry.getPath())) as stream:
+                    return bytes(stream.readNBytes(size))
+        return b""
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:

@@ -2,7 +2,8 @@
 
 Jobs write new Parquet folders and then publish one small manifest that says which folders make up each table.
 Readers follow the newest manifest. They never see half of a change, a stopped job leaves nothing to repair,
-and no published file is ever modified or deleted. All rows are read and written by Spark.
+and no published file is ever modified or deleted. A table is always plain Parquet, read by a plain scan: to
+update or delete rows, the files that hold them are written again without them.
 
     <root>/<table>/v7-<random>/part-*.parquet
     <root>/_versions/000000007.json
@@ -14,34 +15,29 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.dedup import keep_first
-from tillstar.operators.joins import group_join
-from tillstar.operators.sieve import coarse_sieve, fine_sieve
-from tillstar.session import PARQUET_OPTIONS, with_defaults
+from tillstar.operators.joins import by_keys, group_join
+from tillstar.session import PARQUET_OPTIONS
 from tillstar.sources.filesystem import Folder
-from tillstar.tables import Table, by_name, stack
-
-MAX_SEGMENTS = 8
-# A smaller table is shuffled sooner than a filter for it is built.
-ROWS_WORTH_SIEVING = 1_000_000
+from tillstar.sources.scratch import materialize_counted
+from tillstar.tables import Table, by_name
 
 _MANIFESTS = "_versions/*.json"
 _MANIFEST_SCHEMA = "version int, notes map<string, string>, tables map<string, array<struct<rows: bigint>>>"
 _DATA_FOLDER = re.compile(r"v(?P<version>\d+)-[0-9a-f]{12}")
+_DATA_FILE = re.compile(rf"\w+/{_DATA_FOLDER.pattern}/(passed=\w+/)?[^/]+$")
 
 
 @dataclass(frozen=True)
 class Segment:
-    """One Parquet folder of a table. The rows of an `upsert` segment replace earlier rows of their key."""
+    """One Parquet folder or file of a table."""
 
     path: str
     rows: int
-    upsert: bool = False
 
 
 def _manifest_name(version: int) -> str:
@@ -52,7 +48,7 @@ class Store:
     """The declared tables under one root. Any number of jobs may read it, and one at a time may write."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Iterable[Table]):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.folder = Folder(spark, root)
         self.tables = by_name(*tables)
         self._seen_version = 0
@@ -123,7 +119,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.notes = dict(notes)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._combine(self.store.tables[name], self.segments.get(name, []))
+        return self._scan(name, self.segments.get(name, []))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.store.tables)
@@ -132,37 +128,26 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.store.tables)
 
     def rows_written(self, name: str) -> int:
-        """Rows in the table's files, as recorded when they were written. Replaced rows are included."""
+        """The rows of a table, as recorded when its files were written."""
         return sum(segment.rows for segment in self.segments.get(name, []))
 
     def touched_by(self, name: str, *wanted: DataFrame) -> DataFrame:
-        """The rows of a table that agree with a row of any `wanted` frame in its columns, and rarely another.
+        """The rows of a table that agree with a row of any `wanted` frame in its columns, null agreeing with null.
 
-        The table is scanned once, and of a large one little more than these rows is shuffled.
+        One scan of just those columns finds their keys. While these are few, the table is not shuffled.
         """
-        coarsely = wanted if self.rows_written(name) > ROWS_WORTH_SIEVING else ()
-        return fine_sieve(self._combine(self.store.tables[name], self.segments.get(name, []), coarsely), wanted)
-
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            return table.empty(self.store.spark)
-        paths = [self.store.folder.pattern(segment.path) for segment in segments]
-        return self.store.spark.read.schema(table.schema).parquet(*paths)
-
-    def _combine(self, table: Table, segments: Sequence[Segment], wanted: Sequence[DataFrame] = ()) -> DataFrame:
-        changes = [segment for segment in segments[1:] if segment.upsert]
-        base = self._scan(table, [segment for segment in segments if segment not in changes])
-        if wanted:
-            base = coarse_sieve(base, wanted)
-        if not changes:
-            return base
-        # The base is only filtered, so it is not shuffled while the changed keys can be broadcast.
-        changed = stack(
-            self._scan(table, [segment]).withColumn("_age", F.lit(age)) for age, segment in enumerate(changes[::-1])
-        )
-        newest = keep_first(changed, table.key, "_age") if len(changes) > 1 else changed
-        untouched = group_join(base, changed.select(*table.key), table.key, "left_anti")
-        return untouched.unionByName(newest.drop("_age"))
+        if not self.rows_written(name):
+            return self[name]
+        marked, marks = self[name], [f"_wanted{number}" for number in range(len(wanted))]
+        for mark, values in zip(marks, wanted, strict=True):
+            marked = group_join(marked, values.distinct().withColumn(mark, F.lit(True)), values.columns)
+        keys, count = materialize_counted(marked.where(F.coalesce(*marks)).select(*self.store.tables[name].key))
+        return by_keys(self[name], keys, count, "left_semi")
+
+    def _scan(self, name: str, segments: Iterable[Segment]) -> DataFrame:
+        table, spark = self.store.tables[name], self.store.spark
+        paths = [self.store.folder.pattern(segment.path) for segment in segments if segment.rows]
+        return spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(spark)
 
 
 class Draft(Snapshot):
@@ -177,14 +162,35 @@ class Draft(Snapshot):
         return self._extend(name, [self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, is_new: Column | None = None) -> DataFrame:
-        """Insert or replace one row per key without rewriting the table, and return these rows as stored.
+        """Insert or replace one row per key, and return these rows as stored.
 
-        `is_new` marks rows whose key is known not to be stored. Readers then need not look for older copies.
+        `is_new` marks rows whose key is known not to be stored. They are appended without looking for it.
         """
         if is_new is None:
-            return self._extend(name, [self._write(name, rows, upsert=True)])
-        inserted, updated = self.write_split(name, rows, is_new)
-        return self._extend(name, [inserted, replace(updated, upsert=True)])
+            added = [self._write(name, rows)]
+        else:
+            added = self.write_split(name, rows, is_new)
+        self.delete(name, self._scan(name, added[-1:]).select(*self.store.tables[name].key), added[-1].rows)
+        return self._extend(name, added)
+
+    def delete(self, name: str, keys: DataFrame, count: int) -> int:
+        """Remove the rows that agree with one of `count` stored `keys` in its columns, and return their number.
+
+        Only the files that hold such rows are written again. The driver sees one short row per file.
+        """
+        before = self.rows_written(name)
+        if not before or not count:
+            return 0
+        hit = {segment.path for segment in self._files(by_keys(self._located(name), keys, count, "left_semi"))}
+        if not hit:
+            return 0
+        holders = hit | {path.rpartition("/")[0] for path in hit}
+        opened = [segment for segment in self.segments[name] if segment.path in holders]
+        files = self._files(self._located(name, opened))
+        survivors = by_keys(self._scan(name, [file for file in files if file.path in hit]), keys, count, "left_anti")
+        untouched = [segment for segment in [*self.segments[name], *files] if segment.path not in holders]
+        self.assign(name, [*untouched, self._write(name, survivors)])
+        return before - self.rows_written(name)
 
     def write_split(self, name: str, rows: DataFrame, condition: Column, *extra: str) -> tuple[Segment, Segment]:
         """Write, in one pass, the rows that meet a condition and those that do not, with any `extra` columns."""
@@ -210,23 +216,21 @@ class Draft(Snapshot):
     def _new_path(self, name: str) -> str:
         return f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, upsert: bool = False) -> Segment:
+    def _write(self, name: str, rows: DataFrame) -> Segment:
         path, counts = self._new_path(name), Observation()
         counted = self.store.tables[name].conform(rows).observe(counts, F.count("*").alias("all"))
         counted.write.options(**PARQUET_OPTIONS).parquet(self.store.folder / path)
-        return Segment(path, counts.get["all"], upsert)
+        return Segment(path, counts.get["all"])
 
     def _extend(self, name: str, added: Sequence[Segment]) -> DataFrame:
         self.assign(name, [*self.segments.get(name, []), *added])
-        while len(self.segments[name]) > MAX_SEGMENTS:
-            self._compact(name)
-        return self._scan(self.store.tables[name], [segment for segment in added if segment.rows])
-
-    def _compact(self, name: str) -> None:
-        """Merge the newest segments. An older one joins only once they outweigh it, so big ones rarely do."""
-        *kept, previous, newest = self.segments[name]
-        merged = [previous, newest]
-        while kept and kept[-1].rows <= sum(segment.rows for segment in merged):
-            merged.insert(0, kept.pop())
-        rows = self._combine(self.store.tables[name], merged)
-        self.assign(name, [*kept, self._write(name, rows, upsert=any(segment.upsert for segment in merged))])
+        return self._scan(name, added)
+
+    def _located(self, name: str, segments: Sequence[Segment] = ()) -> DataFrame:
+        """The rows of a table, or of some of its segments, with the address of their `_file`."""
+        return self._scan(name, segments or self.segments[name]).withColumn("_file", F.col("_metadata.file_path"))
+
+    @staticmethod
+    def _files(located: DataFrame) -> list[Segment]:
+        counts = sorted(located.groupBy("_file").count().collect())
+        return [Segment(_DATA_FILE.search(address)[0], rows) for address, rows in counts]

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import by_keys, lookup_join
 from tillstar.operators.matching import name_index, resolve
 from tillstar.operators.ranking import top_ranks
-from tillstar.operators.sieve import coarse_sieve
 from tillstar.plans import gold, silver
 from tillstar.plans.merging import add_to_totals, merge, merged_table, signed_changes
 from tillstar.session import concurrently
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_counted
 from tillstar.sources.store import Draft
 from tillstar.streaming.job import StreamJob
 from tillstar.tables import Table, Tables
@@ -59,7 +58,8 @@ class LeaderboardStream(StreamJob):
 
 
 def _referenced_by(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return coarse_sieve(orders, [silver.referenced_orders({"order_items": raw_lines}).select("order_id")])
+    named = silver.referenced_orders({"order_items": raw_lines}).select("order_id")
+    return by_keys(orders, *materialize_counted(named), "left_semi")
 
 
 def _update_ranks(draft: Draft, changed_lines: DataFrame, ranks: int) -> None:
