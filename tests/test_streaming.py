@@ -1,5 +1,7 @@
 """Batch boundaries, reading order, restarts and replays do not change what a streaming job ends with."""
 
+import shutil
+
 import pytest
 
 from tests.comparing import STATEMENTS, assert_matches_sql
@@ -9,6 +11,7 @@ from tillstar.queries import streams
 from tillstar.sources.feeds import read_feeds, stream_feed
 from tillstar.sources.store import Draft
 from tillstar.streaming import feed_quality
+from tillstar.streaming.job import CheckpointMismatch
 from tillstar.streaming.sales_fact import SalesFactStream
 
 # Each job with the tables that it needs complete from the start. All others arrive batch by batch.
@@ -73,3 +76,32 @@ def test_feed_quality_with_a_catalogue_too_large_to_broadcast(spark, awkward_dir
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts = streams.stream_feed_quality(spark, awkward_dir)
         assert_matches_sql(counts, STATEMENTS["stream_feed_quality"], awkward_dir)
+
+
+def test_a_lost_foreign_or_advanced_checkpoint_is_an_error(spark, tmp_path):
+    def run(store: str) -> None:
+        streams.stream_orphan_lines(spark, str(tmp_path / "in"), str(tmp_path / store))
+
+    def copy(store: str, checkpoint_of: str | None = None) -> None:
+        if checkpoint_of:
+            shutil.copytree(tmp_path / checkpoint_of / "_checkpoint", tmp_path / store / "_checkpoint")
+        else:
+            shutil.copytree(tmp_path / "own", tmp_path / store, ignore=shutil.ignore_patterns("_checkpoint"))
+
+    first, second, third = deal_out(awkward_feeds(), 3)
+    write_feeds(tmp_path / "in", first, "first")
+    run("own")
+    run("other")
+    for store in ("lost", "foreign", "advanced"):
+        copy(store)
+    write_feeds(tmp_path / "in", second, "second")
+    run("own")
+    copy("foreign", checkpoint_of="other")
+    copy("advanced", checkpoint_of="own")
+    write_feeds(tmp_path / "in", third, "third")
+
+    for store in ("lost", "foreign"):
+        with pytest.raises(CheckpointMismatch):
+            run(store)
+    with pytest.raises(Exception, match="is at batch 2, but its tables at 0"):
+        run("advanced")

@@ -1,11 +1,14 @@
 """What all streaming jobs share: each micro-batch becomes one published version of a store.
 
 The version records the batch's number. Spark hands a batch over again if it stopped before noting it as done;
-the number shows whether it was published, so every batch takes effect exactly once. No job sets a watermark,
-because rows come months late and must still count. State that grows with the feed is therefore kept in
-tables, not in executor memory.
+the number shows whether it was published, so every batch takes effect exactly once. Numbers mean nothing under
+another checkpoint, so the version also records which one they belong to.
+
+No job sets a watermark, because rows come months late and must still count. State that grows with the feed is
+therefore kept in tables, not in executor memory.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import ClassVar
 
@@ -20,6 +23,12 @@ from tillstar.tables import Table, Tables
 
 ApplyBatch = Callable[[Draft, DataFrame], object]
 
+_CHECKPOINT = "_checkpoint"
+
+
+class CheckpointMismatch(Exception):
+    """A stream's checkpoint is lost or does not belong to its tables. Going on would skip or repeat rows."""
+
 
 class StreamJob:
     """A streaming job with its tables and its checkpoint under one root folder on shared storage.
@@ -35,19 +44,31 @@ class StreamJob:
         self.store = Store(spark, root, self.tables)
 
     def _run(self, stream: DataFrame, apply: ApplyBatch, interval: str | None) -> StreamingQuery:
+        root, written_by = self.store.folder.location, self.store.current().notes.get("query_id")
+        if written_by not in (None, self._query_id()):
+            raise CheckpointMismatch(f"{root} lacks the checkpoint of its stream {written_by}. Restore it or start anew.")
+
         def publish_once(batch: DataFrame, batch_id: int) -> None:
             draft = self.store.draft()
-            if draft.notes.get("batch_id", -1) >= batch_id:
+            last = draft.notes.get("batch_id", -1)
+            if batch_id not in (last, last + 1):
+                raise CheckpointMismatch(f"The checkpoint in {root} is at batch {batch_id}, but its tables at {last}.")
+            if batch_id == last:
                 # A stateful stream commits its state only if the batch is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
             with scratch_scope():
                 apply(draft, batch)
-            draft.publish(batch_id=batch_id)
+            draft.publish(batch_id=batch_id, query_id=self._query_id())
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(publish_once).outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.store.folder / "_checkpoint").start()
+        return writer.option("checkpointLocation", self.store.folder / _CHECKPOINT).start()
+
+    def _query_id(self) -> str | None:
+        """The ID that Spark gave the stream when it made the checkpoint, if there is one."""
+        metadata = f"{_CHECKPOINT}/metadata"
+        return json.loads(self.store.folder.read_text(metadata))["id"] if self.store.folder.exists(metadata) else None
 
 
 def interleave(orders: DataFrame, lines: DataFrame) -> DataFrame:
