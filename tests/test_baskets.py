@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.comparing import frame, tuples
-from tillstar.operators import pairs
+from tillstar.operators import minhash, pairs
 from tillstar.operators.itemsets import GIANT_ITEMS, frequent_pairs, frequent_sets
 from tillstar.operators.minhash import similar_items
 
@@ -68,19 +68,11 @@ def test_the_heaviest_pair_may_consist_of_rare_items(spark):
     assert tuples(pairs.heaviest_pairs(members_of(spark, alone + together), 1, shortlist=3)) == [("x", "y", 3, 3)]
 
 
-def test_sampled_pair_estimates_stay_within_their_tolerance(spark):
-    rng = random.Random(7)
-    lines = [(rng.randrange(30_000), rng.choices("abcdefgh", [40, 30, 20, 5, 2, 1, 1, 1])[0]) for _ in range(150_000)]
+@pytest.mark.parametrize("one_in", [1_500, 10**9])
+def test_common_pairs_are_exact(spark, lines, one_in):
     weights = line_pairs(lines)
-    min_share, tolerance, total = 0.1, 0.05, weights.total()
-    found = pairs.estimate_common_pairs(members_of(spark, lines), min_share, tolerance)
-    estimates = {(one, other): weight for one, other, weight in tuples(found)}
-
-    assert any(estimate != weights[pair] for pair, estimate in estimates.items()), "too few lines to be sampled"
-    assert {pair for pair, weight in weights.items() if weight >= min_share * total} <= set(estimates)
-    for pair, estimate in estimates.items():
-        assert weights[pair] >= (min_share - tolerance) * total
-        assert abs(estimate - weights[pair]) <= tolerance * total
+    expected = sorted((*pair, weight) for pair, weight in weights.items() if weight * one_in >= weights.total())
+    assert sorted(tuples(pairs.common_pairs(members_of(spark, lines), one_in).drop("baskets"))) == expected != []
 
 
 @pytest.mark.parametrize("min_baskets, giant_items", [(3, GIANT_ITEMS), (3, 20), (3, 0), (1, 0), (7, 6)])
@@ -99,6 +91,19 @@ def test_a_basket_with_billions_of_pairs_is_never_paired(spark):
     assert tuples(frequent_sets(members, 3).groupBy("baskets").count()) == [(3, 50_000)]
 
 
+def test_five_giants_that_barely_overlap_are_never_paired(spark):
+    # Each has 50,000 items, of which it shares three with the next.
+    rows = spark.range(250_000).selectExpr("id div 50000 AS receipt", "id - 3 * (id div 50000) AS article")
+    members = pairs.basket_members(rows, "receipt", "article")
+    overlaps = [range(giant * 49_997, giant * 49_997 + 3) for giant in range(1, 5)]
+    expected = [(*pair, 2, 2, 2) for overlap in overlaps for pair in combinations(overlap, 2)]
+    assert sorted(tuples(frequent_pairs(members, 2))) == expected
+    assert sorted(tuples(frequent_sets(members, 2).selectExpr("size(items) AS size").groupBy("size").count())) == [
+        (2, 12),
+        (3, 4),
+    ]
+
+
 @pytest.mark.parametrize("giant_items", [GIANT_ITEMS, 6])
 def test_frequent_sets_of_any_size(spark, giant_items):
     rng = random.Random(8)
@@ -139,3 +144,25 @@ def test_items_with_far_more_baskets_than_bins_are_found_right_at_the_threshold(
     found = set(tuples(similar_items(pairs.basket_members(rows, "receipt", "article"), 0.2)))
     assert found <= {(item, item + 1, 3_000, 0.2) for item in range(59)}
     assert len(found) >= 56
+
+
+def test_a_buyer_of_everything_does_not_make_all_items_meet(spark, monkeypatch):
+    # Each item has four buyers of its own and the one who buys everything. Ten pairs share a further one.
+    own = [(item * 4 + buyer, f"{item:04d}") for item in range(2_000) for buyer in range(4)]
+    shared = [(-1, f"{item:04d}") for item in range(2_000)] + [(-2 - item // 2, f"{item:04d}") for item in range(20)]
+    meetings, sharing_a_prefix = [], minhash._sharing_a_prefix
+
+    def in_bands(bands):
+        meetings.append(pairs.meetings(bands).count())
+        return pairs.pair_totals(bands)
+
+    def by_prefix(*arguments):
+        found = sharing_a_prefix(*arguments)
+        meetings.append(found.count())
+        return found
+
+    monkeypatch.setattr(minhash, "pair_totals", in_bands)
+    monkeypatch.setattr(minhash, "_sharing_a_prefix", by_prefix)
+    found = tuples(similar_items(members_of(spark, own + shared), 0.2, min_baskets=5))
+    assert sorted(found) == [(f"{item:04d}", f"{item + 1:04d}", 2, 0.2) for item in range(0, 20, 2)]
+    assert sum(meetings) < 20 * 2_000

@@ -15,29 +15,36 @@ from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.itemsets import frequent_pairs, frequent_sets
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.minhash import similar_items
+from tillstar.operators.ranking import top_with_ties
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
+_KEY_LENGTH = 36
+
 
 def co_purchases(gold: Tables) -> DataFrame:
     """For every two products that meet: the orders that hold both, and the pairs of their lines."""
     return pairs.pair_totals(_order_baskets(gold)).toDF("primary_id", "secondary_id", "order_count", "line_pairs")
 
 
-def product_pair_counts(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
+def product_pair_counts(gold: Tables) -> DataFrame:
     """Line pairs per pair of titles. Two lines of one product and three of another count six times."""
-    return _titled(pairs.pair_totals(_order_baskets(gold, scope)), gold, scope)
+    return _titled(pairs.pair_totals(_order_baskets(gold)), gold)
 
 
-def leading_product_pairs(gold: Tables, count: int) -> DataFrame:
-    """The `count` largest rows of `product_pair_counts` and their ties, without counting the others."""
-    return _titled(pairs.heaviest_pairs(_order_baskets(gold), count), gold)
+def leading_product_pairs(gold: Tables, count: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The `count` largest rows of `product_pair_counts` and their ties, in each warehouse of a `scope`."""
+    members = _order_baskets(gold, scope)
+    if not scope:
+        return _titled(pairs.heaviest_pairs(members, count), gold)
+    warehouse = F.left("item_a", F.length("item_a") - _KEY_LENGTH)
+    return _titled(top_with_ties(pairs.pair_totals(members), [warehouse], "weight", count), gold, scope)
 
 
-def common_pair_estimates(gold: Tables, min_share: float = 1 / 5_000, tolerance: float = 1 / 10_000) -> DataFrame:
-    """Pairs with at least `min_share` of all line pairs, counted to within `tolerance` of all line pairs."""
-    estimates = pairs.estimate_common_pairs(_order_baskets(gold), min_share, tolerance)
-    return estimates.toDF("primary_id", "secondary_id", "count_estimate")
+def common_product_pairs(gold: Tables, one_pair_in: int = 5_000) -> DataFrame:
+    """The pairs of products that make up at least one in `one_pair_in` of all line pairs, counted exactly."""
+    common = pairs.common_pairs(_order_baskets(gold), one_pair_in)
+    return common.selectExpr("item_a AS primary_id", "item_b AS secondary_id", "weight AS line_pairs")
 
 
 def association_rules(gold: Tables, min_baskets: int = 3) -> DataFrame:
@@ -77,7 +84,7 @@ def affinity_groups(gold: Tables, min_baskets: int = 2, one_basket_in: int = 10)
     that hold either.
     """
     members = _order_baskets(gold)
-    shared = frequent_pairs(members, min_baskets)
+    shared = frequent_pairs(members, min_baskets, min_share=1 / one_basket_in)
     strong = shared.where(F.col("baskets") * one_basket_in >= F.expr("baskets_a + baskets_b - baskets"))
     links = materialize(strong.selectExpr("item_a AS node_a", "item_b AS node_b"))
 

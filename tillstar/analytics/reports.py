@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.analytics import baskets, customers, sales
 from tillstar.operators.ranking import top_ranks, top_rows, with_position
 from tillstar.session import side_by_side
-from tillstar.sources.scratch import materialize_counted
+from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables, stack
 
 REGIONAL_RANKS = 5
@@ -33,11 +33,9 @@ def product_pairs(gold: Tables, count: int = LISTED_PAIRS) -> DataFrame:
     return baskets.leading_product_pairs(gold, count).orderBy(*_pair_order()).limit(count)
 
 
-def retention_rate(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
+def retention_rate(gold: Tables) -> DataFrame:
     """The buyers, those active in more than one quarter, and their share as text such as "33.3%"."""
-    # Unlike `round` and `bround`, `format_number` rounds the exact binary value, halves to even.
-    rate = F.concat(F.format_number(F.zeroifnull("retained_percent"), 1), F.lit("%"))
-    return customers.retained_share(gold, scope).select(*scope, "buyers", "retained", rate.alias("retention_rate"))
+    return customers.retained_share(gold).select("buyers", "retained", _rate_as_text().alias("retention_rate"))
 
 
 REPORTS = {
@@ -48,12 +46,14 @@ REPORTS = {
 }
 
 
-def dashboard(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
+def dashboard(gold: Tables, warehouses: DataFrame | None = None) -> DataFrame:
     """All four reports in one table of `report`, `position`, `label`, `detail` and `amount`.
 
-    Given a stored snapshot, they all describe the same state even if a refresh is published meanwhile. With a
-    `scope`, the same jobs give every warehouse its own reports; one without dated sales has no retention rate.
+    Given a stored snapshot, they all describe the same state even if a refresh is published meanwhile. If the
+    tables hold many warehouses, `warehouses` lists the values of their scope columns. The same jobs then give each
+    of those its own reports, with a retention rate even if it has sold nothing.
     """
+    scope = [] if warehouses is None else warehouses.columns
 
     def panel(report: str, rows: DataFrame, label: str, detail: str = "NULL", amount: str = "NULL") -> DataFrame:
         return rows.selectExpr(
@@ -74,17 +74,21 @@ def dashboard(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
         return panel("customer_segments", rows, "customer_full_name", "value_segment", "total_spending")
 
     def pairs() -> DataFrame:
-        if scope:
-            counts = baskets.product_pair_counts(gold, scope)
-        else:
-            counts = baskets.leading_product_pairs(gold, LISTED_PAIRS)
-        rows = top_rows(counts, scope, _pair_order(), LISTED_PAIRS)
+        rows = top_rows(baskets.leading_product_pairs(gold, LISTED_PAIRS, scope), scope, _pair_order(), LISTED_PAIRS)
         return panel("product_pairs", rows, "primary_product", "secondary_product", "times_purchased_together")
 
     def retention() -> DataFrame:
-        return panel("retention_rate", retention_rate(gold, scope).withColumn("position", F.lit(1)), "retention_rate")
+        shares = customers.retained_share(gold, scope)
+        rows = warehouses.join(shares, scope, "left") if scope else shares
+        return panel("retention_rate", rows.withColumns({"position": F.lit(1), "rate": _rate_as_text()}), "rate")
+
+    panels = stack(side_by_side(gold["fact_sales"].sparkSession, products, spenders, pairs, retention))
+    return panels.join(warehouses, scope, "left_semi") if scope else panels
 
-    return stack(side_by_side(gold["fact_sales"].sparkSession, products, spenders, pairs, retention))
+
+def _rate_as_text() -> Column:
+    # Unlike `round` and `bround`, `format_number` rounds the exact binary value, halves to even.
+    return F.concat(F.format_number(F.zeroifnull("retained_percent"), 1), F.lit("%"))
 
 
 def _regional_leaders(gold: Tables, ranks: int, scope: Sequence[str] = ()) -> DataFrame:
@@ -94,13 +98,17 @@ def _regional_leaders(gold: Tables, ranks: int, scope: Sequence[str] = ()) -> Da
 
 def _top_spenders(gold: Tables, count: int, scope: Sequence[str] = ()) -> DataFrame:
     """A tier follows from a position and the number of buyers, so only the top needs sorting."""
-    spend, buyers = materialize_counted(customers.spend_by_customer(gold, scope))
+    spend = customers.spend_by_customer(gold, scope)
     # The row of the unresolved customers takes a place in the tiers, but is not listed.
-    top = top_rows(spend, scope, customers.by_spend(), count + 1)
     if scope:
-        top = top.join(spend.groupBy(*scope).agg(F.count("*").alias("position_total")), list(scope))
+        spend = materialize(spend)
+        buyers = spend.groupBy(*scope).agg(F.count("*").alias("position_total"))
+        top = top_rows(spend, scope, customers.by_spend(), count + 1).join(buyers, list(scope))
     else:
-        top = top.withColumn("position_total", F.lit(buyers))
+        passing = Observation()
+        leaders = spend.observe(passing, F.count("*").alias("buyers")).orderBy(*customers.by_spend()).limit(count + 1)
+        top = top_rows(materialize(leaders), scope, customers.by_spend(), count + 1)
+        top = top.withColumn("position_total", F.lit(passing.get["buyers"]))
     names = gold["dim_customer"].select(*scope, "customer_id", F.col("name").alias("customer_full_name"))
     named = customers.with_value_segment(top).join(names, [*scope, "customer_id"])
     return top_rows(named, scope, customers.by_spend(), count)

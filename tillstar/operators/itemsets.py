@@ -1,88 +1,105 @@
 """Pairs and larger sets of items that at least some number of baskets hold.
 
-Such a threshold allows *giant* baskets to be left out of the pairing. If fewer of them are set aside than the
-threshold, every frequent set still turns up in an ordinary basket. Each item carries one bit per giant that
-holds it, and the bits that the items of a set share complete its count.
+Such a threshold allows the items of *giant* baskets to go unpaired. Items that lie in exactly the same giants form a
+*kind*, and within giants only kinds are paired. A frequent pair either turns up in an ordinary basket, and its kinds
+complete its count, or its kinds share enough giants to make all their pairs frequent. So the work in the giants
+depends on how they overlap, and on neither their size nor their number.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
-from tillstar.operators.pairs import meetings, only_items, pair_totals, with_item_columns
+from tillstar.operators.joins import lookup_join, spread
+from tillstar.operators.pairs import item_frequencies, meetings, only_items, pair_totals, with_item_columns
 from tillstar.sources.scratch import materialize, materialize_counted
 from tillstar.tables import stack
 
 GIANT_ITEMS = 1_000
-_MOST_GIANTS = 63
-
-
-class _Screened(NamedTuple):
-    """What is left to pair once rare items and giant baskets are set aside.
 
-    Attributes:
-        members: the frequent items of the ordinary baskets.
-        items: each frequent `item` with its `baskets` in all and its bits for the `giants`.
-        ordinary_needed: the ordinary baskets without which no set can be frequent.
-    """
+_PAIR = ["item_a", "item_b"]
 
-    members: DataFrame
-    items: DataFrame
-    ordinary_needed: int
 
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, giant_items: int = GIANT_ITEMS, min_share: float = 0
+) -> DataFrame:
+    """Every `item_a < item_b` that `min_baskets` or more `baskets` hold, with `baskets_a` and `baskets_b` of each.
 
-def frequent_pairs(members: DataFrame, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
-    """Every `item_a < item_b` that `min_baskets` or more `baskets` hold, with `baskets_a` and `baskets_b` of each."""
-    screened = _screen(members, min_baskets, giant_items)
-    counted = pair_totals(screened.members).where(F.col("baskets") >= screened.ordinary_needed)
-    completed = with_item_columns(counted, screened.items).selectExpr(
-        "item_a", "item_b", "baskets + bit_count(giants_a & giants_b) AS baskets", "baskets_a", "baskets_b"
-    )
-    return completed.where(F.col("baskets") >= min_baskets)
+    With a `min_share`, those must also be that share of each item's own baskets.
+    """
+    return _Baskets(members, min_baskets, giant_items).frequent_pairs(min_share)
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
     """Every set of two or more items that `min_baskets` baskets hold, as sorted `items` and its `baskets`.
 
-    A set can be frequent only if the two sets that drop one of its last two items are. So each level keeps,
-    per basket and frequent prefix, the items that extend the prefix to a frequent set, and counts where two of
-    them meet. Unlike FP-growth, this never needs all the baskets of a popular item in one task.
+    A set can be frequent only if the two sets that drop one of its last two items are. So each level takes the
+    frequent sets of the level before as its items, and those of one basket and prefix as a basket, and finds their
+    frequent pairs. Unlike FP-growth, this never needs all the baskets of a popular item in one task.
     """
-    screened = _screen(members, min_baskets, giant_items)
-    no_prefix = F.array().cast(f"array<{members.schema['item'].dataType.simpleString()}>").alias("prefix")
-    extensions = screened.members.select("basket", no_prefix, F.expr("-1L").alias("prefix_giants"), "item")
-
-    levels = []
-    candidate = ["prefix", "item_a", "item_b"]
+    prefix = "slice(item, 1, size(item) - 1)"
+    extended = "array_append(item_a, element_at(item_b, -1))"
+    held, levels = members.selectExpr("basket", "array(item) AS item"), []
     while True:
-        projected = materialize(extensions).withColumn("weight", F.lit(1))
-        met = meetings(projected, basket=["basket", "prefix", "prefix_giants"])
-        counted = met.groupBy(*candidate, "prefix_giants").count().where(F.col("count") >= screened.ordinary_needed)
-        completed = with_item_columns(counted, screened.items).selectExpr(
-            *candidate,
-            "count + bit_count(prefix_giants & giants_a & giants_b) AS baskets",
-            "prefix_giants & giants_a AS next_giants",
-        )
-        frequent, found = materialize_counted(completed.where(F.col("baskets") >= min_baskets))
-        levels.append(frequent.selectExpr("concat(prefix, array(item_a, item_b)) AS items", "baskets"))
+        projected = held.selectExpr(f"struct(basket AS whole, {prefix} AS prefix) AS basket", "item", "1 AS weight")
+        baskets = _Baskets(materialize(projected) if levels else projected, min_baskets, giant_items)
+        frequent, found = materialize_counted(baskets.frequent_pairs())
+        levels.append(frequent.selectExpr(f"{extended} AS items", "baskets"))
         # A frequent set of the next size has as many frequent subsets on this level as it has items.
         if found < len(levels) + 2:
             return stack(levels)
-        extensions = lookup_join(met, frequent, candidate, "inner").selectExpr(
-            "basket", "concat(prefix, array(item_a)) AS prefix", "next_giants AS prefix_giants", "item_b AS item"
-        )
-
-
-def _screen(members: DataFrame, min_baskets: int, giant_items: int) -> _Screened:
-    sizes = members.groupBy("basket").count().where(F.col("count") > giant_items)
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(max(min_baskets - 1, 0), _MOST_GIANTS))
-    bits = [F.when(F.col("basket") == giant.basket, 1 << place) for place, giant in enumerate(largest)]
-
-    counted = members.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.expr("0L"))).alias("giants")
-    )
-    items = materialize(counted.where(F.col("baskets") >= min_baskets))
-    ordinary = members.where(~F.col("basket").isin([giant.basket for giant in largest]))
-    return _Screened(only_items(ordinary, items), items, min_baskets - len(largest))
+        held = baskets.holding(frequent).selectExpr("basket.whole AS basket", f"{extended} AS item")
+
+
+class _Baskets:
+    """The frequent items of some members, in ordinary baskets and in giants."""
+
+    def __init__(self, members: DataFrame, min_baskets: int, giant_items: int):
+        self.min_baskets = min_baskets
+        self.items = materialize(item_frequencies(members).where(F.col("baskets") >= min_baskets))
+        members = only_items(members, self.items)
+        sizes = members.groupBy("basket").count()
+        giants, self.giant_count = materialize_counted(sizes.where(F.col("count") > giant_items).select("basket"))
+        self.in_giants = lookup_join(members, giants, ["basket"], "left_semi")
+        self.ordinary = lookup_join(members, giants, ["basket"], "left_anti") if self.giant_count else members
+
+    def frequent_pairs(self, min_share: float = 0) -> DataFrame:
+        counted = pair_totals(self.ordinary).select(*_PAIR, "baskets")
+        if self.giant_count:
+            counted = self._with_giants(counted, min_share)
+        frequent = with_item_columns(counted.where(F.col("baskets") >= self.min_baskets), self.items)
+        wanted = frequent.where(F.col("baskets") / F.greatest("baskets_a", "baskets_b") >= min_share)
+        return wanted.select(*_PAIR, "baskets", "baskets_a", "baskets_b")
+
+    def holding(self, pairs: DataFrame) -> DataFrame:
+        """Each of these pairs once for every `basket` that holds it."""
+        held = lookup_join(meetings(self.ordinary), pairs, _PAIR, "left_semi").select("basket", *_PAIR)
+        if not self.giant_count:
+            return held
+        firsts = lookup_join(self.in_giants.selectExpr("basket", "item AS item_a"), pairs, ["item_a"], "inner")
+        both = firsts.join(self.in_giants.selectExpr("basket", "item AS item_b"), ["basket", "item_b"], "left_semi")
+        return held.unionByName(both.select("basket", *_PAIR))
+
+    def _with_giants(self, ordinary: DataFrame, min_share: float) -> DataFrame:
+        """Complete the counts of the `ordinary` pairs, and add the pairs that the giants alone make frequent."""
+        kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"half_{seed}") for seed in range(2)))
+        kinds = materialize(self.in_giants.groupBy("item").agg(kind.alias("kind"), F.count("*").alias("giants")))
+        held = lookup_join(self.in_giants, kinds, ["item"], "inner").selectExpr("basket", "kind AS item", "1 AS weight")
+        across = pair_totals(materialize(held.distinct())).select(*_PAIR, "baskets")
+        within = kinds.selectExpr("kind", "kind AS same", "giants").distinct()
+        shared = materialize(across.union(within).toDF("low", "high", "giants"))
+
+        for side in "ab":
+            own = kinds.selectExpr(f"item AS item_{side}", f"kind AS kind_{side}")
+            ordinary = lookup_join(ordinary, own, [f"item_{side}"])
+        in_order = F.sort_array(F.array("kind_a", "kind_b"))
+        completed = lookup_join(ordinary.withColumns({"low": in_order[0], "high": in_order[1]}), shared, ["low", "high"])
+
+        unfolded, sized = shared.where(F.col("giants") >= self.min_baskets), kinds.join(self.items, "item")
+        for end in ("low", "high"):
+            own = sized.selectExpr(f"kind AS {end}", f"item AS {end}_item", "baskets")
+            unfolded = lookup_join(unfolded, own, [end], "inner").where(F.col("giants") / F.col("baskets") >= min_share)
+            unfolded = spread(unfolded.drop("baskets"), f"{end}_item")
+        unfolded = unfolded.where("low_item != high_item")
+        found = unfolded.selectExpr("least(low_item, high_item)", "greatest(low_item, high_item)", "giants")
+        both = completed.selectExpr(*_PAIR, "baskets + coalesce(giants, 0) AS baskets").union(found)
+        return both.groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))

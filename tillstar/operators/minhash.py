@@ -3,6 +3,9 @@
 Each member is hashed once, into one of a fixed number of bins, and an item keeps the smallest hash per bin.
 The hundreds of minima that make up its signature are then drawn from those bins (densified one-permutation
 hashing, Shrivastava 2017). So the cost of finding candidates depends on the items, not on the rows.
+
+A basket that holds nearly all items, such as a walk-in customer, puts them into the same bands. The items of such a
+*crowded* band are not paired there. They go through an exact prefix filter, in which that basket comes last.
 """
 
 import math
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.pairs import item_frequencies, only_items, pair_totals, with_item_columns
-from tillstar.sources.scratch import materialize
+from tillstar.operators.ranking import with_position
+from tillstar.sources.scratch import materialize, materialize_counted
 
+_CROWDED_ITEMS = 64
 _BINS = 2_048
 # A band is two minima. Bands are computed a few at a time, which keeps the aggregate in generated code.
 _BANDS = 192
@@ -32,7 +37,12 @@ def similar_items(
     needed = _agreements_needed(min_similarity, miss_rate)
     frequencies = materialize(item_frequencies(members).where(F.col("baskets") >= min_baskets))
     bands = materialize(_bands(only_items(members, frequencies)))
-    agreeing = pair_totals(bands).where(F.col("baskets") >= needed).select("item_a", "item_b")
+    crowded, any_crowded = materialize_counted(bands.groupBy("basket").count().where(F.col("count") > _CROWDED_ITEMS))
+    met = pair_totals(lookup_join(bands, crowded, ["basket"], "left_anti"))
+    agreeing = met.where(F.col("baskets") >= needed).select("item_a", "item_b")
+    if any_crowded:
+        in_crowds = lookup_join(bands, crowded, ["basket"], "left_semi").select("item").distinct()
+        agreeing = agreeing.union(_sharing_a_prefix(only_items(members, in_crowds), min_similarity)).distinct()
 
     size_ratio = F.least("baskets_a", "baskets_b") / F.greatest("baskets_a", "baskets_b")
     candidates = materialize(with_item_columns(agreeing, frequencies).where(size_ratio >= min_similarity))
@@ -57,6 +67,18 @@ def _bands(members: DataFrame) -> DataFrame:
     return signatures.selectExpr("explode(bands) AS basket", "item", "1 AS weight")
 
 
+def _sharing_a_prefix(members: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs that may be similar enough, judging by how many baskets follow the rarest one that they share."""
+    sized = materialize(lookup_join(members, members.groupBy("basket").count(), ["basket"], "inner"))
+    placed = with_position(sized, ["item"], ["count", "basket"]).withColumnRenamed("position_total", "size")
+    remaining = F.col("size") - F.col("position") + 1
+    # The largest partner that the remaining baskets allow. Half a basket more absorbs any rounding.
+    bounded = placed.withColumn("largest", remaining * (1 + 1 / min_similarity) - F.col("size") + 0.5)
+    smaller = bounded.where("size <= largest").selectExpr("basket", "item AS other", "size AS low", "largest AS high")
+    met = lookup_join(bounded, smaller, ["basket"], "inner").where("size BETWEEN low AND high AND low <= largest")
+    return met.where("item != other").selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b")
+
+
 def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Count shared baskets exactly, by walking those of the rarer item and looking for the other in each."""
     oriented = candidates.selectExpr(

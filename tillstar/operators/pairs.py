@@ -5,15 +5,14 @@ stands for. Repeated rows are thus multiplied instead of paired. Wherever a thre
 reach it are removed first; what is left of a large basket is cut into tiles that different tasks count.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
-from tillstar.session import shuffle_partitions
-from tillstar.sources.scratch import materialize, materialize_measured
+from tillstar.operators.joins import lookup_join, tasks_for
+from tillstar.operators.ranking import top_with_ties
+from tillstar.sources.scratch import materialize
 
 BLOCK_ITEMS = 200
 
@@ -60,10 +59,10 @@ def meetings(members: DataFrame, block_items: int = BLOCK_ITEMS, basket: Sequenc
     digested = members.withColumn("digest", F.xxhash64(*basket))
     sizes = digested.groupBy("digest").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"))
-    return _meetings_by_tile(digested.join(large, "digest", "left").fillna({"blocks": 1}), basket)
+    return _meetings_by_tile(digested.join(large, "digest", "left").fillna({"blocks": 1}), tasks_for(members), basket)
 
 
-def _meetings_by_tile(members: DataFrame, basket: Sequence[str] = ("basket",)) -> DataFrame:
+def _meetings_by_tile(members: DataFrame, tasks: int, basket: Sequence[str] = ("basket",)) -> DataFrame:
     """The `meetings` of members that know into how many `blocks` their basket is cut."""
     blocked = members.selectExpr(
         *basket,
@@ -75,7 +74,7 @@ def _meetings_by_tile(members: DataFrame, basket: Sequence[str] = ("basket",)) -
     tiles = (
         blocked.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         # Tiles are small in bytes but large in work, so adaptive execution must not merge their partitions.
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE block = low)").alias("own"),
@@ -115,53 +114,25 @@ def item_reach(members: DataFrame) -> DataFrame:
 def heaviest_pairs(members: DataFrame, count: int, shortlist: int = BLOCK_ITEMS) -> DataFrame:
     """The exact `pair_totals` of the `count` heaviest pairs and of all that tie with the last of them.
 
-    The pairs among the items of the greatest reach set a floor. If items outside that shortlist could reach
-    the floor too, the count is repeated over all that can.
+    The pairs among the items of the greatest reach set a floor. Only items that can reach it are then paired.
     """
-    reach = item_reach(members)
+    reach = materialize(item_reach(members))
     leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist)
     # The shortlist bounds what is left of any basket, so none needs cutting.
     shortlisted = members.where(F.col("item").isin([row.item for row in leaders])).withColumn("blocks", F.lit(1))
-    totals, floor = _stored_with_floor(_summed(_meetings_by_tile(shortlisted)), count)
+    heaviest = _summed(_meetings_by_tile(shortlisted, tasks_for(members))).orderBy(F.desc("weight")).take(count)
+    floor = heaviest[-1].weight if len(heaviest) == count else 0
+    return top_with_ties(_pairs_reaching(members, reach, floor), [], "weight", count)
 
-    if len(leaders) == shortlist and leaders[-1].reach >= floor:
-        contenders = materialize(reach.where(F.col("reach") >= floor))
-        totals, floor = _stored_with_floor(pair_totals(only_items(members, contenders)), count)
-    return totals.where(F.col("weight") >= floor)
 
+def common_pairs(members: DataFrame, one_in: int) -> DataFrame:
+    """The exact `pair_totals` of the pairs that hold at least one in `one_in` of all pair weight."""
+    weight = F.col("weight").cast("decimal(18,0)")
+    per_basket = members.groupBy("basket").agg(F.sum("weight").alias("weight"), F.sum(weight * weight).alias("squares"))
+    (twice_all,) = per_basket.agg(F.sum(weight * weight - F.col("squares"))).first()
+    floor = -(-int(twice_all or 0) // (2 * one_in))
+    return _pairs_reaching(members, materialize(item_reach(members)), floor)
 
-def _stored_with_floor(totals: DataFrame, count: int) -> tuple[DataFrame, int]:
-    stored = materialize(totals)
-    heaviest = stored.orderBy(F.desc("weight")).take(count)
-    return stored, heaviest[-1].weight if len(heaviest) == count else 0
 
-
-def estimate_common_pairs(members: DataFrame, min_share: float, tolerance: float, risk: float = 1e-9) -> DataFrame:
-    """The pairs that hold at least `min_share` of all pair weight, with their estimated `weight`.
-
-    An estimate is off by more than `tolerance` of all pair weight, or a pair is on the wrong side of
-    `[min_share - tolerance, min_share]`, with a probability of about `risk`. Baskets are sampled in proportion
-    to their pairs at the rate that Bernstein's inequality allows for this, so the pairs examined stop growing
-    with the input. Below some billions of pairs that rate is 1 and the weights are exact.
-    """
-    weight = F.col("weight").cast("double")
-    per_basket = members.groupBy("basket").agg(((F.sum(weight) ** 2 - F.sum(weight**2)) / 2).alias("pairs"))
-    baskets, measured = materialize_measured(per_basket.where("pairs > 0"), pairs=F.sum("pairs"))
-    total = measured["pairs"] or 0.0
-
-    contenders = materialize(item_reach(members).where(F.col("reach") >= (min_share - tolerance) * total))
-    members = only_items(members, contenders)
-    pairs_per_draw = total * tolerance**2 / (2 * math.log(2 / risk) * max(1, 4 * min_share))
-    if pairs_per_draw >= 2:
-        members = _drawn(members, baskets, pairs_per_draw)
-
-    estimates = pair_totals(members).select("item_a", "item_b", F.round("weight").cast("bigint").alias("weight"))
-    return estimates.where(F.col("weight") >= (min_share - tolerance / 2) * total)
-
-
-def _drawn(members: DataFrame, baskets: DataFrame, pairs_per_draw: float) -> DataFrame:
-    """The members of one basket in every `stride`, weighted to stand for all. Large baskets are always drawn."""
-    strides = baskets.withColumn("stride", F.greatest(F.lit(1), F.floor(pairs_per_draw / F.col("pairs"))))
-    drawn = lookup_join(members, strides.where("pmod(xxhash64(basket), stride) = 0"), ["basket"], "inner")
-    # Pair weights are products of two member weights, so each pair of a drawn basket counts `stride` times.
-    return materialize(drawn.selectExpr("basket", "item", "weight * sqrt(stride) AS weight"))
+def _pairs_reaching(members: DataFrame, reach: DataFrame, floor: int) -> DataFrame:
+    return pair_totals(only_items(members, reach.where(F.col("reach") >= floor))).where(F.col("weight") >= floor)

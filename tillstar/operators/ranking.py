@@ -97,6 +97,12 @@ def top_ranks(rows: DataFrame, group: Sequence[str], value: str, rank: str, rank
     return rows.withColumn(rank, F.dense_rank().over(by_value)).where(F.col(rank) <= ranks)
 
 
+def top_with_ties(rows: DataFrame, group: Sequence[Column | str], value: str, count: int) -> DataFrame:
+    """The `count` rows of each group with the highest `value`, and all that tie with the last of them."""
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
 def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position`. Each task forwards only its own first."""
     finalists = rows if group else rows.orderBy(*order).limit(count)

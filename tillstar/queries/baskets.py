@@ -17,8 +17,8 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that make up one in 5,000 line pairs, at a cost that stops growing with the input."""
-    return baskets.common_pair_estimates(planned_gold(spark, data_dir))
+    """The pairs that make up one in 5,000 line pairs, counted exactly among the products that could be in one."""
+    return baskets.common_product_pairs(planned_gold(spark, data_dir)).withColumnRenamed("line_pairs", "count_estimate")
 
 
 def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

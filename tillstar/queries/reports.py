@@ -39,6 +39,6 @@ def dashboard_reports(spark: SparkSession, data_dir: str, output: str | None = N
 def franchise_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh every franchise's warehouse, and give each that gets through its own four reports."""
     output = output or scratch_folder(spark, "franchises")
-    refresh_franchises(spark, f"{data_dir}/{DELIVERIES.name}.parquet", output)
-    layer = franchise_warehouse(spark, output).gold
-    return reports.dashboard(layer.read(), layer.scope)
+    outcomes = refresh_franchises(spark, f"{data_dir}/{DELIVERIES.name}.parquet", output)
+    through = outcomes.where("table_name = 'fact_sales' AND outcome = 'published'").select("folder")
+    return reports.dashboard(franchise_warehouse(spark, output).gold.read(), through)
