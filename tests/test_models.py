@@ -159,6 +159,21 @@ def test_linkage_tells_namesakes_apart_by_city_and_registration(spark, silver):
     assert sorted(chosen) == [("early", "far", 4), ("late", "near", 4)]
 
 
+def test_linkage_prefers_a_regular_two_edits_away_to_a_stranger_one_edit_away(spark, silver):
+    store_id, city = silver["stores"].where("length(city) > 3").select("store_id", "city").first()
+    people = [("regular", "Quorra Zwill", city, date(2019, 1, 1)), ("stranger", "Quora Zwil", "Far", date(2019, 1, 1))]
+    orders = [(f"usual {day}", "regular", "Quorra Zwill", store_id, date(2024, 1, day)) for day in range(1, 21)]
+    orders.append(("mistyped", None, "Quora Zwilt", store_id, date(2024, 2, 1)))
+    order_columns = "order_id string, customer_id string, customer_name string, store_id string, order_date date"
+    added = {
+        "customers": frame(spark, people, "customer_id string, name string, city string, registration_date date"),
+        "orders": frame(spark, orders, order_columns),
+    }
+    extended = {name: silver[name].unionByName(rows, allowMissingColumns=True) for name, rows in added.items()}
+    found = link_doubtful_orders({**silver, **extended}).predictions.where("order_id = 'mistyped'")
+    assert tuples(found.select("customer_id", "name_distance", "candidates")) == [("regular", 2, 2)]
+
+
 @pytest.mark.parametrize(
     "query, sound",
     [

@@ -1,9 +1,9 @@
 """Who most likely placed an order whose name is mistyped or belongs to several customers.
 
-The candidates are the bearers of the nearest known names. A logistic regression learns from the orders with a
+The candidates are the bearers of all near known names. A logistic regression learns from the orders with a
 certain customer what sets that customer apart from a random one: living in the store's city, being registered
-by then, and other orders at that store and in that year. Its odds weigh the candidates against one another,
-and against the chance that the buyer is a guest with a similar name.
+by then, and other orders at that store and in that year. Its odds, and how often names that many edits
+apart turn out to be one person, weigh the candidates against one another and against a guest with a similar name.
 
 Namesakes have no certain orders, so they differ only by city and registration date. The first to register
 stands for all of them, once for the store's city and once for elsewhere. An order thus gets two rows per near
@@ -112,32 +112,26 @@ def _with_history(rows: DataFrame, certain: DataFrame) -> DataFrame:
     return rows
 
 
-def _nearest_names(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
-    """For each doubtful `name`, every `known_name` at the smallest `name_distance` that has one.
-
-    Each further edit makes the search several times dearer, so it is made only for the names still open.
-    """
+def _near_names(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
+    """For each doubtful `name`, itself if it is a `known_name`, and else every one within `max_edits` of it."""
     known = materialize(customers.where("known_name != ''").select("known_name").distinct())
-    names = doubtful.select("name").distinct()
-    nearest = materialize(names.join(known, F.expr("name = known_name")).withColumn("name_distance", F.lit(0)))
-    for edits in range(1, max_edits + 1):
-        # A typo in an initial can change the order of the sorted words, so the reverse order is tried as well.
-        spellings = names.join(nearest, "name", "left_anti").selectExpr(
-            "name", "explode(array(name, array_join(reverse(split(name, ' ')), ' '))) AS other"
-        )
-        near = near_texts(known, spellings.select("other").distinct(), edits).join(spellings, "other")
-        found = near.selectExpr("name", "text AS known_name", "distance AS name_distance").distinct()
-        nearest = nearest.unionByName(materialize(found))
-    return nearest
+    names = materialize(doubtful.select("name").distinct().join(known, F.expr("name = known_name"), "left"))
+    # A typo in an initial can change the order of the sorted words, so the reverse order is tried as well.
+    spellings = names.where("known_name IS NULL").selectExpr(
+        "name", "explode(array(name, array_join(reverse(split(name, ' ')), ' '))) AS other"
+    )
+    near = near_texts(known, spellings.select("other").distinct(), max_edits).join(spellings, "other")
+    mistyped = near.groupBy("name", F.col("text").alias("known_name")).agg(F.min("distance").alias("name_distance"))
+    return materialize(names.dropna().withColumn("name_distance", F.lit(0)).unionByName(mistyped))
 
 
 def _candidates(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
-    """Per order and nearest name, a row for its bearers in the store's city and one for those elsewhere."""
+    """Per order and near name, a row for its bearers in the store's city and one for those elsewhere."""
     cohort = F.expr("struct(count(*) AS size, min(struct(since, customer_id)) AS first, max(since) AS last_since)")
     anywhere = customers.groupBy("known_name").agg(cohort.alias("anywhere"))
     in_city = customers.groupBy("known_name", F.col("home").alias("city")).agg(cohort.alias("in_city"))
 
-    rows = lookup_join(doubtful, _nearest_names(doubtful, customers, max_edits), ["name"], "inner")
+    rows = lookup_join(doubtful, _near_names(doubtful, customers, max_edits), ["name"], "inner")
     rows = lookup_join(lookup_join(rows, anywhere, ["known_name"], "inner"), in_city, ["known_name", "city"])
 
     def group(same_city: bool, first_of: str, people: Column, eligible: Column) -> Column:
@@ -174,15 +168,18 @@ def _choose(candidates: DataFrame) -> DataFrame:
         F.max("odds").alias("odds"),
         F.min_by("customer_id", F.struct(-F.col("odds"), "customer_id")).alias("customer_id"),
     )
+    weighed = materialize(weighed)
     # There is one share per distance from 0 to `max_edits`.
-    return weighed.join(F.broadcast(_candidate_shares(weighed)), "name_distance").selectExpr(
-        "order_id",
-        "customer_name",
-        "customer_id",
-        "name_distance",
-        "candidates",
-        "share * odds / candidates / (share * mean_odds + 1 - share) AS probability",
+    priors = weighed.join(F.broadcast(_candidate_shares(weighed)), "name_distance").selectExpr(
+        "*", "share / (1 - share) * odds / candidates AS best", "share / (1 - share) * mean_odds AS together"
+    )
+    orders = priors.groupBy("order_id", "customer_name").agg(
+        F.min(F.struct(-F.col("best"), "name_distance", "customer_id")).alias("chosen"),
+        F.sum("candidates").alias("candidates"),
+        (F.max("best") / (F.sum("together") + 1)).alias("probability"),
     )
+    chosen = ["chosen.customer_id", "chosen.name_distance"]
+    return orders.select("order_id", "customer_name", *chosen, "candidates", "probability")
 
 
 def _candidate_shares(weighed: DataFrame) -> DataFrame:
