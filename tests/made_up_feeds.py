@@ -212,6 +212,8 @@ BREAKING_LINES = {
     "huge price": Breakage(
         "order_items.csv", "I9,O1,Desk Lamp,1,100000000", "silver", "order_items unit_price overflow"
     ),
+    # The title just fits bronze, but its first letter becomes two when it is capitalised.
+    "grown title": Breakage("stores.csv", f"S3,ß{'x' * 99},,west", "gold", "dim_store title too_long"),
     "no order": Breakage("order_items.csv", "I9,,Desk Lamp,1,1", "gold", "fact_sales order_id null"),
     "huge revenue": Breakage(
         "order_items.csv", "I9,O1,Gift Card,1000000,10000000", "gold", "fact_sales revenue overflow"

@@ -42,6 +42,7 @@ def test_a_stopped_refresh_is_looked_into_and_finished_with_quarantine(tillstar,
     tillstar("report", warehouse, "--version", 3, status=1)
     unused_layers = [Path(folder).parts[-3] for folder in tillstar("unused", warehouse, "--keep", 1).splitlines()]
     assert unused_layers == ["silver"] * 5 + ["gold"] * 5
+    assert "gold_dim_customer: 1 rows deleted" in tillstar("purge", warehouse, "2024-01-01")
 
 
 def test_reports_of_one_franchise(tillstar, tmp_path):

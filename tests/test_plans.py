@@ -4,9 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.comparing import tuples
 from tillstar.operators.joins import lookup_join
+from tillstar.plans.gold import with_order_keys
 from tillstar.queries import baskets, cleansing, customers, linkage, quality, reports, sales, star
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +42,22 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_against_a_grouped_lookup(s
     assert max(loads) < sum(loads) / 6
 
 
+@pytest.mark.parametrize("hot_order", ["'0'", "NULL"])
+def test_the_fact_join_splits_an_order_with_a_third_of_the_lines(spark, configured, hot_order):
+    lines = spark.range(0, 1_800_000, 1, 16).selectExpr(
+        "id AS row_id", "md5(string(id)) AS item_id", f"IF(id % 3 = 0, {hot_order}, string(id div 4)) AS order_id"
+    )
+    orders = spark.range(450_000).selectExpr(
+        "string(id) AS order_id", "DATE '2024-01-01' AS order_date", "'c' AS customer_id", "'s' AS store_id"
+    )
+    # Lines without an order are dealt out evenly even if adaptive execution does not notice them.
+    with configured(NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": str(hot_order != "NULL").lower()}):
+        joined = with_order_keys(lines, orders).withColumn("task", F.spark_partition_id())
+        loads = [row[1] for row in tuples(joined.groupBy("task").agg(F.count("*"), F.max("item_id"), F.max("store_id")))]
+    assert sum(loads) == 1_800_000
+    assert max(loads) < sum(loads) / 5
+
+
 def test_the_regional_report_reads_no_customers_and_limits_before_its_last_shuffle(spark, generated_dir, plan_of):
     plan = plan_of(reports.report_top_products_by_region(spark, generated_dir))
     line_columns = {"row_id", "item", "order_no", "product", "qty", "price"}

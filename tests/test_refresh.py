@@ -1,7 +1,8 @@
 """Whole refreshes of a small made-up shop, with results that were worked out by hand."""
 
 import logging
-from datetime import UTC, datetime
+from collections import Counter
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,12 +12,15 @@ from tests.comparing import STATEMENTS, assert_matches_sql, tuples
 from tests.made_up_feeds import BREAKING_LINES, SMALL_SHOP, franchise_exports, write_exports
 from tillstar.analytics import reports
 from tillstar.plans import gold, silver
+from tillstar.plans.purge import purge_inactive_customers
 from tillstar.plans.refresh import franchise_audit, refresh_chain, refresh_franchises
 from tillstar.plans.totals import warehouse_totals
 from tillstar.plans.warehouse import ConstraintViolation, OnViolation, Run, Warehouse
 from tillstar.queries import layers
+from tillstar.schemas import LAYERS
 from tillstar.sources.csv_exports import read_exports
 from tillstar.sources.deliveries import FOLDER_SCOPE
+from tillstar.tables import stack
 
 RUN_TIME = datetime(2025, 5, 1, 12, tzinfo=UTC)
 
@@ -89,13 +93,41 @@ def test_a_violation_names_itself_and_leaves_its_layer_and_the_later_ones_as_the
     assert warehouse.silver.rejections.published()["violations"].count() == 2
 
 
-@pytest.mark.parametrize("on_violation", [OnViolation.STOP, OnViolation.QUARANTINE])
-def test_a_title_that_outgrows_its_dimension_by_casing_is_only_reported(spark, tmp_path, on_violation):
-    # The title just fits bronze, but its first letter becomes two when it is capitalised.
-    exports = write_exports(tmp_path / "in", shop_with(stores=f"S3,ß{'x' * 99},,west"))
-    star = refresh_chain(spark, exports, str(tmp_path / "out"), Run(on_violation)).gold
-    assert tuples(star.violations().drop("row_key")) == [("dim_store", "title", "too_long")]
-    assert star.read()["dim_store"].count() == 3
+def test_a_title_that_outgrows_its_dimension_by_casing_stops_gold_but_is_not_quarantined(spark, tmp_path):
+    exports = write_exports(tmp_path / "in", franchise_exports()["grown title"])
+    with pytest.raises(ConstraintViolation, match="gold"):
+        refresh_chain(spark, exports, str(tmp_path / "out"))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    assert warehouse.rebuild("gold", Run(OnViolation.QUARANTINE))["dim_store"].count() == 3
+    assert tuples(warehouse.gold.violations().drop("row_key")) == [("dim_store", "title", "too_long")]
+
+
+@pytest.mark.parametrize("on_violation", [OnViolation.STOP, OnViolation.REPORT])
+def test_repeated_keys_are_named_and_never_published(spark, tmp_path, shop, on_violation):
+    star, cleaned = Warehouse(spark, str(tmp_path)).gold, shop.silver.read()
+    star.publish(shop.gold.read(), Run(on_violation))
+    orders = cleaned["orders"].union(cleaned["orders"].where("customer_name = 'Ben Ito'"))
+    with pytest.raises(ConstraintViolation) as stop:
+        star.rebuild({**cleaned, "orders": orders}, Run(on_violation))
+    assert stop.value.counts == {("fact_sales", "item_id", "repeated"): 2}
+    assert tuples(star.rejections.published()["repeated_keys"].drop("row_key")) == [("fact_sales", 2)] * 2
+    assert (star.read().version, star.read()["fact_sales"].count()) == (1, 8)
+
+
+def test_a_purge_takes_a_customers_orders_and_lines_along_and_can_be_repeated(spark, tmp_path, shop):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.gold.rebuild(warehouse.silver.publish(shop.silver.read(), Run()), Run())
+    # Anna ordered on that very day. Ben's one order of two lines is older, and Cara only ever registered.
+    assert purge_inactive_customers(warehouse, date(2024, 4, 2)) == {
+        "silver_customers": 2,
+        "silver_orders": 1,
+        "silver_order_items": 2,
+        "gold_dim_customer": 2,
+        "gold_fact_sales": 2,
+    }
+    assert tuples(warehouse.gold.read()["fact_sales"].agg(F.sum("revenue"))) == [(Decimal("2380.36"),)]
+    assert not any(purge_inactive_customers(warehouse, date(2024, 4, 2)).values())
+    assert versions(warehouse) == [0, 2, 2]
 
 
 @pytest.mark.parametrize("large_parent_rows", [0, 50_000])
@@ -184,6 +216,29 @@ def test_each_franchise_stops_at_its_own_first_broken_layer(spark, tmp_path, cap
     assert ("strays + 100%", "orders.csv") in tuples(franchise_audit(spark, output).published()["absent_files"])
 
 
+def test_franchises_that_break_keep_their_last_good_tables_and_repaired_ones_are_published(spark, tmp_path):
+    output, good, bad = tmp_path / "out", SMALL_SHOP, franchise_exports()["namesake"]
+    sizes = [5, 2, 4, 4, 9, 3, 2, 4, 4, 8, 79, 3, 4, 2, 8]
+    tables = [(layer, name) for layer in LAYERS for name in LAYERS[layer]]
+    published = [("published", size, None) for size in sizes[:-1]] + [("published", 8, Decimal("2465.36"))]
+    stopped = [("published", 6, None), *published[1:5], *[("failed", None, None)] * 5, *[("skipped", None, None)] * 5]
+
+    for night, (north, south) in enumerate([(bad, good), (good, bad), (bad, bad)], 1):
+        for folder, exports in (("north", north), ("south", south)):
+            write_exports(tmp_path / str(night) / folder, exports)
+        outcomes = tuples(refresh_franchises(spark, str(tmp_path / str(night)), str(output), layout="tree"))
+        stored = {layer.name: layer.read() for layer in Warehouse.open(spark, str(output)).layers}
+        rows = stack(stored[layer][name].select("folder", F.lit(place).alias("at")) for place, (layer, name) in enumerate(tables))
+        counts = Counter(tuples(rows))
+
+        for folder, exports in (("north", north), ("south", south)):
+            own = {row[1:3]: row[3:] for row in outcomes if row[0] == folder}
+            assert own == dict(zip(tables, published if exports is good else stopped, strict=True))
+            later_layers = [0] * 10 if (night, folder) == (1, "north") else sizes[5:]
+            assert [counts[folder, place] for place in range(5, 15)] == later_layers
+        assert {len(list((output / layer / name).iterdir())) for layer, name in tables} == {night}
+
+
 @pytest.mark.parametrize("refresh", [refresh_chain, refresh_franchises])
 def test_a_missing_input_location_is_an_error(spark, tmp_path, refresh):
     with pytest.raises(FileNotFoundError):

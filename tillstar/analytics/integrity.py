@@ -1,11 +1,14 @@
 """The warehouse's constraints as queries that return the offending rows, for any state of the layers."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import constraints
 from tillstar.plans.gold import with_measures, with_unit_cost
 from tillstar.schemas import GOLD, SILVER
+from tillstar.session import side_by_side
 from tillstar.sources.feeds import FEEDS
 from tillstar.tables import Table, Tables, stack
 
@@ -23,10 +26,15 @@ def ambiguous_links(silver: Tables) -> DataFrame:
 
 
 def dangling_links(silver: Tables, gold: Tables) -> DataFrame:
-    """Silver and gold rows whose non-null foreign key has no parent, once per row and link."""
+    """Silver and gold rows whose non-null foreign key has no parent, once per row and link.
+
+    Each link is checked on its distinct keys, and the rows meet only the few keys that dangle. A table is read once
+    per link, so pass stored ones.
+    """
 
     def of_table(layer: str, tables: Tables, table: Table) -> DataFrame:
-        broken = constraints.findings(constraints.check_links(tables[table.name], table, tables))
+        rows = tables[table.name]
+        broken = constraints.findings(constraints.check_links(rows, table, tables, dict.fromkeys(table.links, rows)))
         values = [F.when(F.col("column_name") == name, F.col(name).cast("string")) for name in table.links]
         return broken.select(
             F.lit(f"{layer}_{table.name}").alias("table_name"),
@@ -35,9 +43,9 @@ def dangling_links(silver: Tables, gold: Tables) -> DataFrame:
             F.coalesce(*values).alias("missing_key"),
         )
 
-    in_silver = [of_table("silver", silver, table) for table in SILVER.values() if table.links]
-    in_gold = [of_table("gold", gold, table) for table in GOLD.values() if table.links]
-    return stack(in_silver + in_gold)
+    in_silver = [partial(of_table, "silver", silver, table) for table in SILVER.values() if table.links]
+    in_gold = [partial(of_table, "gold", gold, table) for table in GOLD.values() if table.links]
+    return stack(side_by_side(silver["orders"].sparkSession, *in_silver, *in_gold))
 
 
 def missing_required_values(gold: Tables) -> DataFrame:

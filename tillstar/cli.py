@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import REPORTS
 from tillstar.plans.incremental import FACT_SALES, IncrementalSales
+from tillstar.plans.purge import purge_inactive_customers
 from tillstar.plans.refresh import DELIVERY_READERS, refresh_chain, refresh_franchises
 from tillstar.plans.totals import layer_totals, warehouse_totals
 from tillstar.plans.warehouse import VIOLATIONS, ConstraintViolation, OnViolation, Run, Warehouse
@@ -61,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("layer", choices=["silver", "gold"])
 
     add("merge", _merge, "batch_folder", "store")
+    add("purge", _purge, "warehouse").add_argument("cutoff", type=date.fromisoformat, help="a date such as 2022-01-01")
 
     report = add("report", _report, "warehouse")
     report.add_argument("--only", action="append", choices=list(REPORTS))
@@ -154,6 +157,15 @@ def _merge(options: Options) -> None:
     _show(stored.read(FACT_SALES).groupBy("merge_action").count(), options)
 
 
+def _purge(options: Options) -> None:
+    """Delete the customers who have been inactive since a date, with their orders and sales."""
+    warehouse = _warehouse(options)
+    if warehouse.silver.scope:
+        raise UsageError("This is a warehouse of franchises. Only that of a single chain can be purged.")
+    for table, rows in purge_inactive_customers(warehouse, options.cutoff).items():
+        print(f"{table}: {rows} rows deleted")
+
+
 def _report(options: Options) -> None:
     """Print the four reports from one state of the stored star schema."""
     layer = _warehouse(options).gold

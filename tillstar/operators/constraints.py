@@ -68,6 +68,13 @@ def _dangling_keys(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> Da
     return rows.select(*key).dropna().distinct().join(parent.select(*key), list(key), "left_anti")
 
 
+def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Each `row_key` that several rows have, with the `table_name` and the number of `copies`."""
+    key = [*table.scope, *table.key]
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
+    return repeated.select(F.lit(table.name).alias("table_name"), F.concat_ws("/", *key).alias("row_key"), "copies")
+
+
 def findings(checked: DataFrame) -> DataFrame:
     """Repeat each row once per reason, as `column_name` and `problem`. Rows that pass drop out."""
     each = checked.where("reasons != ''").withColumn("_reason", F.explode(F.split("reasons", ",")))

@@ -20,4 +20,4 @@ def plan(source: Tables, run_time: datetime | None = None, scope: Sequence[str]
         table = BRONZE[name].within(scope)
         return table.conform(with_nulls(source[name], table.columns).withColumn("loaded_at", stamp))
 
-    return LazyTables({name: partial(load, name) for name in BRONZE})
+    return LazyTables({name: partial(load, name) for name in BRONZE}, unique_keys=True)

@@ -10,7 +10,7 @@ from tillstar.functions.dates import date_key
 from tillstar.operators.calendar import date_spine, with_calendar
 from tillstar.operators.joins import lookup_join
 from tillstar.schemas import GOLD
-from tillstar.tables import LazyTables, Tables
+from tillstar.tables import LazyTables, Tables, has_unique_keys
 
 ORDER_SALES = "order_sales"
 
@@ -30,7 +30,8 @@ def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str]
         "fact_sales": lambda: fact_sales(silver["order_items"], silver["orders"], silver["products"], scope),
     }
     tables = {name: lambda name=name: GOLD[name].within(scope).conform(sources[name]()) for name in GOLD}
-    return LazyTables({**tables, ORDER_SALES: lambda: sales_by_order(silver["order_items"], silver["orders"], scope)})
+    tables[ORDER_SALES] = lambda: sales_by_order(silver["order_items"], silver["orders"], scope)
+    return LazyTables(tables, unique_keys=has_unique_keys(silver))
 
 
 def referenced_customers(silver: Tables, scope: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +58,7 @@ def sales_by_order(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = (
 
 def with_order_keys(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the date, customer and store of each line's order."""
-    return lookup_join(lines, _order_keys(orders, scope), [*scope, "order_id"])
+    return lookup_join(lines, _order_keys(orders, scope), [*scope, "order_id"], scatter_nulls_by="row_id")
 
 
 def _order_keys(orders: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans.warehouse import FAILED, Run, Warehouse
+from tillstar.plans.warehouse import WITHHELD, Run, Warehouse
 from tillstar.schemas import LAYERS
 from tillstar.session import side_by_side
 from tillstar.sources import deliveries as delivered
@@ -48,7 +48,7 @@ def refresh_franchises(
     """Rebuild one warehouse per export folder, and return the stored outcome of each of its fifteen tables.
 
     All folders go through the same Spark jobs, with `folder` as part of every key. A folder that breaks a
-    constraint keeps its earlier layers and skips the later ones, and no other folder is affected.
+    constraint gets the layers before that one, and keeps what it had in the others. No other folder is affected.
     """
     run = run or Run()
     deliveries = DELIVERY_READERS[layout](spark, location)
@@ -97,10 +97,10 @@ def _report_absent_files(deliveries: DataFrame, output: str) -> None:
 
 def _outcomes(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fifteen rows per folder: whether each table was "published", "failed" or was "skipped", and its totals."""
-    stored = [layer.read() for layer in warehouse.layers]
+    stored = [layer.store.published() for layer in warehouse.layers]
     tables = [(step, layer, name) for step, layer in enumerate(LAYERS) for name in LAYERS[layer]]
 
-    failures = [layer[FAILED.name].withColumn("step", F.lit(step)) for step, layer in enumerate(stored)]
+    failures = [layer[WITHHELD.name].select("folder", F.lit(step).alias("step")) for step, layer in enumerate(stored)]
     no_failure = deliveries.select("folder", F.lit(len(LAYERS)).alias("step"))
     folders = stack([no_failure, *failures]).groupBy("folder").agg(F.min("step").alias("failed_step"))
     each_table = ", ".join(f"({step}, '{layer}', '{name}')" for step, layer, name in tables)
@@ -119,5 +119,5 @@ def _outcomes(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
         "table_name",
         "IF(step < failed_step, 'published', IF(step = failed_step, 'failed', 'skipped')) AS outcome",
         "IF(step < failed_step, coalesce(row_count, 0), NULL) AS row_count",
-        "revenue",
+        "IF(step < failed_step, revenue, NULL) AS revenue",
     )

@@ -35,7 +35,8 @@ def plan(bronze: Tables, run_time: datetime | None = None, scope: Sequence[str]
             "products": step("products", products),
             "orders": step("orders", orders, "customers"),
             "order_items": step("order_items", order_items, "products"),
-        }
+        },
+        unique_keys=True,
     )
     return silver
 
@@ -130,9 +131,9 @@ def unlinked_lines(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "unit_price",
         "unit_price_overflow",
         F.col("product").alias("product_title"),
-        match_key("product").alias("match_key"),
     )
-    return keep_first_by_rank(typed, [*scope, "item_id"])
+    # The key is as long as the title, so it is derived after the shuffle.
+    return keep_first_by_rank(typed, [*scope, "item_id"]).withColumn("match_key", match_key("product_title"))
 
 
 def link_products(unlinked: DataFrame, catalogue: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

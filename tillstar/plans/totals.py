@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import null_if_missing
-from tillstar.plans.warehouse import Layer, Warehouse, flagged
+from tillstar.plans.warehouse import ConstraintViolation, Layer, Run, Warehouse, flagged
 from tillstar.schemas import BRONZE, id_column
 from tillstar.sources.store import Snapshot
 from tillstar.tables import Table, Tables, stack
@@ -14,12 +14,12 @@ from tillstar.tables import Table, Tables, stack
 _MEASURES = ("revenue", "cost", "margin")
 
 
-def layer_totals(layer: Layer) -> DataFrame:
+def layer_totals(*layers: Layer) -> DataFrame:
     """One row per table, even an empty one: rows stored, rows flagged, the fact's sums and the audit stamp.
 
-    `enforced` is false for the tables whose flagged rows are mere warnings.
+    `enforced` is false for the tables whose flagged rows are never set aside.
     """
-    return _totals([layer])
+    return _totals(layers)
 
 
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:
@@ -70,6 +70,30 @@ def silver_row_accounts(bronze: Tables, silver: Layer) -> DataFrame:
     )
 
 
+def offer_layer(layer: Layer, tables: Tables, run: Run) -> DataFrame:
+    """Try to `publish` tables as a layer, and account for each whatever the `outcome`, "published" or "failed".
+
+    A table has its `offered_rows`, its number of `repeated_keys`, and the `stored_rows` that it has afterwards.
+    """
+    try:
+        layer.publish(tables, run)
+        outcome, broken = "published", {}
+    except ConstraintViolation as stop:
+        outcome, broken = "failed", stop.counts
+    stored = layer.store.current()
+
+    def account(table: Table) -> DataFrame:
+        return stored[table.name].agg(F.count("*").alias("stored_rows")).select(
+            F.lit(f"{layer.name}_{table.name}").alias("table_name"),
+            tables[table.name].agg(F.count("*")).scalar().alias("offered_rows"),
+            F.lit(broken.get((table.name, table.key[0], "repeated"), 0)).cast("bigint").alias("repeated_keys"),
+            F.lit(outcome).alias("outcome"),
+            "stored_rows",
+        )
+
+    return stack(map(account, layer.tables.values()))
+
+
 def daily_fact_totals(gold: Tables) -> DataFrame:
     """Lines, orders, revenue and cost per `date_key`, null included, for reconciling two builds of the fact."""
     days = gold["fact_sales"].groupBy("date_key")

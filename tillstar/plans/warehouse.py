@@ -6,24 +6,27 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from enum import StrEnum
-from typing import Self
+from functools import partial
+from typing import NoReturn, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.constraints import check_rows, findings
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.constraints import check_rows, findings, repeated_keys
+from tillstar.operators.joins import counted_join
 from tillstar.plans import bronze, gold, silver
 from tillstar.schemas import LAYERS
 from tillstar.session import concurrently
+from tillstar.sources.scratch import materialize_counted
 from tillstar.sources.store import Snapshot, Store
-from tillstar.tables import Table, Tables, stack
+from tillstar.tables import LazyTables, Table, Tables, has_unique_keys, stack
 
 log = logging.getLogger(__name__)
 
-# The warehouses that a scoped layer left out because they break a constraint.
-FAILED = Table("failed", {})
+# The warehouses whose rows a scoped layer did not replace, because they "failed" there or were "skipped".
+WITHHELD = Table("withheld", {"outcome": "string"})
 VIOLATIONS = Table("violations", dict.fromkeys(["table_name", "row_key", "column_name", "problem"], "string"))
+REPEATED_KEYS = Table("repeated_keys", {"table_name": "string", "row_key": "string", "copies": "bigint"})
 
 # The keys of a larger parent are not broadcast, so looking them up would shuffle the whole child table.
 LARGE_PARENT_ROWS = 100_000
@@ -39,7 +42,8 @@ _PLANS = {"bronze": bronze.plan, "silver": silver.plan, "gold": gold.plan}
 class OnViolation(StrEnum):
     """What a layer does when rows break a constraint. The rows and their reasons are written in every case.
 
-    STOP publishes nothing, QUARANTINE publishes the other rows, and REPORT publishes all rows.
+    STOP publishes nothing, QUARANTINE publishes the other rows, and REPORT publishes all rows. A repeated key
+    stops a layer in every case, since nothing tells which of its rows is the right one.
     """
 
     STOP = "stop"
@@ -73,6 +77,35 @@ def flagged(name: str) -> str:
     return f"{name}_flagged"
 
 
+def _carried(name: str) -> str:
+    """The name of the table that holds the last good rows of the `WITHHELD` warehouses."""
+    return f"{name}_carried"
+
+
+class LayerState(Snapshot):
+    """One published state of a layer. A `WITHHELD` warehouse shows its last good rows in place of its new ones.
+
+    The new rows of all warehouses are written once, before it is known which of them fail.
+    """
+
+    unique_keys = True
+
+    def __init__(self, stored: Snapshot):
+        super().__init__(stored.store, stored.version, stored.segments, stored.notes)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.fresh(name)
+        return rows.unionByName(super().__getitem__(_carried(name))) if self.rows_written(_carried(name)) else rows
+
+    def fresh(self, name: str) -> DataFrame:
+        """The rows of the warehouses that the latest run published."""
+        rows, withheld = super().__getitem__(name), self.rows_written(WITHHELD.name)
+        if not withheld or _carried(name) not in self.store.tables:
+            return rows
+        scope = self.store.tables[name].scope
+        return counted_join(rows, super().__getitem__(WITHHELD.name), scope, withheld, how="left_anti")
+
+
 class Layer:
     """One stored layer. With a `scope`, its tables hold many independent warehouses side by side."""
 
@@ -85,22 +118,34 @@ class Layer:
             for table in self.tables.values()
         ]
         if scope:
-            extras.append(FAILED.within(scope))
+            extras += [replace(table, name=_carried(table.name)) for table in self.tables.values()]
+            extras.append(WITHHELD.within(scope))
         self.store = Store(spark, f"{root}/{name}", [*self.tables.values(), *extras])
         # One version per run that was stopped at this layer.
-        self.rejections = Store(spark, f"{root}/rejections/{name}", [VIOLATIONS])
+        self.rejections = Store(spark, f"{root}/rejections/{name}", [VIOLATIONS, REPEATED_KEYS])
 
-    def read(self, version: int | None = None) -> Snapshot:
+    def read(self, version: int | None = None) -> LayerState:
         """The layer as last published, or an earlier version. A snapshot stays the same during later refreshes."""
-        return self.store.published() if version is None else self.store.at(version)
+        return LayerState(self.store.published() if version is None else self.store.at(version))
 
-    def rebuild(self, upstream: Tables, run: Run, only: Collection[str] | None = None) -> Snapshot:
+    def rebuild(self, upstream: Tables, run: Run, only: Collection[str] | None = None) -> LayerState:
         """Replace the layer's tables, or `only` some of them, with those built from the layer before it.
 
-        When told to stop on violations, an unscoped layer raises and keeps its earlier content, and a scoped
-        layer publishes all but the warehouses that it lists as `failed`.
+        When told to stop on violations, an unscoped layer raises and keeps its earlier content. In a scoped layer,
+        only the warehouses that it lists as `WITHHELD` keep theirs.
         """
-        return _Rebuild(self, upstream, run, list(only or self.tables)).carry_out()
+        if only and self.scope:
+            raise ValueError("A layer of several warehouses is rebuilt as a whole.")
+        source = upstream
+        if isinstance(upstream, LayerState):
+            source = LazyTables({name: partial(upstream.fresh, name) for name in upstream}, unique_keys=True)
+        planned = _PLANS[self.name](source, run.time, self.scope)
+        return _Rebuild(self, planned, run, list(only or self.tables), upstream).carry_out()
+
+    def publish(self, tables: Tables, run: Run) -> LayerState:
+        """Like `rebuild`, for five tables with the layer's stored columns that were made elsewhere."""
+        offered = LazyTables({name: partial(tables.__getitem__, name) for name in self.tables})
+        return _Rebuild(self, offered, run, list(self.tables)).carry_out()
 
     def is_published_by(self, run: Run, upstream: Snapshot | None = None) -> bool:
         """Whether this run built all of the layer's current content, and from this state of the layer before."""
@@ -134,23 +179,26 @@ class Layer:
 class _Rebuild:
     """One attempt to replace tables of a layer. Readers see nothing of it unless it gets to the end."""
 
-    def __init__(self, layer: Layer, upstream: Tables, run: Run, names: Sequence[str]):
+    def __init__(self, layer: Layer, planned: LazyTables, run: Run, names: list[str], upstream: Tables | None = None):
         self.layer = layer
-        self.upstream = upstream
+        self.planned = planned
         self.run = run
         self.tables = [layer.tables[name] for name in names]
-        self.planned = _PLANS[layer.name](upstream, run.time, layer.scope)
+        self.upstream = upstream
         self.draft = layer.store.draft()
 
-    def carry_out(self) -> Snapshot:
+    def carry_out(self) -> LayerState:
+        if not has_unique_keys(self.planned):
+            self._require_unique_keys()
         for wave in self._parents_first():
             concurrently(self.layer.store.spark, self._write, wave)
 
-        offending = [table.name for table in self.tables if table.enforced and self._violating_rows(table)]
-        if offending and self.run.on_violation == OnViolation.STOP:
-            if not self.layer.scope:
-                raise ConstraintViolation(self.layer.name, self._record_rejection(offending))
-            self._withhold_failed(offending)
+        stopping = self.run.on_violation == OnViolation.STOP
+        offending = [table.name for table in self.tables if stopping and self._violating_rows(table)]
+        if self.layer.scope:
+            self._withhold(offending)
+        elif offending:
+            self._reject(self.layer.violations(self.draft, offending), REPEATED_KEYS.empty(self.layer.store.spark))
 
         published = self.draft.publish(
             **self._run_notes(),
@@ -160,7 +208,7 @@ class _Rebuild:
         )
         for table in self.tables:
             self._log(table)
-        return published
+        return LayerState(published)
 
     def _parents_first(self) -> Iterator[list[Table]]:
         waiting = {table.name: table for table in self.tables}
@@ -183,24 +231,43 @@ class _Rebuild:
             if column != table.matched and self.layer.tables[parent] in self.tables:
                 parents[parent] = self.planned[parent]
                 origin = _KEY_ORIGINS.get((table.name, column))
-                if origin and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
+                if origin and self.upstream is not None and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
                     origins[column] = origin(self.upstream, table.scope)
         return check_rows(table.conform(self.planned[table.name]), table, parents, origins)
 
-    def _record_rejection(self, offending: Sequence[str]) -> DataFrame:
-        rejection = self.layer.rejections.draft()
-        rejection.replace(VIOLATIONS.name, self.layer.violations(self.draft, offending))
-        return rejection.publish(**self._run_notes())[VIOLATIONS.name]
-
-    def _withhold_failed(self, offending: Sequence[str]) -> None:
-        scope, draft = self.layer.scope, self.draft
-        draft.replace(FAILED.name, stack(draft[flagged(name)].select(*scope) for name in offending).distinct())
-        log.warning("The %s layer fails for %d warehouses.", self.layer.name, draft.rows_written(FAILED.name))
+    def _require_unique_keys(self) -> None:
+        """Only the key columns are computed and shuffled for this."""
+        repeats, count = materialize_counted(stack(repeated_keys(self.planned[own.name], own) for own in self.tables))
+        if count:
+            key_of = F.create_map(*(F.lit(name) for table in self.tables for name in (table.name, table.key[0])))
+            found = repeats.withColumns({"column_name": key_of[F.col("table_name")], "problem": F.lit("repeated")})
+            self._reject(found, repeats)
 
-        def without_failed(table: Table) -> None:
-            draft.replace(table.name, lookup_join(draft[table.name], draft[FAILED.name], scope, "left_anti"))
-
-        concurrently(self.layer.store.spark, without_failed, self.tables)
+    def _reject(self, violations: DataFrame, repeats: DataFrame) -> NoReturn:
+        rejection = self.layer.rejections.draft()
+        rejection.replace(VIOLATIONS.name, violations)
+        rejection.replace(REPEATED_KEYS.name, repeats)
+        raise ConstraintViolation(self.layer.name, rejection.publish(**self._run_notes())[VIOLATIONS.name])
+
+    def _withhold(self, offending: Sequence[str]) -> None:
+        """List the warehouses that fail here or have failed before, and carry their last good rows forward."""
+        scope, draft, previous = self.layer.scope, self.draft, LayerState(self.layer.store.current())
+        stopped = [draft[flagged(name)].selectExpr(*scope, "'failed' AS outcome") for name in offending]
+        if isinstance(self.upstream, LayerState) and self.upstream.rows_written(WITHHELD.name):
+            stopped.append(self.upstream[WITHHELD.name].selectExpr(*scope, "'skipped' AS outcome"))
+        for name in (WITHHELD.name, *map(_carried, self.layer.tables)):
+            draft.assign(name, [])
+        if not stopped:
+            return
+        draft.replace(WITHHELD.name, stack(stopped).distinct())
+        count = draft.rows_written(WITHHELD.name)
+        log.warning("The %s layer of %d warehouses stays as it was.", self.layer.name, count)
+
+        def carry(name: str) -> None:
+            draft.replace(_carried(name), counted_join(previous[name], draft[WITHHELD.name], scope, count, how="semi"))
+
+        if previous.version:
+            concurrently(self.layer.store.spark, carry, self.layer.tables)
 
     def _violating_rows(self, table: Table) -> int:
         return self.draft.rows_written(flagged(table.name))
@@ -249,7 +316,7 @@ class Warehouse:
             else:
                 upstream = layer.rebuild(upstream, run)
 
-    def rebuild(self, name: str, run: Run) -> Snapshot:
+    def rebuild(self, name: str, run: Run) -> LayerState:
         """Rebuild "silver" or "gold" alone, from the stored layer before it."""
         before = {"silver": self.bronze, "gold": self.silver}[name]
         return self.layer(name).rebuild(before.read(), run)

@@ -1,12 +1,13 @@
 """Jobs that build, check and store tables of the warehouse, and return what they stored."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import totals
 from tillstar.plans.incremental import FACT_SALES, ORDERS, IncrementalSales
+from tillstar.plans.purge import purge_inactive_customers
 from tillstar.plans.refresh import refresh_franchises
 from tillstar.plans.warehouse import Layer, OnViolation, Run, Warehouse
 from tillstar.queries._layers import planned_silver
@@ -164,6 +165,20 @@ def layer_overwrite(
     return layer.read()["orders"].select("row_id", *BRONZE["orders"].columns)
 
 
+def purge_customers_cascade(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Store silver and gold, delete the customers inactive since `cutoff` with their sales, and count what is left."""
+    warehouse, run = _warehouse(spark, output), Run(OnViolation.REPORT)
+    warehouse.gold.rebuild(warehouse.silver.rebuild(read_feeds(spark, data_dir), run), run)
+    deleted = purge_inactive_customers(warehouse, cutoff)
+
+    name = F.concat_ws("_", "layer", "table_name")
+    deleted_rows = F.coalesce(*(F.when(name == table, count) for table, count in deleted.items()), F.lit(0))
+    left = totals.layer_totals(warehouse.silver, warehouse.gold)
+    return left.select(name.alias("table_name"), deleted_rows.cast("bigint").alias("deleted_rows"), "row_count", "revenue")
+
+
 def _load_then_catch_up(
     spark: SparkSession, data_dir: str, output: str | None, cutoff: datetime, *names: str
 ) -> IncrementalSales:

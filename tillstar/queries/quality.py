@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import feed_health, integrity, revenue_audit
 from tillstar.queries._layers import planned_gold, planned_layers, planned_silver
+from tillstar.schemas import GOLD
 from tillstar.sources.feeds import read_feeds
+from tillstar.sources.scratch import materialize
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,9 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and gold rows that point at a parent which does not exist."""
-    return integrity.dangling_links(*planned_layers(spark, data_dir, "orders"))
+    silver, gold = planned_layers(spark, data_dir, "orders", "order_items")
+    gold.pin("fact_sales", materialize(gold["fact_sales"].select("item_id", *GOLD["fact_sales"].links)))
+    return integrity.dangling_links(silver, gold)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

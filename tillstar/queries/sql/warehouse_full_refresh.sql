@@ -15,6 +15,8 @@ WITH staged AS (
     SELECT folder, @match_key(c3) AS match_key, @key(c2) AS parent_key, @quantity(c4)::DECIMAL(20, 0) AS quantity,
         @money(c5) AS unit_price, @money_number(c5) AS written
     FROM kept WHERE table_name = 'order_items'
+), shops AS (
+    SELECT folder, @title(c2) AS title, @title(c4) AS region FROM kept WHERE table_name = 'stores'
 ), children AS (
     SELECT folder, match_key, 'customers' AS named, parent_key, 'stores' AS keyed FROM heads
     UNION ALL SELECT folder, match_key, 'products', parent_key, 'orders' FROM sales
@@ -31,6 +33,10 @@ WITH staged AS (
     UNION SELECT folder, 3 FROM sales LEFT JOIN catalogue USING (folder, match_key)
     WHERE parent_key IS NULL
         OR abs(quantity) * greatest(abs(unit_price), abs(unit_cost), abs(unit_price - unit_cost)) >= 10000000000000
+    UNION SELECT folder, 3 FROM kept
+    WHERE table_name = 'customers' AND length(@title(c5)) > 30 OR table_name = 'products' AND length(@title(c3)) > 50
+    UNION SELECT folder, 3 FROM shops
+    WHERE length(title) > 100 OR length(IF(region IS NULL OR region = 'None', @last_word(title), region)) > 50
 ), sizes AS (
     SELECT folder, 1 AS step, table_name, count(*) AS row_count FROM staged GROUP BY ALL
     UNION ALL SELECT folder, 2, table_name, count(*) FROM kept GROUP BY ALL

@@ -95,7 +95,7 @@ SILVER = by_name(
     ),
 )
 
-# A dimension keeps over-long text whole. Setting its row aside would take every sale that refers to it along.
+# Quarantine keeps a dimension's over-long text. Setting its row aside would take all the sales that refer to it along.
 GOLD = by_name(
     Table(
         "dim_date",

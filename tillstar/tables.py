@@ -24,7 +24,7 @@ class Table:
         links: parent table of each foreign key; the parent's key has the same name.
         bounded: number columns that come with a `<name>_overflow` flag.
         matched: the foreign key that is found by name and comes with a `match_count`.
-        enforced: false if a violation is only ever reported, and neither stops a run nor sets a row aside.
+        enforced: false if quarantine only reports a violating row, and does not set it aside.
         scope: text columns that tell independent warehouses apart when one table holds several.
     """
 
@@ -76,10 +76,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below), frames)
 
 
+def has_unique_keys(tables: Tables) -> bool:
+    """Whether the way that tables were made already shows that none repeats its key."""
+    return getattr(tables, "unique_keys", False)
+
+
 class LazyTables(Mapping[str, DataFrame]):
     """Named tables that are planned on first use, so that a job touches only the inputs it needs."""
 
-    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]], unique_keys: bool = False):
+        self.unique_keys = unique_keys
         self._builders = builders
         self._planned: dict[str, DataFrame] = {}
 
