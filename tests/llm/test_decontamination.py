@@ -18,7 +18,7 @@ def split(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def brute_force(docs: list[tuple], items: list[tuple], window: int = 10, percent: int = 100, shingle: int = 4) -> Counter:
+def brute_force(docs: list, items: list, window: int = 10, percent: int = 100, shingle: int = 4) -> Counter:
     windows = [
         (item, parts[start : start + window])
         for item, parts in ((item, split(text)) for item, text in items)
@@ -27,7 +27,8 @@ def brute_force(docs: list[tuple], items: list[tuple], window: int = 10, percent
 
     def contains(stretch: list, wanted: list) -> bool:
         places = range(max(len(wanted) - shingle + 1, 1))
-        return 100 * sum(stretch[at : at + shingle] == wanted[at : at + shingle] for at in places) >= percent * len(places)
+        equal = sum(stretch[at : at + shingle] == wanted[at : at + shingle] for at in places)
+        return 100 * equal >= percent * len(places)
 
     results = Counter()
     for doc_id, parts in ((doc_id, split(text)) for doc_id, text in docs):
@@ -50,10 +51,12 @@ def findings(spark, docs: list[tuple], items: list[tuple], **options) -> Counter
 @pytest.mark.parametrize("max_broadcast_shingles", [1_000, 14])
 def test_odd_rows_on_both_sides(spark, max_broadcast_shingles):
     item = words("item", 14)
-    items = [(2, " ".join(item)), (10, " ".join(item[:10])), (2, " ".join(item)), (3, "Short one"), (4, "Lone"), (5, None)]
+    items = [(2, " ".join(item)), (10, " ".join(item[:10])), (2, " ".join(item))]
+    items += [(3, "Short one"), (4, "Lone"), (5, None)]
     items += [(6, "?!"), (None, prose("nameless", 11)), (7, "la " * 12), (8, "Élan vital")]
     texts = [" ".join(item), "x " + "_-\n".join(item[2:12]), " ".join(item[:9]), " ".join(item[9:]), None, "", "short"]
-    texts += ["one", "A SHORT, one; lone", prose("nameless", 11), "la " * 9, "la " * 30, "élan vital", " ".join(item[::-1])]
+    texts += ["one", "A SHORT, one; lone", prose("nameless", 11)]
+    texts += ["la " * 9, "la " * 30, "élan vital", " ".join(item[::-1])]
     texts += [prose("long", 30_000) + " " + " ".join(item[4:])]
     docs = [*enumerate(texts), (None, "lone"), (None, "alone"), (40, "lone wolf"), (40, "lone wolf"), (40, "wolf")]
     assert findings(spark, docs, items, max_broadcast_shingles=max_broadcast_shingles) == brute_force(docs, items)

@@ -38,10 +38,11 @@ def corpus() -> list[tuple]:
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 11)]
     texts += [" ".join(tie), " ".join(tie[:34]), " ".join(words("miss", 44)), " ".join(words("miss", 33))]
     texts += [None, None, "", "", " \n\t", "Few Words", "few\twords ", "few words more", "É x", "é x", "a\0b", "a\0"]
-    texts += [" ".join(long), " ".join(long[:50_000] + words("end", 1_000)), " ".join(long[:40_000]), "a " * 9, "a " * 5]
+    texts += [" ".join(long), " ".join(long[:50_000] + words("end", 1_000)), " ".join(long[:40_000])]
+    texts += ["a " * 9, "a " * 5]
     texts += [prose(("own", number), 30) + " " + prose("footer", 40) for number in range(20)]
     chance.shuffle(texts)
-    odd = [(None, prose("x", 9)), (None, prose("y", 9)), (900, prose("y", 9)), (901, prose("z", 9)), (901, prose("w", 9))]
+    odd = [(doc_id, prose(seed, 9)) for doc_id, seed in zip((None, None, 900, 901, 901), "xyyzw")]
     return [*enumerate(texts), *odd, (902, prose("twice", 9)), (902, prose("twice", 9))]
 
 

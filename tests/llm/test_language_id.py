@@ -15,7 +15,8 @@ SMALL = Training(sample_docs=60, updates=60)
 
 
 def labelled() -> list[tuple]:
-    rows = [(seed, in_language(lang, seed, 40), lang) for lang in SYLLABLES for seed in range(300 if lang == "aa" else 8)]
+    sizes = dict.fromkeys(SYLLABLES, 8) | {"aa": 300}
+    rows = [(seed, in_language(lang, seed, 40), lang) for lang, size in sizes.items() for seed in range(size)]
     return [*rows, *rows[:5], (None, None, "dd"), (1, "123", "dd"), (2, "unlabelled", None)]
 
 
@@ -36,7 +37,8 @@ def test_the_gradient_matches_finite_differences():
     windows[5:, 1] = gru.PAD
     _, gradient = gru.loss_and_gradient(weights, windows, labels)
     for name, part, slope in zip(weights._fields, weights, gradient):
-        step = chance.normal(0, 1e-6, part.shape) * (np.arange(len(part)) != gru.PAD).reshape(-1, *[1] * (part.ndim - 1))
+        step = chance.normal(0, 1e-6, part.shape)
+        step[gru.PAD :] = 0
         above, below = (
             gru.loss_and_gradient(weights._replace(**{name: moved}), windows, labels)[0]
             for moved in (part + step, part - step)
@@ -53,7 +55,8 @@ def test_padding_changes_nothing_and_both_directions_count():
 
 
 def test_odd_texts(spark, model):
-    texts = [None, "", " 12 !?", in_language("bb", "new", 30), in_language("cc", "new", 3), in_language("bb", "new", 30)]
+    repeated = in_language("bb", "new", 30)
+    texts = [None, "", " 12 !?", repeated, in_language("cc", "new", 3), repeated]
     found = predictions(spark, model, texts)
     assert model.languages == ("aa", "bb", "cc")
     assert [tuple(row) for row in found[:3]] == [("und", 0.0, {})] * 3
@@ -68,7 +71,8 @@ def test_a_long_text_is_judged_by_all_of_it(spark, model):
 
 
 def test_the_model_ignores_the_order_of_rows_and_can_be_stored(spark, model, tmp_path):
-    fit_language_model(documents(spark, labelled()[::-1], SCHEMA).coalesce(1), SMALL).save(spark, str(tmp_path / "model"))
+    reordered = documents(spark, labelled()[::-1], SCHEMA).coalesce(1)
+    fit_language_model(reordered, SMALL).save(spark, str(tmp_path / "model"))
     again = LanguageModel.load(spark, str(tmp_path / "model"))
     assert again.languages == model.languages and all(map(np.array_equal, again.weights, model.weights))
 
@@ -85,7 +89,8 @@ def test_filtering_keeps_whole_rows_and_runs_the_network_once(spark, model):
     kept = keep_languages(docs, model, languages=("aa", "bb"))
     assert kept.columns == docs.columns
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
-    assert tuples(kept.select("doc_id", "lang", "score").orderBy("lang")) == [(None, "aa", "mine")] + [(2, "zz", "mine")] * 2
+    found = tuples(kept.select("doc_id", "lang", "score").orderBy("lang"))
+    assert found == [(None, "aa", "mine"), (2, "zz", "mine"), (2, "zz", "mine")]
 
 
 def test_nothing_to_learn_from(spark):
@@ -99,6 +104,6 @@ def test_held_out_accuracy(spark, generated_dir):
     truth = queries.read_table(spark, generated_dir, "documents")
     judged = queries.document_languages(spark, generated_dir).join(truth, "doc_id")
     right = F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))
-    accuracy = {held_out: (count, share) for held_out, count, share in judged.groupBy("held_out").agg(F.count("*"), right).collect()}
+    accuracy = {row[0]: row[1:] for row in judged.groupBy("held_out").agg(F.count("*"), right).collect()}
     assert accuracy[True][0] + accuracy[False][0] == truth.count()
     assert accuracy[True][1] > 0.97

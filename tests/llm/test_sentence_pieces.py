@@ -16,8 +16,9 @@ from tillstar.llm import queries
 from tillstar.llm.piece_model import Kind, PieceModel
 from tillstar.llm.sentence_pieces import decode, encode, with_checked_ids
 
-ODD_TEXTS = ["", " ", "  two  spaces ", " " * 37 + "x", "tab\tand\r\nline\0", "<s> <0x41> <unk>", "=" * 101, "a" * 3_000]
-ODD_TEXTS += ["日本語のテキスト😀𒀱", "Ünïcödé é ﬁ ﻿�", "1234.56 international words"]
+ODD_TEXTS = ["", " ", "  two  spaces ", "tab\tand\r\nline\0", "<s> <0x41> <unk>"]
+ODD_TEXTS += [" " * 37 + "x", "=" * 101, "a" * 3_000]
+ODD_TEXTS += ["日本語のテキスト😀𒀱", "Ünïcödé e\u0301 ﬁ \ufeff\ufffd", "1234.56 international\u00a0words"]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def handmade(scores: dict[str, float], model_type: int, kind: int = Kind.NORMAL)
         return bytes([number << 3 | 2, len(content)]) + content
 
     entries = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), *((*entry, kind) for entry in scores.items())]
-    pieces = (field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in entries)
+    pieces = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
     return b"".join(field(1, piece) for piece in pieces) + field(2, bytes([0x18, model_type])) + field(3, b"")
 
 
@@ -84,15 +85,16 @@ def test_odd_rows(spark, model_file, library):
     checked = with_checked_ids(docs, model_file)
     assert checked.columns == [*docs.columns, "n_pieces", "ids", "round_trip"]
     found = tuples(checked.select("doc_id", "ids", "round_trip", decode(encode("text", model_file), model_file)))
-    expected = [(number, library.encode(text), "▁" not in text, text.replace("▁", " ")) for number, text in enumerate(texts)]
+    expected = [(n, library.encode(text), "▁" not in text, text.replace("▁", " ")) for n, text in enumerate(texts)]
     assert sorted(found, key=lambda row: (row[0] is None, row[0])) == [*expected, (None, None, None, None)]
 
 
 def test_decoding_odd_ids(spark, model_file, library):
     word = library.encode("word")
     lists = [[1, *word, 2], [*word, None, -5, 10**6], [library.piece_to_id("<0xFF>")], []]
-    found = documents(spark, enumerate(lists), "doc_id long, ids array<long>").select("doc_id", decode("ids", model_file))
-    assert dict(tuples(found)) == dict(enumerate(["word", "word" + " ⁇ " * 3, "�", ""]))
+    encoded = documents(spark, enumerate(lists), "doc_id long, ids array<long>")
+    found = encoded.select("doc_id", decode("ids", model_file))
+    assert dict(tuples(found)) == dict(enumerate(["word", "word" + " ⁇ " * 3, "\ufffd", ""]))
 
 
 def test_an_empty_table(spark, model_file):

@@ -33,7 +33,8 @@ def test_a_grid_is_cut_into_quadrants_and_written(spark, tmp_path):
 def test_hot_values_heavy_groups_and_odd_rows_still_give_even_shards(spark):
     chance = random.Random(5)
     places = [None, math.nan, math.inf, 0.0, 0.0, 0.0, 1.0]
-    rows = [(n, chance.randint(1, 20), chance.choice(places), chance.choice("aaab"), f"pair {n // 2}") for n in range(1_200)]
+    drawn = [(chance.randint(1, 20), chance.choice(places), chance.choice("aaab")) for _ in range(1_200)]
+    rows = [(n, *cells, f"pair {n // 2}") for n, cells in enumerate(drawn)]
     rows += [(n, 10, 0.0, None, "copies") for n in range(2_000, 3_200)]
     rows += [(None, None, None, None, None), (None, 3, 1.0, "", None), rows[0], rows[0]]
     docs = documents(spark, rows, "doc_id long, bytes long, x double, source string, family string")
@@ -42,7 +43,8 @@ def test_hot_values_heavy_groups_and_odd_rows_still_give_even_shards(spark):
     assert Counter(row.doc_id for row in placed) == Counter(row[0] for row in rows)
     totals = [sum(filter(None, sizes)) for sizes in values_by(placed, "shard", "bytes").values()]
     assert len(totals) == 5 and max(totals) - min(totals) <= 80
-    assert [family for family, shards in values_by(placed, "family", "shard").items() if len(set(shards)) > 1] == ["copies"]
+    split = [family for family, shards in values_by(placed, "family", "shard").items() if len(set(shards)) > 1]
+    assert split == ["copies"]
     assert all(sorted(slots) == list(range(len(slots))) for slots in values_by(placed, "shard", "slot").values())
 
 
@@ -51,9 +53,10 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_deals_out_every_document(spark, generated_dir):
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{generated_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{generated_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in docs}
     placed = queries.document_shards(spark, generated_dir).orderBy("doc_id").collect()
-    assert [row[:3] for row in placed] == [(doc, len(text) + 1, zlib.crc32(text)) for doc, text in sorted(texts.items())]
+    assert [row[:3] for row in placed] == [(doc, len(text) + 1, zlib.crc32(text)) for doc, text in texts.items()]
 
     totals = {shard: sum(sizes) for shard, sizes in values_by(placed, "shard", "size").items()}
     assert totals.keys() == set(range(8))

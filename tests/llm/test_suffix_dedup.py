@@ -19,7 +19,8 @@ from tillstar.llm.kernels.ragged import Ragged
 from tillstar.llm.kernels.suffix_sort import COVER, PERIOD, SuffixSorter
 from tillstar.llm.suffix_dedup import remove_repeats
 
-repetitive = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 40, b"\0" * 70, b"a" * 130]), max_size=25).map(b"".join)
+PIECES = [b"\0", b"a", b"\xff", b"ab" * 40, b"\0" * 70, b"a" * 130]
+repetitive = st.lists(st.sampled_from(PIECES), max_size=25).map(b"".join)
 
 
 def brute_force(rows: list[tuple], length: int) -> Counter:
@@ -67,7 +68,8 @@ def test_every_window_gets_one_anchor_that_its_bytes_decide(texts, anchor_length
 
 
 def test_odd_rows_and_borderline_repeats(spark):
-    exact, short, long = "".join(f"{n:04d}" for n in range(50)), "".join(f"{n:03d};" for n in range(50))[:199], prose(0, 50_000)
+    exact, short = "".join(f"{n:04d}" for n in range(50)), "".join(f"{n:03d};" for n in range(50))[:199]
+    long = prose(0, 50_000)
     texts = [f"a{exact}b", f"c{exact}d", f"a{short}b", f"c{short}d", None, "", "tiny", "tiny", "é" * 100, "ü" * 101]
     texts += [f"{prose(1, 40)}|{prose(2, 9)}|{prose(1, 40)}", "x" * 200, "y" * 201, "z" * 5_000, "abc" * 900]
     texts += [long, "<" + long[-300:], long[32_700:33_100] + long[90_000:90_250], exact[:100], exact[100:]]

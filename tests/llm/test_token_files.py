@@ -24,9 +24,9 @@ ODD_TEXTS = [
     None,
     "",
     " \n\t ",
-    "It's  THE end,\r\nisn't it? 12345 ΟΔΟΣ İ é ́x a b c\x1fd\x85e\0f 😀",
+    "It's  THE end,\r\nisn't it? 12345 ΟΔΟΣ İ e\u0301 \u0301x a\u00a0b\u2003c\x1fd\x85e\0f 😀",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <|endoftext|>.",
-    "word. word, word.. word.) word.'s x'. é, 1.5, a.b A,́ 'S. Word.  Word",
+    "word. word, word.. word.) word.'s x'. é, 1.5, a.b A,\u0301 'S. Word.\u00a0 Word",
     "a" * 20_000,
     prose("long", 40_000),
 ]
@@ -55,7 +55,8 @@ def test_any_stretch_of_a_file_can_be_read():
     writer.finish()
     reader = TokenReader(stream)
     assert (reader.doc_ids.to_pylist(), reader.offsets.tolist()) == ([None, 4, 9], [0, 30, 30, 50])
-    assert all(np.array_equal(reader.ids(start, stop), values[start:stop]) for stop in range(51) for start in range(stop + 1))
+    for stop in range(51):
+        assert all(np.array_equal(reader.ids(start, stop), values[start:stop]) for start in range(stop + 1))
     with pytest.raises(ValueError):
         TokenReader(io.BytesIO(stream.getvalue()[:-1]))
 
@@ -87,13 +88,16 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_word):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert write_tokens(documents(spark, []), str(tmp_path), queries.tokenizer_file(queries.WORD_TOKENIZER), 2).isEmpty()
+    file = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    assert write_tokens(documents(spark, []), str(tmp_path), file, 2).isEmpty()
     assert read_tokens(spark, str(tmp_path)).isEmpty()
 
 
 def test_the_query_matches_the_tokenizer(spark, data_root):
     docs = pq.read_table(data_root / "sf0.001" / "documents.parquet").sort_by("doc_id")
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
-    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in docs["text"].to_pylist()]
-    expected = zip(docs["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    encodings = [tokenizer.encode(text, add_special_tokens=False) for text in docs["text"].to_pylist()]
+    ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
+    sizes = [len(own) for own in ids]
+    expected = zip(docs["doc_id"].to_pylist(), accumulate(sizes, initial=0), sizes, map(zlib.crc32, ids))
     assert sorted(tuples(queries.packed_token_ids(spark, str(data_root / "sf0.001")))) == list(expected)

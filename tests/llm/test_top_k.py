@@ -53,15 +53,19 @@ def test_the_kernel_prunes_and_stays_exact(monkeypatch, width, spread):
 @pytest.mark.parametrize("k, skip_own_id", [(5, True), (90, False)])
 def test_odd_rows_over_many_stripes(spark, k, skip_own_id):
     usable = spread_out(400, 4, 1.0) + [(number, [90, 90, 0, 1]) for number in range(1_000, 1_200)]
-    usable += [(2_000, [0, 0, 0, 0]), (2_010, []), (2_020, [7]), (2_030, [2_000_000_001, 1]), (2_040, [2_000_000_001, 2])]
+    usable += [(2_000, [0, 0, 0, 0]), (2_010, []), (2_020, [7])]
+    usable += [(2_030, [2_000_000_001, 1]), (2_040, [2_000_000_001, 2])]
     usable += [usable[10], (20, [-1, 2, -3, 4])]
     unusable = [(None, [1, 1, 1, 1]), (3_000, None), (3_010, [1, None, 1, 1]), (3_020, [2**62, 2**62])]
     vectors = documents(spark, usable + unusable, SCHEMA)
-    found = top_inner_products(vectors.where("coalesce(vec_id, 0) % 10 = 0"), vectors, k, skip_own_id, stripe_values=200)
+    asking = vectors.where("coalesce(vec_id, 0) % 10 = 0")
+    found = top_inner_products(asking, vectors, k, skip_own_id, stripe_values=200)
     assert bag(found) == brute_force([row for row in usable if row[0] % 10 == 0], usable, k, skip_own_id)
 
 
-@pytest.mark.parametrize("asking, candidates", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1, 5])], [(1, [1]), (2, [-3])])])
+@pytest.mark.parametrize(
+    "asking, candidates", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1, 5])], [(1, [1]), (2, [-3])])]
+)
 def test_empty_tables_and_too_few_candidates(spark, asking, candidates):
     found = top_inner_products(documents(spark, asking, SCHEMA), documents(spark, candidates, SCHEMA), 3)
     assert bag(found) == brute_force(asking, candidates, 3)

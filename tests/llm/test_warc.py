@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import tuples
 from tests.llm.made_up_corpus import assert_query_matches, documents, prose
 from tillstar.llm import definitions, queries, warc_format
 from tillstar.llm.warc import Layout, read_warc, with_originals, write_warc
@@ -42,11 +41,13 @@ def written(spark, tmp_path_factory):
 
 
 def test_every_payload_comes_back_once(spark, written):
-    records = with_originals(read_warc(spark, str(written[0])), "page_id", "payload").orderBy("file", "offset").collect()
+    records = with_originals(read_warc(spark, str(written[0])), "page_id", "payload")
+    records = records.orderBy("file", "offset").collect()
     assert Counter((row.page_id, bytes(row.original.payload)) for row in records) == Counter(
         (page_id, (html or "").encode()) for page_id, _, html in PAGES
     )
-    revisits = [(row.page_id, row.original.page_id, len(row.payload)) for row in records if row.record_type == "revisit"]
+    revisited = [row for row in records if row.record_type == "revisit"]
+    revisits = [(row.page_id, row.original.page_id, len(row.payload)) for row in revisited]
     assert Counter(revisits) == Counter([*((number, -3, 0) for number in [None, *range(-2, 40)]), (56, 56, 0)])
     assert len({row.record_id for row in records}) == len(PAGES)
     assert [row.url for row in records] == sorted(row.url for row in records)
@@ -54,7 +55,8 @@ def test_every_payload_comes_back_once(spark, written):
 
 def test_files_roll_at_their_size_and_match_the_manifest(written):
     files = archives(written[0])
-    assert {row.file: row.sha256 for row in written[1]} == {name: hashlib.sha256(files[name]).hexdigest() for name in files}
+    digests = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    assert {row.file: row.sha256 for row in written[1]} == digests
     assert len(files) > SMALL_FILES.min_ranges
     for content in files.values():
         assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")

@@ -2,8 +2,8 @@
 
 A task writes each file under a name of its own attempt, and renames it when it is whole. A repeated task produces the
 same bytes under the same final name, so it does not matter which attempt renames last. Each task reports its files as
-rows, and Spark commits those of the successful attempts as the table `manifest`. Readers open only what that lists,
-so they see all of a set or none of it. Nothing is ever deleted.
+rows, and Spark writes those of the successful attempts as the manifest, a Parquet table. A last small file names it.
+Readers open only what the manifest lists, so they see all of a set or none of it. Nothing is ever deleted.
 """
 
 import uuid
@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.filesystem import Folder
 
-_MANIFEST = "manifest"
-_COMMITTED = f"{_MANIFEST}/_COMMITTED"
+_COMMITTED = "_COMMITTED"
 
 
 class FileSet:
@@ -30,8 +29,8 @@ class FileSet:
     @classmethod
     def create(cls, spark: SparkSession, folder: str) -> Self:
         """A set to write. Its folder may hold the files of a run that died, but not a committed set."""
-        if Folder(spark, folder).exists(_MANIFEST):
-            raise FileExistsError(f"{folder} already has a manifest")
+        if Folder(spark, folder).exists(_COMMITTED):
+            raise FileExistsError(f"{folder} already holds a committed set of files")
         return cls(Folder(spark, folder).qualified())
 
     @classmethod
@@ -41,12 +40,14 @@ class FileSet:
 
     def commit(self, files: DataFrame) -> DataFrame:
         """Publish the set. `files` must be stored already, so that no task of the writer runs any more."""
-        files.write.parquet(f"{self.location}/{_MANIFEST}")
-        Folder(files.sparkSession, self.location).add_text(_COMMITTED, "")
+        folder, manifest = Folder(files.sparkSession, self.location), f"manifest-{uuid.uuid4().hex[:12]}"
+        files.write.parquet(folder / manifest)
+        folder.add_text(_COMMITTED, manifest)
         return self.manifest(files.sparkSession)
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(Folder(spark, self.location).pattern(_MANIFEST))
+        folder = Folder(spark, self.location)
+        return spark.read.parquet(folder.pattern(folder.read_text(_COMMITTED)))
 
     @contextmanager
     def writing(self, name: str) -> Iterator[pa.NativeFile]:

@@ -87,7 +87,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_tokens(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=2, by_word=True)
-    return read_tokens(spark, folder, as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    stored = read_tokens(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

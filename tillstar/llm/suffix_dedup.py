@@ -111,7 +111,7 @@ def _distinct(segments: DataFrame) -> tuple[DataFrame, int]:
 def _list_runs(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
         runs = anchor_runs(Ragged.of_bytes(batch["text"]), length, min(_ANCHOR_LENGTH, (length + 1) // 2))
-        columns = {"anchor": runs.anchor, "start": runs.start.astype(np.int32), "windows": runs.windows.astype(np.int32)}
+        columns = {"anchor": runs.anchor, "start": np.int32(runs.start), "windows": np.int32(runs.windows)}
         yield pa.record_batch(_keys(batch, runs.text) | columns | {"recurs": runs.recurs})
 
 
@@ -169,7 +169,7 @@ def _unique_windows(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
         row = rows[heads]
         starts = block["start"].to_numpy()[row] + unique.values[heads] - texts.offsets[row]
         counts = np.diff(heads, append=len(rows))
-        yield pa.record_batch(_keys(block, row) | {"start": starts.astype(np.int32), "windows": counts.astype(np.int32)})
+        yield pa.record_batch(_keys(block, row) | {"start": np.int32(starts), "windows": np.int32(counts)})
 
 
 def _covered_spans(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
@@ -202,7 +202,8 @@ def _cut_spans_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         starts, stops = (Ragged.of_lists(batch["spans"], name) for name in ("start", "stop"))
         keep = np.ones(len(texts.values), bool)
         keep[ranges(texts.offsets[starts.rows] + starts.values, stops.values - starts.values)] = False
-        columns = {"n_bytes": texts.lengths, "spans": batch["spans"].fill_null([]), "kept": texts.where(keep).to_binary()}
+        kept = texts.where(keep).to_binary()
+        columns = {"n_bytes": texts.lengths, "spans": batch["spans"].fill_null([]), "kept": kept}
         yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
 

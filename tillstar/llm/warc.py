@@ -173,7 +173,8 @@ def _write_file(name: str, records: Iterator[bytes], files: FileSet, layout: Lay
     fields = b"software: tillstar\r\nformat: WARC File Format 1.1\r\n"
     checksum, size = hashlib.sha256(), 0
     with files.writing(name) as stream:
-        for pages, record in enumerate(chain([warc_format.compressed_record(info, fields, layout.gzip_level)], records)):
+        opening = warc_format.compressed_record(info, fields, layout.gzip_level)
+        for pages, record in enumerate(chain([opening], records)):
             stream.write(record)
             checksum.update(record)
             size += len(record)
