@@ -59,7 +59,8 @@ def test_what_a_batch_shuffles_does_not_grow_with_the_history(spark, tmp_path):
     for batch in range(20):
         # A thousand new rows, and an earlier copy of the last row of the batch before.
         numbers = spark.range(batch * 1_000 - 1, batch * 1_000 + 1_000)
-        arrivals = numbers.selectExpr("sha1(string(id)) AS note_id", f"md5(id || {batch}) AS note", f"-{batch}L AS row_id")
+        cells = ["sha1(string(id)) AS note_id", f"md5(id || {batch}) AS note", f"-{batch}L AS row_id"]
+        arrivals = numbers.selectExpr(*cells)
         before, draft = shuffled_bytes(spark), store.draft()
         merge(draft, table, arrivals)
         draft.publish()

@@ -53,7 +53,8 @@ def test_the_fact_join_splits_an_order_with_a_third_of_the_lines(spark, configur
     # Lines without an order are dealt out evenly even if adaptive execution does not notice them.
     with configured(NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": str(hot_order != "NULL").lower()}):
         joined = with_order_keys(lines, orders).withColumn("task", F.spark_partition_id())
-        loads = [row[1] for row in tuples(joined.groupBy("task").agg(F.count("*"), F.max("item_id"), F.max("store_id")))]
+        per_task = joined.groupBy("task").agg(F.count("*"), F.max("item_id"), F.max("store_id"))
+        loads = [row[1] for row in tuples(per_task)]
     assert sum(loads) == 1_800_000
     assert max(loads) < sum(loads) / 5
 

@@ -228,7 +228,8 @@ def test_franchises_that_break_keep_their_last_good_tables_and_repaired_ones_are
             write_exports(tmp_path / str(night) / folder, exports)
         outcomes = tuples(refresh_franchises(spark, str(tmp_path / str(night)), str(output), layout="tree"))
         stored = {layer.name: layer.read() for layer in Warehouse.open(spark, str(output)).layers}
-        rows = stack(stored[layer][name].select("folder", F.lit(place).alias("at")) for place, (layer, name) in enumerate(tables))
+        folders = [stored[layer][name].select("folder") for layer, name in tables]
+        rows = stack(own.withColumn("place", F.lit(place)) for place, own in enumerate(folders))
         counts = Counter(tuples(rows))
 
         for folder, exports in (("north", north), ("south", south)):

@@ -32,4 +32,5 @@ def test_reading_and_storing_leave_the_session_as_it_was(spark, awkward_dir):
 def test_few_rows_get_few_tasks_in_a_session_for_huge_shuffles(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "200000")
-    assert [tasks_for(session.range(rows)) for rows in (4_000, 10**12)] == [spark.sparkContext.defaultParallelism, 200_000]
+    assert tasks_for(session.range(4_000)) == spark.sparkContext.defaultParallelism
+    assert tasks_for(session.range(10**12)) == 200_000

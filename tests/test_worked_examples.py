@@ -70,7 +70,8 @@ def test_unreadable_shapes(spark, rows_of):
 
 def test_silent_spells(rows_of):
     # "web" has 6 orders on each of five days. "shop" has 12 on the first and on the fourth: half of those 48.
-    orders = [("web", date(2024, 1, day)) for day in range(1, 6)] * 6 + [("shop", date(2024, 1, day)) for day in (1, 4)] * 12
+    orders = [("web", date(2024, 1, day)) for day in range(1, 6)] * 6
+    orders += [("shop", date(2024, 1, day)) for day in (1, 4)] * 12
     silver = {
         "orders": rows_of(SILVER["orders"], "store_id order_date", orders),
         "stores": rows_of(SILVER["stores"], "store_id", [("web",), ("shop",)]),
@@ -86,7 +87,8 @@ def test_status_revisions(rows_of):
     sent = [(first, "Open"), (first, "shipped"), (first, "CANCELLED"), (first, "N/A")]
     sent += [(second, "open"), (second, "cancelled"), (third, "open"), (third, " Open ")]
     raw = rows_of(FEEDS["orders"], "row_id order_no status", [(number, *row) for number, row in enumerate(sent)])
-    lines = rows_of(SILVER["order_items"], "order_id quantity unit_price", [(first, 2, 5), (first, 1, 3), (third, 1, 9)])
+    sold = [(first, 2, 5), (first, 1, 3), (third, 1, 9)]
+    lines = rows_of(SILVER["order_items"], "order_id quantity unit_price", sold)
     assert tuples(revenue_audit.status_revisions(raw, {"order_items": lines})) == [("open", "cancelled", 2, 13)]
 
 
@@ -120,7 +122,7 @@ def test_like_for_like_growth(rows_of):
     sales += [("new", 20240301, 500), ("closed", 20230301, 300)]
     gold = {
         "fact_sales": rows_of(GOLD["fact_sales"], "store_id date_key revenue", sales),
-        "dim_store": rows_of(GOLD["dim_store"], "store_id region", [(name, "East") for name in ("old", "new", "closed")]),
+        "dim_store": rows_of(GOLD["dim_store"], "store_id region", list({(sale[0], "East") for sale in sales})),
     }
     assert tuples(trends.like_for_like_growth(gold)) == [("East", 2024, 3, 1, 100, 110, 10.0)]
 
@@ -134,7 +136,8 @@ def test_price_periods(priced):
 
 def test_store_markdowns(priced):
     # The south sold four teas 0.50 under the list price and one above it, which gives nothing back.
-    assert sorted(tuples(pricing.store_markdowns(priced))) == [("north", 9, 0, 21, 0, 0.0), ("south", 2, 1, 10, 2, 20.0)]
+    found = sorted(tuples(pricing.store_markdowns(priced)))
+    assert found == [("north", 9, 0, 21, 0, 0.0), ("south", 2, 1, 10, 2, 20.0)]
 
 
 def test_second_order_curve(rows_of):

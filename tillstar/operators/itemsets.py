@@ -92,7 +92,8 @@ class _Baskets:
             own = kinds.selectExpr(f"item AS item_{side}", f"kind AS kind_{side}")
             ordinary = lookup_join(ordinary, own, [f"item_{side}"])
         in_order = F.sort_array(F.array("kind_a", "kind_b"))
-        completed = lookup_join(ordinary.withColumns({"low": in_order[0], "high": in_order[1]}), shared, ["low", "high"])
+        by_kinds = ordinary.withColumns({"low": in_order[0], "high": in_order[1]})
+        completed = lookup_join(by_kinds, shared, ["low", "high"])
 
         unfolded, sized = shared.where(F.col("giants") >= self.min_baskets), kinds.join(self.items, "item")
         for end in ("low", "high"):

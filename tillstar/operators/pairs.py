@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join, tasks_for
 from tillstar.operators.ranking import top_with_ties
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_measured
 
 BLOCK_ITEMS = 200
 
@@ -114,14 +114,19 @@ def item_reach(members: DataFrame) -> DataFrame:
 def heaviest_pairs(members: DataFrame, count: int, shortlist: int = BLOCK_ITEMS) -> DataFrame:
     """The exact `pair_totals` of the `count` heaviest pairs and of all that tie with the last of them.
 
-    The pairs among the items of the greatest reach set a floor. Only items that can reach it are then paired.
+    The pairs among the items of the greatest reach set a floor. If items outside that shortlist could reach
+    the floor too, the count is repeated over all that can.
     """
     reach = materialize(item_reach(members))
     leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist)
     # The shortlist bounds what is left of any basket, so none needs cutting.
     shortlisted = members.where(F.col("item").isin([row.item for row in leaders])).withColumn("blocks", F.lit(1))
-    heaviest = _summed(_meetings_by_tile(shortlisted, tasks_for(members))).orderBy(F.desc("weight")).take(count)
-    floor = heaviest[-1].weight if len(heaviest) == count else 0
+    heaviest = top_with_ties(_summed(_meetings_by_tile(shortlisted, tasks_for(members))), [], "weight", count)
+    heaviest, found = materialize_measured(heaviest, pairs=F.count("*"), lightest=F.min("weight"))
+
+    floor = found["lightest"] if found["pairs"] >= count else 0
+    if len(leaders) < shortlist or leaders[-1].reach < floor:
+        return heaviest
     return top_with_ties(_pairs_reaching(members, reach, floor), [], "weight", count)
 
 

@@ -176,7 +176,8 @@ def purge_customers_cascade(
     name = F.concat_ws("_", "layer", "table_name")
     deleted_rows = F.coalesce(*(F.when(name == table, count) for table, count in deleted.items()), F.lit(0))
     left = totals.layer_totals(warehouse.silver, warehouse.gold)
-    return left.select(name.alias("table_name"), deleted_rows.cast("bigint").alias("deleted_rows"), "row_count", "revenue")
+    counts = [deleted_rows.cast("bigint").alias("deleted_rows"), "row_count"]
+    return left.select(name.alias("table_name"), *counts, "revenue")
 
 
 def _load_then_catch_up(

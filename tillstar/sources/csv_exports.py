@@ -74,11 +74,14 @@ def _placed_lines(unnumbered: DataFrame) -> DataFrame:
     if not measured["open_quotes"]:
         return lines.withColumn("first_line", F.lit(None).cast("bigint"))
 
-    listed = _long_records(lines).groupBy("block").agg(F.collect_list(F.struct("first_line", "last_line")).alias("long"))
+    ranges = F.collect_list(F.struct("first_line", "last_line"))
+    listed = _long_records(lines).groupBy("block").agg(ranges.alias("long"))
     blocks, measured = materialize_measured(listed, ranges=F.zeroifnull(F.sum(F.size("long"))))
-    near = counted_join(lines.withColumn("block", _block_of("line_no")), blocks, ["block"], measured["ranges"], how="left")
+    in_blocks = lines.withColumn("block", _block_of("line_no"))
+    near = counted_join(in_blocks, blocks, ["block"], measured["ranges"], how="left")
     own = F.get(F.filter("long", lambda long: F.col("line_no").between(long.first_line, long.last_line)), 0)
-    placed = near.select("part", "line_no", "header_line", "line", "line_end", "blank", own.first_line.alias("first_line"))
+    kept = ["part", "line_no", "header_line", "line", "line_end", "blank"]
+    placed = near.select(*kept, own.first_line.alias("first_line"))
     return placed if measured["ranges"] <= MAX_BROADCAST_ROWS else materialize(placed)
 
 

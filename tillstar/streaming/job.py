@@ -46,7 +46,7 @@ class StreamJob:
     def _run(self, stream: DataFrame, apply: ApplyBatch, interval: str | None) -> StreamingQuery:
         root, written_by = self.store.folder.location, self.store.current().notes.get("query_id")
         if written_by not in (None, self._query_id()):
-            raise CheckpointMismatch(f"{root} lacks the checkpoint of its stream {written_by}. Restore it or start anew.")
+            raise CheckpointMismatch(f"{root} lacks the checkpoint of stream {written_by}. Restore it or start anew.")
 
         def publish_once(batch: DataFrame, batch_id: int) -> None:
             draft = self.store.draft()
