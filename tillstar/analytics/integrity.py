@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import constraints
+from tillstar.operators.joins import lookup_join
 from tillstar.plans.gold import with_measures, with_unit_cost
-from tillstar.schemas import GOLD, SILVER
+from tillstar.schemas import GOLD, LAYERS, SILVER
 from tillstar.session import side_by_side
 from tillstar.sources.feeds import FEEDS
+from tillstar.sources.scratch import materialize
 from tillstar.tables import Table, Tables, stack
 
 
@@ -32,20 +34,23 @@ def dangling_links(silver: Tables, gold: Tables) -> DataFrame:
     per link, so pass stored ones.
     """
 
-    def of_table(layer: str, tables: Tables, table: Table) -> DataFrame:
+    def of_link(layer: str, tables: Tables, table: Table, column: str) -> DataFrame:
         rows = tables[table.name]
-        broken = constraints.findings(constraints.check_links(rows, table, tables, dict.fromkeys(table.links, rows)))
-        values = [F.when(F.col("column_name") == name, F.col(name).cast("string")) for name in table.links]
-        return broken.select(
-            F.lit(f"{layer}_{table.name}").alias("table_name"),
-            "column_name",
-            F.col(table.key[0]).alias("row_key"),
-            F.coalesce(*values).alias("missing_key"),
+        dangling = materialize(constraints.dangling_keys(rows, tables[table.links[column]], [column]))
+        return lookup_join(rows, dangling, [column], "left_semi").selectExpr(
+            f"'{layer}_{table.name}' AS table_name",
+            f"'{column}' AS column_name",
+            f"{table.key[0]} AS row_key",
+            f"string({column}) AS missing_key",
         )
 
-    in_silver = [partial(of_table, "silver", silver, table) for table in SILVER.values() if table.links]
-    in_gold = [partial(of_table, "gold", gold, table) for table in GOLD.values() if table.links]
-    return stack(side_by_side(silver["orders"].sparkSession, *in_silver, *in_gold))
+    checks = [
+        partial(of_link, layer, tables, table, column)
+        for layer, tables in (("silver", silver), ("gold", gold))
+        for table in LAYERS[layer].values()
+        for column in table.links
+    ]
+    return stack(side_by_side(silver["orders"].sparkSession, *checks))
 
 
 def missing_required_values(gold: Tables) -> DataFrame:

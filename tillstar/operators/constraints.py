@@ -56,7 +56,7 @@ def check_links(
             continue
         key, found = [*table.scope, name], f"_{name}_found"
         if origins and name in origins:
-            dangling, count = materialize_counted(_dangling_keys(origins[name], parents[parent], key))
+            dangling, count = materialize_counted(dangling_keys(origins[name], parents[parent], key))
             marked = counted_join(marked, dangling.withColumn(found, F.lit(False)), key, count, how="left")
         else:
             marked = with_presence(marked, found, parents[parent], key)
@@ -64,7 +64,8 @@ def check_links(
     return with_reasons(marked, rules).select(*rows.columns, "reasons")
 
 
-def _dangling_keys(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+def dangling_keys(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct non-null values of a foreign key that its parent lacks."""
     return rows.select(*key).dropna().distinct().join(parent.select(*key), list(key), "left_anti")
 
 
