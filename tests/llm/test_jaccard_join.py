@@ -102,6 +102,18 @@ def test_a_large_family_takes_a_few_comparisons_per_member(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_a_crowded_shingle_is_split_at_both_ends_and_every_pair_meets_once(spark):
+    crowds = {"a": 1_500, "b": 2_000}
+    cells = ["7L AS token", "9 AS size", "9 AS largest", *(f"{count} AS crowd_{end}" for end, count in crowds.items())]
+    left, right = (spark.range(count).selectExpr("id AS group", *cells) for count in crowds.values())
+
+    for postings, ends in ((left, "ab"), (right, "ba")):
+        tiles = jaccard_join._tiled(postings, *ends).groupBy("tile_a", "tile_b").count()
+        assert tiles.agg(F.max("count")).first()[0] < 1.25 * jaccard_join._TILE
+    met = jaccard_join._meetings(left, right, F.lit(True))
+    assert tuples(met.agg(F.count("*"), F.count_distinct("group_a", "group_b"))) == [(3_000_000, 3_000_000)]
+
+
 @pytest.mark.parametrize("options", [{"width": 0}, {"percent": 0}, {"percent": 101}])
 def test_settings_are_checked(spark, options):
     with pytest.raises(ValueError):

@@ -28,8 +28,9 @@ from tillstar.operators.joins import lookup_join
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize, materialize_counted
 
-# The groups under one shingle meet in tiles of this many, so that no task gets a crowded shingle whole.
+# The groups under one shingle meet in tiles of about this many a side, so that no task gets a crowded shingle whole.
 _TILE = 256
+_TILE_KEY = ["token", "tile_a", "tile_b"]
 
 
 class Links(NamedTuple):
@@ -80,7 +81,8 @@ def similar_pairs(
     rows = shingle_sets(keyed_texts(docs, id_column, text_column), width, percent)
     sets = _grouped_sets(rows, percent)
     postings = _postings(sets.select("group", "size", "prefix").distinct(), percent)
-    postings = materialize(lookup_join(postings, postings.groupBy("token").count(), ["token"], "inner"))
+    crowds = postings.groupBy("token").count().selectExpr("token", "count AS crowd_a", "count AS crowd_b")
+    postings = materialize(lookup_join(postings, crowds, ["token"], "inner"))
     groups = _meetings(postings, postings, F.expr("group_a <= group_b")).select("group_a", "group_b").distinct()
     expanded = _at_both_ends(groups, sets.select("group", "node"), ["group"])
     links = _verified(expanded.where("group_a != group_b OR node_a < node_b"), sets, percent)
@@ -190,8 +192,10 @@ def _pairs_across_components(nodes: DataFrame, percent: int) -> DataFrame:
     shares = postings.groupBy("token", "component").agg(F.count("*").alias("share"))
     main = F.max(F.struct("share", "component")).alias("main")
     contested = shares.groupBy("token").agg(F.sum("share").alias("count"), main).where("main.share < count")
-    contested = contested.withColumn("main", F.col("main.component"))
-    postings = materialize(lookup_join(postings, contested, ["token"], "inner"))
+    crowds = contested.selectExpr(
+        "token", "main.component AS main", "count - main.share AS crowd_a", "count AS crowd_b"
+    )
+    postings = materialize(lookup_join(postings, crowds, ["token"], "inner"))
 
     apart = F.expr("component_b = main_b OR component_a < component_b")
     meetings = _meetings(postings.where("component != main"), postings, apart)
@@ -200,13 +204,19 @@ def _pairs_across_components(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _meetings(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-    """The `wanted` pairs of postings under one token that are within bounds. `count` is the token's postings."""
-    tasks, tiles = shuffle_partitions(left.sparkSession), F.ceil(F.col("count") / _TILE)
-    left = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    right = right.withColumn("tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    on = ["token", "tile"]
-    left, right = (_as_end(side, end, on).repartition(tasks, *on) for side, end in ((left, "a"), (right, "b")))
-    return left.join(right, on).where(_within_bounds() & wanted)
+    """The `wanted` pairs of postings under one token that are within bounds."""
+    return _tiled(left, "a", "b").join(_tiled(right, "b", "a"), _TILE_KEY).where(_within_bounds() & wanted)
+
+
+def _tiled(postings: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Put each posting into one strip of its token's grid of tiles, and send it to every tile along that strip.
+
+    `crowd_a` and `crowd_b` count the token's postings at either end. Two strips cross in exactly one tile.
+    """
+    strips, other_strips = (F.ceil(F.col(f"crowd_{side}") / _TILE) for side in (end, other_end))
+    placed = postings.withColumn(f"tile_{end}", F.pmod(F.xxhash64(*postings.columns), strips))
+    sent = placed.withColumn(f"tile_{other_end}", F.explode(F.sequence(F.lit(0), other_strips - 1)))
+    return _as_end(sent, end, _TILE_KEY).repartition(shuffle_partitions(postings.sparkSession), *_TILE_KEY)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
