@@ -71,6 +71,12 @@ def test_retention_neither_parses_prices_nor_matches_products(spark, generated_d
     assert columns == {"row_id", "item", "order_no", "order_date", "customer_name", "customer_id", "name"}
 
 
+def test_one_lookup_gives_a_line_both_its_product_and_its_cost(spark, generated_dir, plan_of):
+    plan = plan_of(star.line_measures(spark, generated_dir))
+    assert len(re.findall(r"Location:.*raw_products", plan)) == 1
+    assert plan.count("Join type:") == 1
+
+
 def test_each_id_is_hashed_once(spark, generated_dir, plan_of):
     assert plan_of(star.enrich_items_with_orders(spark, generated_dir)).count("sha1(") == 5
 

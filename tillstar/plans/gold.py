@@ -66,7 +66,9 @@ def _order_keys(orders: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def with_unit_cost(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `unit_cost`, the current catalogue cost of each line's product."""
+    """Add `unit_cost`, the current catalogue cost of each line's product, unless it came with the product's link."""
+    if "unit_cost" in lines.columns:
+        return lines
     costs = products.selectExpr(*scope, "product_id", "cost AS unit_cost")
     return lookup_join(lines, costs, [*scope, "product_id"])
 

@@ -137,7 +137,9 @@ def unlinked_lines(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def link_products(unlinked: DataFrame, catalogue: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return resolve(unlinked, name_index(catalogue, "title", ["product_id"], scope), scope)
+    """The `unit_cost` comes along to spare the fact a second lookup. Spark prunes it from plans that do not use it."""
+    costed = catalogue.withColumnRenamed("cost", "unit_cost")
+    return resolve(unlinked, name_index(costed, "title", ["product_id", "unit_cost"], scope), scope)
 
 
 def order_items(raw: DataFrame, catalogue: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
