@@ -1,8 +1,10 @@
 """A line goes only where its own host repeats it often enough."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import frame, tuples
 from tests.llm.made_up_corpus import assert_query_matches, documents
@@ -68,3 +70,13 @@ def test_hosts_of_urls(spark):
 def test_the_query_matches_its_sql(spark, generated_dir):
     query, sql = queries.boilerplate_free_documents, definitions.BOILERPLATE_FREE_DOCUMENTS
     assert_query_matches(spark, query, sql, generated_dir)
+
+
+@pytest.mark.parametrize("copied, kept", [("menu\nstory", "story"), (None, None)])
+def test_equal_rows_are_cleaned_by_many_tasks(spark, configured, copied, kept):
+    text = F.when(F.col("id") % 3 == 0, F.lit(copied)).otherwise(F.format_string("menu\npage %d", "id"))
+    docs = spark.range(6_000, numPartitions=16).select(F.lit("host").alias("source"), text.alias("text"))
+    with configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        cleaned = tuples(drop_boilerplate(docs).select("text", F.spark_partition_id()))
+    assert Counter(text for text, _ in cleaned) == Counter(f"page {n}" if n % 3 else kept for n in range(6_000))
+    assert max(Counter(task for _, task in cleaned).values()) < 1_000

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.jobs import stored_result
 from tillstar.operators.joins import lookup_join
-from tillstar.sources.scratch import materialize
+from tillstar.session import shuffle_partitions
+from tillstar.sources.scratch import materialize, materialize_measured
 
 _PADDING = " \t\r\v\f"
 
@@ -38,15 +39,11 @@ def drop_boilerplate(
     host, text = F.col(host) if isinstance(host, str) else host, F.col(text_column).cast("string")
     site = F.xxhash64(host.isNull(), host.cast("string"))
     page = F.unhex(F.md5(F.concat(F.hex(site), F.lit(":"), text)))
-    # Null texts get keys of their own, which match nothing and do not pile up in one task.
-    page = F.coalesce(page, F.to_json(F.struct("*")).cast("binary"))
     rows = docs.select(F.struct("*").alias("row"), site.alias("site"), page.alias("page"))
     text = F.col("row")[text_column].cast("string")
 
     marks = _boilerplate_places(rows.select("site", "page", text.alias("text")), max_ratio, min_pages)
-    # Most pages may have marks, so they are never broadcast. A hash join spares sorting the texts.
-    marked = rows.join(marks.hint("shuffle_hash"), "page", "left")
-    marked = marked.withColumn("lines", F.when(F.isnotnull("places"), F.split(text, "\n")))
+    marked = _with_marks(rows, marks).withColumn("lines", F.when(F.isnotnull("places"), F.split(text, "\n")))
     others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     kept = F.array_join(F.transform(others, lambda place: F.col("lines")[place]), "\n")
     row = F.col("row").withField(f"`{text_column}`", F.when(F.isnull("places"), text).otherwise(kept))
@@ -55,21 +52,38 @@ def drop_boilerplate(
     return marked.select(row.alias("row")).select("row.*")
 
 
+def _with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Join each row to the marks of its page. The copies of a page are dealt over its `salts` tasks.
+
+    Copies compress so well that their bytes would not give away a skewed partition. A row's salt comes from the task
+    that reads it, so it parts even equal rows and null texts, and is the same if that task is repeated.
+    """
+    # A page with several salts has more than one task's share of all rows, so there are fewer of them than tasks.
+    copied = F.broadcast(marks.where("salts > 1").select("page", "salts"))
+    salt = F.expr("IF(page IS NULL, spark_partition_id(), spark_partition_id() % coalesce(salts, 1))")
+    salted = rows.join(copied, "page", "left").select("row", "page", salt.alias("salt"))
+    offered = marks.selectExpr("page", "places", "explode(sequence(0, salts - 1)) AS salt")
+    # Most pages may have marks, so they are never broadcast. A hash join spares sorting the texts.
+    return salted.join(offered.hint("shuffle_hash"), ["page", "salt"], "left")
+
+
 @stored_result
 def _boilerplate_places(texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Per distinct `page` that has boilerplate, the `places` of those lines. Only hashes are shuffled."""
+    """Per distinct `page` that has boilerplate, the `places` of those lines and its `salts`. No text is shuffled."""
 
     def line_hash(line: Column) -> Column:
         return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
     hashed = texts.dropna(subset="text").withColumn("lines", F.transform(F.split("text", "\n"), line_hash))
-    pages = materialize(hashed.drop("text").dropDuplicates(["page"]))
+    pages = hashed.groupBy("page", "site").agg(F.first("lines").alias("lines"), F.count("*").alias("copies"))
+    pages, whole = materialize_measured(pages, copies=F.sum("copies"))
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     present = pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
     counts = present.where(F.col("line") != line_hash(F.lit(""))).groupBy("site", "line").count()
     shares = lookup_join(counts.where(F.col("count") >= min_pages), totals, ["site"], "inner")
     boilerplate = materialize(shares.where(F.col("count") / F.col("total") > max_ratio).select("site", "line"))
 
-    lines = pages.select("site", "page", F.posexplode("lines").alias("place", "line"))
+    salts = F.ceil(F.col("copies") / (whole["copies"] or 1) * shuffle_partitions(texts.sparkSession)).cast("int")
+    lines = pages.select("site", "page", salts.alias("salts"), F.posexplode("lines").alias("place", "line"))
     found = lines.join(boilerplate, ["site", "line"], "left_semi")
-    return found.groupBy("page").agg(F.collect_list("place").alias("places"))
+    return found.groupBy("page", "salts").agg(F.collect_list("place").alias("places"))
