@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import frame, tuples
 from tillstar.operators import minhash, pairs
@@ -68,6 +69,30 @@ def test_the_heaviest_pair_may_consist_of_rare_items(spark):
     assert tuples(pairs.heaviest_pairs(members_of(spark, alone + together), 1, shortlist=3)) == [("x", "y", 3, 3)]
 
 
+def first_letter(item: str):
+    return F.substring(item, 1, 1)
+
+
+@pytest.mark.parametrize("shortlist", [2, 8])
+def test_each_group_gets_its_own_heaviest_pairs(spark, lines, shortlist):
+    quiet = [(-1, "qa"), (-1, "qb"), (-1, "qc"), (-2, "qa"), (-2, "qb")]
+    expected = []
+    for weights in map(line_pairs, (lines, quiet)):
+        expected += [(*pair, weight) for pair, weight in weights.items() if weight >= weights.most_common(10)[-1][1]]
+    found = pairs.heaviest_pairs_by_group(members_of(spark, [*lines, *quiet, (-3, "z")]), 10, first_letter, shortlist)
+    assert sorted(tuples(found.drop("baskets"))) == sorted(expected)
+
+
+def test_a_giant_basket_of_rare_items_is_not_paired_for_its_groups_leaders(spark, monkeypatch):
+    paired, pair_totals = [], pairs.pair_totals
+    monkeypatch.setattr(pairs, "pair_totals", lambda members: paired.append(members.count()) or pair_totals(members))
+    giant = [(0, f"a{number}") for number in range(3_000)]
+    usual = [(basket, item) for basket in (1, 2) for item in ("a1", "a2")]
+    found = pairs.heaviest_pairs_by_group(members_of(spark, [*giant, *usual, (3, "b1"), (3, "b2")]), 1, first_letter)
+    assert sorted(tuples(found)) == [("a1", "a2", 3, 3), ("b1", "b2", 1, 1)]
+    assert paired == [8]
+
+
 @pytest.mark.parametrize("one_in", [1_500, 10**9])
 def test_common_pairs_are_exact(spark, lines, one_in):
     weights = line_pairs(lines)

@@ -15,7 +15,6 @@ from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.itemsets import frequent_pairs, frequent_sets
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.minhash import similar_items
-from tillstar.operators.ranking import top_with_ties
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
@@ -37,8 +36,7 @@ def leading_product_pairs(gold: Tables, count: int, scope: Sequence[str] = ()) -
     members = _order_baskets(gold, scope)
     if not scope:
         return _titled(pairs.heaviest_pairs(members, count), gold)
-    warehouse = F.left("item_a", F.length("item_a") - _KEY_LENGTH)
-    return _titled(top_with_ties(pairs.pair_totals(members), [warehouse], "weight", count), gold, scope)
+    return _titled(pairs.heaviest_pairs_by_group(members, count, _warehouse_of), gold, scope)
 
 
 def common_product_pairs(gold: Tables, one_pair_in: int = 5_000) -> DataFrame:
@@ -114,6 +112,10 @@ def _scoped(key: str, scope: Sequence[str]) -> Column:
     return F.concat(*scope, key) if scope else F.col(key)
 
 
+def _warehouse_of(scoped_key: str) -> Column:
+    return F.left(scoped_key, F.length(scoped_key) - _KEY_LENGTH)
+
+
 def _order_baskets(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
     return pairs.basket_members(gold["fact_sales"], _scoped("order_id", scope), _scoped("product_id", scope))
 

@@ -5,13 +5,13 @@ stands for. Repeated rows are thus multiplied instead of paired. Wherever a thre
 reach it are removed first; what is left of a large basket is cut into tiles that different tasks count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join, tasks_for
-from tillstar.operators.ranking import top_with_ties
+from tillstar.operators.ranking import top_rows, top_with_ties
 from tillstar.sources.scratch import materialize, materialize_measured
 
 BLOCK_ITEMS = 200
@@ -119,9 +119,8 @@ def heaviest_pairs(members: DataFrame, count: int, shortlist: int = BLOCK_ITEMS)
     """
     reach = materialize(item_reach(members))
     leaders = reach.orderBy(F.desc("reach"), "item").take(shortlist)
-    # The shortlist bounds what is left of any basket, so none needs cutting.
-    shortlisted = members.where(F.col("item").isin([row.item for row in leaders])).withColumn("blocks", F.lit(1))
-    heaviest = top_with_ties(_summed(_meetings_by_tile(shortlisted, tasks_for(members))), [], "weight", count)
+    shortlisted = members.where(F.col("item").isin([row.item for row in leaders]))
+    heaviest = top_with_ties(_shortlist_totals(shortlisted), [], "weight", count)
     heaviest, found = materialize_measured(heaviest, pairs=F.count("*"), lightest=F.min("weight"))
 
     floor = found["lightest"] if found["pairs"] >= count else 0
@@ -130,6 +129,27 @@ def heaviest_pairs(members: DataFrame, count: int, shortlist: int = BLOCK_ITEMS)
     return top_with_ties(_pairs_reaching(members, reach, floor), [], "weight", count)
 
 
+def heaviest_pairs_by_group(
+    members: DataFrame, count: int, group_of: Callable[[str], Column], shortlist: int = 32
+) -> DataFrame:
+    """The `heaviest_pairs` of each of many groups of items that share no basket. `group_of` reads an item column.
+
+    Every group gets a floor from its own shortlist, and only the items that can reach it are paired in full.
+    """
+    reach = materialize(item_reach(members)).withColumn("group", group_of("item"))
+    leaders = top_rows(reach, ["group"], [F.desc("reach"), "item"], shortlist)
+    known = _shortlist_totals(only_items(members, leaders)).withColumn("group", group_of("item_a"))
+    floors = top_rows(known, ["group"], [F.desc("weight")], count).where(F.col("position") == count)
+    floored = lookup_join(reach, floors.selectExpr("group", "weight AS floor"), ["group"])
+    contenders = materialize(floored.where("reach >= coalesce(floor, 0)").select("item"))
+    return top_with_ties(pair_totals(only_items(members, contenders)), [group_of("item_a")], "weight", count)
+
+
+def _shortlist_totals(shortlisted: DataFrame) -> DataFrame:
+    """The `pair_totals` among a shortlist of items. It bounds what is left of any basket, so none needs cutting."""
+    return _summed(_meetings_by_tile(shortlisted.withColumn("blocks", F.lit(1)), tasks_for(shortlisted)))
+
+
 def common_pairs(members: DataFrame, one_in: int) -> DataFrame:
     """The exact `pair_totals` of the pairs that hold at least one in `one_in` of all pair weight."""
     weight = F.col("weight").cast("decimal(18,0)")
