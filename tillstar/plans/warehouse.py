@@ -12,6 +12,7 @@ from typing import NoReturn, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.cleanse import settled
 from tillstar.operators.constraints import check_rows, findings, repeated_keys
 from tillstar.operators.joins import counted_join
 from tillstar.plans import bronze, gold, silver
@@ -233,7 +234,9 @@ class _Rebuild:
                 origin = _KEY_ORIGINS.get((table.name, column))
                 if origin and self.upstream is not None and self.draft.rows_written(parent) > LARGE_PARENT_ROWS:
                     origins[column] = origin(self.upstream, table.scope)
-        return check_rows(table.conform(self.planned[table.name]), table, parents, origins)
+        # As a bare constant, the run's time is part of a stage's generated code, which each run would compile anew.
+        stamps = [name for name, kind in table.audit.items() if kind == "timestamp"]
+        return check_rows(settled(table.conform(self.planned[table.name]), *stamps), table, parents, origins)
 
     def _require_unique_keys(self) -> None:
         """Only the key columns are computed and shuffled for this."""

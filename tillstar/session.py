@@ -40,6 +40,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling a stage makes a remote call for each class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Snappy cannot shrink the hex digits of UUID keys. This writes 40% fewer bytes in the same time.
