@@ -191,3 +191,19 @@ def test_a_buyer_of_everything_does_not_make_all_items_meet(spark, monkeypatch):
     found = tuples(similar_items(members_of(spark, own + shared), 0.2, min_baskets=5))
     assert sorted(found) == [(f"{item:04d}", f"{item + 1:04d}", 2, 0.2) for item in range(0, 20, 2)]
     assert sum(meetings) < 20 * 2_000
+
+
+def test_items_that_share_only_their_busiest_buyers_are_not_measured(spark, monkeypatch):
+    # Each item has 55 buyers of its own and the five who buy everything, which is a similarity of 0.04.
+    rows = spark.range(300 * 60).selectExpr("id div 60 AS article", "IF(id % 60 < 5, -1 - id % 60, id) AS receipt")
+    twin = rows.where("article = 0").withColumn("article", F.lit(300))
+    counts, measured = [], minhash._measured
+
+    def counted(candidates, members):
+        counts.append(candidates.count())
+        return measured(candidates, members)
+
+    monkeypatch.setattr(minhash, "_measured", counted)
+    found = tuples(similar_items(pairs.basket_members(rows.union(twin), "receipt", "article"), 0.2))
+    assert found == [(0, 300, 60, 1.0)]
+    assert sum(counts) < 300

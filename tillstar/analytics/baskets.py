@@ -15,6 +15,7 @@ from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.itemsets import frequent_pairs, frequent_sets
 from tillstar.operators.joins import lookup_join
 from tillstar.operators.minhash import similar_items
+from tillstar.operators.packing import packed
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables
 
@@ -102,7 +103,7 @@ def affinity_rank(gold: Tables, iterations: int = 20) -> DataFrame:
 
 def similar_products(gold: Tables, min_similarity: float = 0.2, min_buyers: int = 5) -> DataFrame:
     """Products bought by largely the same customers, by Jaccard similarity. A rare pair may be missed."""
-    audiences = pairs.basket_members(gold["fact_sales"], basket="customer_id", item="product_id")
+    audiences = pairs.basket_members(gold["fact_sales"], basket=packed("customer_id"), item="product_id")
     similar = similar_items(audiences, min_similarity, min_buyers)
     return similar.toDF("primary_id", "secondary_id", "shared_buyers", "similarity")
 

@@ -5,7 +5,11 @@ The hundreds of minima that make up its signature are then drawn from those bins
 hashing, Shrivastava 2017). So the cost of finding candidates depends on the items, not on the rows.
 
 A basket that holds nearly all items, such as a walk-in customer, puts them into the same bands. The items of such a
-*crowded* band are not paired there. They go through an exact prefix filter, in which that basket comes last.
+*crowded* band are not paired there. An item with a few crowded bands is taken to agree in them. Items with many go
+through an exact prefix filter, in which that basket comes last.
+
+Measuring a pair takes a row per basket of its rarer item. There are enough bands to tell the pairs near the threshold
+from the millions that merely share the busiest baskets, so that only the former are measured.
 """
 
 import math
@@ -14,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import counted_join, lookup_join, matching, tasks_for
 from tillstar.operators.pairs import item_frequencies, only_items, pair_totals, with_item_columns
 from tillstar.operators.ranking import with_position
 from tillstar.sources.scratch import materialize, materialize_counted
@@ -22,7 +26,7 @@ from tillstar.sources.scratch import materialize, materialize_counted
 _CROWDED_ITEMS = 64
 _BINS = 2_048
 # A band is two minima. Bands are computed a few at a time, which keeps the aggregate in generated code.
-_BANDS = 192
+_BANDS = 768
 _BANDS_PER_GROUP = 16
 
 
@@ -37,12 +41,9 @@ def similar_items(
     needed = _agreements_needed(min_similarity, miss_rate)
     frequencies = materialize(item_frequencies(members).where(F.col("baskets") >= min_baskets))
     bands = materialize(_bands(only_items(members, frequencies)))
-    crowded, any_crowded = materialize_counted(bands.groupBy("basket").count().where(F.col("count") > _CROWDED_ITEMS))
-    met = pair_totals(lookup_join(bands, crowded, ["basket"], "left_anti"))
-    agreeing = met.where(F.col("baskets") >= needed).select("item_a", "item_b")
-    if any_crowded:
-        in_crowds = lookup_join(bands, crowded, ["basket"], "left_semi").select("item").distinct()
-        agreeing = agreeing.union(_sharing_a_prefix(only_items(members, in_crowds), min_similarity)).distinct()
+    sizes, shared = materialize_counted(bands.groupBy("basket").count().where("count > 1"))
+    shared_bands = materialize(counted_join(bands, sizes, ["basket"], shared))
+    agreeing = _agreeing(members, shared_bands, needed, min_similarity)
 
     size_ratio = F.least("baskets_a", "baskets_b") / F.greatest("baskets_a", "baskets_b")
     candidates = materialize(with_item_columns(agreeing, frequencies).where(size_ratio >= min_similarity))
@@ -55,7 +56,9 @@ def _bands(members: DataFrame) -> DataFrame:
     bins = members.groupBy("item", F.pmod(digest, F.lit(_BINS)).alias("bin")).agg(
         F.min(F.shiftrightunsigned(digest, 32)).alias("smallest")
     )
-    grouped = bins.withColumn("band_group", F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_GROUP))))
+    # With an item's bins in one task, its signature is finished there, and no task sends a partial one.
+    by_item = bins.repartition(tasks_for(members), "item")
+    grouped = by_item.withColumn("band_group", F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_GROUP))))
     seeded = grouped.withColumn("seed", F.xxhash64("bin", "band_group"))
 
     def minimum(number: int) -> str:
@@ -67,6 +70,25 @@ def _bands(members: DataFrame) -> DataFrame:
     return signatures.selectExpr("explode(bands) AS basket", "item", "1 AS weight")
 
 
+def _agreeing(members: DataFrame, bands: DataFrame, needed: int, min_similarity: float) -> DataFrame:
+    """Candidates that include every similar pair which agrees on `needed` bands. Bands have their `count` of items."""
+    is_crowded = F.col("count") > _CROWDED_ITEMS
+    skipped = materialize(bands.where(is_crowded).groupBy("item").agg(F.count("*").alias("skipped")))
+    in_crowds, any_in_crowds = materialize_counted(skipped.where(F.col("skipped") > needed // 2).select("item"))
+    roomy = bands.where(~is_crowded).drop("count")
+    if any_in_crowds:
+        roomy = materialize(matching(roomy, lookup_join(roomy, in_crowds, ["item"], "left_anti"), "basket"))
+
+    met = pair_totals(roomy)
+    for side in "ab":
+        met = lookup_join(met, skipped.toDF(f"item_{side}", f"skipped_{side}"), [f"item_{side}"])
+    granted = F.least(F.zeroifnull("skipped_a"), F.zeroifnull("skipped_b"))
+    agreeing = met.where((granted <= needed // 2) & (F.col("baskets") + granted >= needed)).select("item_a", "item_b")
+    if not any_in_crowds:
+        return agreeing
+    return agreeing.union(_sharing_a_prefix(only_items(members, in_crowds), min_similarity)).distinct()
+
+
 def _sharing_a_prefix(members: DataFrame, min_similarity: float) -> DataFrame:
     """All pairs that may be similar enough, judging by how many baskets follow the rarest one that they share."""
     sized = materialize(lookup_join(members, members.groupBy("basket").count(), ["basket"], "inner"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join, tasks_for
+from tillstar.operators.packing import packed, unpack_keys
 from tillstar.operators.ranking import top_rows, top_with_ties
 from tillstar.sources.scratch import materialize, materialize_measured
 
@@ -20,7 +21,9 @@ BLOCK_ITEMS = 200
 def basket_members(rows: DataFrame, basket: Column | str, item: Column | str) -> DataFrame:
     """Reduce rows to stored members. Rows without a basket or an item take no part."""
     named = rows.select(basket, item).toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
-    return materialize(named.groupBy("basket", "item").agg(F.count("*").alias("weight")))
+    texts = {name: packed(name) for name, kind in named.dtypes if kind == "string"}
+    members = named.withColumns(texts).groupBy("basket", "item").agg(F.count("*").alias("weight"))
+    return materialize(unpack_keys(members, texts))
 
 
 def item_frequencies(members: DataFrame) -> DataFrame:
