@@ -19,3 +19,9 @@ def test_a_franchise_refresh_broadcasts_no_parent_by_the_size_of_its_files(spark
     broadcast = {name for found in exchanges if found.is_broadcast for name in found.columns}
     assert broadcast.isdisjoint({"date_key", "order_id", "customer_id", "product_id", "store_id"})
     assert spark.conf.getAll == settings
+
+
+def test_franchise_dashboards_broadcast_no_dimension_by_the_size_of_its_files(job, awkward_dir):
+    exchanges = exchanges_of(job("franchise_dashboards", awkward_dir))
+    broadcast = {name for found in exchanges if found.is_broadcast for name in found.columns}
+    assert broadcast.isdisjoint({"customer_full_name", "product_name", "primary_product", "store_region"})

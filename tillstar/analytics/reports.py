@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics import baskets, customers, sales
 from tillstar.operators.ranking import top_ranks, top_rows, with_position
-from tillstar.session import side_by_side
+from tillstar.session import measured_broadcasts, side_by_side
 from tillstar.sources.scratch import materialize
 from tillstar.tables import Tables, stack
 
@@ -82,8 +82,12 @@ def dashboard(gold: Tables, warehouses: DataFrame | None = None) -> DataFrame:
         rows = warehouses.join(shares, scope, "left") if scope else shares
         return panel("retention_rate", rows.withColumns({"position": F.lit(1), "rate": _rate_as_text()}), "rate")
 
-    panels = stack(side_by_side(gold["fact_sales"].sparkSession, products, spenders, pairs, retention))
-    return panels.join(warehouses, scope, "left_semi") if scope else panels
+    spark, panels = gold["fact_sales"].sparkSession, (products, spenders, pairs, retention)
+    if not scope:
+        return stack(side_by_side(spark, *panels))
+    # The dimensions of many warehouses are far larger than their files, so the last joins run in this block too.
+    with measured_broadcasts(spark):
+        return materialize(stack(side_by_side(spark, *panels)).join(warehouses, scope, "left_semi"))
 
 
 def _rate_as_text() -> Column:
