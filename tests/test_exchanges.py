@@ -25,3 +25,7 @@ def test_franchise_dashboards_broadcast_no_dimension_by_the_size_of_its_files(jo
     exchanges = exchanges_of(job("franchise_dashboards", awkward_dir))
     broadcast = {name for found in exchanges if found.is_broadcast for name in found.columns}
     assert broadcast.isdisjoint({"customer_full_name", "product_name", "primary_product", "store_region"})
+
+
+def test_recommendations_are_ranked_without_shuffling_the_candidates(job):
+    assert not shuffled_types(job("product_recommendations"), "score", "max")

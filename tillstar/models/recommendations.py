@@ -9,19 +9,21 @@ customer against the whole catalogue.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.star import dated_sales, join_dimension
 from tillstar.models.learning import Learned, evaluated
-from tillstar.operators.joins import lookup_join, matching
+from tillstar.operators.joins import counted_join, tasks_for
+from tillstar.operators.packing import pack_keys, text_keys, unpack_keys
 from tillstar.operators.ranking import top_rows, with_running_totals
-from tillstar.session import concurrently, side_by_side
-from tillstar.sources.scratch import materialize
-from tillstar.tables import Tables
+from tillstar.session import concurrently
+from tillstar.sources.scratch import materialize, materialize_counted
+from tillstar.tables import Tables, stack
 
 _PURCHASE = ["customer_id", "product_id"]
 _WHOLE_RANGE = "all"
+_CANDIDATES_PER_TASK = 500_000
 _PRIOR_PURCHASES_RANGE = (1.0, 100.0)
 
 
@@ -30,33 +32,52 @@ def recommend(gold: Tables, cutoff: date, count: int = 10) -> Learned:
 
     Purchases from `cutoff` on only evaluate the result, against offering everyone the best sellers.
     """
-    spark = gold["fact_sales"].sparkSession
-    purchases = materialize(_first_purchases(gold, cutoff))
+    spark, keys = gold["fact_sales"].sparkSession, text_keys(gold["fact_sales"])
+    purchases, purchase_count = materialize_counted(_first_purchases(gold, cutoff))
     history = purchases.where("in_history")
     shelved = history.select(*_PURCHASE, F.explode(F.array("shelf", F.lit(_WHOLE_RANGE))).alias("shelf"))
-    owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    shelves, taste_weight = side_by_side(spark, lambda: materialize(_shelves(shelved)), lambda: _fit_taste(owned))
-
-    within_reach = owned.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-    candidates = lookup_join(within_reach, shelves, ["shelf", "place"], "inner")
-    whole_range = F.col("shelf") == _WHOLE_RANGE
-    lift = F.when(whole_range, 1).otherwise(1 + F.col("owned") * taste_weight / F.col("sold_total"))
-    personal = candidates.withColumn("score", F.col("buyers") * lift)
-    popular = candidates.where(whole_range).withColumn("score", F.col("buyers"))
-
-    offers, best_sellers = concurrently(
-        spark, lambda scored: materialize(_best_unowned(scored, history, count)), [personal, popular]
-    )
-    return evaluated("recommendations", offers, _hits(purchases, offers, best_sellers))
+    shelves, places = materialize_counted(_shelves(shelved))
+    owned, visited = materialize_counted(_owned(counted_join(shelved, shelves, ["shelf", "product_id"], places), count))
+
+    def best_unowned(choice: tuple[DataFrame, Column]) -> DataFrame:
+        visits, score = choice
+        # A customer's shelves meet in one task before they unfold, so the candidates need no shuffle.
+        within_reach = _by_customer(visits, visited * count).withColumn("place", F.explode("free_places"))
+        candidates = counted_join(within_reach, shelves, ["shelf", "place"], places)
+        scored = candidates.groupBy(*_PURCHASE).agg(F.max(score).alias("score"))
+        best = top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
+        return materialize(best.select("customer_id", "position", "product_id"))
+
+    whole_range, buyers = F.col("shelf") == _WHOLE_RANGE, F.col("buyers")
+    lift = F.when(whole_range, 1).otherwise(1 + F.col("owned") * _fit_taste(owned) / F.col("sold_total"))
+    personal, popular = (owned, buyers * lift), (owned.where(whole_range), buyers)
+    offers, best_sellers = concurrently(spark, best_unowned, [personal, popular])
+    hits = _hits(purchases, offers, best_sellers, purchase_count + visited * count)
+    return evaluated("recommendations", unpack_keys(offers, {"customer_id"}.intersection(keys)), hits)
 
 
 def _first_purchases(gold: Tables, cutoff: date) -> DataFrame:
-    """One row per customer and product, with its category's `shelf` and if it was first bought `in_history`."""
+    """One row per packed customer and product, with its category's `shelf` and if it was first bought `in_history`."""
     sales = dated_sales(gold).where("customer_id IS NOT NULL")
-    bought = sales.groupBy(*_PURCHASE).agg((F.min("full_date") < cutoff).alias("in_history"))
+    bought = pack_keys(sales).groupBy(*_PURCHASE).agg((F.min("full_date") < cutoff).alias("in_history"))
+    bought = unpack_keys(bought, text_keys(sales.select("product_id")))
     return join_dimension(bought, gold, "dim_product", shelf="concat('category ', coalesce(category, ''))")
 
 
+def _by_customer(rows: DataFrame, unfolded_rows: int) -> DataFrame:
+    """Bring each customer's rows together, in enough tasks to keep what they unfold into in memory."""
+    tasks = max(tasks_for(rows), unfolded_rows // _CANDIDATES_PER_TASK)
+    return rows.repartition(tasks, "customer_id")
+
+
+def _owned(placed: DataFrame, count: int) -> DataFrame:
+    """Per customer and shelf, the number of products `owned` and the `free_places` of the best `count` others."""
+    together = placed.select("customer_id", "shelf", F.col("place").cast("int")).repartition("customer_id")
+    taken = together.groupBy("customer_id", "shelf").agg(F.collect_list("place").alias("taken"))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("taken") + count), "taken"), 1, count)
+    return taken.select("customer_id", "shelf", F.size("taken").alias("owned"), free.alias("free_places"))
+
+
 def _shelves(shelved: DataFrame) -> DataFrame:
     """Each product's `place` on a shelf by its `buyers`, and the shelf's `sold_total`."""
     buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
@@ -85,20 +106,17 @@ def _fit_taste(owned: DataFrame) -> float:
     return purchases / round(min(max((1 - observed) / (observed - by_chance), weakest), strongest), 2)
 
 
-def _best_unowned(scored: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    """The best `count` of each customer's scored products that they do not own. Owning one adds a null score."""
-    rows = scored.select(*_PURCHASE, "score").unionByName(history.select(*_PURCHASE), allowMissingColumns=True)
-    products = rows.groupBy(*_PURCHASE).agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
-    best = top_rows(products.where("NOT owned"), ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "position", "product_id")
-
-
-def _hits(purchases: DataFrame, offers: DataFrame, best_sellers: DataFrame) -> DataFrame:
+def _hits(purchases: DataFrame, offers: DataFrame, best_sellers: DataFrame, most_rows: int) -> DataFrame:
     """Of the known customers who later bought something new, those who bought something offered to them."""
-    later = matching(purchases.where("NOT in_history"), purchases.where("in_history"), "customer_id")
-    for flag, offered in (("hit", offers), ("popularity_hit", best_sellers)):
-        later = later.join(offered.select(*_PURCHASE, F.lit(True).alias(flag)), _PURCHASE, "left")
-    customers = later.groupBy("customer_id").agg(*(F.bool_or(flag).alias(flag) for flag in ("hit", "popularity_hit")))
-    return customers.selectExpr(
+    roles = {"IF(in_history, 'earlier', 'later')": purchases, "'offered'": offers, "'popular'": best_sellers}
+    rows = stack(frame.selectExpr(*_PURCHASE, f"{role} AS role") for role, frame in roles.items())
+    flags = [F.bool_or(F.col("role") == role).alias(role) for role in ("earlier", "later", "offered", "popular")]
+    products = _by_customer(rows, most_rows).groupBy(*_PURCHASE).agg(*flags)
+    customers = products.groupBy("customer_id").agg(
+        F.expr("bool_or(earlier) AND bool_or(later)").alias("returned"),
+        F.expr("bool_or(later AND offered)").alias("hit"),
+        F.expr("bool_or(later AND popular)").alias("popularity_hit"),
+    )
+    return customers.where("returned").selectExpr(
         "count(*) AS customers", "count_if(hit) AS hits", "count_if(popularity_hit) AS popularity_hits"
     )
