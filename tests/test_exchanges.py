@@ -29,3 +29,7 @@ def test_franchise_dashboards_broadcast_no_dimension_by_the_size_of_its_files(jo
 
 def test_recommendations_are_ranked_without_shuffling_the_candidates(job):
     assert not shuffled_types(job("product_recommendations"), "score", "max")
+
+
+def test_an_upsert_shuffles_packed_keys(job):
+    assert shuffled_types(job("upsert_fact_sales"), "item_id") == {"binary"}

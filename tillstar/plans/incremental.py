@@ -96,7 +96,7 @@ def merge_sales(draft: Draft, batch: Tables) -> DataFrame:
     stale_titles, changed_orders = side_by_side(
         draft.store.spark, lambda: _merge_products(draft, batch), lambda: merge_orders(draft, batch)
     )
-    lines = silver.unlinked_lines(_feed(draft, batch, "order_items"))
+    lines = silver.unlinked_lines(_feed(draft, batch, "order_items"), sift=True)
     arrivals = lines.select("item_id", "row_id", "order_id", "match_key", "quantity", "unit_price")
     return merge(draft, FACT_SALES, arrivals, price, stale=[*stale_titles, changed_orders.select("order_id")])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import first_values
+from tillstar.operators.packing import pack_keys, text_keys, unpack_keys
 from tillstar.sources.scratch import materialize
 from tillstar.sources.store import Draft
 from tillstar.tables import Table
@@ -63,10 +64,11 @@ def _against_stored(draft: Draft, table: Table, arrivals: DataFrame, stale: Sequ
     touched = draft.touched_by(table.name, arrivals.select(*table.key), *stale)
     stored = touched.select(*arrivals.columns, remembered.alias("previous"))
     rivals = stored.unionByName(arrivals, allowMissingColumns=True)
-    return rivals.groupBy(*table.key).agg(
+    winners = pack_keys(rivals).groupBy(*table.key).agg(
         *first_values(arrivals.drop(*table.key).columns, "row_id"),
         F.first("previous", ignorenulls=True).alias("previous"),
     )
+    return unpack_keys(winners, text_keys(rivals))
 
 
 def signed_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
