@@ -33,3 +33,7 @@ def test_recommendations_are_ranked_without_shuffling_the_candidates(job):
 
 def test_an_upsert_shuffles_packed_keys(job):
     assert shuffled_types(job("upsert_fact_sales"), "item_id") == {"binary"}
+
+
+def test_the_wide_sales_shuffle_packed_keys(job):
+    assert shuffled_types(job("star_join"), "item_id", "order_id") == {"binary"}
