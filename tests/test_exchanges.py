@@ -37,3 +37,7 @@ def test_an_upsert_shuffles_packed_keys(job):
 
 def test_the_wide_sales_shuffle_packed_keys(job):
     assert shuffled_types(job("star_join"), "item_id", "order_id") == {"binary"}
+
+
+def test_the_dashboard_shuffles_packed_baskets(job):
+    assert shuffled_types(job("dashboard_reports"), "basket") == {"binary"}

@@ -118,7 +118,8 @@ def _warehouse_of(scoped_key: str) -> Column:
 
 
 def _order_baskets(gold: Tables, scope: Sequence[str] = ()) -> DataFrame:
-    return pairs.basket_members(gold["fact_sales"], _scoped("order_id", scope), _scoped("product_id", scope))
+    basket = _scoped("order_id", scope) if scope else packed("order_id")
+    return pairs.basket_members(gold["fact_sales"], basket, _scoped("product_id", scope))
 
 
 def _basket_count(members: DataFrame) -> DataFrame:
