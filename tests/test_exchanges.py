@@ -47,3 +47,7 @@ def test_the_fact_stream_deduplicates_only_suspected_repeats(job):
     by_item = [found.plan for found in exchanges_of(job("stream_fact_sales")) if "quantity" in found.columns]
     by_item = [plan for plan in by_item if plan.startswith("Exchange hashpartitioning(item_id")]
     assert by_item and all("_bits" in plan for plan in by_item)
+
+
+def test_a_purge_shuffles_packed_keys(job):
+    assert shuffled_types(job("purge_customers_cascade"), "item_id", "order_id") == {"binary"}
