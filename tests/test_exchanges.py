@@ -51,3 +51,7 @@ def test_the_fact_stream_deduplicates_only_suspected_repeats(job):
 
 def test_a_purge_shuffles_packed_keys(job):
     assert shuffled_types(job("purge_customers_cascade"), "item_id", "order_id") == {"binary"}
+
+
+def test_the_fact_shuffles_packed_keys(job):
+    assert shuffled_types(job("gold_fact_sales"), "item_id", "order_id") == {"binary"}
