@@ -55,3 +55,7 @@ def test_a_purge_shuffles_packed_keys(job):
 
 def test_the_fact_shuffles_packed_keys(job):
     assert shuffled_types(job("gold_fact_sales"), "item_id", "order_id") == {"binary"}
+
+
+def test_the_link_check_shuffles_packed_keys(job):
+    assert shuffled_types(job("check_foreign_key"), "item_id", "order_id") == {"binary"}
