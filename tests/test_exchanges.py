@@ -65,3 +65,7 @@ def test_layers_stamped_one_by_one_deduplicate_only_suspected_repeats(job):
     by_item = [found.plan for found in exchanges_of(job("audit_timestamps")) if "quantity" in found.columns]
     by_item = [plan for plan in by_item if plan.startswith("Exchange hashpartitioning(item_id")]
     assert by_item and all("_bits" in plan for plan in by_item)
+
+
+def test_a_whole_refresh_shuffles_packed_keys(job):
+    assert shuffled_types(job("load_row_counts"), "item_id", "order_id") == {"binary"}
