@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import match_key
 from tillstar.models.learning import Learned, evaluated, fit_log_odds
 from tillstar.operators.edit_distance import near_texts
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import lookup_join, packed_join
+from tillstar.operators.packing import pack_keys, text_keys, unpack_keys
 from tillstar.operators.ranking import with_position
 from tillstar.session import side_by_side
 from tillstar.sources.scratch import materialize, materialize_counted
@@ -93,23 +94,24 @@ def _examples(certain: DataFrame, customers: DataFrame, customer_count: int) ->
     """Each certain order twice: with its buyer, and with a customer drawn at random by the order's hash."""
     decoys = with_position(customers.selectExpr("customer_id AS decoy"), [], ["decoy"]).select("position", "decoy")
     drawn = certain.withColumn("position", F.pmod(F.xxhash64("order_id"), F.lit(max(customer_count, 1))) + 1)
-    paired = lookup_join(drawn, decoys, ["position"], "inner").where("decoy != customer_id")
+    paired = packed_join(drawn, decoys, ["position"], "inner").where("decoy != customer_id")
 
     order = ["order_id", "store_id", "year"]
     both = paired.selectExpr(
         *order, "city", "order_date", "stack(2, customer_id, true, decoy, false) AS (customer_id, is_buyer)"
     )
-    return lookup_join(both, customers, ["customer_id"], "inner").selectExpr(
+    return packed_join(both, customers, ["customer_id"], "inner").selectExpr(
         *order, "customer_id", "is_buyer", "home <=> city AS same_city", "since <= order_date AS registered"
     )
 
 
 def _with_history(rows: DataFrame, certain: DataFrame) -> DataFrame:
     """Add the customer's certain orders in all, in the row's year and at its store, the row's own left out."""
+    keys, rows, certain = text_keys(rows), pack_keys(rows), pack_keys(certain)
     for name, by in _HISTORY_COUNTS.items():
         counted = lookup_join(rows, certain.groupBy("customer_id", *by).count(), ["customer_id", *by])
         rows = counted.withColumn(name, F.expr("greatest(count - int(is_buyer), 0)")).drop("count")
-    return rows
+    return unpack_keys(rows, keys)
 
 
 def _near_names(doubtful: DataFrame, customers: DataFrame, max_edits: int) -> DataFrame:
