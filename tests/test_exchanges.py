@@ -75,3 +75,7 @@ def test_the_linkage_model_counts_past_orders_by_packed_keys(job):
     shuffles = [found.columns for found in exchanges_of(job("customer_linkage_model")) if not found.is_broadcast]
     counts = [columns for columns in shuffles if {"customer_id", "count"} <= columns.keys() and len(columns) <= 3]
     assert {columns["customer_id"] for columns in counts} == {"binary"}
+
+
+def test_discarded_rows_are_found_by_packed_keys(job):
+    assert shuffled_types(job("dedup_keep_first"), "key") == {"binary"}

@@ -8,7 +8,9 @@ from tillstar.functions.numbers import money_text, number_text
 from tillstar.functions.text import lower_label, null_if_missing, strip, title_label
 from tillstar.operators.cleanse import settled, with_nulls
 from tillstar.operators.joins import lookup_join, matching
+from tillstar.operators.packing import packed
 from tillstar.operators.ranking import exact_percentiles, with_running_totals
+from tillstar.operators.sieve import split_repeats
 from tillstar.plans.silver import keyed_rows, unlinked_orders
 from tillstar.schemas import SILVER, id_column
 from tillstar.sources.deliveries import declared_columns, declared_table, header_cells
@@ -106,10 +108,11 @@ def discarded_rows(raw: Tables) -> DataFrame:
         key, cells = F.col(*SILVER[name].key).alias("key"), F.array(*other_cells).alias("cells")
         return keyed_rows(raw[name], name).select(_table_name(name), key, "row_id", cells)
 
-    # Keys and row numbers find the few repeated keys, so that only their rows are compared cell by cell.
-    rows = stack(map(keyed, FEEDS))
+    # Digests find the few repeated keys, so that only their rows are shuffled and compared cell by cell.
+    _, suspects = split_repeats(stack(map(keyed, FEEDS)), ["table_name", "key"])
+    rows = materialize(suspects.withColumn("key", packed("key")))
     keys = rows.groupBy("table_name", "key").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
-    rivals = materialize(lookup_join(rows, materialize(keys.where("copies > 1")), ["table_name", "key"], "inner"))
+    rivals = materialize(lookup_join(rows, keys.where("copies > 1"), ["table_name", "key"], "inner").drop("key"))
 
     kept = rivals.where("row_id = kept_row_id").selectExpr("table_name", "kept_row_id", "cells AS kept_cells")
     compared = lookup_join(rivals.where("row_id != kept_row_id"), kept, ["table_name", "kept_row_id"], "inner")
