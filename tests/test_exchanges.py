@@ -79,3 +79,8 @@ def test_the_linkage_model_counts_past_orders_by_packed_keys(job):
 
 def test_discarded_rows_are_found_by_packed_keys(job):
     assert shuffled_types(job("dedup_keep_first"), "key") == {"binary"}
+
+
+def test_bundles_are_counted_over_packed_baskets(job):
+    baskets = shuffled_types(job("frequent_product_sets"), "basket")
+    assert baskets == {"binary", "struct<whole:binary,prefix:array<string>>"}
