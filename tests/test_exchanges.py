@@ -84,3 +84,7 @@ def test_discarded_rows_are_found_by_packed_keys(job):
 def test_bundles_are_counted_over_packed_baskets(job):
     baskets = shuffled_types(job("frequent_product_sets"), "basket")
     assert baskets == {"binary", "struct<whole:binary,prefix:array<string>>"}
+
+
+def test_the_star_over_stored_silver_shuffles_packed_keys(job):
+    assert shuffled_types(job("gold_layer_rebuild"), "item_id", "order_id") == {"binary"}
