@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import sentence_pieces
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.jaccard_join import drop_near_duplicates
-from tillstar.llm.jobs import short_lived_files
+from tillstar.llm.jobs import short_lived_files, use_small_batches
 from tillstar.llm.language_id import fit_language_model, keep_languages
 from tillstar.llm.line_dedup import drop_boilerplate
 from tillstar.llm.queries import PIECE_MODEL, read_table, tokenizer_file
@@ -32,6 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts go, as do all without a letter. A null `lang` is filled in. Repeated rows fare alike, and a
     score of exactly a half stays. If no document has a label, all that have a letter stay.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs), min_score=0.5)
 
 
@@ -65,6 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has null IDs, and an empty one none. Every row stays, repeated or not.
     """
+    use_small_batches(spark)
     return sentence_pieces.with_checked_ids(docs, tokenizer_file(PIECE_MODEL))
 
 

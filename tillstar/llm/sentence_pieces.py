@@ -14,10 +14,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.jobs import BATCH_BYTES, map_column
+from tillstar.llm.jobs import map_column
 from tillstar.llm.kernels.ragged import Ragged, bounded_slices
 from tillstar.llm.piece_model import PieceModel
 
+# Encoding takes some tens of bytes of memory for each byte of text.
+_PART_BYTES = 1 << 20
+
 
 def encode(text: Column | str, model_file: str) -> Column:
     """The piece IDs of a text, without those for its beginning and end.
@@ -86,5 +89,5 @@ def _checked(texts: pa.Array, model: Broadcast) -> pa.Array:
 
 
 def _parts(column: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    for part in list(bounded_slices(sizes.fill_null(0).to_numpy(), BATCH_BYTES)) or [slice(0)]:
+    for part in list(bounded_slices(sizes.fill_null(0).to_numpy(), _PART_BYTES)) or [slice(0)]:
         yield column[part]
