@@ -1,7 +1,7 @@
 """One chain's CSV exports, which may be of any size.
 
 `<folder>/orders.csv` is either a file or a folder of headed part files that follow one another in the order of
-their names, with numbers compared by value.
+their names, with numbers compared by value. Parts may be compressed with gzip, and are then read by one task each.
 
 Spark's CSV reader allows quoted line breaks only by giving each file to a single task, and it rewrites them on
 the way. So exports are read as plain lines, which splits anywhere. Nearly every line is a record. The few that
@@ -9,6 +9,7 @@ can open or close a quoted cell show which lines belong together, and only those
 """
 
 import logging
+import zlib
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _SNIFFED_BYTES = 16 << 10
 _BLOCK_LINES = 256
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 
 
 def read_exports(spark: SparkSession, location: str) -> LazyTables:
@@ -41,9 +43,7 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
         log.warning("%s is absent, so %s stays empty.", path, table.name)
         return table.empty(spark).select("row_id", *table.columns)
 
-    # Either line end gives the same records. A file is split over tasks only at the one chosen here.
-    opening = folder.opening(file_name(table), _SNIFFED_BYTES)
-    line_end = "\r" if opening.count(b"\r") > 2 * opening.count(b"\n") else "\n"
+    line_end = usual_line_end(folder.opening(file_name(table), _SNIFFED_BYTES))
     placed = _placed_lines(_lines(spark, folder.pattern(file_name(table)), line_end))
     set_aside = F.expr("first_line IS NOT NULL OR line_no = header_line")
 
@@ -63,6 +63,16 @@ def _read_export(spark: SparkSession, folder: Folder, table: Table) -> DataFrame
     return with_cells(laid_out, table.columns).select("row_id", *table.columns)
 
 
+def usual_line_end(opening: bytes) -> str:
+    """The line end of a file that begins with these bytes.
+
+    Either one gives the same records, but a task holds all that lies between two of the one chosen here.
+    """
+    if opening.startswith(_GZIP_MAGIC):
+        opening = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(opening, _SNIFFED_BYTES)
+    return "\r" if opening.count(b"\r") > 2 * opening.count(b"\n") else "\n"
+
+
 def _placed_lines(unnumbered: DataFrame) -> DataFrame:
     """The numbered lines of an export. Those of a record that spans several also have its `first_line`.
 
