@@ -88,3 +88,17 @@ def test_bundles_are_counted_over_packed_baskets(job):
 
 def test_the_star_over_stored_silver_shuffles_packed_keys(job):
     assert shuffled_types(job("gold_layer_rebuild"), "item_id", "order_id") == {"binary"}
+
+
+def shuffles_only_suspects(exchanges, key: str, column: str) -> bool:
+    """Whether rows with this `column` are shuffled by `key`, and never without passing a sieve."""
+    plans = [found.plan for found in exchanges if column in found.columns and "_digest" not in found.columns]
+    plans = [plan for plan in plans if plan.startswith(f"Exchange hashpartitioning({key}")]
+    return bool(plans) and all("_bits" in plan for plan in plans)
+
+
+def test_the_fact_stream_sifts_its_orders_and_links_them_by_packed_keys(job, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exchanges = exchanges_of(job("stream_fact_sales"))
+    assert shuffles_only_suspects(exchanges, "order_id", "valueWithExtremumOrdering")
+    assert {found.columns["order_id"] for found in exchanges if "customer_name" in found.columns} == {"binary"}

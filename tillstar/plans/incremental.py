@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import match_key
 from tillstar.operators.matching import key_index, resolve
+from tillstar.operators.packing import pack_keys, unpack_keys
 from tillstar.plans import gold, silver
 from tillstar.plans.merging import Lookup, merge, merged_table, signed_changes
 from tillstar.schemas import BRONZE, GOLD, SILVER
@@ -77,9 +78,10 @@ def merge_orders(draft: Draft, batch: Tables) -> DataFrame:
     """Merge a batch's `orders` and `customers`, either of which may be absent. Returns the changed orders."""
 
     def link(orders: DataFrame, lookup: Lookup) -> DataFrame:
-        return resolve(orders, key_index(lookup(CUSTOMERS.name, "match_key"), ["customer_id"]))
+        index = key_index(pack_keys(lookup(CUSTOMERS.name, "match_key")), ["customer_id"])
+        return unpack_keys(resolve(pack_keys(orders), index))
 
-    arrivals = silver.unlinked_orders(_feed(draft, batch, "orders"))
+    arrivals = silver.unlinked_orders(_feed(draft, batch, "orders"), sift=True)
     return merge(draft, ORDERS, arrivals, link, stale=_merge_customers(draft, batch))
 
 
