@@ -102,3 +102,7 @@ def test_the_fact_stream_sifts_its_orders_and_links_them_by_packed_keys(job, con
         exchanges = exchanges_of(job("stream_fact_sales"))
     assert shuffles_only_suspects(exchanges, "order_id", "valueWithExtremumOrdering")
     assert {found.columns["order_id"] for found in exchanges if "customer_name" in found.columns} == {"binary"}
+
+
+def test_the_fact_deduplicates_only_suspected_repeats(job):
+    assert shuffles_only_suspects(exchanges_of(job("gold_fact_sales")), "item_id", "quantity")
