@@ -106,3 +106,7 @@ def test_the_fact_stream_sifts_its_orders_and_links_them_by_packed_keys(job, con
 
 def test_the_fact_deduplicates_only_suspected_repeats(job):
     assert shuffles_only_suspects(exchanges_of(job("gold_fact_sales")), "item_id", "quantity")
+
+
+def test_stored_layers_deduplicate_only_the_orders_that_may_repeat(job):
+    assert shuffles_only_suspects(exchanges_of(job("audit_timestamps")), "order_id", "valueWithExtremumOrdering")
