@@ -1,11 +1,16 @@
 """Changes to large tables shuffle and sort no more rows than they have to."""
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from tests.comparing import tuples
 from tests.exchanges import exchanges_of
 from tillstar.operators.joins import MAX_BROADCAST_ROWS
+from tillstar.session import unsorted_writes
 from tillstar.sources.store import Store
 from tillstar.tables import Table
 
+FILE_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 LINES = Table("lines", {"line": "bigint", "order_id": "string"}, key=("line",))
 
 
@@ -22,3 +27,41 @@ def test_deleting_by_many_keys_shuffles_only_the_rows_that_may_have_one(spark, c
         of_lines = [found.plan for found in exchanges_of(delete) if {"line", "_file"} & found.columns.keys()]
     assert of_lines and all("_bits" in plan for plan in of_lines)
     assert sorted(tuples(draft["lines"])) == [(line, str(line // 4) if line >= 4 else None) for line in range(800)]
+
+
+def settings_of_writes(monkeypatch, name: str) -> list[str | None]:
+    """A list that gets the value of a setting at each write of a table from now on."""
+    values, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        values.append(writer._df.sparkSession.conf.get(name, None))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return values
+
+
+def test_a_plain_session_writes_passed_and_flagged_rows_without_sorting(spark, monkeypatch, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(FILE_WRITERS)
+    writers = settings_of_writes(monkeypatch, FILE_WRITERS)
+    rows = session.range(100).selectExpr("id AS line", "'1' AS order_id")
+    parts = Store(session, str(tmp_path), [LINES]).draft().write_split("lines", rows, F.col("line") % 10 > 0)
+    assert [part.rows for part in parts] == [90, 10]
+    assert writers == ["8"] and session.conf.get(FILE_WRITERS, None) is None
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_has_ended(spark):
+    session = spark.newSession()
+    session.conf.unset(FILE_WRITERS)
+    later = unsorted_writes(session)
+    with unsorted_writes(session):
+        later.__enter__()
+    assert session.conf.get(FILE_WRITERS) == "8"
+    later.__exit__(None, None, None)
+    assert session.conf.get(FILE_WRITERS, None) is None
+
+
+def test_the_owners_number_of_file_writers_stays(spark, configured):
+    with configured({FILE_WRITERS: "0"}), unsorted_writes(spark):
+        assert spark.conf.get(FILE_WRITERS) == "0"
