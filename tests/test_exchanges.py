@@ -4,7 +4,9 @@ from functools import partial
 
 import pytest
 
+from tests.comparing import tuples
 from tests.exchanges import exchanges_of, shuffled_types
+from tillstar.operators import itemsets, pairs
 from tillstar.queries.catalogue import QUERIES
 
 
@@ -110,3 +112,27 @@ def test_the_fact_deduplicates_only_suspected_repeats(job):
 
 def test_stored_layers_deduplicate_only_the_orders_that_may_repeat(job):
     assert shuffles_only_suspects(exchanges_of(job("audit_timestamps")), "order_id", "valueWithExtremumOrdering")
+
+
+def test_bundles_deduplicate_only_suspected_repeats_and_join_no_orders(job):
+    exchanges = exchanges_of(job("frequent_product_sets"))
+    assert shuffles_only_suspects(exchanges, "item_id", "product_title")
+    assert all("item_id" in found.columns and "_digest" not in found.columns for found in with_order_id(exchanges))
+
+
+def with_order_id(exchanges):
+    return [found for found in exchanges if "order_id" in found.columns]
+
+
+def test_long_items_are_paired_as_short_codes_and_returned_whole(spark, monkeypatch):
+    paired = set()
+
+    def recorded(members):
+        paired.update(code for (code,) in tuples(members.selectExpr("explode(item)")))
+        return pairs.pair_totals(members)
+
+    monkeypatch.setattr(itemsets, "pair_totals", recorded)
+    tea, milk, rare = "t" * 36, "m" * 36, "r" * 36
+    members = spark.createDataFrame([(1, tea), (1, milk), (2, tea), (2, milk), (2, rare)], "basket int, item string")
+    assert [tuple(row) for row in itemsets.frequent_sets(members, 2).collect()] == [([milk, tea], 2)]
+    assert len(paired) == 2 and max(map(len, paired)) <= 8

@@ -35,7 +35,18 @@ def frequent_sets(members: DataFrame, min_baskets: int, giant_items: int = GIANT
     A set can be frequent only if the two sets that drop one of its last two items are. So each level takes the
     frequent sets of the level before as its items, and those of one basket and prefix as a basket, and finds their
     frequent pairs. Unlike FP-growth, this never needs all the baskets of a popular item in one task.
+
+    The search shuffles an item once for each of its pairs, so the frequent items go through it as short codes.
     """
+    frequent = item_frequencies(members).where(F.col("baskets") >= min_baskets)
+    codes = materialize(frequent.select("item", F.conv(F.monotonically_increasing_id(), 10, 36).alias("code")))
+    coded = lookup_join(members, codes, ["item"], "inner").selectExpr("basket", "code AS item")
+    found = _sets_by_level(coded, min_baskets, giant_items).withColumn("code", F.explode("items"))
+    sets = lookup_join(found, codes, ["code"], "inner").groupBy(F.col("items").alias("codes"), "baskets")
+    return sets.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
+
+
+def _sets_by_level(members: DataFrame, min_baskets: int, giant_items: int) -> DataFrame:
     prefix = "slice(item, 1, size(item) - 1)"
     extended = "array_append(item_a, element_at(item_b, -1))"
     held, levels = members.selectExpr("basket", "array(item) AS item"), []
@@ -72,7 +83,9 @@ class _Baskets:
 
     def holding(self, pairs: DataFrame) -> DataFrame:
         """Each of these pairs once for every `basket` that holds it."""
-        held = lookup_join(meetings(self.ordinary), pairs, _PAIR, "left_semi").select("basket", *_PAIR)
+        paired = materialize(pairs.select(F.explode(F.array(*_PAIR)).alias("item")).distinct())
+        met = meetings(only_items(self.ordinary, paired))
+        held = lookup_join(met, pairs, _PAIR, "left_semi").select("basket", *_PAIR)
         if not self.giant_count:
             return held
         firsts = lookup_join(self.in_giants.selectExpr("basket", "item AS item_a"), pairs, ["item_a"], "inner")

@@ -28,7 +28,7 @@ def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bundles of two or more products that are often bought together."""
-    return baskets.frequent_bundles(planned_gold(spark, data_dir))
+    return baskets.frequent_bundles(planned_gold(spark, data_dir, sift=True))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
