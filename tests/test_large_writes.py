@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tests.comparing import tuples
 from tests.exchanges import exchanges_of
 from tillstar.operators.joins import MAX_BROADCAST_ROWS
+from tillstar.plans.warehouse import OnViolation, Run, Warehouse
 from tillstar.session import unsorted_writes
+from tillstar.sources.feeds import read_feeds
 from tillstar.sources.store import Store
 from tillstar.tables import Table
 
 FILE_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 LINES = Table("lines", {"line": "bigint", "order_id": "string"}, key=("line",))
 
 
@@ -65,3 +68,15 @@ def test_overlapping_writes_keep_their_setting_until_the_last_has_ended(spark):
 def test_the_owners_number_of_file_writers_stays(spark, configured):
     with configured({FILE_WRITERS: "0"}), unsorted_writes(spark):
         assert spark.conf.get(FILE_WRITERS) == "0"
+
+
+def test_the_shuffles_of_a_layer_grow_with_the_stored_rows(spark, configured, monkeypatch, awkward_dir, tmp_path):
+    warehouse, run = Warehouse(spark, str(tmp_path)), Run(OnViolation.REPORT)
+    silver = warehouse.silver.rebuild(read_feeds(spark, awkward_dir), run)
+    monkeypatch.setattr("tillstar.session.ROWS_PER_PARTITION", 1)
+    partitions = settings_of_writes(monkeypatch, INITIAL_PARTITIONS)
+    with configured({"spark.sql.shuffle.partitions": "2"}):
+        gold = warehouse.gold.rebuild(silver, run, only=["fact_sales"])
+    assert set(partitions) == {str(max(map(silver.rows_written, silver)))}
+    assert gold["fact_sales"].count() == silver.rows_written("order_items")
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None

@@ -17,7 +17,7 @@ from tillstar.operators.packing import pack_keys, unpack_keys
 from tillstar.plans import gold, silver
 from tillstar.plans.merging import Lookup, merge, merged_table, signed_changes
 from tillstar.schemas import BRONZE, GOLD, SILVER
-from tillstar.session import side_by_side
+from tillstar.session import partitions_for, side_by_side
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Snapshot, Store
 from tillstar.tables import LazyTables, Table, Tables
@@ -98,9 +98,11 @@ def merge_sales(draft: Draft, batch: Tables) -> DataFrame:
     stale_titles, changed_orders = side_by_side(
         draft.store.spark, lambda: _merge_products(draft, batch), lambda: merge_orders(draft, batch)
     )
-    lines = silver.unlinked_lines(_feed(draft, batch, "order_items"), sift=True)
+    raw_lines = _feed(draft, batch, "order_items")
+    lines = silver.unlinked_lines(raw_lines, sift=True)
     arrivals = lines.select("item_id", "row_id", "order_id", "match_key", "quantity", "unit_price")
-    return merge(draft, FACT_SALES, arrivals, price, stale=[*stale_titles, changed_orders.select("order_id")])
+    with partitions_for(raw_lines.sparkSession, raw_lines.count()):
+        return merge(draft, FACT_SALES, arrivals, price, stale=[*stale_titles, changed_orders.select("order_id")])
 
 
 def _merge_customers(draft: Draft, batch: Tables) -> list[DataFrame]:
