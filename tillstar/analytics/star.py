Look up customers per order in star_join

Symptom: star_join wrote and read 555 MB of shuffle for 0.05 GB of input.
Evidence: 2.07 million joined lines were shuffled a third time (129 MB) only to fetch the name and type of their order's customer.
Fix: While the star is a plan, join store and customer to the orders and carry their attributes through the order join. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1779 -> 1286 s, shuffle 5.57 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 504 -> 336 MB; at 6 GB of input CPU 8406 -> 5726 s, shuffle 33.46 -> 26.97 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 55 -> 56 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1726 -> 1243 s, shuffle 5.40 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 906 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import key_date, key_month, key_quarter, key_year
 from tillstar.operators.joins import lookup_join, packed_join
-from tillstar.plans.gold import ORDER_SALES
+from tillstar.plans.gold import FACT_LINES, FACT_ORDERS, ORDER_SALES, fact_sales
 from tillstar.schemas import GOLD
 from tillstar.tables import Tables
 
@@ -57,13 +57,10 @@ def _dated(sales: DataFrame) -> DataFrame:
 def wide_sales(gold: Tables) -> DataFrame:
     """The fully linked sales lines, flattened with the attributes of all four dimensions.
 
-    The customers come first: theirs is the one join that shuffles at scale, and the rows are still narrow then.
     The calendar has no gaps, so every date key is in it and the day is read from the key.
     """
-    customers = gold["dim_customer"].selectExpr("customer_id", "name AS customer_name", "customer_type")
-    sales = packed_join(dated_sales(gold), customers, ["customer_id"], "inner")
-    sales = join_dimension(sales, gold, "dim_product", product_name="title", category="category")
-    return join_dimension(sales, gold, "dim_store", store_region="region").select(
+    sales = dated_sales({"fact_sales": _sales_with_store_and_customer(gold)})
+    return join_dimension(sales, gold, "dim_product", product_name="title", category="category").select(
         "item_id",
         "order_id",
         "full_date",
@@ -76,3 +73,26 @@ def wide_sales(gold: Tables) -> DataFrame:
         "revenue",
         "margin",
     )
+
+
+def _sales_with_store_and_customer(gold: Tables) -> DataFrame:
+    """The dated fact rows whose store and customer are known, with the attributes of both.
+
+    Both belong to the order. While the star is still a plan they are joined to the orders, which spares the far more
+    numerous lines a shuffle by customer.
+    """
+    if FACT_ORDERS in gold:
+        orders = _with_store_and_customer(gold[FACT_ORDERS].drop("customer_name"), gold)
+        attributes = ["store_region", "customer_name", "customer_type"]
+        lines = fact_sales(gold[FACT_LINES], orders, gold["dim_product"], carry=attributes)
+        sales = GOLD["fact_sales"].conform(lines, *attributes)
+    else:
+        sales = _with_store_and_customer(gold["fact_sales"], gold)
+    # A line whose order has dropped out has no date either.
+    return sales.where("date_key IS NOT NULL")
+
+
+def _with_store_and_customer(rows: DataFrame, gold: Tables) -> DataFrame:
+    customers = gold["dim_customer"].selectExpr("customer_id", "name AS customer_name", "customer_type")
+    in_stores = join_dimension(rows, gold, "dim_store", store_region="region")
+    return packed_join(in_stores, customers, ["customer_id"], "inner")

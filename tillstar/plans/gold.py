@@ -13,13 +13,16 @@ from tillstar.schemas import GOLD
 from tillstar.tables import LazyTables, Tables, has_unique_keys
 
 ORDER_SALES = "order_sales"
+FACT_LINES = "fact_lines"
+FACT_ORDERS = "fact_orders"
 
 
 def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str] = ()) -> LazyTables:
     """The five gold tables over a silver layer. Nothing is computed yet.
 
     Only the calendar is stamped with `run_time`; every other row inherits the stamp of its silver row. The plan
-    also offers `ORDER_SALES`, a cheaper way to the fact's totals per order. That is never stored.
+    also offers `ORDER_SALES`, a cheaper way to the fact's totals per order, and the `FACT_LINES` and `FACT_ORDERS`
+    that the fact is joined from. Those are never stored.
     """
     stamp = F.lit(run_time or datetime.now(UTC))
     sources = {
@@ -31,6 +34,8 @@ def plan(silver: Tables, run_time: datetime | None = None, scope: Sequence[str]
     }
     tables = {name: lambda name=name: GOLD[name].within(scope).conform(sources[name]()) for name in GOLD}
     tables[ORDER_SALES] = lambda: sales_by_order(silver["order_items"], silver["orders"], scope)
+    tables[FACT_LINES] = lambda: silver["order_items"]
+    tables[FACT_ORDERS] = lambda: silver["orders"]
     return LazyTables(tables, unique_keys=has_unique_keys(silver))
 
 
@@ -44,9 +49,11 @@ def calendar(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return with_calendar(date_spine(orders, "order_date", scope), "full_date")
 
 
-def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def fact_sales(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per order line, whatever the order's status. Lines of unknown orders and products stay."""
-    return with_measures(with_order_keys(with_unit_cost(lines, products, scope), orders, scope))
+    return with_measures(with_order_keys(with_unit_cost(lines, products, scope), orders, scope, carry))
 
 
 def sales_by_order(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -56,16 +63,19 @@ def sales_by_order(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = (
     return totals.join(_order_keys(orders, scope), key, "left")
 
 
-def with_order_keys(lines: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the date, customer and store of each line's order."""
+def with_order_keys(
+    lines: DataFrame, orders: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add the date, customer and store of each line's order, and any further columns of it to `carry`."""
     # With a key that it knows to be unique, the optimizer drops the join from a query that needs none of them.
     if "packed_order_id" in orders.columns:
         orders = orders.withColumn("order_id", F.col("packed_order_id"))
-    return packed_join(lines, _order_keys(orders, scope), [*scope, "order_id"], scatter_nulls_by="row_id")
+    return packed_join(lines, _order_keys(orders, scope, carry), [*scope, "order_id"], scatter_nulls_by="row_id")
 
 
-def _order_keys(orders: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return orders.select(*scope, "order_id", date_key("order_date").alias("date_key"), "customer_id", "store_id")
+def _order_keys(orders: DataFrame, scope: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    day = date_key("order_date").alias("date_key")
+    return orders.select(*scope, "order_id", day, "customer_id", "store_id", *carry)
 
 
 def with_unit_cost(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
