@@ -81,7 +81,8 @@ def merge_orders(draft: Draft, batch: Tables) -> DataFrame:
         index = key_index(pack_keys(lookup(CUSTOMERS.name, "match_key")), ["customer_id"])
         return unpack_keys(resolve(pack_keys(orders), index))
 
-    arrivals = silver.unlinked_orders(_feed(draft, batch, "orders"), sift=True)
+    raw_orders = _feed(draft, batch, "orders")
+    arrivals = silver.unlinked_orders(raw_orders, sift=True, keep_repeats=draft.rows_written(ORDERS.name) > 0)
     return merge(draft, ORDERS, arrivals, link, stale=_merge_customers(draft, batch))
 
 
@@ -99,7 +100,7 @@ def merge_sales(draft: Draft, batch: Tables) -> DataFrame:
         draft.store.spark, lambda: _merge_products(draft, batch), lambda: merge_orders(draft, batch)
     )
     raw_lines = _feed(draft, batch, "order_items")
-    lines = silver.unlinked_lines(raw_lines, sift=True)
+    lines = silver.unlinked_lines(raw_lines, sift=True, keep_repeats=draft.rows_written(FACT_SALES.name) > 0)
     arrivals = lines.select("item_id", "row_id", "order_id", "match_key", "quantity", "unit_price")
     with partitions_for(raw_lines.sparkSession, raw_lines.count()):
         return merge(draft, FACT_SALES, arrivals, price, stale=[*stale_titles, changed_orders.select("order_id")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import first_values
 from tillstar.operators.packing import pack_keys, text_keys, unpack_keys
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_counted
 from tillstar.sources.store import Draft
 from tillstar.tables import Table
 
@@ -36,6 +36,7 @@ def merge(
 
     Args:
         arrivals: the batch's first row of each key, with `row_id` and the columns that come from the source.
+            Once the table has rows, repeats may be left in: they lose in the same step as displaced stored rows.
         derive: adds the other columns of the table.
         stale: frames of values whose stored rows must be derived again, such as the keys of changed parents.
     """
@@ -43,10 +44,13 @@ def merge(
     if first_load:
         rows = arrivals.withColumn("previous", F.lit(None).cast(table.audit["previous"]))
     else:
-        rows = materialize(_against_stored(draft, table, materialize(arrivals), stale))
+        rows, count = materialize_counted(_against_stored(draft, table, materialize(arrivals), stale))
 
     def lookup(name: str, column: str) -> DataFrame:
-        return draft[name] if first_load else draft.touched_by(name, rows.select(column))
+        # Narrowing a table down reads it and the batch once more, which pays only if it is the larger of the two.
+        if first_load or draft.rows_written(name) <= count:
+            return draft[name]
+        return draft.touched_by(name, rows.select(column))
 
     same_values = " AND ".join(f"{column} <=> previous.{column}" for column in table.columns)
     judged = (derive(rows, lookup) if derive else rows).selectExpr(
@@ -55,18 +59,18 @@ def merge(
         f"{draft.version} AS merged_in",
     )
     changes = judged.where("merge_action != 'unchanged' OR row_id != previous.row_id")
-    return draft.upsert(table.name, changes, is_new=F.isnull("previous"))
+    return draft.upsert(table.name, changes, is_new=F.isnull("previous"), among=None if first_load else rows)
 
 
 def _against_stored(draft: Draft, table: Table, arrivals: DataFrame, stale: Sequence[DataFrame]) -> DataFrame:
-    """The winning source row of each key that the batch touches, with what was stored as `previous`."""
+    """The winning source row of each key that the batch touches, with the stored `previous` and its `_file`."""
     remembered = F.struct(*(column for column in table.stored_columns if column not in _BOOKKEEPING))
-    touched = draft.touched_by(table.name, arrivals.select(*table.key), *stale)
-    stored = touched.select(*arrivals.columns, remembered.alias("previous"))
+    touched = draft.touched_by(table.name, arrivals.select(*table.key), *stale, located=True)
+    stored = touched.select(*arrivals.columns, remembered.alias("previous"), "_file")
     rivals = stored.unionByName(arrivals, allowMissingColumns=True)
     winners = pack_keys(rivals).groupBy(*table.key).agg(
         *first_values(arrivals.drop(*table.key).columns, "row_id"),
-        F.first("previous", ignorenulls=True).alias("previous"),
+        *(F.first(column, ignorenulls=True).alias(column) for column in ("previous", "_file")),
     )
     return unpack_keys(winners, text_keys(rivals))
 
